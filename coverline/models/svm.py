@@ -1,0 +1,174 @@
+"""Linear soft-margin classifiers, many of them from the same passes over the data.
+
+MLlib's ``LinearSVC`` scans its input a few hundred times for every fit, and a search over
+penalties and seasons needs dozens of fits. With so few features, Newton's method on a smoothed
+hinge needs about twenty scans, and each scan serves all models: tasks sum up gradients and
+Hessians for their rows, Spark adds the sums, and only a few thousand numbers come back.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+from functools import partial
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from coverline.models.linear import LinearModel, TrainingData
+
+# A fit ends once its objective is within this share of the minimum.
+TOLERANCE = 1e-5
+SMOOTHING_DECAY = 0.25
+MAX_PASSES = 300
+
+
+class Problem(NamedTuple):
+    """Minimize half the squared weights plus ``penalty`` times the hinge loss summed over ``data``."""
+
+    data: TrainingData
+    penalty: float
+
+
+class _Probe(NamedTuple):
+    """What a task needs to measure one model: the rows to use, their scaling and the point."""
+
+    seasons: tuple[int, ...]
+    means: Sequence[float]
+    deviations: Sequence[float]
+    coefficients: np.ndarray
+    smoothing: float
+
+
+def fit_svms(problems: Sequence[Problem]) -> list[LinearModel]:
+    """Solve problems over the same examples. Each must hold both labels."""
+    if not problems:
+        return []
+    shared = problems[0].data
+    columns = [F.col(name).cast("double") for name in ("season", shared.label, *shared.features)]
+    examples = shared.examples.select(columns).persist()
+    searches = [_Search.start(problem) for problem in problems]
+    try:
+        for _ in range(MAX_PASSES):
+            active = [search for search in searches if not search.finished]
+            if not active:
+                return [search.model() for search in searches]
+            totals = _measure(examples, [search.probe() for search in active])
+            for search, sums in zip(active, totals, strict=True):
+                search.advance(sums)
+    finally:
+        examples.unpersist()
+    raise RuntimeError(f"A classifier did not converge in {MAX_PASSES} passes")
+
+
+def objective(problem: Problem, model: LinearModel) -> float:
+    """The true, unsmoothed objective that ``model`` reaches."""
+    sign = F.col(problem.data.label) * 2 - 1
+    hinge = F.greatest(1 - sign * model.margin(), F.lit(0.0))
+    loss = problem.data.rows().select(F.sum(hinge)).first()[0]
+    return sum(weight**2 for weight in model.weights) / 2 + problem.penalty * loss
+
+
+@dataclass
+class _Search:
+    """Damped Newton steps on one problem, sharpening the hinge whenever they have caught up.
+
+    Coefficients hold the weights and then the intercept. ``base`` is the last accepted point, and
+    ``base + step`` the one that is measured next.
+    """
+
+    problem: Problem
+    base: np.ndarray
+    step: np.ndarray
+    base_value: float = np.inf
+    base_slope: float = 0.0
+    smoothing: float = 1.0
+    finished: bool = False
+
+    @classmethod
+    def start(cls, problem: Problem) -> _Search:
+        origin = np.zeros(len(problem.data.features) + 1)
+        return cls(problem, origin, origin)
+
+    def probe(self) -> _Probe:
+        data, scaling = self.problem.data, self.problem.data.scaling()
+        point = self.base + self.step
+        return _Probe(tuple(data.seasons), scaling.means, scaling.deviations, point, self.smoothing)
+
+    def model(self) -> LinearModel:
+        *weights, intercept = self.base.tolist()
+        return LinearModel(self.problem.data.scaling(), weights, intercept)
+
+    def advance(self, sums: np.ndarray) -> None:
+        """Take in the sums measured at the probed point and choose the next one."""
+        point = self.base + self.step
+        size = len(point)
+        penalized = np.append(np.ones(size - 1), 0.0)
+        (loss, smoothing_gap), gradient, hessian = np.split(sums * self.problem.penalty, [2, 2 + size])
+        value = loss + point @ (penalized * point) / 2
+        gradient = gradient + penalized * point
+
+        if value > self.base_value + 1e-4 * self.base_slope:
+            self._shorten(value, gradient @ self.step)
+            return
+        step = -np.linalg.solve(hessian.reshape(size, size) + np.diag(penalized), gradient)
+        still_to_gain = -gradient @ step
+        self.base, self.step, self.base_value, self.base_slope = point, step, value, -still_to_gain
+        if still_to_gain + smoothing_gap <= TOLERANCE * value:
+            self.finished = True
+        elif still_to_gain <= smoothing_gap / 2:
+            self.smoothing *= SMOOTHING_DECAY
+            self.base_value = np.inf
+
+    def _shorten(self, value: float, slope: float) -> None:
+        """The step overshot: aim where the tangents at its two ends cross, as a hinge would."""
+        crossing = (self.base_value - value + slope) / (slope - self.base_slope)
+        share = min(max(crossing, 1e-3), 0.5)
+        self.step, self.base_slope = self.step * share, self.base_slope * share
+
+
+def _measure(examples: DataFrame, probes: Sequence[_Probe]) -> np.ndarray:
+    """One pass over the examples; a row of summed ``_hinge_sums`` for each probe."""
+    partials = examples.mapInArrow(partial(_sum_partition, probes), "slot bigint, amount double")
+    totals = partials.groupBy("slot").agg(F.sum("amount").alias("amount")).toArrow()
+    return totals.sort_by("slot")["amount"].to_numpy().reshape(len(probes), -1)
+
+
+def _sum_partition(
+    probes: Sequence[_Probe], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    totals = None
+    for batch in batches:
+        table = np.column_stack(batch.columns)
+        folds = {probe.seasons: probe for probe in probes}
+        signed = {seasons: _signed_rows(table, probe) for seasons, probe in folds.items()}
+        sums = np.concatenate([_hinge_sums(signed[probe.seasons], probe) for probe in probes])
+        totals = sums if totals is None else totals + sums
+    if totals is not None:
+        yield pa.record_batch({"slot": np.arange(len(totals)), "amount": totals})
+
+
+def _signed_rows(table: np.ndarray, probe: _Probe) -> np.ndarray:
+    """The probe's rows, standardized, with a 1 for the intercept, and negated for label 0."""
+    rows = table[np.isin(table[:, 0], probe.seasons)]
+    scaled = (rows[:, 2:] - probe.means) / probe.deviations
+    return np.column_stack([scaled, np.ones(len(rows))]) * (2 * rows[:, [1]] - 1)
+
+
+def _hinge_sums(signed: np.ndarray, probe: _Probe) -> np.ndarray:
+    """Loss, duality gap, gradient and Hessian of ``(u + sqrt(u^2 + smoothing^2)) / 2``.
+
+    Here ``u`` is how far a row falls short of a margin of 1. At the smoothed minimum, the gap
+    bounds how far the true objective is above its own minimum.
+    """
+    shortfall = 1 - signed @ probe.coefficients
+    root = np.sqrt(shortfall**2 + probe.smoothing**2)
+    loss = (shortfall + root) / 2
+    slope = loss / root
+    curvature = probe.smoothing**2 / (2 * root * root * root)
+    gap = np.maximum(shortfall, 0).sum() - slope @ shortfall
+    hessian = (signed.T * curvature) @ signed
+    return np.concatenate([[loss.sum(), gap], -slope @ signed, hessian.ravel()])

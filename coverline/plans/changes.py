@@ -1,0 +1,46 @@
+"""What a refresh changes in the graded games."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from coverline.plans.odds import EVENT
+
+
+def game_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The graded games that were added, removed or changed between two versions.
+
+    A game's sets of scores and of lines are compared value by value, without building the sets.
+    """
+    key = (*EVENT, "team")
+    score = F.array("team_score", "opponent_score").cast("array<double>")
+    line = F.array(*[F.round(name, 6) for name in ("team_spread", "team_spread_price", "over_points")])
+    aspects = F.explode(F.create_map(F.lit("score"), score, F.lit("line"), line))
+
+    def values(games: DataFrame, is_new: bool) -> DataFrame:
+        return games.select(*key, aspects.alias("aspect", "value"), F.lit(is_new).alias("is_new"))
+
+    of_score = F.col("aspect") == "score"
+    one_sided = (F.col("old_rows") == 0) | (F.col("new_rows") == 0)
+    kind = (
+        F.when(F.col("old_rows") == 0, "added")
+        .when(F.col("new_rows") == 0, "removed")
+        .when(F.expr("score_changed OR line_changed OR old_rows != new_rows"), "changed")
+    )
+    return (
+        values(old, False)
+        .union(values(new, True))
+        .groupBy(*key, "aspect", "value")
+        .agg(F.count_if(~F.col("is_new")).alias("old_rows"), F.count_if("is_new").alias("new_rows"))
+        .groupBy(*key)
+        .agg(
+            F.sum(F.when(of_score, F.col("old_rows"))).alias("old_rows"),
+            F.sum(F.when(of_score, F.col("new_rows"))).alias("new_rows"),
+            F.bool_or(of_score & one_sided).alias("score_changed"),
+            F.bool_or(~of_score & one_sided).alias("line_changed"),
+        )
+        .withColumn("change_kind", kind)
+        .where("change_kind IS NOT NULL")
+        .select(*key, "change_kind", "old_rows", "new_rows", "score_changed", "line_changed")
+    )
