@@ -4,5 +4,37 @@ Every public function of these modules is a job, and ``python -m coverline`` run
 Jobs that write tables take a ``store_dir``; without one they use a new folder under
 ``spark.checkpoint.dir``. Each returns its result as a DataFrame.
 
-``sql/`` states the exact results a second time, in plain DuckDB SQL, and the tests compare the two.
+``sql/`` states the exact results a second time in plain SQL, and the tests compare the two.
 """
+
+from __future__ import annotations
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+from coverline.jobs import (
+    bronze,
+    forecasts,
+    gold,
+    market,
+    modelling,
+    quality,
+    silver,
+    streams,
+    teams,
+    upkeep,
+)
+
+AREAS = (bronze, silver, gold, upkeep, quality, market, teams, forecasts, modelling, streams)
+
+
+def all_jobs() -> dict[str, Callable[..., DataFrame]]:
+    """Every job under its name, area by area."""
+    return {
+        name: job
+        for area in AREAS
+        for name, job in vars(area).items()
+        if inspect.isfunction(job) and job.__module__ == area.__name__ and not name.startswith("_")
+    }

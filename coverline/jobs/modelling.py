@@ -216,10 +216,11 @@ def walk_forward_backtest(
     return scored.selectExpr(*EVENT, "season", f"{COVER_LABEL} AS trues", "preds", "train_rows")
 
 
-def _cover_examples(spark: SparkSession, input_dir: str, settings: Settings) -> _Examples:
+def _cover_examples(
+    spark: SparkSession, input_dir: str, settings: Settings, carry: Sequence[str] = ()
+) -> _Examples:
     matchups = History(Inputs(spark, input_dir), settings).matchups
-    for_bets = ("team_name", "opponent", "team_spread", "team_spread_price")
-    rows = materialize(features.training_set(matchups, settings, carry=for_bets))
+    rows = materialize(features.training_set(matchups, settings, carry))
     return _Examples(rows, features.cover_features(settings), COVER_LABEL)
 
 
@@ -237,7 +238,8 @@ def _fit_and_save(examples: _Examples, store: Store, settings: Settings) -> cove
 def _held_out_scores(
     spark: SparkSession, input_dir: str, store: Store, settings: Settings
 ) -> DataFrame:
-    examples = _cover_examples(spark, input_dir, settings)
+    for_bets = ("team_name", "opponent", "team_spread", "team_spread_price")
+    examples = _cover_examples(spark, input_dir, settings, carry=for_bets)
     model = _fit_and_save(examples, store, settings)
     if model is None:
         scored = _without_rows(examples.test(), "preds", "best_c")

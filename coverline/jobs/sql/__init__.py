@@ -1,11 +1,14 @@
 """The exact jobs' results, stated a second time in DuckDB SQL over the input tables.
 
-These statements are written for plainness and not for scale, and share no logic with the Spark
-plans. A file's first line may read ``-- uses: a, b`` to build on other files.
+These statements are written for plainness and not for scale, assume the default settings, and
+share no logic with the Spark plans. A file's first line may read ``-- uses: a, b`` to build on
+other files. ``${name}`` stands for another file's whole query, which then sees the tables that
+are defined around it.
 """
 
 from __future__ import annotations
 
+import re
 from importlib.resources import files
 
 _USES = "-- uses:"
@@ -28,8 +31,8 @@ def statement(name: str) -> str:
             if first_line.startswith(_USES):
                 for used in first_line.removeprefix(_USES).split(","):
                     add(used.strip())
-            steps[step] = text
+            steps[step] = re.sub(r"\$\{(\w+)\}", lambda match: statement(match[1]), text)
 
     add(name)
-    common_tables = ",\n".join(f"{step} AS (\n{text})" for step, text in steps.items())
+    common_tables = ",\n".join(f"{step} AS MATERIALIZED (\n{text})" for step, text in steps.items())
     return f"WITH {common_tables}\nSELECT * FROM {name}"

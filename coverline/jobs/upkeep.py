@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coverline import warehouse
-from coverline.plans import changes, odds, scores, wide_odds
+from coverline.plans import deliveries, odds, scores, wide_odds
 from coverline.plans.history import History
 from coverline.runtime import materialize
 from coverline.settings import DEFAULTS, Settings
@@ -201,7 +201,7 @@ def version_diff(
         old = warehouse.graded_games(store.version(earlier[-1]), settings)
     else:
         old = History(inputs, settings).team_games
-    return changes.game_changes(old, store.version(version).read(warehouse.GOLD_TABLE))
+    return deliveries.game_changes(old, store.version(version).read(warehouse.GOLD_TABLE))
 
 
 def _load_history(inputs: Inputs, source: str, store: Store) -> None:

@@ -1,11 +1,47 @@
-"""What a refresh changes in the graded games."""
+"""What a delivery holds, and what merging it changes in the graded games."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coverline.plans.odds import EVENT
+from coverline.functions.html import table_rows
+from coverline.functions.json import parse_body
+from coverline.plans.odds import EVENT, answers
+from coverline.plans.scores import SCHEDULE_TABLE_NO
+from coverline.settings import DEFAULTS, Settings
+from coverline.sources.schemas import LISTING_BODY
+
+
+def file_outcomes(
+    pages: DataFrame, listings: DataFrame, odds_responses: DataFrame, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Landed files per source, sport and outcome: unreadable, failed, empty or usable."""
+    schedule = table_rows(F.col("html"), SCHEDULE_TABLE_NO)
+    of_pages = pages.withColumn("entries", F.array_size(schedule)).selectExpr(
+        *("'score_pages' AS source", "sport", "fetched_at"),
+        *("entries IS NULL AS unreadable", "false AS failed", "entries"),
+    )
+    of_listings = listings.select("*", parse_body(F.col("body"), LISTING_BODY)).selectExpr(
+        *("'event_responses'", "sport", "fetched_at"),
+        *("reject_reason IS NOT NULL", "document.error_code != ''", "size(document.data)"),
+    )
+    of_odds = answers(odds_responses, settings).selectExpr(
+        *("'odds_responses'", "sport", "fetched_at"),
+        *("reject_reason IS NOT NULL", "error_code IS NOT NULL", "size(odds.bookmakers)"),
+    )
+    outcome = (
+        F.when(F.col("unreadable"), "unreadable")
+        .when(F.col("failed"), "failed")
+        .when(F.col("entries") > 0, "usable")
+        .otherwise("empty")
+    )
+    return (
+        of_pages.union(of_listings)
+        .union(of_odds)
+        .groupBy("source", "sport", outcome.alias("outcome"))
+        .agg(F.count("*").alias("files"), F.max("fetched_at").alias("last_fetched_at"))
+    )
 
 
 def game_changes(old: DataFrame, new: DataFrame) -> DataFrame:

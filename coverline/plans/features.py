@@ -81,6 +81,23 @@ def matchups(form: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     return paired.select(*form.columns, *visitors.columns[len(EVENT) + 1 :])
 
 
+def dropped_matchups(games: DataFrame) -> DataFrame:
+    """The home rows that ``matchups`` loses, and the name under which the feed lists the visitor.
+
+    The reason is ``visitor_unmatched`` if the event has no away row, else ``names_differ``.
+    """
+    visitors = games.where("is_home = 0").selectExpr(*EVENT, "team_name AS opponent")
+    feed_names = visitors.groupBy(*EVENT).agg(F.min("opponent").alias("feed_name"))
+    reason = F.when(F.col("feed_name").isNull(), "visitor_unmatched").otherwise("names_differ")
+    return (
+        games.where("is_home = 1")
+        .join(visitors, [*EVENT, "opponent"], "left_anti")
+        .join(feed_names, list(EVENT), "left")
+        .select(*EVENT, "season", "team", "opponent", "feed_name", reason.alias("reason"))
+        .distinct()
+    )
+
+
 def with_split(games: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Mark the held-out season as ``test`` and every other season as ``train``."""
     held_out = F.col("season") == settings.holdout_season

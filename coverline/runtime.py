@@ -20,13 +20,18 @@ T = TypeVar("T")
 
 MAX_CONCURRENT_ACTIONS = 8
 
-# Results never depend on these; they help with hot keys, large stream state and disk use.
+# Results never depend on these settings.
 RECOMMENDED_CONF = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    # Split the hot keys of a join even where that costs another shuffle.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Plans here are wide and have many stages, so building and compiling them is worth saving on.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Stream state has no watermark to bound it, so it belongs on disk.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),

@@ -36,6 +36,10 @@ class Folder:
         self.create()
         self._file_system.deleteOnExit(self._path)
 
+    def size(self) -> int:
+        """The bytes in all files at or under the path."""
+        return self._file_system.getContentSummary(self._path).getLength()
+
     def names(self) -> list[str]:
         """The visible files and folders directly inside, in order; none if it is absent."""
         if not self._file_system.exists(self._path):

@@ -1,34 +1,39 @@
-"""The folder of Parquet tables that a job reads."""
+"""The folder of tables that a job reads."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from coverline.sources.files import Folder
+from coverline.sources.formats import READERS
 from coverline.sources.schemas import INPUT_TABLES
 from coverline.sources.tables import ParquetFolder
 
+# The usual size of a Parquet row group, which no more than one task can read.
+SPLIT_BYTES = 128 * 2**20
+
 
 @dataclass(frozen=True)
 class Inputs:
-    """Tables named ``<name>.parquet`` under ``folder``, optionally narrowed to some sports."""
+    """The tables under ``folder``, optionally narrowed to some sports.
+
+    A table is ``<name>.parquet``, ``<name>.csv`` or ``<name>.jsonl``, each a file or a folder of
+    files. Pages and responses may also lie in a folder ``<name>``, just as they were fetched.
+    """
 
     spark: SparkSession
     folder: str
     sports: Sequence[str] | None = None
 
-    def location(self, name: str) -> ParquetFolder:
-        """Where a table lies, with its declared schema."""
-        schema = StructType.fromDDL(INPUT_TABLES[name])
-        return ParquetFolder(f"{self.folder}/{name}.parquet", schema)
-
     def read(self, name: str) -> DataFrame:
         """A table under its declared schema, so that no file is opened to infer one."""
-        rows = self.location(name).read(self.spark)
+        rows = READERS[self._suffix(name)](self.spark, self._path(name), INPUT_TABLES[name])
         if self.sports is None:
             return rows
         return rows.where(F.col("sport").isin(*self.sports) | F.col("sport").isNull())
@@ -37,15 +42,35 @@ class Inputs:
         """Pages or responses, ready to be parsed on every core.
 
         Markup compresses so well that a delivery in a few files would keep only a few tasks
-        busy. A delivery with a file or more per core is read where it lies, without a shuffle.
+        busy. A delivery with a split or more per core is read where it lies, without a shuffle.
         """
         rows = self.read(name)
         cores = self.spark.sparkContext.defaultParallelism
-        return rows.repartition(cores) if len(rows.inputFiles()) < cores else rows
+        size = Folder(self.spark, self._path(name)).size()
+        return rows.repartition(cores) if size < cores * SPLIT_BYTES else rows
+
+    def location(self, name: str) -> ParquetFolder:
+        """Where a Parquet table lies, for those that use its files in place."""
+        if self._suffix(name) != ".parquet":
+            raise ValueError(f"This job needs {name} as Parquet, not as {self._path(name)}")
+        return ParquetFolder(self._path(name), StructType.fromDDL(INPUT_TABLES[name]))
 
     def fingerprint(self, *names: str) -> str:
         """A short name for these tables as they now lie, from their files' paths, sizes and ages."""
-        paths = [self.location(name).path for name in names]
+        paths = [self._path(name) for name in names]
         files = self.spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
         digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
         return files.select(F.lower(F.hex(F.zeroifnull(digest)))).first()[0]
+
+    @cached_property
+    def _root(self) -> Folder:
+        return Folder(self.spark, self.folder)
+
+    def _suffix(self, name: str) -> str:
+        for suffix in READERS:
+            if self._root.has(name + suffix):
+                return suffix
+        raise FileNotFoundError(f"{self.folder} holds no table {name}")
+
+    def _path(self, name: str) -> str:
+        return f"{self._root.absolute_path()}/{name}{self._suffix(name)}"

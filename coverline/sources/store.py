@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import re
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
@@ -14,6 +15,8 @@ from coverline.runtime import run_together, scratch_folder
 from coverline.sources.files import Folder
 from coverline.sources.tables import Delivery, ParquetFolder, Table
 
+log = logging.getLogger(__name__)
+
 _NAME = re.compile(r"[A-Za-z0-9][\w.-]*")
 _PUBLISHED = "published.json"
 
@@ -96,11 +99,13 @@ class Store:
         changed in between.
         """
         if self.is_published(version):
+            log.info("Reusing version %s", version)
             return False
         draft = Store(self.spark, self._version_path(version))
         notes = dict(build(draft) or {})
         marker = {"number": len(self.versions()) + 1, "notes": notes}
         Folder(self.spark, draft.root).create_json(_PUBLISHED, marker)
+        log.info("Published version %s", version)
         return True
 
     def is_published(self, version: str) -> bool:

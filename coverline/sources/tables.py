@@ -7,6 +7,7 @@ written afterwards lists the folders that now make up the table. Nothing is ever
 
 from __future__ import annotations
 
+import logging
 import uuid
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field
@@ -19,6 +20,8 @@ from pyspark.sql.types import StructType
 
 from coverline.sources.files import Folder
 
+log = logging.getLogger(__name__)
+
 # Every merge adds a little to the cost of reading, so after this many the table is rewritten.
 MAX_PARTS = 32
 
@@ -178,6 +181,7 @@ class Table:
         if delivery is not None:
             marker.deliveries[delivery.source] = dict(number=delivery.number, revision=part.revision)
         self._markers.create_json(f"{marker.revision}.json", asdict(marker))
+        log.info("Wrote revision %d of %s", marker.revision, self.path)
         if len(marker.parts) > MAX_PARTS:
             self.compact()
 
