@@ -9,6 +9,7 @@ are defined around it.
 from __future__ import annotations
 
 import re
+from collections.abc import Mapping
 from importlib.resources import files
 
 _USES = "-- uses:"
@@ -20,9 +21,12 @@ def statement_names() -> list[str]:
     return sorted(name.removesuffix(".sql") for name in names if name.endswith(".sql"))
 
 
-def statement(name: str) -> str:
-    """One self-contained query for ``name``, with all that it builds on as common tables."""
-    steps: dict[str, str] = {}
+def statement(name: str, instead: Mapping[str, str] | None = None) -> str:
+    """One self-contained query for ``name``, with all that it builds on as common tables.
+
+    ``instead`` names, for some of those, another statement to take its place.
+    """
+    steps = {step: statement(other) for step, other in (instead or {}).items()}
 
     def add(step: str) -> None:
         if step not in steps:

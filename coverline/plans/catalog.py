@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from dataclasses import replace
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,11 +15,8 @@ from coverline.sources.store import Screened
 NAME_COLUMNS = ("sports_odds_name", "alt_name_1", "alt_name_2")
 
 
-def sports(responses: DataFrame, only: Sequence[str] | None = None) -> Screened:
-    """The latest record of every sport that the feed has ever listed, or of ``only`` some.
-
-    An unusable list belongs to no sport, so it is reported only when all sports are asked for.
-    """
+def sports(responses: DataFrame) -> Screened:
+    """The latest record of every sport that the feed has ever listed."""
     fields = {
         "sport": "record.key",
         "sport_group": "record.group",
@@ -29,8 +25,7 @@ def sports(responses: DataFrame, only: Sequence[str] | None = None) -> Screened:
         "active": "record.active",
         "has_outrights": "record.has_outrights",
     }
-    listed = _latest_records(responses.where("endpoint = 'sports'"), SPORTS_BODY, fields, ["sport"])
-    return listed if only is None else replace(listed, rows=listed.rows.where(F.col("sport").isin(*only)))
+    return _latest_records(responses.where("endpoint = 'sports'"), SPORTS_BODY, fields, ["sport"])
 
 
 def participants(responses: DataFrame) -> Screened:

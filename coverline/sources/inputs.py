@@ -34,9 +34,7 @@ class Inputs:
     def read(self, name: str) -> DataFrame:
         """A table under its declared schema, so that no file is opened to infer one."""
         rows = READERS[self._suffix(name)](self.spark, self._path(name), INPUT_TABLES[name])
-        if self.sports is None:
-            return rows
-        return rows.where(F.col("sport").isin(*self.sports) | F.col("sport").isNull())
+        return rows if self.sports is None else rows.where(F.col("sport").isin(*self.sports))
 
     def landed(self, name: str) -> DataFrame:
         """Pages or responses, ready to be parsed on every core.

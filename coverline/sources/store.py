@@ -5,10 +5,10 @@ from __future__ import annotations
 import logging
 import re
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coverline.runtime import run_together, scratch_folder
@@ -34,6 +34,10 @@ class Screened:
     evidence: Sequence[str]
     reason: str = "reject_reason"
 
+    def where(self, condition: Column) -> Screened:
+        """Only the rows, usable or not, that meet ``condition``."""
+        return replace(self, rows=self.rows.where(condition))
+
     def accepted(self) -> DataFrame:
         """The usable rows."""
         return self.rows.where(F.col(self.reason).isNull()).select(*self.columns)
@@ -71,6 +75,8 @@ class Store:
         self, name: str, rows: DataFrame | Screened, sports: Sequence[str] | None = None
     ) -> DataFrame:
         """Replace a table, or only some of its sports, and return what was written."""
+        if sports is not None:
+            rows = rows.where(F.col("sport").isin(*sports))
         if isinstance(rows, Screened):
             rows, rejected = self._split(name, rows)
             self.quarantine(name).replace(rejected, sports)

@@ -75,9 +75,10 @@ def build_all(inputs: Inputs, store: Store, settings: Settings = DEFAULTS) -> li
     """
     if inputs.sports is not None:
         _require_known(inputs.read("team_crosswalk"), inputs.sports)
-    responses = inputs.read("catalog_responses")
+    # The list of sports comes in responses that belong to no single sport.
+    responses = Inputs(inputs.spark, inputs.folder).read("catalog_responses")
     lists = {
-        "bronze_sports": catalog.sports(responses, inputs.sports),
+        "bronze_sports": catalog.sports(responses),
         "bronze_participants": catalog.participants(responses),
         "silver_teams": catalog.teams(inputs.read("team_crosswalk")),
     }

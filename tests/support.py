@@ -8,6 +8,7 @@ from datetime import datetime
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
@@ -82,3 +83,10 @@ def assert_matches_sql(result: DataFrame, name: str, folder: Path | str) -> None
     columns, expected = run_sql(folder, sql.statement(name))
     assert result.columns == columns
     assert_same_rows(rows_of(result), expected)
+
+
+def brute_force_auc(labels: Iterable[int], scores: Iterable[float]) -> float | None:
+    """The area under the ROC curve, from all pairs of a positive and a negative."""
+    labels, scores = np.array(list(labels)), np.array(list(scores))
+    gaps = np.subtract.outer(scores[labels == 1], scores[labels == 0])
+    return float((np.sign(gaps).mean() + 1) / 2) if gaps.size else None
