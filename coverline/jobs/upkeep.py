@@ -116,13 +116,13 @@ def replace_one_sport(
     input_dir: str,
     store_dir: str | None = None,
     settings: Settings = DEFAULTS,
-    sports: Sequence[str] = ("gridiron_national",),
+    sports: Sequence[str] | None = None,
 ) -> DataFrame:
     """Replace a sport's stored scores by its landed pages, without rewriting any other sport.
 
     Returns a summary of the whole table per sport and season.
     """
-    store = Store(spark, store_dir)
+    store, sports = Store(spark, store_dir), sports or [settings.main_sport]
     _load_history(Inputs(spark, input_dir), "team_scores", store)
     pages = Inputs(spark, input_dir, sports).landed("score_pages")
     store.save("bronze_scores", scores.team_scores(pages, settings), sports)

@@ -13,6 +13,7 @@ from coverline.settings import DEFAULTS, Settings
 
 LOOKUP_COLUMNS = (*EVENT, "event_start", "query_date", "team", "team_name", "season")
 TEAM_GAME = ("sport", "season", "team", "kickoff_datetime")
+MATCH_KEY = ("sport", "query_date", "team_name")
 
 
 def event_sides(events: DataFrame) -> DataFrame:
@@ -31,14 +32,14 @@ def named_games(scores: DataFrame, names: DataFrame, settings: Settings = DEFAUL
     )
 
 
-def matches(games: DataFrame, events: DataFrame) -> DataFrame:
-    """The distinct pairs of a named game and an event found at its kickoff under that name.
+def named_events(events: DataFrame) -> DataFrame:
+    """Each event under the time at which it was found and each team name that it carries."""
+    return event_sides(events).select(*MATCH_KEY, "event_id")
 
-    Both sides are distinct before they meet, so copies cannot multiply. Either may be a stream.
-    """
-    key = ["sport", "query_date", "team_name"]
-    sides = event_sides(events).select(*key, "event_id")
-    return games.join(sides.distinct(), key).select(*LOOKUP_COLUMNS)
+
+def matches(games: DataFrame, events: DataFrame) -> DataFrame:
+    """Pair ``named_games`` with ``named_events`` in one equi-join. Either may be a stream."""
+    return games.join(events, list(MATCH_KEY)).select(*LOOKUP_COLUMNS)
 
 
 def events_lookup(
@@ -49,8 +50,11 @@ def events_lookup(
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Which event each team's game is. Overrides add to the matches and replace none."""
-    matched = matches(named_games(scores, team_names(crosswalk), settings), events)
-    return matched.union(overrides.select(*LOOKUP_COLUMNS)).distinct()
+    matched = matches(named_games(scores, team_names(crosswalk), settings), named_events(events))
+    # Every join on the lookup would push down null checks for its own keys. With all of them
+    # stated here, the plans stay equal and Spark computes the lookup once.
+    complete = " AND ".join(f"{name} IS NOT NULL" for name in LOOKUP_COLUMNS)
+    return matched.union(overrides.select(*LOOKUP_COLUMNS)).where(complete).distinct()
 
 
 def matched_scores(scores: DataFrame, lookup: DataFrame) -> DataFrame:

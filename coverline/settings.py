@@ -10,6 +10,9 @@ from dataclasses import dataclass
 class Settings:
     """Rules shared by all jobs. The defaults describe American football in the United States."""
 
+    # The league that a job for a single sport works on unless it is given another.
+    main_sport: str = "gridiron_national"
+
     # The results site: its clock, its calendar and its names for the weeks after the season.
     site_time_zone: str = "America/New_York"
     next_year_months: tuple[int, ...] = (1, 2)

@@ -45,7 +45,7 @@ class Inputs:
         rows = self.read(name)
         cores = self.spark.sparkContext.defaultParallelism
         size = Folder(self.spark, self._path(name)).size()
-        return rows.repartition(cores) if size < cores * SPLIT_BYTES else rows
+        return rows.repartition(cores, rows.columns[0]) if size < cores * SPLIT_BYTES else rows
 
     def location(self, name: str) -> ParquetFolder:
         """Where a Parquet table lies, for those that use its files in place."""

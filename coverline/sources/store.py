@@ -78,7 +78,7 @@ class Store:
         if sports is not None:
             rows = rows.where(F.col("sport").isin(*sports))
         if isinstance(rows, Screened):
-            rows, rejected = self._split(name, rows)
+            rows, rejected = self.stage_apart(name, rows)
             self.quarantine(name).replace(rejected, sports)
         self.table(name).replace(rows, sports)
         stored = self.read(name)
@@ -93,10 +93,24 @@ class Store:
 
     def admit(self, name: str, screened: Screened, delivery: Delivery) -> ParquetFolder:
         """Add a delivery's rejects to the quarantine, once, and stage the rest for the table."""
-        accepted, rejected = self._split(name, screened)
+        accepted, rejected = self.stage_apart(name, screened)
         self.quarantine(name).append(rejected, delivery)
         return accepted
 
+    def stage_apart(self, name: str, screened: Screened) -> list[ParquetFolder]:
+        """Write accepted and rejected rows in one job, to a folder each."""
+        path = self.table(name).new_path()
+        columns = dict.fromkeys([*screened.columns, *screened.evidence, screened.reason])
+        rejected = F.col(screened.reason).isNotNull().alias("rejected")
+        screened.rows.select(*columns, rejected).write.partitionBy("rejected").parquet(path)
+        folders = [
+            ParquetFolder(f"{path}/rejected=false", screened.accepted().schema),
+            ParquetFolder(f"{path}/rejected=true", screened.rejected().schema),
+        ]
+        for folder in folders:
+            Folder(self.spark, folder.path).create()
+        return folders
+
     def publish(self, version: str, build: Callable[[Store], Mapping | None]) -> bool:
         """Have ``build`` write a version's tables, unless it is complete; true if it was built.
 
@@ -139,20 +153,6 @@ class Store:
     def _version_path(self, version: str) -> str:
         return f"{self.root}/versions/{_checked(version)}"
 
-    def _split(self, name: str, screened: Screened) -> list[ParquetFolder]:
-        """Write accepted and rejected rows in one job, to a folder each."""
-        path = self.table(name).new_path()
-        columns = dict.fromkeys([*screened.columns, *screened.evidence, screened.reason])
-        rejected = F.col(screened.reason).isNotNull().alias("rejected")
-        screened.rows.select(*columns, rejected).write.partitionBy("rejected").parquet(path)
-        folders = [
-            ParquetFolder(f"{path}/rejected=false", screened.accepted().schema),
-            ParquetFolder(f"{path}/rejected=true", screened.rejected().schema),
-        ]
-        for folder in folders:
-            Folder(self.spark, folder.path).create()
-        return folders
-
 
 def _checked(name: str) -> str:
     if not _NAME.fullmatch(name):

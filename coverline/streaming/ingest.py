@@ -55,15 +55,16 @@ def events_lookup(
 ) -> LiveTable:
     """Match a stream of results with a stream of events, whichever side comes first.
 
-    The table starts with the overrides that it lacks, and takes no match that equals one.
+    Both sides are distinct before they meet, so each match is found once. The table starts with
+    the overrides that it lacks, and takes no match that equals one.
     """
     table = store.table("live_events_lookup")
     columns = list(matching.LOOKUP_COLUMNS)
     overrides = overrides.select(columns)
     table.append(overrides.subtract(table.read()) if table.exists() else overrides.distinct())
     games = matching.named_games(scores, materialize(catalog.team_names(crosswalk)), settings)
-    found = matching.matches(games, feed_events).join(overrides, columns, "left_anti")
-    return LiveTable(found, table, table.append)
+    found = matching.matches(games, matching.named_events(feed_events).distinct())
+    return LiveTable(found.join(overrides, columns, "left_anti"), table, table.append)
 
 
 def team_form(scores: DataFrame, store: Store, settings: Settings = DEFAULTS) -> LiveTable:

@@ -11,9 +11,10 @@ from coverline.sources.inputs import Inputs
 from coverline.sources.store import Store
 from coverline.sources.tables import ParquetFolder
 
-# A backlog is worked off in at least this many batches, so that a stop loses only a part of it.
+# A backlog is worked off in about this many batches or more, so that a stop loses only a part.
 MIN_BATCHES = 3
 MAX_FILES_PER_CORE = 4
+MIN_PIECE_BYTES = 256 * 2**10
 
 
 def read_stream(inputs: Inputs, name: str, store: Store) -> DataFrame:
@@ -28,17 +29,20 @@ def read_stream(inputs: Inputs, name: str, store: Store) -> DataFrame:
         source = _in_pieces(source, store, f"landing_{name}")
     backlog = len(source.read(spark).inputFiles())
     most = MAX_FILES_PER_CORE * spark.sparkContext.defaultParallelism
-    files_per_batch = min(max(backlog // MIN_BATCHES, 1), most) if backlog else most
+    files_per_batch = min(math.ceil(backlog / MIN_BATCHES), most) or most
     reader = spark.readStream.schema(source.schema).option("maxFilesPerTrigger", files_per_batch)
     # By default a file that is a week older than the newest one seen would be passed over.
     return reader.option("maxFileAge", "36500d").parquet(source.path)
 
 
 def _in_pieces(source: ParquetFolder, store: Store, name: str) -> ParquetFolder:
-    table = store.table(name)
+    """A copy in a few files per batch, which keeps the rows in their order."""
+    spark, table = store.spark, store.table(name)
     if not table.exists():
-        rows, pieces = source.read(store.spark), ParquetFolder(table.new_path(), source.schema)
-        rows_per_file = math.ceil(rows.count() / MIN_BATCHES)
+        batch_bytes = Folder(spark, source.path).size() / MIN_BATCHES
+        per_batch = min(math.ceil(batch_bytes / MIN_PIECE_BYTES), spark.sparkContext.defaultParallelism)
+        rows, pieces = source.read(spark), ParquetFolder(table.new_path(), source.schema)
+        rows_per_file = math.ceil(rows.count() / (MIN_BATCHES * per_batch))
         rows.write.option("maxRecordsPerFile", rows_per_file).parquet(pieces.path)
         table.replace(pieces)
     return ParquetFolder(table.live_paths()[0], source.schema)

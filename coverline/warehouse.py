@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -186,7 +188,8 @@ def graded_games(store: Store, settings: Settings = DEFAULTS) -> DataFrame:
 
 
 def _matchups(store: Store, settings: Settings) -> DataFrame:
-    return features.matchups(features.with_form(graded_games(store, settings), settings), settings)
+    form = features.with_form(materialize(graded_games(store, settings)), settings)
+    return features.matchups(form, settings)
 
 
 NAMED_QUERIES: dict[str, Callable[[Store, Settings], DataFrame]] = {
@@ -201,9 +204,12 @@ def run_query(store: Store, query: str, settings: Settings = DEFAULTS) -> DataFr
         if query not in NAMED_QUERIES:
             raise ValueError(f"No query is named {query!r}; there are {', '.join(NAMED_QUERIES)}")
         return NAMED_QUERIES[query](store, settings)
-    for name in store.table_names():
-        store.read(name).createOrReplaceTempView(f"`{name}`")
-    for name, plan in NAMED_QUERIES.items():
-        if name in query.lower():
-            plan(store, settings).createOrReplaceTempView(name)
-    return store.spark.sql(query)
+    words = set(re.findall(r"\w+", query.lower()))
+    views = {name: store.read(name) for name in store.table_names()}
+    views |= {name: plan(store, settings) for name, plan in NAMED_QUERIES.items() if name in words}
+    # The views go once the query is resolved, so that no later query reads this store by mistake.
+    with ExitStack() as registered:
+        for name, rows in views.items():
+            rows.createOrReplaceTempView(f"`{name}`")
+            registered.callback(store.spark.catalog.dropTempView, name)
+        return store.spark.sql(query)

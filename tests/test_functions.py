@@ -16,8 +16,8 @@ from tests.support import at
 
 
 def evaluate(spark, expression, values, kind="string"):
-    """What ``expression`` makes of each value."""
-    rows = small_frame(spark, [(value,) for value in values], f"value {kind}")
+    """What ``expression`` makes of each value, in a task and not while the plan is optimized."""
+    rows = small_frame(spark, [(value,) for value in values], f"value {kind}").coalesce(1)
     return [row[0] for row in rows.select(expression(F.col("value")).alias("result")).collect()]
 
 

@@ -10,6 +10,7 @@ import pytest
 
 from coverline import Settings
 from coverline.plans import catalog, events, features, odds, scores, wide_odds
+from coverline.plans.games import TEAM_GAME_COLUMNS
 from coverline.plans.history import History
 from coverline.sources.inputs import Inputs
 from tests.support import at, input_frame, rows_of, write_inputs
@@ -140,6 +141,9 @@ def test_form_needs_a_full_window_of_the_teams_own_earlier_games(history):
     owls = rows_of(league.form.where("team = 'ash'"), "event_id", "team_win_window_3")
     assert [form for _, form in owls] == [None, None, None, 1 / 3, 0.0, None, None, None, 2 / 3]
 
+    day_by_day = features.with_form(league.form.select(*TEAM_GAME_COLUMNS), max_rows_per_task=2)
+    assert rows_of(day_by_day) == rows_of(league.form)
+
     paired = dict(rows_of(league.matchups, "event_id", "opponent_team_win_window_3"))
     assert (paired["e4"], paired["e5"], "e9" in paired) == (2 / 3, 1.0, False)
     assert rows_of(features.dropped_matchups(league.form)) == [
