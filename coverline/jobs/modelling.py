@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from coverline import warehouse
 from coverline.functions.numbers import american_odds
-from coverline.models import cover, evaluation, logistic, screening, svm
+from coverline.models import cover, evaluation, fitting, logistic, screening
 from coverline.models.linear import TrainingData, sigmoid
+from coverline.models.newton import HINGE
 from coverline.plans import features
 from coverline.plans.features import COVER_LABEL, OVER_LABEL
 from coverline.plans.history import History
@@ -75,13 +76,14 @@ def standardize_features(
 
 def linear_svm(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Fit the soft-margin classifier at one penalty and show the weight of each feature."""
-    problem = svm.Problem(_cover_examples(spark, input_dir, settings).training_data(), UNTUNED_PENALTY)
+    data = _cover_examples(spark, input_dir, settings).training_data()
     records = []
-    if problem.data.has_both_labels:
-        (model,) = svm.fit_svms([problem])
-        terms = [*zip(problem.data.features, model.weights), ("intercept", model.intercept)]
-        reached = svm.objective(problem, model)
-        records = [(term, weight, reached, problem.data.size) for term, weight in terms]
+    if data.has_both_labels:
+        problem = fitting.Problem(data, HINGE, UNTUNED_PENALTY)
+        (model,) = fitting.fit_all([problem])
+        terms = [*zip(data.features, model.weights), ("intercept", model.intercept)]
+        reached = fitting.hinge_objective(problem, model)
+        records = [(term, weight, reached, data.size) for term, weight in terms]
     schema = "term string, weight double, objective double, train_rows bigint"
     return small_frame(spark, records, schema)
 
@@ -91,7 +93,8 @@ def cover_model_cv_results(
 ) -> DataFrame:
     """Report the search: training and validation AUC for each penalty and left-out season."""
     data = _cover_examples(spark, input_dir, settings).training_data()
-    return cover.search_results(data, settings.penalties, cover.fit_trials(data, settings.penalties))
+    trials = cover.fit_trials(data, settings.penalties)
+    return cover.search_results(data, settings.penalties, trials)
 
 
 def calibrate_margins(
@@ -124,12 +127,11 @@ def cover_model(
 def cover_model_evaluation(
     spark: SparkSession, input_dir: str, store_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Judge the cover model on the test season: store its ROC curve and histogram, and backtest it."""
+    """Backtest the cover model on the test season, and store its ROC curve and histogram."""
     store = Store(spark, store_dir)
     counts = evaluation.score_counts(_held_out_scores(spark, input_dir, store, settings))
-    store.save_all(
-        {"gold_roc_curve": evaluation.roc_curve(counts), "gold_histogram": evaluation.histogram(counts)}
-    )
+    curve, histogram = evaluation.roc_curve(counts), evaluation.histogram(counts)
+    store.save_all({"gold_roc_curve": curve, "gold_histogram": histogram})
     overall = evaluation.area_under_roc(counts, []).selectExpr(
         "auc", "positives + negatives AS test_rows", "positives AS test_covers"
     )
@@ -141,7 +143,7 @@ def cover_model_evaluation(
 def bet_sheet(
     spark: SparkSession, input_dir: str, store_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Store a record per scored game: league, teams, spread, American odds and the model's output."""
+    """Store each scored game's league, teams, spread and American odds with the model's output."""
     store = Store(spark, store_dir)
     sheet = (
         _held_out_scores(spark, input_dir, store, settings)

@@ -3,23 +3,23 @@
 from __future__ import annotations
 
 import json
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from coverline.models.evaluation import area_under_roc, with_class_counts
-from coverline.models.linear import LinearModel, Scaling, TrainingData, sigmoid
-from coverline.models.logistic import by_season, fit_log_odds
-from coverline.models.svm import Problem, fit_svms
+from coverline.models.fitting import Problem, fit_all
+from coverline.models.linear import LinearModel, Scaling, TrainingData, by_season, sigmoid
+from coverline.models.newton import HINGE
 from coverline.runtime import small_frame
 
-# Margins are ranked within ranges of about this many to a standard deviation.
-BLOCKS_PER_DEVIATION = 4096
-
 _SAVED_SCHEMA = """
     features array<string>, means array<double>, deviations array<double>, weights array<double>,
     intercept double, sigmoid_slope double, sigmoid_intercept double, c double"""
@@ -34,8 +34,9 @@ class Calibration(NamedTuple):
     @classmethod
     def fit(cls, rows: DataFrame, label: str) -> Calibration:
         """The line of least log loss for the rows' ``margin``."""
-        (slope,), intercept = fit_log_odds(rows, [F.col("margin")], label)
-        return cls(slope, intercept)
+        margins = rows.select(array_to_vector(F.array("margin")).alias("features"), label)
+        fitted = LogisticRegression(labelCol=label).fit(margins)
+        return cls(float(fitted.coefficients[0]), fitted.intercept)
 
     def probability(self, margin: Column) -> Column:
         """The probability of label 1 at this margin."""
@@ -90,12 +91,12 @@ def fit_trials(
     """A classifier for each penalty and left-out season whose other seasons hold both labels."""
     left_outs = [*data.seasons, None] if with_refits else data.seasons
     problems = {
-        Trial(float(penalty), season): Problem(data.without(season), penalty)
+        Trial(float(penalty), season): Problem(data.without(season), HINGE, penalty)
         for penalty in penalties
         for season in left_outs
         if data.without(season).has_both_labels
     }
-    return dict(zip(problems, fit_svms(list(problems.values())), strict=True))
+    return dict(zip(problems, fit_all(list(problems.values())), strict=True))
 
 
 def search_results(
@@ -112,34 +113,41 @@ def search_results(
     ]
     schema = "c double, season int, train_rows bigint, validation_rows bigint"
     folds = small_frame(data.examples.sparkSession, sizes, schema)
-    of_penalty = Window.partitionBy("c").orderBy("season")
-    of_penalty = of_penalty.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     summaries = {
-        f"{name}_{area}": statistic(area).over(of_penalty)
+        f"{name}_{area}": statistic(area).over(_all_folds("season"))
         for area in ("train_auc", "validation_auc")
         for name, statistic in (("mean", F.avg), ("std", F.stddev_pop))
     }
     quality = F.col("mean_validation_auc")
     rank = F.rank().over(Window.partitionBy("season").orderBy(quality.desc_nulls_last()))
+    areas = (
+        _fold_areas(data, trials)
+        .groupBy("c", F.col("fold").alias("season"))
+        .agg(
+            F.expr("max(auc) FILTER (WHERE NOT is_left_out) AS train_auc"),
+            F.expr("max(auc) FILTER (WHERE is_left_out) AS validation_auc"),
+        )
+    )
     return (
-        folds.join(_fold_areas(data, trials), ["c", "season"], "left")
+        folds.join(areas, ["c", "season"], "left")
         .withColumns(summaries)
         .withColumn("c_rank", F.when(quality.isNotNull(), rank))
     )
 
 
 def _fold_areas(data: TrainingData, trials: Mapping[Trial, LinearModel]) -> DataFrame:
-    """``(c, season, train_auc, validation_auc)``, from one pass that scores with all classifiers.
+    """``auc`` per ``(c, fold, is_left_out)``, from one pass that scores with all classifiers.
 
     Only the order of margins matters, so each classifier's weights are brought to length 1. Its
-    scores then have a deviation near 1 however strong the penalty, and fall into even blocks.
+    scores then have a deviation near 1 however strong the penalty, and can be cut into about as
+    many blocks as a block has rows.
     """
     directions = []
     for (penalty, left_out), model in trials.items():
         if left_out is not None:
             unit = np.divide(model.weights, np.linalg.norm(model.weights) or 1)
-            slopes = (unit / model.scaling.deviations).tolist()
-            directions.append(dict(c=penalty, fold=left_out, means=model.scaling.means, slopes=slopes))
+            line = {"means": model.scaling.means, "slopes": list(unit / model.scaling.deviations)}
+            directions.append({"c": penalty, "fold": left_out, **line})
     schema = "array<struct<c double, fold int, means array<double>, slopes array<double>>>"
     terms = (f"(`{name}` - means[{n}]) * slopes[{n}]" for n, name in enumerate(data.features))
     scored = (
@@ -150,15 +158,21 @@ def _fold_areas(data: TrainingData, trials: Mapping[Trial, LinearModel]) -> Data
             *(f"{' + '.join(terms)} AS score", f"`{data.label}` AS trues"),
         )
     )
-    block = F.floor(F.col("score") * BLOCKS_PER_DEVIATION)
-    return (
-        area_under_roc(with_class_counts(scored), ["c", "fold", "is_left_out"], "score", block)
-        .groupBy("c", F.col("fold").alias("season"))
-        .agg(
-            F.expr("max(auc) FILTER (WHERE NOT is_left_out) AS train_auc"),
-            F.expr("max(auc) FILTER (WHERE is_left_out) AS validation_auc"),
-        )
-    )
+    block = F.floor(F.col("score") * math.sqrt(data.size) / 4)
+    return area_under_roc(with_class_counts(scored), ["c", "fold", "is_left_out"], "score", block)
+
+
+def best_penalty(data: TrainingData, trials: Mapping[Trial, LinearModel]) -> float:
+    """The smallest penalty of rank 1, found without ranking any fold's own training rows."""
+    validated = _fold_areas(data, trials).where("is_left_out AND auc IS NOT NULL")
+    quality = validated.select("c", F.avg("auc").over(_all_folds("fold")).alias("quality"))
+    return quality.orderBy(F.desc("quality"), "c").first().c
+
+
+def _all_folds(season: str) -> WindowSpec:
+    """A penalty's folds in a fixed order, so that equal areas give means that tie exactly."""
+    in_order = Window.partitionBy("c").orderBy(season)
+    return in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
 
 def with_unseen_margins(
@@ -178,7 +192,6 @@ def fit_cover_model(data: TrainingData, penalties: Sequence[float]) -> CoverMode
     if not can_cross_validate(data):
         return None
     trials = fit_trials(data, penalties, with_refits=True)
-    ranking = search_results(data, penalties, trials)
-    best = ranking.where("c_rank = 1").select(F.min("c")).first()[0]
+    best = best_penalty(data, trials)
     calibration = Calibration.fit(with_unseen_margins(data, trials, best), data.label)
     return CoverModel(trials[Trial(best, None)], calibration, best)

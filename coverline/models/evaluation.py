@@ -87,12 +87,12 @@ def roc_curve(counts: DataFrame) -> DataFrame:
     )
 
 
-def even_steps(low: float, high: float, steps: int, widen_by: Fraction = Fraction(0)) -> list[float]:
+def even_steps(low: float, high: float, steps: int, widen_by: float = 0) -> list[float]:
     """``steps + 1`` evenly spaced values, worked out on the decimals that the ends stand for.
 
     Each is rounded only once, so a score that lies exactly on an edge compares equal to it.
     """
-    start, end = Fraction(repr(low)) - widen_by, Fraction(repr(high)) + widen_by
+    start, end = Fraction(repr(low)) - Fraction(widen_by), Fraction(repr(high)) + Fraction(widen_by)
     return [float(start + (end - start) * step / steps) for step in range(steps + 1)]
 
 
@@ -103,7 +103,7 @@ def histogram(counts: DataFrame, bins: int = 10) -> DataFrame:
     ).where("row_count > 0")
     records = []
     for trues, low, high in by_class.groupBy("trues").agg(F.min("preds"), F.max("preds")).collect():
-        edges = even_steps(low, high, bins, Fraction(1, 2) if low == high else Fraction(0))
+        edges = even_steps(low, high, bins, widen_by=0.5 if low == high else 0)
         records += [(trues, n, edges[n - 1], edges[n]) for n in range(1, bins + 1)]
     grid = small_frame(
         counts.sparkSession, records, "trues int, bin_no int, bin_from double, bin_to double"
@@ -156,7 +156,9 @@ def bootstrap_win_rates(sweep: DataFrame, resamples: int = 10_000, seed: int = 0
             interval = np.percentile(wins[placed > 0] / placed[placed > 0], [2.5, 97.5])
             bets = step.wins + step.losses
             records.append((step.step, step.threshold, bets, step.wins / bets, *interval))
-    schema = "step int, threshold double, bets bigint, win_rate double, rate_low double, rate_high double"
+    schema = """
+        step int, threshold double, bets bigint, win_rate double, rate_low double,
+        rate_high double"""
     return small_frame(sweep.sparkSession, records, schema)
 
 

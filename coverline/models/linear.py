@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -56,6 +56,11 @@ def sigmoid(log_odds: Column) -> Column:
     )
 
 
+def by_season(choices: Mapping[int, Column]) -> Column:
+    """The choice for the row's season, or null for other seasons."""
+    return F.coalesce(*[F.when(F.col("season") == s, c) for s, c in choices.items()], F.lit(None))
+
+
 @dataclass(frozen=True)
 class TrainingData:
     """Labelled examples with a summary of each season.
@@ -73,13 +78,13 @@ class TrainingData:
     def summarize(cls, examples: DataFrame, features: Sequence[str], label: str) -> TrainingData:
         """Take the summaries of ``examples``, which should be stored: models read them often."""
         statistics = [
-            F.expr(f"array({', '.join(f'{function}(`{name}`)' for name in features)}) AS {function}")
-            for function in ("mean", "var_pop", "min", "max")
+            F.array(*map(function, features)).alias(function.__name__)
+            for function in (F.mean, F.var_pop, F.min, F.max)
         ]
-        by_season = examples.groupBy("season").agg(
+        summaries = examples.groupBy("season").agg(
             F.count("*").alias("size"), F.sum(label).alias("positives"), *statistics
         )
-        return cls(examples, features, label, sorted(by_season.collect()))
+        return cls(examples, features, label, sorted(summaries.collect()))
 
     @property
     def seasons(self) -> list[int]:

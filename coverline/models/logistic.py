@@ -5,17 +5,17 @@ All minimize the summed log loss plus half the squared weights of the standardiz
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from functools import partial
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coverline.models.linear import LinearModel, TrainingData, sigmoid
+from coverline.models.fitting import Problem, fit_all
+from coverline.models.linear import LinearModel, TrainingData, by_season, sigmoid
+from coverline.models.newton import LOGISTIC, Search, signed_rows
 from coverline.operators.hot_keys import MAX_ROWS_PER_TASK, by_group_size
 from coverline.runtime import materialize, run_together, small_frame
 
@@ -23,44 +23,18 @@ SPORT_MODEL_SCHEMA = """
     sport string, train_rows bigint, features array<string>, means array<double>,
     deviations array<double>, weights array<double>, intercept double"""
 
-MAX_ITERATIONS = 500
-
-
-def fit_log_odds(
-    rows: DataFrame, inputs: Sequence[Column], label: str, ridge: float = 0.0
-) -> tuple[list[float], float]:
-    """MLlib's weights and intercept for the mean log loss plus ``ridge``/2 times squared weights."""
-    vectors = rows.select(
-        array_to_vector(F.array(*inputs)).alias("features"), F.col(label).alias("label")
-    )
-    estimator = LogisticRegression(
-        regParam=ridge, standardization=False, tol=1e-11, maxIter=MAX_ITERATIONS
-    )
-    fitted = estimator.fit(vectors)
-    return fitted.coefficients.toArray().tolist(), fitted.intercept
-
 
 def fit_logistic(data: TrainingData) -> LinearModel | None:
     """The model of these examples, or None unless they hold both labels."""
-    if not data.has_both_labels:
-        return None
-    scaling = data.scaling()
-    inputs = [F.expr(term) for term in scaling.terms()]
-    return LinearModel(scaling, *fit_log_odds(data.rows(), inputs, data.label, 1 / data.size))
-
-
-def by_season(choices: Mapping[int, Column]) -> Column:
-    """The choice for the row's season, or null for other seasons."""
-    return F.coalesce(*[F.when(F.col("season") == s, c) for s, c in choices.items()], F.lit(None))
+    return fit_all([Problem(data, LOGISTIC)])[0] if data.has_both_labels else None
 
 
 def walk_forward(data: TrainingData) -> DataFrame:
     """Add ``preds`` and ``train_rows`` to each season whose earlier seasons hold both labels."""
     pasts = {season: data.before(season) for season in data.seasons}
     pasts = {season: past for season, past in pasts.items() if past.has_both_labels}
-    fits = [partial(fit_logistic, past) for past in pasts.values()]
-    models = dict(zip(pasts, run_together(data.examples.sparkSession, fits), strict=True))
-    margin = by_season({season: model.margin() for season, model in models.items()})
+    models = fit_all([Problem(past, LOGISTIC) for past in pasts.values()])
+    margin = by_season({season: model.margin() for season, model in zip(pasts, models)})
     size = by_season({season: F.lit(past.size) for season, past in pasts.items()})
     scores = {"preds": sigmoid(margin.cast("double")), "train_rows": size.cast("bigint")}
     return data.only(pasts).rows().withColumns(scores)
@@ -74,7 +48,7 @@ def fit_per_sport(
 ) -> DataFrame:
     """A row of scaling and coefficients per sport; they are null unless it has both labels.
 
-    Sports that fit in a task are all fitted in a single stage. Each larger one gets MLlib and the
+    Sports that fit in a task are all fitted in a single stage. Each larger one is fitted on the
     whole cluster.
     """
     features = list(features)
@@ -103,9 +77,27 @@ def score_per_sport(rows: DataFrame, models: DataFrame, features: Sequence[str])
     )
 
 
+def _fit_small_sport(rows: pd.DataFrame, features: list[str], label: str) -> pd.DataFrame:
+    model = dict.fromkeys(("means", "deviations", "weights", "intercept"))
+    if rows[label].nunique() == 2:
+        values = rows[features].to_numpy()
+        constant = values.min(axis=0) == values.max(axis=0)
+        means = np.where(constant, values[0], values.mean(axis=0))
+        deviations = np.where(constant, 1, values.std(axis=0))
+        signed = signed_rows((values - means) / deviations, rows[label].to_numpy())
+        search = Search(LOGISTIC, 1.0, len(features))
+        while not search.finished:
+            search.advance(search.probe.sums(signed))
+        *weights, intercept = search.probe.point
+        model.update(means=means, deviations=deviations, weights=weights, intercept=intercept)
+    sport = rows["sport"].iloc[0]
+    return pd.DataFrame([{"sport": sport, "train_rows": len(rows), "features": features, **model}])
+
+
 def _fit_large_sports(rows: DataFrame, features: list[str], label: str) -> DataFrame:
     """There is at most one such sport for every task-load of examples, so they can be listed."""
-    stored = materialize(rows.repartitionByRange("sport", *features).sortWithinPartitions("sport"))
+    # Sorted by sport, so that each fit skips the files of the others.
+    stored = materialize(rows.orderBy("sport", *features))
 
     def fit(sport: str) -> tuple:
         data = TrainingData.summarize(stored.where(F.col("sport") == sport), features, label)
@@ -117,39 +109,3 @@ def _fit_large_sports(rows: DataFrame, features: list[str], label: str) -> DataF
 
     fits = [partial(fit, row.sport) for row in stored.select("sport").distinct().collect()]
     return small_frame(rows.sparkSession, run_together(rows.sparkSession, fits), SPORT_MODEL_SCHEMA)
-
-
-def _fit_small_sport(rows: pd.DataFrame, features: list[str], label: str) -> pd.DataFrame:
-    model = dict.fromkeys(("means", "deviations", "weights", "intercept"))
-    if rows[label].nunique() == 2:
-        values = rows[features].to_numpy()
-        constant = values.min(axis=0) == values.max(axis=0)
-        means = np.where(constant, values[0], values.mean(axis=0))
-        deviations = np.where(constant, 1, values.std(axis=0))
-        *weights, intercept = _newton((values - means) / deviations, rows[label].to_numpy())
-        model.update(means=means, deviations=deviations, weights=weights, intercept=intercept)
-    sport = rows["sport"].iloc[0]
-    return pd.DataFrame([{"sport": sport, "train_rows": len(rows), "features": features, **model}])
-
-
-def _newton(scaled: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """The weights and then the intercept, by Newton steps that are halved until they help."""
-    design = np.column_stack([scaled, np.ones(len(scaled))])
-    penalized = np.append(np.ones(scaled.shape[1]), 0.0)
-
-    def loss(point: np.ndarray) -> float:
-        log_odds = design @ point
-        return (np.logaddexp(0, log_odds) - labels * log_odds).sum() + penalized @ point**2 / 2
-
-    point = np.zeros(len(penalized))
-    for _ in range(MAX_ITERATIONS):
-        chance = (1 + np.tanh(design @ point / 2)) / 2
-        hessian = (design.T * (chance * (1 - chance))) @ design + np.diag(penalized)
-        step = np.linalg.solve(hessian, design.T @ (labels - chance) - penalized * point)
-        if np.abs(step).max() < 1e-6:
-            return point + step
-        allowed = loss(point) * (1 + 1e-12)
-        while loss(point + step) > allowed:
-            step /= 2
-        point += step
-    raise RuntimeError(f"A sport's model did not converge in {MAX_ITERATIONS} steps")

@@ -75,15 +75,16 @@ def _solve_by_joins(pairings: DataFrame) -> DataFrame:
         error, size = teams.select(F.max(F.abs(residual)), F.sum(residual**2 / diagonal)).first()
         if error <= MAX_ERROR:
             return teams.select(*_TEAM, "games", "mean_margin", "rating")
-        teams = teams.withColumn("direction", residual / diagonal + direction * (size / previous_size))
+        carried_over = direction * (size / previous_size)
+        teams = teams.withColumn("direction", residual / diagonal + carried_over)
         of_opponents = teams.selectExpr(*_LEAGUE, "team AS opponent", "direction")
         pulls = (
             pairings.join(of_opponents, [*_LEAGUE, "opponent"])
             .groupBy(_TEAM)
             .agg(F.sum(F.col("games") * direction).alias("pull"))
         )
-        effects = teams.join(pulls, _TEAM).withColumn("effect", diagonal * direction - F.col("pull"))
-        teams = materialize(effects.drop("pull"))
+        effect = diagonal * direction - F.col("pull")
+        teams = materialize(teams.join(pulls, _TEAM).withColumn("effect", effect).drop("pull"))
         length = size / teams.select(F.sum(direction * F.col("effect"))).first()[0]
         teams = teams.withColumns(
             {

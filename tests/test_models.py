@@ -8,8 +8,9 @@ from pyspark.ml.classification import LinearSVC
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
-from coverline.models import cover, logistic, svm
+from coverline.models import cover, fitting, logistic
 from coverline.models.linear import TrainingData, sigmoid
+from coverline.models.newton import HINGE, LOGISTIC, Search, signed_rows
 from coverline.runtime import materialize, small_frame
 from coverline.sources.store import Store
 from tests.support import assert_same_rows, brute_force_auc, rows_of
@@ -32,11 +33,13 @@ def planted_examples(count=600):
 
 
 def training_data(spark, records):
-    return TrainingData.summarize(materialize(small_frame(spark, records, SCHEMA)), FEATURES, "label")
+    examples = materialize(small_frame(spark, records, SCHEMA).coalesce(2))
+    return TrainingData.summarize(examples, FEATURES, "label")
 
 
 def as_arrays(records):
-    return np.array([record[2:5] for record in records]), np.array([record[5] for record in records])
+    table = np.array([record[2:6] for record in records])
+    return table[:, :-1], table[:, -1]
 
 
 def standardized(values, like):
@@ -72,10 +75,11 @@ def test_scaling_of_any_seasons_follows_from_their_summaries(data, records):
 
 
 def test_svm_is_no_worse_than_mllibs(data, records):
-    problem = svm.Problem(data, 0.1)
-    (model,) = svm.fit_svms([problem])
-    vectors = data.scaling().apply(data.rows()).withColumn("features", array_to_vector(F.array(*FEATURES)))
-    theirs = LinearSVC(regParam=1 / (0.1 * data.size), standardization=False).fit(vectors.coalesce(1))
+    problem = fitting.Problem(data, HINGE, 0.1)
+    (model,) = fitting.fit_all([problem])
+    scaled = data.scaling().apply(data.rows()).coalesce(1)
+    estimator = LinearSVC(regParam=1 / (0.1 * data.size), standardization=False)
+    theirs = estimator.fit(scaled.withColumn("features", array_to_vector(F.array(*FEATURES))))
     values, labels = as_arrays(records)
 
     def objective(weights, intercept):
@@ -83,19 +87,38 @@ def test_svm_is_no_worse_than_mllibs(data, records):
         return np.dot(weights, weights) / 2 + 0.1 * np.maximum(0, 1 - margins).sum()
 
     reached = objective(model.weights, model.intercept)
-    assert svm.objective(problem, model) == pytest.approx(reached, rel=1e-9)
-    assert reached <= objective(theirs.coefficients.toArray(), theirs.intercept) * (1 + svm.TOLERANCE)
+    assert fitting.hinge_objective(problem, model) == pytest.approx(reached, rel=1e-9)
+    reached_by_mllib = objective(theirs.coefficients.toArray(), theirs.intercept)
+    assert reached <= reached_by_mllib * (1 + HINGE.tolerance)
 
 
 def test_svm_reaches_known_minima_of_degenerate_data(spark):
     separable = [("a", 2020, form, 0.0, 0.0, int(form > 0)) for form in (-1.0, 1.0)]
     featureless = [("a", 2021, 0.0, 0.0, 0.0, label) for label in (0, 1, 1, 1)]
     data = training_data(spark, separable + featureless)
-    problems = [svm.Problem(data.only([season]), c) for season in (2020, 2021) for c in (0.001, 100)]
-    reached = [svm.objective(*pair) for pair in zip(problems, svm.fit_svms(problems), strict=True)]
+    seasons = (data.only([2020]), data.only([2021]))
+    problems = [fitting.Problem(season, HINGE, c) for season in seasons for c in (0.001, 100)]
+    reached = list(map(fitting.hinge_objective, problems, fitting.fit_all(problems)))
     assert reached == pytest.approx([0.002 - 0.000002, 0.5, 0.002, 200], rel=1e-4)
 
 
+@pytest.mark.parametrize("loss", [HINGE, LOGISTIC], ids=["hinge", "logistic"])
+def test_newton_steps_converge_on_tiny_separable_lopsided_and_collinear_data(loss):
+    chance = np.random.default_rng(3)
+    for _ in range(400):
+        count = chance.choice([2, 3, 8, 30, 2000])
+        values = chance.integers(0, 3, (count, 8)) * chance.standard_cauchy((count, 1)).round()
+        values[:, 1] = values[:, 0]
+        log_odds = chance.choice([0, 1, 100]) * values[:, 0] + chance.choice([0, -6])
+        labels = np.append([0, 1], (chance.logistic(size=count) < log_odds)[2:])
+        signed = signed_rows(standardized(values, values), labels)
+        copies = chance.choice([1, 1000])
+        search = Search(loss, chance.choice([0.001, 1]), 8)
+        while not search.finished:
+            search.advance(search.probe.sums(signed) * copies)
+        assert np.isfinite(search.probe.point).all()
+
+
 def test_search_reports_each_folds_exact_areas(spark, records):
     records = records + [("big", 2019, 0.5, 1000.0, 0.1, 1)]
     data, penalties = training_data(spark, records), (0.001, 1.0)
@@ -106,15 +129,17 @@ def test_search_reports_each_folds_exact_areas(spark, records):
         fitted, labels = as_arrays([record for record in records if record[1] != row.season])
         left_out, left_out_labels = as_arrays([r for r in records if r[1] == row.season])
         weights = trials[row.c, row.season].weights
-        on_fitted, on_left_out = ((standardized(v, fitted) * weights).sum(1) for v in (fitted, left_out))
+        on_fitted = (standardized(fitted, fitted) * weights).sum(axis=1)
+        on_left_out = (standardized(left_out, fitted) * weights).sum(axis=1)
         assert (row.train_rows, row.validation_rows) == (len(fitted), len(left_out))
         assert row.train_auc == pytest.approx(brute_force_auc(labels, on_fitted))
         assert row.validation_auc == pytest.approx(brute_force_auc(left_out_labels, on_left_out))
-        areas = [other.validation_auc for other in results if other.c == row.c and other.season > 2019]
+        areas = [fold.validation_auc for fold in results if fold.c == row.c and fold.season > 2019]
         assert row.mean_validation_auc == pytest.approx(np.mean(areas))
         assert row.std_validation_auc == pytest.approx(np.std(areas))
-        better = {other.c for other in results if other.mean_validation_auc > row.mean_validation_auc}
+        better = {fold.c for fold in results if fold.mean_validation_auc > row.mean_validation_auc}
         assert row.c_rank == 1 + len(better)
+    assert cover.best_penalty(data, trials) == min(row.c for row in results if row.c_rank == 1)
 
 
 def test_cover_model_recovers_the_signal_and_survives_saving(spark, data, tmp_path):
@@ -142,7 +167,8 @@ def test_probabilities_stay_inside_the_open_interval(spark):
 
 
 def test_there_is_no_model_without_two_seasons_of_both_labels(spark):
-    records = [("a", season, 0.5, 1.0, 1.0, label) for season, label in ((2020, 0), (2020, 1), (2021, 1))]
+    labels = [(2020, 0), (2020, 1), (2021, 1)]
+    records = [("a", season, 0.5, 1.0, 1.0, label) for season, label in labels]
     data = training_data(spark, records)
     assert cover.fit_cover_model(data, (1.0,)) is None
     assert logistic.fit_logistic(data.only([2021])) is None
@@ -159,7 +185,8 @@ def test_walk_forward_learns_from_earlier_seasons_only(data, records):
     for season in (2021, 2022, 2023):
         earlier = [record for record in records if record[1] < season]
         rows = [row for row in scored if row.season == season]
-        assert [row.preds for row in rows] == pytest.approx(descend_log_loss(earlier, rows), abs=1e-7)
+        expected = descend_log_loss(earlier, rows)
+        assert [row.preds for row in rows] == pytest.approx(expected, abs=1e-10)
         assert {row.train_rows for row in rows} == {len(earlier)}
 
 
@@ -168,10 +195,11 @@ def test_each_sport_gets_its_own_model_on_either_path(spark, records, max_rows_p
     records = records + [("always covers", 2020, 0.5, 1.0, 0.1, 1)]
     examples = training_data(spark, records).examples
     models = logistic.fit_per_sport(examples, FEATURES, "label", max_rows_per_task)
-    games = [(sport, 2024, 0.9, 990.0, 0.1, 1) for sport in ("always covers", "big", "new", "small")]
+    sports = ("always covers", "big", "new", "small")
+    games = [(sport, 2024, 0.9, 990.0, 0.1, 1) for sport in sports]
     scored = logistic.score_per_sport(small_frame(spark, games, SCHEMA), models, FEATURES)
     expected = [("always covers", None, 1), ("new", None, 0)]
     for sport in ("big", "small"):
         own = [record for record in records if record[0] == sport]
         expected.append((sport, float(descend_log_loss(own, games[:1])[0]), len(own)))
-    assert_same_rows(rows_of(scored, "sport", "preds", "train_rows"), expected, within=1e-7)
+    assert_same_rows(rows_of(scored, "sport", "preds", "train_rows"), expected, within=1e-10)
