@@ -43,7 +43,7 @@ def build_parser() -> argparse.ArgumentParser:
         for parameter in list(inspect.signature(job).parameters)[1:]:
             flag, details = OPTIONS[parameter]
             command.add_argument(flag, dest=parameter, default=argparse.SUPPRESS, **details)
-        command.add_argument("--output", help="new folder for the result as Parquet; shown if omitted")
+        command.add_argument("--output", help="new Parquet folder for the result; shown if omitted")
     return parser
 
 

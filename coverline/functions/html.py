@@ -77,9 +77,8 @@ def _decode_leading_entity(piece: Column) -> Column:
 
 
 def _numbered_character(entity: Column) -> Column:
-    code = F.coalesce(
-        F.regexp_extract(entity, r"#(\d+)", 1).try_cast("int"),
-        F.conv(F.regexp_extract(entity, r"#[xX]0*(\p{XDigit}{1,6});?\z", 1), 16, 10).try_cast("int"),
-    )
+    decimal = F.regexp_extract(entity, r"#(\d+)", 1)
+    hexadecimal = F.regexp_extract(entity, r"#[xX]0*(\p{XDigit}{1,6});?\z", 1)
+    code = F.coalesce(decimal.try_cast("int"), F.conv(hexadecimal, 16, 10).try_cast("int"))
     is_character = code.between(1, 0xD7FF) | code.between(0xE000, 0x10FFFF)
     return F.when(is_character, F.decode(F.unhex(F.lpad(F.hex(code), 8, "0")), "UTF-32"))

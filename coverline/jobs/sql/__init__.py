@@ -1,7 +1,7 @@
 """The exact jobs' results, stated a second time in DuckDB SQL over the input tables.
 
 These statements are written for plainness and not for scale, assume the default settings, and
-share no logic with the Spark plans. A file's first line may read ``-- uses: a, b`` to build on
+share no logic with the Spark plans. A line that reads ``-- uses: a, b`` lets a file build on
 other files. ``${name}`` stands for another file's whole query, which then sees the tables that
 are defined around it.
 """
@@ -12,8 +12,6 @@ import re
 from collections.abc import Mapping
 from importlib.resources import files
 
-_USES = "-- uses:"
-
 
 def statement_names() -> list[str]:
     """The name of every statement."""
@@ -31,10 +29,9 @@ def statement(name: str, instead: Mapping[str, str] | None = None) -> str:
     def add(step: str) -> None:
         if step not in steps:
             text = files(__name__).joinpath(f"{step}.sql").read_text(encoding="utf-8")
-            first_line = text.partition("\n")[0]
-            if first_line.startswith(_USES):
-                for used in first_line.removeprefix(_USES).split(","):
-                    add(used.strip())
+            for names in re.findall(r"^-- uses: (.+)$", text, re.MULTILINE):
+                for used in names.split(", "):
+                    add(used)
             steps[step] = re.sub(r"\$\{(\w+)\}", lambda match: statement(match[1]), text)
 
     add(name)

@@ -1,4 +1,5 @@
--- uses: ingest_sports, ingest_participants, load_team_lookup, bronze_scores, bronze_events, bronze_odds
+-- uses: ingest_sports, ingest_participants, load_team_lookup
+-- uses: bronze_scores, bronze_events, bronze_odds
 WITH team_scores AS (FROM bronze_scores),
     feed_events AS (FROM bronze_events),
     odds_quotes AS (FROM bronze_odds)

@@ -81,7 +81,8 @@ def stream_lookback_snapshots(
     """Track which snapshot is in force at each lookback of each known event."""
     inputs, store = Inputs(spark, input_dir), Store(spark, store_dir)
     polls = read_stream(inputs, "odds_snapshots", store)
-    return monitors.lookback_snapshots(polls, inputs.read("feed_events"), store, settings).catch_up()
+    events = inputs.read("feed_events")
+    return monitors.lookback_snapshots(polls, events, store, settings).catch_up()
 
 
 def stream_line_moves(

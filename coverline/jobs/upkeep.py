@@ -61,13 +61,13 @@ def publish_silver(
     """
     store, version = Store(spark, store_dir), settings.data_version
     history = History(Inputs(spark, input_dir), settings)
-    action = "built" if store.publish(version, partial(warehouse.build_silver, history)) else "reused"
+    was_built = store.publish(version, partial(warehouse.build_silver, history))
     published = store.version(version)
     reports = (
         published.read(name).select(
             F.lit(name).alias("table_name"),
             F.lit(version).alias("data_version"),
-            F.lit(action).alias("action"),
+            F.lit("built" if was_built else "reused").alias("action"),
             F.count("*").alias("row_count"),
         )
         for name in warehouse.SILVER_TABLES
@@ -176,7 +176,8 @@ def refresh_event_odds(
         quotes.append(store.admit("bronze_odds", landed, delivery), delivery)
     if not wide.has_taken(delivery):
         touched = materialize(quotes.delivered(delivery).select(*odds.EVENT).distinct())
-        wide.upsert(wide_odds.odds_of_events(quotes.read(), touched, settings), odds.EVENT, delivery)
+        recomputed = wide_odds.odds_of_events(quotes.read(), touched, settings)
+        wide.upsert(recomputed, odds.EVENT, delivery)
     return wide.with_origin(delivery).replace("replaced", "updated", "origin")
 
 

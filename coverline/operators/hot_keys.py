@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +18,39 @@ MAX_ROWS_PER_TASK = 1_000_000
 COPIES_PER_CHUNK = 100_000
 
 
+def splittable_join(
+    rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner", also: str = "true"
+) -> DataFrame:
+    """A join in which adaptive execution is always free to split a hot key of ``rows``.
+
+    It will not split a join that shares its shuffle with an aggregate before or after it. Keys
+    that are compared null-safely are hashed differently, so this join has its shuffle to itself.
+    ``also`` is a further SQL condition, in which the sides are called ``this`` and ``other``.
+    """
+    condition = " AND ".join([*(f"this.`{key}` <=> other.`{key}`" for key in keys), also])
+    joined = rows.alias("this").join(other.alias("other"), F.expr(condition), how)
+    if how in ("left_semi", "left_anti"):
+        return joined
+    return joined.select("this.*", *[f"other.`{c}`" for c in other.columns if c not in keys])
+
+
+def without_copies(rows: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
+    """One of each set of identical rows, which ``keys`` identify. ``rows`` may be a stream.
+
+    A batch drops copies before the shuffle by itself. A stream would send them all to the task
+    that holds their state, so there each Arrow batch is thinned out first.
+    """
+
+    def thinned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    if rows.isStreaming:
+        return rows.mapInArrow(thinned, rows.schema.toNullable()).dropDuplicates(keys)
+    return rows.distinct()
+
+
 def with_key_summary(
     rows: DataFrame, keys: Sequence[str], spread_by: str, **measures: Column
 ) -> DataFrame:

@@ -44,7 +44,11 @@ def band_join(
 
 
 def widening_search(
-    probes: DataFrame, targets: DataFrame, keys: Sequence[str], narrow_minutes: int, wide_minutes: int
+    probes: DataFrame,
+    targets: DataFrame,
+    keys: Sequence[str],
+    narrow_minutes: int,
+    wide_minutes: int,
 ) -> DataFrame:
     """Let each probe find the targets in a narrow band around it, or else in a wide one.
 
@@ -63,7 +67,7 @@ def widening_search(
         probes.select(*keys, "time", F.lit(True).alias("is_probe"))
         .union(targets.select(*keys, "time", F.lit(False)))
         .groupBy(*keys, "time")
-        .agg(F.bool_or("is_probe").alias("is_probe"), F.count_if(~F.col("is_probe")).alias("targets"))
+        .agg(F.bool_or("is_probe").alias("is_probe"), F.expr("count_if(NOT is_probe) AS targets"))
     )
     time = F.col("time")
     # A hidden target depends on the probes around it, and their bands on the targets around them.

@@ -51,7 +51,8 @@ def game_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     """
     key = (*EVENT, "team")
     score = F.array("team_score", "opponent_score").cast("array<double>")
-    line = F.array(*[F.round(name, 6) for name in ("team_spread", "team_spread_price", "over_points")])
+    line_columns = ("team_spread", "team_spread_price", "over_points")
+    line = F.array(*[F.round(name, 6) for name in line_columns])
     aspects = F.explode(F.create_map(F.lit("score"), score, F.lit("line"), line))
 
     def values(games: DataFrame, is_new: bool) -> DataFrame:

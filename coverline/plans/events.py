@@ -6,7 +6,14 @@ from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from coverline.functions.json import parse_body
-from coverline.functions.times import HOUR, format_iso, minutes, parse_iso, time_block, whole_seconds
+from coverline.functions.times import (
+    HOUR,
+    format_iso,
+    minutes,
+    parse_iso,
+    time_block,
+    whole_seconds,
+)
 from coverline.operators.latest import latest_per_key
 from coverline.operators.sequences import with_adjacent_runs, with_run_numbers
 from coverline.operators.temporal import widening_search

@@ -122,7 +122,8 @@ def examples(
 ) -> DataFrame:
     """The matchups that have all ``features`` and the ``label``, with their split."""
     complete = games.dropna(subset=[*EVENT, "season", *features, label])
-    return with_split(complete, settings).select(*EVENT, "season", "split", *features, label, *carry)
+    columns = (*EVENT, "season", "split", *features, label, *carry)
+    return with_split(complete, settings).select(*columns)
 
 
 def training_set(

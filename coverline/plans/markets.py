@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from coverline.functions.numbers import implied_chance, is_payable, nan_to_null
+from coverline.operators.hot_keys import splittable_join
 from coverline.plans.odds import EVENT, REQUEST
-from coverline.runtime import materialize
 from coverline.settings import DEFAULTS, Settings
 
 OFFER = (*REQUEST, "bookmaker_key", "market_key")
@@ -116,7 +116,7 @@ def bookmaker_margins(odds: DataFrame) -> DataFrame:
 
 
 def price_quantiles(odds: DataFrame, percentiles: Sequence[int] = PERCENTILES) -> DataFrame:
-    """Estimated percentiles of price per bookmaker, market and lookback, from mergeable sketches."""
+    """Percentiles of price per bookmaker, market and lookback, estimated by mergeable sketches."""
     shares = [percent / 100 for percent in percentiles]
     group = ("bookmaker_key", "market_key", "days_back")
     return (
@@ -163,5 +163,4 @@ def priced_results(games: DataFrame, odds: DataFrame) -> DataFrame:
         .agg(F.sum("team_win").alias("positives"), F.sum(1 - F.col("team_win")).alias("negatives"))
     )
     prices = _winner_prices(odds).where("bookmaker_key IS NOT NULL")
-    # Stored first: Spark splits a skewed join only if neither side ends in an aggregate.
-    return prices.join(materialize(results), [*EVENT, "outcome_name"])
+    return splittable_join(prices, results, [*EVENT, "outcome_name"])

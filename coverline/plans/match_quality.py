@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from coverline.functions.numbers import parse_score
 from coverline.functions.times import days, exact_seconds, format_iso, whole_seconds
 from coverline.operators.components import connected_components
+from coverline.operators.hot_keys import splittable_join, with_key_summary
 from coverline.operators.similarity import edit_distance_join
 from coverline.operators.temporal import band_join
 from coverline.plans.catalog import team_names
@@ -43,16 +44,14 @@ def unmatched_games(
         .when(F.col("has_events").isNull(), "no_event")
         .otherwise("no_name_match")
     )
-    return (
-        with_odds_history(scores, settings)
-        .select(*TEAM_GAME)
-        .distinct()
-        .join(matched, list(TEAM_GAME), "left_anti")
-        .withColumn("query_date", format_iso(F.col("kickoff_datetime")))
+    games = with_odds_history(scores, settings).select(*TEAM_GAME).distinct()
+    lost = (
+        games.join(matched, list(TEAM_GAME), "left_anti")
         .join(known_teams.distinct(), ["sport", "team"], "left")
-        .join(searched_times.distinct(), ["sport", "query_date"], "left")
-        .select(*TEAM_GAME, reason.alias("reason"))
+        .withColumn("query_date", format_iso(F.col("kickoff_datetime")))
     )
+    explained = splittable_join(lost, searched_times.distinct(), ["sport", "query_date"], "left")
+    return explained.select(*TEAM_GAME, reason.alias("reason"))
 
 
 def override_candidates(
@@ -60,10 +59,9 @@ def override_candidates(
 ) -> DataFrame:
     """For each unmatched game, the nearest event that names the team, shaped like an override."""
     games = unmatched.join(team_names(crosswalk), ["sport", "team"])
-    sides = event_sides(events).select(*EVENT, "team_name", "commence_time", "query_date").distinct()
-    nearby = band_join(
-        games, sides, ["sport", "team_name"], "kickoff_datetime", "commence_time", within_hours * 60
-    )
+    sides = event_sides(events).select(*EVENT, "team_name", "commence_time", "query_date")
+    times = ("kickoff_datetime", "commence_time")
+    nearby = band_join(games, sides.distinct(), ["sport", "team_name"], *times, within_hours * 60)
     kickoff = F.col("kickoff_datetime")
     gap = F.abs(exact_seconds(kickoff, F.col("commence_time")))
     nearest = F.min(F.struct(gap, "commence_time", "event_id", "query_date", "team_name"))
@@ -156,10 +154,9 @@ def key_audit(lookup: DataFrame, results: DataFrame, wide_odds: DataFrame) -> Da
 def identity_groups(events: DataFrame) -> DataFrame:
     """Group ids that are chained by naming the same team within 24 hours of each other."""
     components = connected_components(_same_game_links(events), ["sport"])
-    groups = components.groupBy("sport", "component").agg(
-        F.min("node").alias("group_id"), F.count("*").alias("group_size")
+    members = with_key_summary(
+        components, ["sport", "component"], "node", group_id=F.min("node"), group_size=F.count("*")
     )
-    members = components.join(materialize(groups), ["sport", "component"])
     return (
         events.selectExpr("sport", "id AS node")
         .distinct()
@@ -191,7 +188,7 @@ def _same_game_links(events: DataFrame) -> DataFrame:
     near_day_before = F.col("commence_time") <= F.col("before.last_start") + days(1)
     neighbours = F.array("least_id", F.when(near_day_before, F.col("before.least_id")))
     return (
-        sides.join(team_days, team_day)
+        splittable_join(sides, team_days, team_day)
         .select("sport", F.col("event_id").alias("node"), F.explode(neighbours).alias("neighbour"))
         .where("node != neighbour")
     )

@@ -101,7 +101,8 @@ def replacement_quotes(answered: DataFrame, stored: DataFrame) -> Screened:
         "IF(error_code IS NOT NULL, false, nullif(size(odds.bookmakers) > 0, false)) AS succeeded",
         "IF(reject_reason IS NOT NULL, response_id, NULL) AS rejected_id",
     )
-    best = latest_per_key(ranked, [*REQUEST, "rejected_id"], ["succeeded", "fetched_at", "response_id"])
+    preference = ["succeeded", "fetched_at", "response_id"]
+    best = latest_per_key(ranked, [*REQUEST, "rejected_id"], preference)
     protected = stored.where("error_code IS NULL").select(*REQUEST).distinct()
     blocked = protected.withColumn("succeeded", F.lit(False))
     return quotes(best.join(blocked, [*REQUEST, "succeeded"], "left_anti"))
@@ -156,7 +157,8 @@ def quotes_from_snapshots(
     A request from before the first poll gives one row with the error ``NO_SNAPSHOT``. The search
     runs on ids and times alone; nested odds are unpacked only for the snapshots that it chose.
     """
-    polls = snapshots.groupBy(*EVENT, "snapshot_time").agg(F.max("snapshot_id").alias("snapshot_id"))
+    last_id = F.max("snapshot_id").alias("snapshot_id")
+    polls = snapshots.groupBy(*EVENT, "snapshot_time").agg(last_id)
     requests = _planned_requests(events, settings)
     chosen = (
         as_of_join(requests, polls, EVENT, "lookback_time", "snapshot_time")
@@ -169,13 +171,12 @@ def quotes_from_snapshots(
             }
         )
     )
-    contents = snapshots.select(*EVENT, "snapshot_id", *_GAME, "bookmakers")
-    wanted = F.col("bookmaker_key").isin(*settings.bookmakers) & F.col("market_key").isin(
-        *settings.markets
-    )
+    snapshot = [*EVENT, "snapshot_id"]
+    contents = snapshots.select(*snapshot, *_GAME, "bookmakers").dropDuplicates(snapshot)
+    wanted = F.col("bookmaker_key").isin(*settings.bookmakers)
+    wanted &= F.col("market_key").isin(*settings.markets)
     return (
-        chosen.join(contents, [*EVENT, "snapshot_id"], "left")
-        .dropDuplicates([*REQUEST, "commence_time_0", "snapshot_id"])
+        chosen.join(contents, snapshot, "left")
         .select("*", F.inline_outer("bookmakers"))
         .select("*", F.inline_outer("markets"))
         .where(F.col("error_code").isNotNull() | (wanted & (F.size("outcomes") > 0)))

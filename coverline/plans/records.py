@@ -119,15 +119,22 @@ def decided_games(scores: DataFrame, settings: Settings = DEFAULTS) -> DataFrame
     return regular_season(scores, settings).select(*TEAM, "kickoff_datetime", *parsed).dropna()
 
 
+def one_report_per_game(decided: DataFrame) -> DataFrame:
+    """Of differing reports on a team's game, the one with the highest scores."""
+    return latest_per_key(decided, [*TEAM, "kickoff_datetime"], ["team_score", "opponent_score"])
+
+
 def current_form(decided: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """The share of its latest games that each team won. Of differing reports the highest counts."""
-    games = latest_per_key(decided, [*TEAM, "kickoff_datetime"], ["team_score", "opponent_score"])
+    """Each team's number of games, and the share of the latest ones that it won."""
+    games = one_report_per_game(decided)
     age = F.row_number().over(Window.partitionBy(*TEAM).orderBy(F.desc("kickoff_datetime")))
     won = flag(F.col("team_score") > F.col("opponent_score"))
-    shares = [
-        F.when(F.count("*") >= n, F.avg(F.when(F.col("age") <= n, won))).alias(f"team_win_window_{n}")
-        for n in settings.form_windows
-    ]
+
+    def share_won(length: int) -> Column:
+        share = F.avg(F.when(F.col("age") <= length, won))
+        return F.when(F.count("*") >= length, share).alias(f"team_win_window_{length}")
+
+    shares = map(share_won, settings.form_windows)
     recent = games.withColumn("age", age).where(F.col("age") <= max(settings.form_windows))
     totals = games.groupBy(*TEAM).agg(
         F.count("*").alias("games"), F.max("kickoff_datetime").alias("last_kickoff")

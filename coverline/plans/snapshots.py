@@ -14,7 +14,7 @@ from coverline.functions.times import (
     time_block,
     whole_seconds,
 )
-from coverline.operators.hot_keys import with_key_summary
+from coverline.operators.hot_keys import splittable_join, with_key_summary, without_copies
 from coverline.operators.latest import latest_per_key
 from coverline.operators.sequences import with_neighbours
 from coverline.plans.odds import EVENT, REQUEST, with_lookbacks
@@ -43,9 +43,9 @@ def _home_spreads() -> Column:
     """A ``(bookmaker_key, line)`` for each bookmaker entry that has a spread for the home team."""
     # NaN is greater than any number, so it is the least point only where there is no other.
     least = f"array_min({_outcomes_of('spreads', 'home_team')}.outcome_point)"
-    entries = f"transform(bookmakers, bookmaker -> struct(bookmaker.bookmaker_key, {least} AS line))"
+    entry = f"struct(bookmaker.bookmaker_key, {least} AS line)"
     usable = "entry.bookmaker_key IS NOT NULL AND nanvl(entry.line, NULL) IS NOT NULL"
-    return F.expr(f"filter({entries}, entry -> {usable})")
+    return F.expr(f"filter(transform(bookmakers, bookmaker -> {entry}), entry -> {usable})")
 
 
 def _best_offer(team: str) -> Column:
@@ -58,7 +58,7 @@ def _best_offer(team: str) -> Column:
 
 
 def best_prices(snapshots: DataFrame) -> DataFrame:
-    """Per snapshot, the best winner price of each side, and whether backing both is a sure profit."""
+    """Per snapshot, each side's best winner price, and whether backing both is a sure profit."""
     sides = F.struct(_best_offer("home_team").alias("home"), _best_offer("away_team").alias("away"))
     return (
         # As a generator the search runs once; as a projection it would be copied into the filter.
@@ -102,9 +102,11 @@ def with_previous_reading(readings: DataFrame) -> DataFrame:
 
 def time_weighted_lines(snapshots: DataFrame) -> DataFrame:
     """Each bookmaker's home spread averaged over the time that it stood before the start."""
-    polls = snapshots.select(*EVENT, *SNAPSHOT_ORDER, "commence_time", _home_spreads().alias("spreads"))
+    spreads = _home_spreads().alias("spreads")
+    polls = snapshots.select(*EVENT, *SNAPSHOT_ORDER, "commence_time", spreads)
     start = F.max_by("commence_time", F.struct(*SNAPSHOT_ORDER))
-    early = with_key_summary(polls, EVENT, "snapshot_time", start=start).where("snapshot_time < start")
+    with_start = with_key_summary(polls, EVENT, "snapshot_time", start=start)
+    early = with_start.where("snapshot_time < start")
     kept = latest_per_key(early, [*EVENT, "snapshot_time"], ["snapshot_id"])
 
     def stood(since: Column, until: Column) -> Column:
@@ -177,14 +179,14 @@ def feed_health(snapshots: DataFrame, late_after_seconds: int = 600) -> DataFram
     """Volume, empty snapshots and delays per sport and hour. ``snapshots`` may be a stream."""
     markets = "flatten(array_compact(bookmakers.markets))"
     outcomes = F.expr(f"coalesce(array_size(flatten(array_compact({markets}.outcomes))), 0)")
+    polls = snapshots.select(
+        *("snapshot_id", "sport"),
+        hour_start(F.col("snapshot_time")).alias("hour_start"),
+        outcomes.alias("outcomes"),
+        whole_seconds(F.col("snapshot_time"), F.col("received_at")).alias("delay"),
+    )
     return (
-        snapshots.select(
-            *("snapshot_id", "sport"),
-            hour_start(F.col("snapshot_time")).alias("hour_start"),
-            outcomes.alias("outcomes"),
-            whole_seconds(F.col("snapshot_time"), F.col("received_at")).alias("delay"),
-        )
-        .dropDuplicates(["snapshot_id"])
+        without_copies(polls, ["snapshot_id"])
         .groupBy("sport", "hour_start")
         .agg(
             F.count("*").alias("snapshots"),
@@ -206,10 +208,11 @@ def lookback_candidates(
     snapshots: DataFrame, starts: DataFrame, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Each snapshot for every lookback that it precedes, with the main bookmaker's home spread."""
-    is_main = F.filter(_home_spreads(), lambda e: e["bookmaker_key"] == settings.main_bookmaker_key)
-    polls = snapshots.select(*EVENT, *SNAPSHOT_ORDER, F.array_min(is_main["line"]).alias("home_spread"))
+    of_main = F.filter(_home_spreads(), lambda e: e["bookmaker_key"] == settings.main_bookmaker_key)
+    home_spread = F.array_min(of_main["line"]).alias("home_spread")
+    polls = snapshots.select(*EVENT, *SNAPSHOT_ORDER, home_spread)
     return (
-        with_lookbacks(polls.join(starts, list(EVENT)), "start", settings)
+        with_lookbacks(splittable_join(polls, starts, EVENT), "start", settings)
         .where("snapshot_time <= lookback_time")
         .select(*REQUEST, "lookback_time", *SNAPSHOT_ORDER, "home_spread")
     )

@@ -46,7 +46,7 @@ def column_name(market: Market, side: str, measure: str, days_back: int, setting
     return "_".join([*words, settings.main_bookmaker_key, f"db{days_back}"])
 
 
-def event_odds(odds: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def event_odds(odds: DataFrame, settings: Settings = DEFAULTS, *measures: Column) -> DataFrame:
     """The mean of each price and point per market, side and lookback. ``odds`` may be a stream.
 
     Nothing is filtered out first, so an event with only errors or other bookmakers keeps a row of
@@ -65,26 +65,53 @@ def event_odds(odds: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
         nan_to_null(F.col("outcome_price")).alias("price"),
         nan_to_null(F.col("outcome_point")).alias("point"),
     )
-    return classified.groupBy(*EVENT).agg(*map(F.expr, _conditional_means(settings)))
+    return classified.groupBy(*EVENT).agg(*map(F.expr, _conditional_means(settings)), *measures)
 
 
-def odds_of_events(odds: DataFrame, events: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """``event_odds`` for only the given events."""
-    return event_odds(odds.join(events, list(EVENT), "left_semi"), settings)
+def _cells(settings: Settings) -> Iterator[tuple[Market, str, str, int]]:
+    """The market, side, measure and lookback of every wide column, in order."""
+    for market in MARKETS:
+        for side, day, measure in product(market.sides, settings.lookback_days, market.measures):
+            yield market, side, measure, day
 
 
 def _conditional_means(settings: Settings) -> Iterator[str]:
-    for market_no, market in enumerate(MARKETS, start=1):
-        for side, day, measure in product(market.sides, settings.lookback_days, market.measures):
-            cell = f"market_no = {market_no} AND days_back = {day} AND is_{side}"
-            name = column_name(market, side, measure, day, settings)
-            yield f"avg(IF({cell}, {measure}, NULL)) AS `{name}`"
+    for market, side, measure, day in _cells(settings):
+        cell = f"market_no = {MARKETS.index(market) + 1} AND days_back = {day} AND is_{side}"
+        name = column_name(market, side, measure, day, settings)
+        yield f"avg(IF({cell}, {measure}, NULL)) AS `{name}`"
+
+
+def odds_of_events(odds: DataFrame, events: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """``event_odds`` for only the given, stored events.
+
+    If they are few enough to broadcast, Catalyst moves the join below the aggregate. If not, it
+    stays above, where it shuffles a row per event and not every quote.
+    """
+    return event_odds(odds, settings).join(events, list(EVENT), "left_semi")
+
+
+def with_requests_replaced(
+    wide_odds: DataFrame, replacements: DataFrame, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """The wide odds after ``replacements`` have taken the place of all quotes of their requests.
+
+    A wide column depends on a single request, so the other quotes need not be read again.
+    """
+    renewed = [F.expr(f"bool_or(days_back = {d}) AS renewed_{d}") for d in settings.lookback_days]
+    fresh = event_odds(replacements, settings, *renewed)
+    values = []
+    for *cell, day in _cells(settings):
+        name = column_name(*cell, day, settings)
+        values.append(f"IF(renewed_{day}, fresh.`{name}`, stored.`{name}`) AS `{name}`")
+    joined = wide_odds.alias("stored").join(fresh.alias("fresh"), list(EVENT), "full")
+    return joined.selectExpr(*EVENT, *values)
 
 
 def closing_lines(wide_odds: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The last spread and total of each event. Every value falls back a day on its own."""
-    closing = [
-        F.coalesce(*[column_name(*cell, day, settings) for day in settings.closing_days]).alias(name)
-        for name, cell in CLOSING_COLUMNS.items()
-    ]
+    closing = []
+    for name, cell in CLOSING_COLUMNS.items():
+        by_day = (column_name(*cell, day, settings) for day in settings.closing_days)
+        closing.append(F.coalesce(*by_day).alias(name))
     return wide_odds.select(*EVENT, *closing)

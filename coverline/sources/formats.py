@@ -16,7 +16,8 @@ def read_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """CSV with a header, for tables kept by hand. A wrong header or a bad line is an error."""
-    return spark.read.csv(path, schema, header=True, enforceSchema=False, escape='"', mode="FAILFAST")
+    reader = spark.read.options(header=True, enforceSchema=False, escape='"', mode="FAILFAST")
+    return reader.csv(path, schema)
 
 
 def read_json_lines(spark: SparkSession, path: str, schema: str) -> DataFrame:

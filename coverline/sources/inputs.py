@@ -54,7 +54,7 @@ class Inputs:
         return ParquetFolder(self._path(name), StructType.fromDDL(INPUT_TABLES[name]))
 
     def fingerprint(self, *names: str) -> str:
-        """A short name for these tables as they now lie, from their files' paths, sizes and ages."""
+        """A short name for these tables as they now lie, from each file's path, size and age."""
         paths = [self._path(name) for name in names]
         files = self.spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
         digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))

@@ -48,7 +48,11 @@ class Screened:
 
 
 class Store:
-    """Tables under ``root``; without a root, in a new folder of the shared scratch space."""
+    """Tables under ``root``; without a root, in a new folder of the shared scratch space.
+
+    Sports are too many, and too uneven, for a folder each. Files are sorted by sport instead, so
+    that a query for one skips the rest by Parquet's statistics.
+    """
 
     def __init__(self, spark: SparkSession, root: str | None = None) -> None:
         self.spark = spark
@@ -80,6 +84,8 @@ class Store:
         if isinstance(rows, Screened):
             rows, rejected = self.stage_apart(name, rows)
             self.quarantine(name).replace(rejected, sports)
+        elif "sport" in rows.columns:
+            rows = rows.sortWithinPartitions("sport")
         self.table(name).replace(rows, sports)
         stored = self.read(name)
         return stored if sports is None else stored.where(F.col("sport").isin(*sports))
@@ -102,7 +108,8 @@ class Store:
         path = self.table(name).new_path()
         columns = dict.fromkeys([*screened.columns, *screened.evidence, screened.reason])
         rejected = F.col(screened.reason).isNotNull().alias("rejected")
-        screened.rows.select(*columns, rejected).write.partitionBy("rejected").parquet(path)
+        marked = screened.rows.select(*columns, rejected).sortWithinPartitions("rejected", "sport")
+        marked.write.partitionBy("rejected").parquet(path)
         folders = [
             ParquetFolder(f"{path}/rejected=false", screened.accepted().schema),
             ParquetFolder(f"{path}/rejected=true", screened.rejected().schema),

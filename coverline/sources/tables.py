@@ -14,10 +14,11 @@ from dataclasses import asdict, dataclass, field
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from coverline.operators.hot_keys import splittable_join
 from coverline.sources.files import Folder
 
 log = logging.getLogger(__name__)
@@ -81,6 +82,11 @@ class Table:
         """How many writes have completed."""
         return self._markers.last_number(".json")
 
+    @property
+    def settled(self) -> int:
+        """The revision since which there have been only upserts."""
+        return max((part.revision for part in self._marker().parts if not part.keys), default=0)
+
     def exists(self) -> bool:
         """Whether any write has completed."""
         return self._markers.has("1.json")
@@ -93,6 +99,14 @@ class Table:
         """The rows as of the last completed write, or of an earlier one."""
         return self._rows(self._marker(revision)).drop("_revision")
 
+    def read_since(self, revision: int) -> DataFrame:
+        """The rows that upserts brought after ``revision``, which must be ``settled`` or later."""
+        return self._rows(self._marker()).where(f"_revision > {revision}").drop("_revision")
+
+    def read_with_superseded(self) -> DataFrame:
+        """The rows together with those that upserts have replaced, which takes no join."""
+        return self._unmerged(self._marker()).drop("_revision", "_deleted")
+
     def replace(self, rows: DataFrame | ParquetFolder, sports: Sequence[str] | None = None) -> None:
         """Make ``rows`` the whole table, or all that it holds for the given sports."""
         marker = _Marker(self.revision) if sports is None else self._marker()
@@ -137,21 +151,8 @@ class Table:
         is_delivered = F.col("_revision") == marker.revision
         kept = rows.where(~is_delivered).withColumn("origin", F.lit("kept"))
         known = self.read(marker.revision - 1).select(*keys, F.lit("replaced").alias("origin"))
-        delivered = (
-            rows.where(is_delivered)
-            .alias("this")
-            .join(known.distinct().alias("other"), _same_key(keys), "left")
-            .selectExpr("this.*", "coalesce(other.origin, 'inserted')")
-        )
-        return kept.union(delivered).drop("_revision")
-
-    def merged_since(self, revision: int) -> DataFrame | None:
-        """The rows upserted after ``revision``, or None unless upserts are all that happened."""
-        marker = self._marker()
-        parts = [part for part in marker.parts if part.revision > revision]
-        if not all(part.keys for part in parts):
-            return None
-        return self._scan(marker, parts).drop("_deleted", "_revision") if parts else self.read().limit(0)
+        delivered = splittable_join(rows.where(is_delivered), known.distinct(), keys, "left")
+        return kept.union(delivered.fillna({"origin": "inserted"})).drop("_revision")
 
     def new_path(self) -> str:
         """A place for rows that are about to be written."""
@@ -179,7 +180,8 @@ class Table:
             part.paths[:0] = marker.parts.pop().paths
         marker.parts.append(part)
         if delivery is not None:
-            marker.deliveries[delivery.source] = dict(number=delivery.number, revision=part.revision)
+            taken = {"number": delivery.number, "revision": marker.revision}
+            marker.deliveries[delivery.source] = taken
         self._markers.create_json(f"{marker.revision}.json", asdict(marker))
         log.info("Wrote revision %d of %s", marker.revision, self.path)
         if len(marker.parts) > MAX_PARTS:
@@ -197,6 +199,15 @@ class Table:
 
     def _rows(self, marker: _Marker) -> DataFrame:
         """The rows of all parts that no later part supersedes, with the ``_revision`` of each."""
+        rows = self._unmerged(marker)
+        merges = [part for part in marker.parts[1:] if part.keys]
+        for keys in sorted({tuple(part.keys) for part in merges}):
+            merged = self._scan(marker, [part for part in merges if tuple(part.keys) == keys])
+            newest = merged.groupBy(*keys).agg(F.max("_revision").alias("_newest"))
+            rows = splittable_join(rows, newest, keys, "left_anti", also="_revision < _newest")
+        return rows.drop("_deleted")
+
+    def _unmerged(self, marker: _Marker) -> DataFrame:
         if not marker.parts:
             raise FileNotFoundError(f"No table has been written at {self.path}")
         rows = self._scan(marker, marker.parts)
@@ -204,26 +215,15 @@ class Table:
             if part.sports:
                 replaced = F.col("sport").isin(part.sports) & (F.col("_revision") < part.revision)
                 rows = rows.where(~replaced | F.col("sport").isNull())
-        merges = [part for part in marker.parts[1:] if part.keys]
-        for keys in sorted({tuple(part.keys) for part in merges}):
-            merged = self._scan(marker, [part for part in merges if tuple(part.keys) == keys])
-            newest = merged.groupBy(*keys).agg(F.max("_revision").alias("_revision"))
-            superseded = _same_key(keys) & F.expr("this._revision < other._revision")
-            rows = rows.alias("this").join(newest.alias("other"), superseded, "left_anti")
-        if any(part.keys for part in marker.parts):
-            rows = rows.where("_deleted IS NOT TRUE")
-        return rows.drop("_deleted")
+        return rows.where("_deleted IS NOT TRUE") if any(p.keys for p in marker.parts) else rows
 
     def _scan(self, marker: _Marker, parts: Sequence[_Part]) -> DataFrame:
-        reader = self.spark.read.schema(StructType.fromJson(marker.schema).add("_deleted", "boolean"))
+        schema = StructType.fromJson(marker.schema).add("_deleted", "boolean")
+        reader = self.spark.read.schema(schema)
         scans = (reader.parquet(*p.paths).withColumn("_revision", F.lit(p.revision)) for p in parts)
         return reduce(DataFrame.union, scans)
 
 
-def _same_key(keys: Sequence[str]) -> Column:
-    return F.expr(" AND ".join(f"this.`{key}` <=> other.`{key}`" for key in keys))
-
-
 def _widened(stored: dict | None, written: StructType) -> StructType:
     """The stored columns followed by the new ones. A column may not change its type."""
     schema = StructType.fromJson(stored) if stored else StructType()

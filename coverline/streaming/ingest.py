@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from coverline.operators.hot_keys import splittable_join, without_copies
 from coverline.plans import catalog, events, matching, odds, records, wide_odds
 from coverline.plans.games import TEAM
 from coverline.runtime import materialize
@@ -41,8 +42,9 @@ def current_events(responses: DataFrame, store: Store) -> LiveTable:
 
 
 def event_odds(quotes: DataFrame, store: Store, settings: Settings = DEFAULTS) -> LiveTable:
-    """The wide odds row of each event. State holds sums and counts, so late quotes weigh the same."""
-    return upserting(wide_odds.event_odds(quotes, settings), store.table("live_event_odds"), odds.EVENT)
+    """The wide odds row of each event. State holds sums and counts, so all quotes weigh alike."""
+    wide = wide_odds.event_odds(quotes, settings)
+    return upserting(wide, store.table("live_event_odds"), odds.EVENT)
 
 
 def events_lookup(
@@ -63,7 +65,7 @@ def events_lookup(
     overrides = overrides.select(columns)
     table.append(overrides.subtract(table.read()) if table.exists() else overrides.distinct())
     games = matching.named_games(scores, materialize(catalog.team_names(crosswalk)), settings)
-    found = matching.matches(games, matching.named_events(feed_events).distinct())
+    found = matching.matches(games, without_copies(matching.named_events(feed_events)))
     return LiveTable(found.join(overrides, columns, "left_anti"), table, table.append)
 
 
@@ -75,8 +77,9 @@ def team_form(scores: DataFrame, store: Store, settings: Settings = DEFAULTS) ->
     results, form = store.table("live_results"), store.table("live_team_form")
 
     def write_batch(batch: DataFrame, delivery: Delivery) -> None:
-        results.append(batch, delivery)
-        histories = results.read().join(batch.select(*TEAM).distinct(), list(TEAM), "left_semi")
+        results.append(records.one_report_per_game(batch), delivery)
+        mentioned = batch.select(*TEAM).distinct()
+        histories = splittable_join(results.read(), mentioned, TEAM, "left_semi")
         form.upsert(records.current_form(histories, settings), TEAM, delivery)
 
     return LiveTable(records.decided_games(scores, settings), form, write_batch)

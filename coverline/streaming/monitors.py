@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from coverline.operators.hot_keys import splittable_join, without_copies
 from coverline.operators.latest import latest_per_key
 from coverline.plans import snapshots
 from coverline.plans.odds import EVENT, REQUEST
@@ -51,7 +52,7 @@ def poll_sessions(polls: DataFrame, store: Store) -> LiveTable:
     new snapshots are merged with the stored sessions of their own events only.
     """
     table = store.table("live_poll_sessions")
-    unseen = polls.select("snapshot_id", *EVENT, "snapshot_time").dropDuplicates(["snapshot_id"])
+    unseen = without_copies(polls.select("snapshot_id", *EVENT, "snapshot_time"), ["snapshot_id"])
 
     def write_batch(batch: DataFrame, delivery: Delivery) -> None:
         bursts = with_stored_rows(snapshots.poll_bursts(batch), table, EVENT)
@@ -81,7 +82,8 @@ def line_moves(polls: DataFrame, store: Store, min_move: float = 1.0) -> LiveTab
             )
         )
         calm = F.zeroifnull(F.abs("line_move")) < min_move
-        alerts.upsert(moves.withColumn("_deleted", calm), ["snapshot_id", "bookmaker_key"], delivery)
+        key = ["snapshot_id", "bookmaker_key"]
+        alerts.upsert(moves.withColumn("_deleted", calm), key, delivery)
 
     return LiveTable(polls, alerts, write_batch)
 
@@ -91,8 +93,8 @@ def _from_first_new(readings: DataFrame, fresh: DataFrame) -> DataFrame:
 
     ``open_id`` is null in that earlier reading, whose own alert stands.
     """
-    touched = materialize(fresh.groupBy(*SERIES).agg(F.min("snapshot_time").alias("since")))
-    marked = readings.join(touched, list(SERIES)).withColumn(
+    touched = fresh.groupBy(*SERIES).agg(F.min("snapshot_time").alias("since"))
+    marked = splittable_join(readings, touched, SERIES).withColumn(
         "open_id", F.expr("IF(snapshot_time >= since, snapshot_id, NULL)")
     )
     return latest_per_key(marked, [*SERIES, "open_id"], SNAPSHOT_ORDER)

@@ -64,4 +64,5 @@ def with_stored_rows(fresh: DataFrame, table: Table, keys: Sequence[str]) -> Dat
     if not table.exists():
         return fresh
     fresh = materialize(fresh)
-    return table.read().join(fresh.select(*keys).distinct(), list(keys), "left_semi").unionByName(fresh)
+    touched = fresh.select(*keys).distinct()
+    return table.read().join(touched, list(keys), "left_semi").unionByName(fresh)

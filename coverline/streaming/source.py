@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from coverline.sources.files import Folder
 from coverline.sources.inputs import Inputs
 from coverline.sources.store import Store
-from coverline.sources.tables import ParquetFolder
+from coverline.sources.tables import Delivery, ParquetFolder
 
 # A backlog is worked off in about this many batches or more, so that a stop loses only a part.
 MIN_BATCHES = 3
@@ -38,11 +38,15 @@ def read_stream(inputs: Inputs, name: str, store: Store) -> DataFrame:
 def _in_pieces(source: ParquetFolder, store: Store, name: str) -> ParquetFolder:
     """A copy in a few files per batch, which keeps the rows in their order."""
     spark, table = store.spark, store.table(name)
+    size = Folder(spark, source.path).size()
+    copy = Delivery(f"{size} bytes")
     if not table.exists():
-        batch_bytes = Folder(spark, source.path).size() / MIN_BATCHES
-        per_batch = min(math.ceil(batch_bytes / MIN_PIECE_BYTES), spark.sparkContext.defaultParallelism)
+        cores = spark.sparkContext.defaultParallelism
+        per_batch = min(math.ceil(size / MIN_BATCHES / MIN_PIECE_BYTES), cores)
         rows, pieces = source.read(spark), ParquetFolder(table.new_path(), source.schema)
         rows_per_file = math.ceil(rows.count() / (MIN_BATCHES * per_batch))
         rows.write.option("maxRecordsPerFile", rows_per_file).parquet(pieces.path)
-        table.replace(pieces)
+        table.append(pieces, copy)
+    if not table.has_taken(copy):
+        raise ValueError(f"{source.path} has changed; to stream new rows, land files in a folder")
     return ParquetFolder(table.live_paths()[0], source.schema)

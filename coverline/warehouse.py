@@ -31,9 +31,9 @@ LANDED_TABLES = ("score_pages", "extra_probes", "event_responses", "odds_respons
 MATCHING_TABLES = ("team_crosswalk", "event_overrides")
 
 
-def landed_events(inputs: Inputs, team_scores: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def landed_events(inputs: Inputs, kickoffs: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The events of the landed listings that lie near a kickoff or an extra probe."""
-    probes = events.probes(team_scores, inputs.read("extra_probes"), settings)
+    probes = events.probes(kickoffs, inputs.read("extra_probes"), settings)
     listed = events.current_listings(events.listings(inputs.landed("event_responses")))
     return events.found_events(probes, materialize(listed), settings)
 
@@ -44,8 +44,8 @@ def build_bronze(inputs: Inputs, store: Store, settings: Settings = DEFAULTS) ->
     def scores_and_events() -> dict[str, DataFrame]:
         parsed = scores.team_scores(inputs.landed("score_pages"), settings)
         saved = store.save("bronze_scores", parsed, inputs.sports)
-        found = landed_events(inputs, saved, settings)
-        return {"team_scores": saved, "feed_events": store.save("bronze_events", found, inputs.sports)}
+        found = store.save("bronze_events", landed_events(inputs, saved, settings), inputs.sports)
+        return {"team_scores": saved, "feed_events": found}
 
     def quotes() -> dict[str, DataFrame]:
         parsed = odds.quotes(odds.answers(inputs.landed("odds_responses"), settings))
@@ -65,7 +65,8 @@ def build_silver(history: History, store: Store, event_odds: DataFrame | None =
         store.save("silver_event_scores", scored, sports)
 
     def lines() -> None:
-        store.save("silver_event_odds", history.event_odds if event_odds is None else event_odds, sports)
+        wide = history.event_odds if event_odds is None else event_odds
+        store.save("silver_event_odds", wide, sports)
 
     run_together(store.spark, [results, lines])
 
@@ -130,7 +131,8 @@ def merge_odds(
     table = store.table("bronze_odds")
     if not table.has_taken(delivery):
         answered = odds.answers(inputs.landed("odds_responses"), settings)
-        replacements = odds.replacement_quotes(answered, table.read())
+        # A request that once had odds always has some, so replaced rows tell as much as the rest.
+        replacements = odds.replacement_quotes(answered, table.read_with_superseded())
         table.upsert(store.admit("bronze_odds", replacements, delivery), odds.REQUEST, delivery)
 
 
@@ -155,7 +157,7 @@ def refresh(inputs: Inputs, store: Store, settings: Settings = DEFAULTS) -> str:
                 store.table(name).replace(inputs.location(source))
         run_together(store.spark, [merge_results, partial(merge_odds, *merge)])
         merged = {source: store.read(name) for source, name in BRONZE_TABLES.items()}
-        build_silver(History(inputs, settings, merged), draft, _carried_odds(store, settings))
+        build_silver(History(inputs, settings, merged), draft, _current_wide_odds(store, settings))
         draft.save(GOLD_TABLE, graded_games(draft, settings))
         return {"odds_revision": store.table("bronze_odds").revision, "settings": repr(settings)}
 
@@ -163,23 +165,21 @@ def refresh(inputs: Inputs, store: Store, settings: Settings = DEFAULTS) -> str:
     return version
 
 
-def _carried_odds(store: Store, settings: Settings) -> DataFrame | None:
-    """The last version's wide odds with only the touched events computed again.
+def _current_wide_odds(store: Store, settings: Settings) -> DataFrame:
+    """The wide odds from before the merges, with the merged requests put in.
 
-    None if that version cannot serve: it was built under other settings, or the bronze odds have
-    since changed by more than merges.
+    They come from the last version, so the stored quotes are not read at all, unless that version
+    had other settings or the quotes have since changed by more than merges.
     """
-    versions = store.versions()
+    quotes, versions = store.table("bronze_odds"), store.versions()
     notes = store.notes(versions[-1]) if versions else {}
-    if notes.get("settings") != repr(settings):
-        return None
-    merged = store.table("bronze_odds").merged_since(notes["odds_revision"])
-    if merged is None:
-        return None
-    touched = materialize(merged.select(*odds.EVENT).distinct())
-    untouched = store.version(versions[-1]).read("silver_event_odds")
-    untouched = untouched.join(touched, list(odds.EVENT), "left_anti")
-    return untouched.union(wide_odds.odds_of_events(store.read("bronze_odds"), touched, settings))
+    if notes.get("settings") == repr(settings) and notes["odds_revision"] >= quotes.settled:
+        revision = notes["odds_revision"]
+        earlier = store.version(versions[-1]).read("silver_event_odds")
+    else:
+        revision = quotes.settled
+        earlier = wide_odds.event_odds(quotes.read(revision), settings)
+    return wide_odds.with_requests_replaced(earlier, quotes.read_since(revision), settings)
 
 
 def graded_games(store: Store, settings: Settings = DEFAULTS) -> DataFrame:

@@ -1,4 +1,4 @@
-"""A deliberately corrupted copy of the sample tables. All of the damage is made up for the tests."""
+"""A deliberately corrupted copy of the sample tables. All damage is made up for the tests."""
 
 from __future__ import annotations
 

@@ -54,7 +54,9 @@ def in_order(rows: Iterable[tuple]) -> list[tuple]:
     return sorted(rows, key=key)
 
 
-def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple], within: float = 1e-9) -> None:
+def assert_same_rows(
+    actual: Iterable[tuple], expected: Iterable[tuple], within: float = 1e-9
+) -> None:
     """The same rows in any order, repeats included; numbers may differ by ``within``."""
 
     def same(left: object, right: object) -> bool:

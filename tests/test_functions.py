@@ -108,7 +108,8 @@ def test_the_second_table_is_found_among_distractions(spark):
     first = "<table><tr><td>facts</td></tr></table>"
     cases = {
         f"<!-- {first} -->{first}<table><tbody><tr><td>a</td></tr></tbody></table>{first}": [["a"]],
-        f"<script>'{first}'</script>{first}<TABLE><TBODY><TR><TH>a<TD>b<TR></TABLE>": [["a", "b"], []],
+        f"<script>{first}</script>{first}<table><tr><td>a</table>": [["a"]],
+        f"{first}<TABLE><TBODY><TR><TH>a<TD>b<TR></TABLE>": [["a", "b"], []],
         f"{first}<table><thead><tr><th>h</thead><tr><td>a<tfoot><tr><td>f</table>": [["a"]],
         f"{first}<table><tr><td>a</td><!-- <td>b</td> --><td></td></tr></table>": [["a", None]],
         f"{first}<table><tbody></tbody></table>": [],

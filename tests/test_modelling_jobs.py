@@ -33,7 +33,7 @@ def small(data_root):
 @pytest.fixture(scope="module")
 def evaluated(spark, large, tmp_path_factory):
     store = Store(spark, str(tmp_path_factory.mktemp("store")))
-    return store, modelling.cover_model_evaluation(spark, large, store.root).orderBy("step").collect()
+    return store, sorted(modelling.cover_model_evaluation(spark, large, store.root).collect())
 
 
 def test_cover_model_ranks_the_held_out_season_as_well_as_the_plain_difference(evaluated, large):
@@ -41,7 +41,8 @@ def test_cover_model_ranks_the_held_out_season_as_well_as_the_plain_difference(e
     examples = table(large, "training_set")
     train, test = (examples[examples.split == split] for split in ("train", "test"))
     scored = store.read("gold_predictions").toPandas()
-    assert Counter(zip(scored.event_id, scored.trues)) == Counter(zip(test.event_id, test.team_win_ats))
+    labels = Counter(zip(test.event_id, test.team_win_ats))
+    assert Counter(zip(scored.event_id, scored.trues)) == labels
 
     area = brute_force_auc(scored.trues, scored.preds)
     plain = test.team_win_ats_window_7 - test.opponent_team_win_ats_window_7
@@ -57,7 +58,7 @@ def test_cover_model_ranks_the_held_out_season_as_well_as_the_plain_difference(e
     assert store.read("gold_histogram").toPandas().row_count.sum() == len(test)
 
 
-def test_new_games_are_scored_by_the_saved_model_without_a_fit(spark, evaluated, small, monkeypatch):
+def test_the_saved_model_scores_new_games_without_a_fit(spark, evaluated, small, monkeypatch):
     store, _ = evaluated
     monkeypatch.delattr(cover, "fit_cover_model")
     scored = modelling.score_new_games(spark, small, store.root).toPandas()
@@ -126,6 +127,7 @@ def test_the_last_step_of_the_walk_is_the_logistic_model(spark, small):
 
 def test_per_sport_models_are_saved(spark, small, tmp_path):
     examples = table(small, "training_set")
-    assert modelling.per_sport_models(spark, small, str(tmp_path)).count() == sum(examples.split == "test")
+    scored = modelling.per_sport_models(spark, small, str(tmp_path))
+    assert scored.count() == sum(examples.split == "test")
     saved = Store(spark, str(tmp_path)).read("sport_models_v0").select("sport", "train_rows")
     assert dict(saved.collect()) == Counter(examples.sport[examples.split == "train"])

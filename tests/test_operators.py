@@ -43,7 +43,7 @@ def test_latest_per_key_treats_null_as_earliest(spark):
     assert rows_of(latest) == [("a", 1, 2, "z", 3), ("b", None, 1, "w", 1)]
 
 
-@pytest.mark.parametrize(("back", "ahead", "block_size"), [(7, 0, 40), (1, 1, 5), (2, 3, 1), (0, 2, 9)])
+@pytest.mark.parametrize("back, ahead, block_size", [(7, 0, 40), (1, 1, 5), (2, 3, 1), (0, 2, 9)])
 def test_neighbours_equal_a_plain_window(spark, back, ahead, block_size):
     _, rows = random_history(spark)
     rows = rows.union(rows.where("tick % 3 = 0"))
@@ -110,7 +110,8 @@ def test_widening_search_equals_asking_probe_by_probe(spark):
 
     def finder(key, time):
         reaching = ((probe, band_at(key, probe)) for probe in near(probes, key, time, 100))
-        return max(((p, b) for p, b in reaching if abs(p - time) <= timedelta(minutes=b)), default=None)
+        finders = [(p, band) for p, band in reaching if abs(p - time) <= timedelta(minutes=band)]
+        return max(finders, default=None)
 
     expected = [
         (
@@ -121,7 +122,8 @@ def test_widening_search_equals_asking_probe_by_probe(spark):
         )
         for key, time in {*probes, *targets}
     ]
-    frames = [small_frame(spark, marks, "key string, time timestamp_ntz") for marks in (probes, targets)]
+    schema = "key string, time timestamp_ntz"
+    frames = [small_frame(spark, marks, schema) for marks in (probes, targets)]
     assert rows_of(temporal.widening_search(*frames, ["key"], 10, 100)) == sorted(expected)
     assert any(row[-1] for row in expected)
 
@@ -167,7 +169,8 @@ def edit_distance(left, right):
     for row, letter in enumerate(left, 1):
         above, costs = costs, [row]
         for column, other in enumerate(right):
-            costs.append(min(costs[-1] + 1, above[column + 1] + 1, above[column] + (letter != other)))
+            replaced = above[column] + (letter != other)
+            costs.append(min(costs[-1] + 1, above[column + 1] + 1, replaced))
     return costs[-1]
 
 
@@ -192,11 +195,19 @@ def test_edit_distance_join_misses_no_pair(spark, max_distance):
         ["key"],
         max_distance,
     )
-    similar_lengths = (pair for pair in product(probes, names) if abs(len(pair[0]) - len(pair[1])) < 4)
+    similar_lengths = ((p, n) for p, n in product(probes, names) if abs(len(p) - len(n)) <= 3)
     distances = [("k", *pair, edit_distance(*pair)) for pair in similar_lengths]
     assert_same_rows(rows_of(joined), [row for row in distances if row[-1] <= max_distance])
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_splittable_join_equals_a_plain_join(spark, how):
+    _, rows = random_history(spark)
+    sizes = rows.where("key != 'sparse'").groupBy("key").count()
+    joined = hot_keys.splittable_join(rows, sizes, ["key"], how)
+    assert rows_of(joined) == rows_of(rows.join(sizes, "key", how))
+
+
 def test_key_summary_equals_an_unordered_window(spark):
     _, rows = random_history(spark)
     summarized = hot_keys.with_key_summary(rows, ["key"], "tick", total=F.sum("value"))
@@ -211,7 +222,8 @@ def test_only_groups_that_fit_go_to_one_task(spark):
         return lambda part: part.groupBy("key").count().withColumn("method", F.lit(method))
 
     routed = hot_keys.by_group_size(rows, ["key"], counting("task"), counting("cluster"), 12)
-    assert rows_of(routed) == [("hot", 350, "cluster"), ("single", 1, "task"), ("sparse", 12, "task")]
+    expected = [("hot", 350, "cluster"), ("single", 1, "task"), ("sparse", 12, "task")]
+    assert rows_of(routed) == expected
 
 
 def test_repeat_rows_makes_every_copy(spark):

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from coverline.jobs import market, quality, silver
-from coverline.operators.hot_keys import with_key_summary
+from coverline.operators.hot_keys import splittable_join, with_key_summary
 from coverline.operators.sequences import in_blocks
 from coverline.plans import games, odds, scores
 from coverline.plans.history import History
@@ -17,6 +17,10 @@ from coverline.sources.inputs import Inputs
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "50k",
     "spark.sql.shuffle.partitions": "8",
     "spark.sql.maxMetadataStringLength": "5000",
     "spark.sql.debug.maxToStringFields": "500",
@@ -57,7 +61,7 @@ def scans(plan, table):
     return [line for line in plan.splitlines() if "FileScan" in line and f"{table}.parquet" in line]
 
 
-def test_closing_lines_take_one_shuffle_and_only_the_means_and_columns_needed(inputs, executed_plan):
+def test_closing_lines_take_one_shuffle_and_only_the_means_they_need(inputs, executed_plan):
     plan = executed_plan(silver.closing_lines(inputs.spark, inputs.folder))
     assert (shuffles(plan), plan.count("partial_avg")) == (1, 16)
     assert "market_last_update" not in plan
@@ -78,14 +82,16 @@ def test_bodies_and_pages_are_parsed_once(inputs, executed_plan):
     flattened = odds.quotes(odds.answers(inputs.read("odds_responses"))).accepted()
     plan = executed_plan(flattened)
     assert (shuffles(plan), plan.count("from_json")) == (0, 1)
-    assert executed_plan(scores.team_scores(inputs.read("score_pages")).accepted()).count("<table") == 1
+    parsed = scores.team_scores(inputs.read("score_pages")).accepted()
+    assert executed_plan(parsed).count("<table") == 1
 
 
 def test_searches_in_time_and_spelling_are_equi_joins_or_windows(inputs, executed_plan):
     for job in (quality.probe_coverage, quality.override_candidates, quality.crosswalk_gaps):
         executed_plan(job(inputs.spark, inputs.folder))
     rebuilt = odds.quotes_from_snapshots(inputs.read("feed_events"), inputs.read("odds_snapshots"))
-    nested_scans = ["bookmakers" in scan for scan in scans(executed_plan(rebuilt), "odds_snapshots")]
+    plan = executed_plan(rebuilt)
+    nested_scans = ["bookmakers" in scan for scan in scans(plan, "odds_snapshots")]
     assert sorted(nested_scans) == [False, True]
 
 
@@ -101,3 +107,10 @@ def test_a_key_with_a_third_of_the_rows_is_spread_over_all_tasks(session):
     for spread in (blocked, summarized):
         sizes = [size for _, size in spread.groupBy(F.spark_partition_id()).count().collect()]
         assert max(sizes) < 1.25 * sum(sizes) / 8
+
+
+def test_a_hot_key_is_split_even_in_a_join_between_two_aggregates(session, executed_plan):
+    key = F.expr("IF(id % 3 = 0, 0, nullif(id, 1))")
+    rows = session.range(90_000, numPartitions=8).withColumn("key", key)
+    joined = splittable_join(rows, rows.groupBy("key").count(), ["key"])
+    assert "skew=true" in executed_plan(joined.groupBy("key").agg(F.max("id"), F.max("count")))

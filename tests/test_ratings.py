@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from collections import Counter
 from datetime import timedelta
+from operator import itemgetter
 
 import numpy as np
 import pytest
@@ -28,13 +29,14 @@ def random_games():
             week = chance.randrange(5)
             start = at("2023-09-03 17:00") + timedelta(weeks=week, hours=chance.choice([0, 0, 3]))
             pairing = chance.sample("abcde", 2)
-            games.append((sport, f"e{number}", 2023 + week // 4, start, *pairing, chance.randint(-3, 9)))
+            margin = chance.randint(-3, 9)
+            games.append((sport, f"e{number}", 2023 + week // 4, start, *pairing, margin))
     return games
 
 
 def expected_elo(games):
     rated = []
-    for sport, event_id, season, start, home, away, margin in sorted(games, key=lambda game: game[3]):
+    for sport, event_id, season, start, home, away, margin in sorted(games, key=itemgetter(3)):
         gains = Counter()
         for earlier in rated:
             if earlier[0] == sport and earlier[3] < start:
@@ -51,7 +53,7 @@ def expected_power(games):
     for league in {(game[0], game[2]) for game in games}:
         played = [game[4:] for game in games if (game[0], game[2]) == league]
         codes = sorted({code for game in played for code in game[:2]})
-        sides = np.array([[(code == home) - (code == away) for code in codes] for home, away, _ in played])
+        sides = np.array([[(c == home) - (c == away) for c in codes] for home, away, _ in played])
         margins = sides.T @ [margin for *_, margin in played]
         solved = np.linalg.solve(sides.T @ sides + np.eye(len(codes)), margins)
         counts = np.abs(sides).sum(axis=0)
@@ -63,7 +65,8 @@ def expected_power(games):
 @pytest.mark.parametrize("max_rows_per_task", [1000, 10])
 def test_elo(spark, max_rows_per_task):
     games = materialize(small_frame(spark, random_games(), SCHEMA))
-    assert_same_rows(rows_of(elo.elo_ratings(games, max_rows_per_task)), expected_elo(random_games()))
+    rated = elo.elo_ratings(games, max_rows_per_task)
+    assert_same_rows(rows_of(rated), expected_elo(random_games()))
 
 
 @pytest.mark.parametrize("max_rows_per_task", [1000, 12])

@@ -1,4 +1,4 @@
-"""The business rules on tiny leagues whose answers are worked out by hand. All teams are made up."""
+"""The business rules on tiny made-up leagues whose answers are worked out by hand."""
 
 from __future__ import annotations
 
@@ -26,7 +26,10 @@ def game(week, home_score="24", away_score="21", **changes):
     """Both teams' rows for the Owls hosting the Foxes."""
     shared = {"sport": "pro", "season": 2022, "week_no": str(week), "overtime": False}
     shared["kickoff_datetime"] = KICKOFF + timedelta(weeks=week)
-    sides = [("ash", "Foxes", True, home_score, away_score), ("zed", "Owls", False, away_score, home_score)]
+    sides = [
+        ("ash", "Foxes", True, home_score, away_score),
+        ("zed", "Owls", False, away_score, home_score),
+    ]
     names = ("team", "opponent", "is_home_team", "team_score", "opponent_score")
     return [shared | dict(zip(names, side, strict=True)) | changes for side in sides]
 
@@ -163,9 +166,11 @@ def test_the_latest_readable_page_counts_and_the_rest_is_explained(spark):
 
     latest = [row(), row(venue="N", opponent=""), row(opponent="Bye Week"), row(date="Playoffs")]
     latest += [row(clock="TBD"), row(tail=3)]
-    pages = [page(9, 1, [row(opponent="Stale")]), page(2, 2, latest), page(3, 3, None), page(4, 4, [])]
+    pages = [page(9, 1, [row(opponent="Stale")]), page(2, 2, latest)]
+    pages += [page(3, 3, None), page(4, 4, [])]
     parsed = scores.team_scores(input_frame(spark, "score_pages", pages))
-    assert rows_of(parsed.accepted(), "opponent", "is_home_team", "overtime", "kickoff_datetime") == [
+    columns = ("opponent", "is_home_team", "overtime", "kickoff_datetime")
+    assert rows_of(parsed.accepted(), *columns) == [
         ("Foxes", True, True, at("2021-01-03 18:00")),
         (None, False, True, at("2021-01-03 18:00")),
     ]
@@ -178,7 +183,8 @@ def test_the_latest_readable_page_counts_and_the_rest_is_explained(spark):
 
 
 def test_a_punctual_game_hides_a_delayed_one(spark):
-    starts = {"a": "01T18:10", "hidden": "01T18:45", "b": "02T18:45", "c": "02T19:40", "far": "02T19:41"}
+    starts = {"a": "01T18:10", "hidden": "01T18:45"}
+    starts |= {"b": "02T18:45", "c": "02T19:40", "far": "02T19:41"}
     data = [{"id": name, "commence_time": f"2025-11-{start}:00Z"} for name, start in starts.items()]
     response = {"response_id": 1, "sport": "pro", "body": json.dumps({"data": data})}
     listed = events.listings(input_frame(spark, "event_responses", [response]))
@@ -214,7 +220,8 @@ def test_errors_never_replace_odds_and_empty_answers_replace_nothing(spark):
     )
     accepted = rows_of(replacements.accepted(), "event_id", "outcome_price", "error_code")
     assert accepted == [("e2", None, "BUSY"), ("e3", 4.0, None)]
-    assert rows_of(replacements.rejected(), "body", "reject_reason") == [('{"data":', "malformed_json")]
+    rejected = rows_of(replacements.rejected(), "body", "reject_reason")
+    assert rejected == [('{"data":', "malformed_json")]
 
 
 def test_catalog_records_merge_across_partial_lists(spark):

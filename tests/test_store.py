@@ -49,8 +49,10 @@ def test_replacing_a_sport_touches_no_earlier_file(store, frame, tmp_path):
 
 def test_upserts_replace_whole_keys_and_can_delete(store, frame):
     table = store.table("games")
-    table.replace(frame(("a", 1, "x"), ("a", 1, "y"), ("a", 2, "z"), ("a", 2, "z"), ("a", None, "n")))
-    table.upsert(frame(("a", 1, "p"), ("a", 1, "q"), ("a", 3, "r"), ("a", None, "m")), ["sport", "id"])
+    stored = [(1, "x"), (1, "y"), (2, "z"), (2, "z"), (None, "n")]
+    delivered = [(1, "p"), (1, "q"), (3, "r"), (None, "m")]
+    table.replace(frame(*[("a", *row) for row in stored]))
+    table.upsert(frame(*[("a", *row) for row in delivered]), ["sport", "id"])
     table.upsert(frame(("a", 3, None)).withColumn("_deleted", F.lit(True)), ["sport", "id"])
     table.append(frame(("a", 1, "s")))
     expected = [(1, "p"), (1, "q"), (1, "s"), (2, "z"), (2, "z"), (None, "m")]
@@ -79,8 +81,8 @@ def test_origin_tells_kept_replaced_and_inserted_apart(store, frame):
     table.upsert(frame(("a", 2, "y"), ("a", 3, "y")), ["id"], Delivery("week 1"))
     origins = rows_of(table.with_origin(Delivery("week 1")), "id", "origin")
     assert origins == [(1, "kept"), (2, "replaced"), (3, "inserted")]
-    assert rows_of(table.merged_since(1), "id") == [(2,), (3,)]
-    assert table.merged_since(0) is None
+    assert rows_of(table.read_since(table.settled), "id") == [(2,), (3,)]
+    assert table.read_with_superseded().count() == 5
 
 
 def test_appends_match_columns_by_name_and_refuse_a_changed_type(store, frame):
@@ -96,7 +98,7 @@ def test_a_write_that_fails_leaves_the_table_as_it_was(store, frame):
     store.save("games", frame(("a", 1, "old")))
     failing = F.when(F.col("id") == 2, F.raise_error("stopped")).otherwise("new")
     with pytest.raises((PySparkException, Py4JJavaError)):
-        store.save("games", frame(("a", 1, ""), ("a", 2, "")).repartition(2).withColumn("value", failing))
+        store.save("games", frame(("a", 1, ""), ("a", 2, "")).repartition(2).select(failing))
     assert rows_of(store.read("games")) == [("a", 1, "old")]
 
 

@@ -56,7 +56,8 @@ def test_a_stream_resumes_after_crashing_between_its_write_and_its_checkpoint(
 
     for table, rows in tables.items():
         land(folder, table, rows[: len(rows) // 2])
-    with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="Interrupted"):
+    crash = pytest.raises(StreamingQueryException, match="InterruptedError")
+    with monkeypatch.context() as patched, crash:
         patched.setattr(LiveTable, "_take", take_and_crash)
         job(spark, str(folder), store_dir)
     for table, rows in tables.items():
@@ -69,15 +70,19 @@ def test_a_single_file_is_streamed_in_batches_and_bad_bodies_are_kept(spark, rou
         streams.stream_odds_ingest(spark, str(rough), str(tmp_path))
     store = Store(spark, str(tmp_path))
     assert store.table("live_bronze_odds").revision == 3
-    _, broken = run_sql(rough, "SELECT response_id FROM odds_responses WHERE json_valid(body) IS NOT TRUE")
-    assert rows_of(store.quarantine("live_bronze_odds").read(), "response_id") == sorted(broken) != []
+    _, broken = run_sql(
+        rough, "SELECT response_id FROM odds_responses WHERE json_valid(body) IS NOT TRUE"
+    )
+    quarantined = rows_of(store.quarantine("live_bronze_odds").read(), "response_id")
+    assert quarantined and quarantined == sorted(broken)
 
 
 def polls(*readings):
     """Snapshots of one event from ``(id, time, home spread)``."""
 
     def snapshot(snapshot_id, time, line):
-        market = {"market_key": "spreads", "outcomes": [{"outcome_name": "Owls", "outcome_point": line}]}
+        outcome = {"outcome_name": "Owls", "outcome_point": line}
+        market = {"market_key": "spreads", "outcomes": [outcome]}
         return {
             "snapshot_id": snapshot_id,
             "sport": "pro",
@@ -103,7 +108,7 @@ def test_a_late_snapshot_withdraws_and_raises_alerts(spark, tmp_path):
 def test_a_late_snapshot_unites_two_sessions(spark, tmp_path):
     def sizes_after(*readings):
         land(tmp_path / "in", "odds_snapshots", polls(*readings))
-        sessions = streams.stream_poll_sessions(spark, str(tmp_path / "in"), str(tmp_path / "store"))
+        sessions = streams.stream_poll_sessions(spark, f"{tmp_path}/in", f"{tmp_path}/store")
         return rows_of(sessions, "snapshots")
 
     assert sizes_after((1, "10:00", 0.0), (2, "11:00", 0.0), (3, "11:30:01", 0.0)) == [(1,)] * 3

@@ -38,7 +38,8 @@ def test_an_unknown_sport_is_refused_before_anything_is_written(spark, sample, t
 def test_a_published_version_answers_queries_without_its_inputs(spark, sample, tmp_path):
     store_dir, no_inputs = str(tmp_path / "store"), str(tmp_path / "gone")
     upkeep.publish_silver(spark, sample, store_dir)
-    assert set(rows_of(upkeep.publish_silver(spark, no_inputs, store_dir), "action")) == {("reused",)}
+    again = upkeep.publish_silver(spark, no_inputs, store_dir)
+    assert rows_of(again, "action") == [("reused",)] * 3
 
     def run(query):
         return upkeep.run_sql_query(spark, no_inputs, store_dir, query=query)
@@ -50,7 +51,9 @@ def test_a_published_version_answers_queries_without_its_inputs(spark, sample, t
         run("testing")
 
 
-@pytest.mark.parametrize("name", ["replace_one_sport", "upsert_scores", "upsert_odds", "refresh_event_odds"])
+@pytest.mark.parametrize(
+    "name", ["replace_one_sport", "upsert_scores", "upsert_odds", "refresh_event_odds"]
+)
 def test_applying_a_delivery_twice_changes_nothing(spark, sample, tmp_path, name):
     job = getattr(upkeep, name)
     job(spark, sample, str(tmp_path))
@@ -58,7 +61,7 @@ def test_applying_a_delivery_twice_changes_nothing(spark, sample, tmp_path, name
 
 
 @pytest.mark.parametrize("step", ["merge_events", "graded_games"])
-def test_a_refresh_that_stops_is_finished_by_the_next_run(spark, sample, tmp_path, monkeypatch, step):
+def test_the_next_run_finishes_a_stopped_refresh(spark, sample, tmp_path, monkeypatch, step):
     def stop(*_):
         raise InterruptedError
 
@@ -68,12 +71,13 @@ def test_a_refresh_that_stops_is_finished_by_the_next_run(spark, sample, tmp_pat
         upkeep.weekly_refresh(spark, sample, store.root)
     assert store.versions() == []
     for _ in range(2):
-        assert_matches_sql(upkeep.weekly_refresh(spark, sample, store.root), "weekly_refresh", sample)
+        published = upkeep.weekly_refresh(spark, sample, store.root)
+        assert_matches_sql(published, "weekly_refresh", sample)
     assert len(store.versions()) == 1
     assert store.table("bronze_odds").revision == 2
 
 
-def test_a_later_refresh_recomputes_only_touched_odds_and_equals_a_rebuild(
+def test_a_later_refresh_patches_the_last_wide_odds_and_equals_a_rebuild(
     spark, sample, tmp_path, monkeypatch
 ):
     tables = {name: pq.read_table(f"{sample}/{name}.parquet").to_pylist() for name in INPUT_TABLES}
@@ -83,20 +87,20 @@ def test_a_later_refresh_recomputes_only_touched_odds_and_equals_a_rebuild(
         write_inputs(tmp_path / name, **tables | {"odds_responses": part})
         for name, part in (("week1", responses[:half]), ("week2", responses[half:]))
     ]
-    recomputed = []
-    odds_of_events = wide_odds.odds_of_events
-
-    def recording(quotes, touched, settings):
-        recomputed.append(touched.count())
-        return odds_of_events(quotes, touched, settings)
-
-    monkeypatch.setattr(wide_odds, "odds_of_events", recording)
     store = Store(spark, str(tmp_path / "store"))
     upkeep.weekly_refresh(spark, weeks[0], store.root)
-    changes = upkeep.version_diff(spark, weeks[1], store.root)
 
+    averaged_events = set()
+    event_odds = wide_odds.event_odds
+
+    def recording(quotes, *arguments):
+        averaged_events.update(event_id for (event_id,) in rows_of(quotes, "event_id"))
+        return event_odds(quotes, *arguments)
+
+    monkeypatch.setattr(wide_odds, "event_odds", recording)
+    changes = upkeep.version_diff(spark, weeks[1], store.root)
     second_week = {response["event_id"] for response in responses[half:]}
-    assert len(recomputed) == 1 and 0 < recomputed[0] <= len(second_week)
+    assert set() < averaged_events <= second_week
     assert set() < {event_id for (event_id,) in rows_of(changes, "event_id")} <= second_week
     carried = store.version(store.versions()[-1]).read("silver_event_odds")
     assert_same_rows(rows_of(carried), rows_of(wide_odds.event_odds(store.read("bronze_odds"))))
