@@ -16,7 +16,7 @@ from coverline import warehouse
 from coverline.functions.numbers import american_odds
 from coverline.models import cover, evaluation, fitting, logistic, screening
 from coverline.models.linear import TrainingData, sigmoid
-from coverline.models.newton import HINGE
+from coverline.models.newton import HINGE, LOSSES
 from coverline.plans import features
 from coverline.plans.features import COVER_LABEL, OVER_LABEL
 from coverline.plans.history import History
@@ -93,7 +93,7 @@ def cover_model_cv_results(
 ) -> DataFrame:
     """Report the search: training and validation AUC for each penalty and left-out season."""
     data = _cover_examples(spark, input_dir, settings).training_data()
-    trials = cover.fit_trials(data, settings.penalties)
+    trials = cover.fit_trials(data, settings.penalties, LOSSES[settings.cover_loss])
     return cover.search_results(data, settings.penalties, trials)
 
 
@@ -105,7 +105,7 @@ def calibrate_margins(
     game = (*EVENT, "season", F.col(COVER_LABEL).alias("trues"))
     if not cover.can_cross_validate(data):
         return _without_rows(data.examples.select(*game), "margin", "slope", "intercept", "preds")
-    trials = cover.fit_trials(data, [UNTUNED_PENALTY])
+    trials = cover.fit_trials(data, [UNTUNED_PENALTY], LOSSES[settings.cover_loss])
     margins = cover.with_unseen_margins(data, trials, UNTUNED_PENALTY)
     calibration = cover.Calibration.fit(margins, COVER_LABEL)
     return margins.select(
@@ -231,7 +231,8 @@ def _model_table(store: Store, settings: Settings) -> Table:
 
 
 def _fit_and_save(examples: _Examples, store: Store, settings: Settings) -> cover.CoverModel | None:
-    model = cover.fit_cover_model(examples.training_data(), settings.penalties)
+    data = examples.training_data()
+    model = cover.fit_cover_model(data, settings.penalties, LOSSES[settings.cover_loss])
     if model is not None:
         _model_table(store, settings).replace(model.to_frame(store.spark))
     return model

@@ -1,4 +1,4 @@
-"""Classifiers, team ratings and the measures that judge a forecast."""
+"""Classifiers, team ratings and measures of forecast quality."""
 
 import sys
 

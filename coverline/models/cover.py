@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from coverline.models.evaluation import area_under_roc, with_class_counts
 from coverline.models.fitting import Problem, fit_all
 from coverline.models.linear import LinearModel, Scaling, TrainingData, by_season, sigmoid
-from coverline.models.newton import HINGE
+from coverline.models.newton import HINGE, Loss
 from coverline.runtime import small_frame
 
 _SAVED_SCHEMA = """
@@ -86,12 +86,12 @@ def can_cross_validate(data: TrainingData) -> bool:
 
 
 def fit_trials(
-    data: TrainingData, penalties: Sequence[float], with_refits: bool = False
+    data: TrainingData, penalties: Sequence[float], loss: Loss = HINGE, with_refits: bool = False
 ) -> dict[Trial, LinearModel]:
     """A classifier for each penalty and left-out season whose other seasons hold both labels."""
     left_outs = [*data.seasons, None] if with_refits else data.seasons
     problems = {
-        Trial(float(penalty), season): Problem(data.without(season), HINGE, penalty)
+        Trial(float(penalty), season): Problem(data.without(season), loss, penalty)
         for penalty in penalties
         for season in left_outs
         if data.without(season).has_both_labels
@@ -183,7 +183,9 @@ def with_unseen_margins(
     return data.rows().withColumn("margin", by_season(margins))
 
 
-def fit_cover_model(data: TrainingData, penalties: Sequence[float]) -> CoverModel | None:
+def fit_cover_model(
+    data: TrainingData, penalties: Sequence[float], loss: Loss = HINGE
+) -> CoverModel | None:
     """Search, refit and calibrate; None unless two seasons each hold both labels.
 
     The smallest of the best penalties wins. The refits for all penalties ride along with the
@@ -191,7 +193,7 @@ def fit_cover_model(data: TrainingData, penalties: Sequence[float]) -> CoverMode
     """
     if not can_cross_validate(data):
         return None
-    trials = fit_trials(data, penalties, with_refits=True)
+    trials = fit_trials(data, penalties, loss, with_refits=True)
     best = best_penalty(data, trials)
     calibration = Calibration.fit(with_unseen_margins(data, trials, best), data.label)
     return CoverModel(trials[Trial(best, None)], calibration, best)

@@ -43,6 +43,7 @@ def _log_loss(margin: np.ndarray, _smoothing: float) -> tuple[np.ndarray, ...]:
 
 HINGE = Loss(_smoothed_hinge, 1e-5)
 LOGISTIC = Loss(_log_loss, 1e-24)
+LOSSES = {"hinge": HINGE, "logistic": LOGISTIC}
 
 
 class Probe(NamedTuple):

@@ -30,7 +30,8 @@ def edit_distance_join(
     searched = _signatures(probes, keys, "probe", pieces, _layouts(pieces, (-1, 0, 1)))
     distance = F.levenshtein("probe", "name", max_distance)
     return (
-        searched.join(indexed, [*keys, "signature"])
+        # Catalyst does not foresee how many signatures a name gives, and might broadcast them.
+        searched.join(indexed.hint("merge"), [*keys, "signature"])
         .select(*keys, "probe", "name", distance.alias("distance"))
         .where("distance >= 0")
         .distinct()
@@ -62,9 +63,12 @@ def _signatures(
     for n in range(INTACT_PIECES):
         start, end = (f"int((intact[{n}] + {step}) * name_length DIV {pieces})" for step in (0, 1))
         parts.append(F.expr(f"substring({text}, {start} + shifts[{n}] + 1, {end} - {start})"))
+    # A fixed number of partitions, or Spark would merge them just before the rows multiply.
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
         rows.select(*keys, text)
         .distinct()
+        .repartition(partitions, text)
         .select("*", F.inline(layouts))
         .withColumn("name_length", F.length(text) - F.col("growth"))
         .where("name_length >= 0")

@@ -79,19 +79,22 @@ def with_form(
 def matchups(form: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The home row of each game with the visitor's form beside it, prefixed ``opponent_``.
 
-    The visitor is found by name, so a game drops out if the two sources name it differently.
+    By default the visitor is found by name, so a game drops out if the two sources name it
+    differently.
     """
-    visitors = form.where("is_home = 0").selectExpr(
-        *EVENT,
-        "team_name AS opponent",
-        *[f"{name} AS opponent_{name}" for name in form_columns(settings)],
+    keys = [*EVENT, "opponent"] if settings.find_visitor_by_name else list(EVENT)
+    theirs = {name: f"opponent_{name}" for name in form_columns(settings)}
+    visitors = (
+        form.where("is_home = 0")
+        .withColumn("opponent", F.col("team_name"))
+        .select(*keys, *theirs)
+        .withColumnsRenamed(theirs)
     )
-    paired = form.where("is_home = 1").join(visitors, [*EVENT, "opponent"])
-    return paired.select(*form.columns, *visitors.columns[len(EVENT) + 1 :])
+    return form.where("is_home = 1").join(visitors, keys).select(*form.columns, *theirs.values())
 
 
 def dropped_matchups(games: DataFrame) -> DataFrame:
-    """The home rows that ``matchups`` loses, and the name under which the feed lists the visitor.
+    """The home rows whose visitor is not found by name, and the name that the feed gives it.
 
     The reason is ``visitor_unmatched`` if the event has no away row, else ``names_differ``.
     """

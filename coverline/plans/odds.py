@@ -176,7 +176,8 @@ def quotes_from_snapshots(
     wanted = F.col("bookmaker_key").isin(*settings.bookmakers)
     wanted &= F.col("market_key").isin(*settings.markets)
     return (
-        chosen.join(contents, snapshot, "left")
+        # Nested odds are far larger in memory than on disk, so they are never broadcast.
+        chosen.join(contents.hint("merge"), snapshot, "left")
         .select("*", F.inline_outer("bookmakers"))
         .select("*", F.inline_outer("markets"))
         .where(F.col("error_code").isNotNull() | (wanted & (F.size("outcomes") > 0)))

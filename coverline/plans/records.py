@@ -82,7 +82,10 @@ def cover_rate_breakdown(games: DataFrame) -> DataFrame:
 
 
 def cover_streaks(games: DataFrame) -> DataFrame:
-    """Each team's runs of covering or not, and how the next game went. No line ends a run."""
+    """Each team's runs of covering or not, and how the next game went.
+
+    A game without a line ends a run and belongs to none.
+    """
     day = time_block(F.col("event_start"), DAY)
     graded_start = F.when(F.col("team_win_ats").isNotNull(), F.col("event_start"))
     streaks = (

@@ -27,8 +27,11 @@ RECOMMENDED_CONF = {
     # Split the hot keys of a join even where that costs another shuffle.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Odds compress about thirtyfold, so even a small file is worth several tasks.
+    # Odds compress about thirtyfold. So a small file is worth several tasks, and a broadcast
+    # should rest on a measured size and not on that of the files.
     "spark.sql.files.openCostInBytes": "512k",
+    "spark.sql.autoBroadcastJoinThreshold": "1m",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "32m",
     # Plans here are wide and have many stages, so building and compiling them is worth saving on.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",

@@ -37,6 +37,10 @@ class Settings:
     cover_windows: tuple[int, ...] = (3, 7)
     holdout_season: int = 2024
     penalties: tuple[float, ...] = (0.001, 0.003, 0.01, 0.03, 0.1, 0.3, 1.0)
+    # "hinge" makes the cover model a soft-margin classifier, "logistic" a logistic regression.
+    cover_loss: str = "hinge"
+    # If false, a matchup takes any away row of its event, whatever name the results site uses.
+    find_visitor_by_name: bool = True
 
     # Names under which tables and models are published.
     data_version: str = "v1"
@@ -49,6 +53,8 @@ class Settings:
             raise ValueError("cover_windows must name one or more of form_windows")
         if not 0 <= self.narrow_band_minutes <= self.wide_band_minutes:
             raise ValueError("narrow_band_minutes must lie between 0 and wide_band_minutes")
+        if self.cover_loss not in ("hinge", "logistic"):
+            raise ValueError("cover_loss must be 'hinge' or 'logistic'")
         if not self.penalties or min(self.penalties) <= 0:
             raise ValueError("penalties must hold one or more positive numbers")
 

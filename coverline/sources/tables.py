@@ -8,6 +8,7 @@ written afterwards lists the folders that now make up the table. Nothing is ever
 from __future__ import annotations
 
 import logging
+import re
 import uuid
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field
@@ -26,6 +27,8 @@ log = logging.getLogger(__name__)
 # Every merge adds a little to the cost of reading, so after this many the table is rewritten.
 MAX_PARTS = 32
 
+_ABSOLUTE = re.compile(r"([\w+.-]+:)?/")
+
 
 @dataclass(frozen=True)
 class ParquetFolder:
@@ -76,6 +79,8 @@ class Table:
         self.spark = spark
         self.path = path
         self._markers = Folder(spark, f"{path}/markers")
+        # Markers name the store's own folders from here, so that a store can be copied elsewhere.
+        self._parent = f"{path.rpartition('/')[0]}/"
 
     @property
     def revision(self) -> int:
@@ -93,7 +98,7 @@ class Table:
 
     def live_paths(self) -> list[str]:
         """The folders that readers need. After ``compact`` there is one, of plain Parquet."""
-        return [path for part in self._marker().parts for path in part.paths]
+        return [path for part in self._marker().parts for path in self._paths(part)]
 
     def read(self, revision: int | None = None) -> DataFrame:
         """The rows as of the last completed write, or of an earlier one."""
@@ -140,8 +145,8 @@ class Table:
     def delivered(self, delivery: Delivery) -> DataFrame:
         """The rows that the last delivery of this source brought."""
         marker = self._marker_after(delivery)
-        folder = ParquetFolder(marker.parts[-1].paths[-1], StructType.fromJson(marker.schema))
-        return folder.read(self.spark)
+        path = self._paths(marker.parts[-1])[-1]
+        return ParquetFolder(path, StructType.fromJson(marker.schema)).read(self.spark)
 
     def with_origin(self, delivery: Delivery) -> DataFrame:
         """The table as an upsert left it, with ``origin``: kept, replaced or inserted."""
@@ -174,7 +179,7 @@ class Table:
         staged = self.stage(rows) if isinstance(rows, DataFrame) else rows
         marker.revision += 1
         marker.schema = _widened(marker.schema, staged.schema).jsonValue()
-        part = _Part(marker.revision, [staged.path], **supersedes)
+        part = _Part(marker.revision, [staged.path.removeprefix(self._parent)], **supersedes)
         if marker.parts and not any(p.keys or p.sports for p in (part, marker.parts[-1])):
             # Appends that follow each other are read in one scan.
             part.paths[:0] = marker.parts.pop().paths
@@ -220,9 +225,15 @@ class Table:
     def _scan(self, marker: _Marker, parts: Sequence[_Part]) -> DataFrame:
         schema = StructType.fromJson(marker.schema).add("_deleted", "boolean")
         reader = self.spark.read.schema(schema)
-        scans = (reader.parquet(*p.paths).withColumn("_revision", F.lit(p.revision)) for p in parts)
+        scans = (
+            reader.parquet(*self._paths(part)).withColumn("_revision", F.lit(part.revision))
+            for part in parts
+        )
         return reduce(DataFrame.union, scans)
 
+    def _paths(self, part: _Part) -> list[str]:
+        return [path if _ABSOLUTE.match(path) else self._parent + path for path in part.paths]
+
 
 def _widened(stored: dict | None, written: StructType) -> StructType:
     """The stored columns followed by the new ones. A column may not change its type."""

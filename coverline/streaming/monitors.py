@@ -14,7 +14,7 @@ from coverline.runtime import materialize
 from coverline.settings import DEFAULTS, Settings
 from coverline.sources.store import Store
 from coverline.sources.tables import Delivery
-from coverline.streaming.sink import LiveTable, upserting, with_stored_rows
+from coverline.streaming.sink import LiveTable, fold_in, upserting
 
 
 def latest_board(polls: DataFrame, store: Store) -> LiveTable:
@@ -40,7 +40,7 @@ def lookback_snapshots(
 
     def write_batch(batch: DataFrame, delivery: Delivery) -> None:
         fresh = snapshots.in_force(snapshots.lookback_candidates(batch, starts, settings))
-        table.upsert(snapshots.in_force(with_stored_rows(fresh, table, REQUEST)), REQUEST, delivery)
+        fold_in(fresh, table, REQUEST, snapshots.in_force, delivery)
 
     return LiveTable(polls, table, write_batch)
 
@@ -55,8 +55,7 @@ def poll_sessions(polls: DataFrame, store: Store) -> LiveTable:
     unseen = without_copies(polls.select("snapshot_id", *EVENT, "snapshot_time"), ["snapshot_id"])
 
     def write_batch(batch: DataFrame, delivery: Delivery) -> None:
-        bursts = with_stored_rows(snapshots.poll_bursts(batch), table, EVENT)
-        table.upsert(snapshots.poll_sessions(bursts), EVENT, delivery)
+        fold_in(snapshots.poll_bursts(batch), table, EVENT, snapshots.poll_sessions, delivery)
 
     return LiveTable(unseen, table, write_batch)
 
@@ -70,20 +69,23 @@ def line_moves(polls: DataFrame, store: Store, min_move: float = 1.0) -> LiveTab
     readings, alerts = store.table("live_spread_readings"), store.table("live_line_moves")
 
     def write_batch(batch: DataFrame, delivery: Delivery) -> None:
-        fresh = readings.stage(snapshots.spread_readings(batch))
+        batch_no = F.lit(delivery.number).cast("bigint")
+        fresh = readings.stage(snapshots.spread_readings(batch).withColumn("batch_no", batch_no))
         readings.append(fresh, delivery)
         affected = _from_first_new(readings.read(), fresh.read(store.spark))
-        moves = (
+        changes = (
             snapshots.with_previous_reading(affected)
             .where("open_id IS NOT NULL")
+            .withColumn("line_move", F.col("line") - F.col("previous_line"))
+            .withColumn("_deleted", F.zeroifnull(F.abs("line_move")) < min_move)
+            # Only a reading from an earlier batch can have an alert to withdraw.
+            .where(~F.col("_deleted") | (F.col("first_batch_no") < batch_no))
             .selectExpr(
                 *("snapshot_id", "bookmaker_key", *EVENT, "previous_time", "snapshot_time"),
-                *("previous_line", "line AS new_line", "line - previous_line AS line_move"),
+                *("previous_line", "line AS new_line", "line_move", "_deleted"),
             )
         )
-        calm = F.zeroifnull(F.abs("line_move")) < min_move
-        key = ["snapshot_id", "bookmaker_key"]
-        alerts.upsert(moves.withColumn("_deleted", calm), key, delivery)
+        alerts.upsert(changes, ["snapshot_id", "bookmaker_key"], delivery)
 
     return LiveTable(polls, alerts, write_batch)
 
@@ -97,4 +99,5 @@ def _from_first_new(readings: DataFrame, fresh: DataFrame) -> DataFrame:
     marked = splittable_join(readings, touched, SERIES).withColumn(
         "open_id", F.expr("IF(snapshot_time >= since, snapshot_id, NULL)")
     )
-    return latest_per_key(marked, [*SERIES, "open_id"], SNAPSHOT_ORDER)
+    reading = [*SERIES, "open_id"]
+    return latest_per_key(marked, reading, SNAPSHOT_ORDER, first_batch_no=F.min("batch_no"))

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from coverline.runtime import materialize
+from coverline.operators.hot_keys import splittable_join
 from coverline.sources.tables import Delivery, Table
 
 
@@ -43,6 +43,8 @@ class LiveTable:
 
     def _take(self, batch: DataFrame, batch_no: int) -> None:
         delivery = Delivery("stream", batch_no)
+        if self.table.has_taken(delivery._replace(number=batch_no + 1)):
+            raise RuntimeError(f"The checkpoint of {self.table.path} is older than the table")
         if self.table.has_taken(delivery):
             # Stream state advances only when the batch is computed.
             batch.write.format("noop").mode("append").save()
@@ -59,10 +61,20 @@ def upserting(aggregate: DataFrame, table: Table, keys: Sequence[str]) -> LiveTa
     return LiveTable(aggregate, table, write_batch, "update")
 
 
-def with_stored_rows(fresh: DataFrame, table: Table, keys: Sequence[str]) -> DataFrame:
-    """``fresh`` together with what the table holds for the same keys."""
+def fold_in(
+    fresh: DataFrame,
+    table: Table,
+    keys: Sequence[str],
+    combine: Callable[[DataFrame], DataFrame],
+    delivery: Delivery,
+) -> None:
+    """For each key of ``fresh``, store what ``combine`` makes of its stored and its fresh rows."""
     if not table.exists():
-        return fresh
-    fresh = materialize(fresh)
-    touched = fresh.select(*keys).distinct()
-    return table.read().join(touched, list(keys), "left_semi").unionByName(fresh)
+        table.upsert(combine(fresh), keys, delivery)
+        return
+    try:
+        fresh.persist().count()
+        stored = splittable_join(table.read(), fresh.select(*keys).distinct(), keys, "left_semi")
+        table.upsert(combine(stored.unionByName(fresh)), keys, delivery)
+    finally:
+        fresh.unpersist()

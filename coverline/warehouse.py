@@ -203,7 +203,7 @@ def run_query(store: Store, query: str, settings: Settings = DEFAULTS) -> DataFr
     if len(query.split()) <= 1:
         if query not in NAMED_QUERIES:
             raise ValueError(f"No query is named {query!r}; there are {', '.join(NAMED_QUERIES)}")
-        return NAMED_QUERIES[query](store, settings)
+        return NAMED_QUERIES[query](store, settings).orderBy(*games.GAME_ORDER)
     words = set(re.findall(r"\w+", query.lower()))
     views = {name: store.read(name) for name in store.table_names()}
     views |= {name: plan(store, settings) for name, plan in NAMED_QUERIES.items() if name in words}

@@ -142,8 +142,9 @@ def test_search_reports_each_folds_exact_areas(spark, records):
     assert cover.best_penalty(data, trials) == min(row.c for row in results if row.c_rank == 1)
 
 
-def test_cover_model_recovers_the_signal_and_survives_saving(spark, data, tmp_path):
-    model = cover.fit_cover_model(data.without(2023), (0.01, 1.0))
+@pytest.mark.parametrize("loss", [HINGE, LOGISTIC], ids=["hinge", "logistic"])
+def test_cover_model_recovers_the_signal_and_survives_saving(spark, data, tmp_path, loss):
+    model = cover.fit_cover_model(data.without(2023), (0.01, 1.0), loss)
     saved = Store(spark, str(tmp_path)).save("model", model.to_frame(spark))
     assert cover.CoverModel.from_frame(saved) == model
     held_out = data.only([2023]).rows().select("label", "form", model.probability()).collect()

@@ -149,6 +149,7 @@ def test_form_needs_a_full_window_of_the_teams_own_earlier_games(history):
 
     paired = dict(rows_of(league.matchups, "event_id", "opponent_team_win_window_3"))
     assert (paired["e4"], paired["e5"], "e9" in paired) == (2 / 3, 1.0, False)
+    assert features.matchups(league.form, Settings(find_visitor_by_name=False)).count() == 9
     assert rows_of(features.dropped_matchups(league.form)) == [
         ("pro", "e9", 2022, "ash", "Foxes", "Cubs", "names_differ")
     ]

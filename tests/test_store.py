@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import shutil
 from pathlib import Path
 
 import pytest
@@ -140,6 +141,14 @@ def test_a_half_written_version_is_neither_served_nor_reused(store, frame, tmp_p
     assert (store.versions(), store.notes("v10")) == (["v9", "v10"], {"value": "whole"})
 
 
+def test_a_copied_store_reads_its_own_files(spark, store, frame, tmp_path):
+    rows = frame(("a", 1, None), ("b", 2, "torn"))
+    store.save("games", Screened(rows, ["sport", "id"], ["sport"], reason="value"))
+    copy = Store(spark, str(shutil.copytree(tmp_path / "a store", tmp_path / "copy")))
+    for table in (copy.read("games"), copy.quarantine("games").read()):
+        assert table.count() == 1 and all("/copy/" in path for path in table.inputFiles())
+
+
 def test_a_second_writer_cannot_take_a_marker(spark, tmp_path):
     folder = Folder(spark, str(tmp_path))
     for number in range(1, 12):

@@ -120,3 +120,11 @@ def test_a_stream_may_start_before_any_file_has_landed(spark, tmp_path):
     assert streams.stream_poll_sessions(spark, str(tmp_path), str(tmp_path / "store")).isEmpty()
     land(tmp_path, "odds_snapshots", polls((1, "10:00", 0.0)))
     assert streams.stream_poll_sessions(spark, str(tmp_path), str(tmp_path / "store")).count() == 1
+
+
+def test_a_table_whose_checkpoint_is_lost_refuses_to_go_on(spark, rough, tmp_path):
+    streams.stream_event_upsert(spark, str(rough), f"{tmp_path}/store")
+    without_checkpoint = shutil.ignore_patterns("checkpoint")
+    shutil.copytree(tmp_path / "store", tmp_path / "restored", ignore=without_checkpoint)
+    with pytest.raises(StreamingQueryException, match="older than the table"):
+        streams.stream_event_upsert(spark, str(rough), f"{tmp_path}/restored")
