@@ -23,7 +23,7 @@ _CELL = rf"(?i)<t[dh]{_REST_OF_TAG}((?:[^<]++|<(?!/?t[dh][\s/>]))*+)"
 _CELL_SPAN = rf"""(?i)<t[dh](?=[\s/>])(?:{_ATTRIBUTE_PIECE}*?\scolspan\s*=\s*["']?\s*(\d+))?"""
 _TAG = rf"</?[A-Za-z]{_ATTRIBUTE_PIECE}*+>"
 _ENTITY = r"\A&(#[0-9]+;?|#[xX][0-9A-Fa-f]+;?|[A-Za-z][A-Za-z0-9]*;?)"
-_BLANKS = r"[ \t\r\n\f\u00A0]+"
+_BLANKS = r"[ \t\r\n\u00A0]+"
 _NEEDS_CLEANING = r"[<&\s\u00A0]"
 
 # The HTML standard reads a greater colspan as this one.

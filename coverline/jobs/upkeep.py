@@ -104,11 +104,15 @@ def run_sql_query(
     settings: Settings = DEFAULTS,
     query: str = SEASON_TOTALS_SQL,
 ) -> DataFrame:
-    """Run SQL or a named query over a data version, which is published first if need be."""
+    """Run SQL or a named query over the stored tables of a data version.
+
+    A store without silver tables has them published from the history first.
+    """
     store = Store(spark, store_dir)
-    history = History(Inputs(spark, input_dir), settings)
-    store.publish(settings.data_version, partial(warehouse.build_silver, history))
-    return warehouse.run_query(store.version(settings.data_version), query, settings)
+    if warehouse.latest_silver(store, settings) is None:
+        history = History(Inputs(spark, input_dir), settings)
+        store.publish(settings.data_version, partial(warehouse.build_silver, history))
+    return warehouse.run_query(store, query, settings)
 
 
 def replace_one_sport(

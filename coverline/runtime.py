@@ -20,22 +20,24 @@ T = TypeVar("T")
 
 MAX_CONCURRENT_ACTIONS = 8
 
-# Results never depend on these settings.
-RECOMMENDED_CONF = {
+# Plans here are wide and have many stages, so building and compiling them is worth saving on.
+STARTUP_CONF = {
     "spark.ui.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# Used where the cluster or the caller has made no choice. Results never depend on them.
+RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     # Split the hot keys of a join even where that costs another shuffle.
-    "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Odds compress about thirtyfold. So a small file is worth several tasks, and a broadcast
     # should rest on a measured size and not on that of the files.
     "spark.sql.files.openCostInBytes": "512k",
     "spark.sql.autoBroadcastJoinThreshold": "1m",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "32m",
-    # Plans here are wide and have many stages, so building and compiling them is worth saving on.
-    "spark.sql.codegen.cache.maxEntries": "2000",
-    "spark.sql.artifact.isolation.enabled": "false",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Stream state has no watermark to bound it, so it belongs on disk.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -45,9 +47,19 @@ RECOMMENDED_CONF = {
 
 
 def build_session(conf: Mapping[str, str] | None = None) -> SparkSession:
-    """A session with the recommended settings, overridden by ``conf``."""
+    """A session with ``conf``, and the recommended settings wherever nothing else is set."""
     builder = SparkSession.builder.appName("coverline")
-    return builder.config(map={**RECOMMENDED_CONF, **(conf or {})}).getOrCreate()
+    spark = builder.config(map={**STARTUP_CONF, **(conf or {})}).getOrCreate()
+    defaults = dict(RECOMMENDED_CONF)
+    if _is_local(spark):
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    for key in defaults.keys() - spark.conf.getAll.keys():
+        spark.conf.set(key, defaults[key])
+    return spark
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -58,7 +70,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder is None:
-        if context.master.partition("[")[0] != "local":
+        if not _is_local(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="coverline-"))
         folder = context.getCheckpointDir()

@@ -58,7 +58,7 @@ class Inputs:
         paths = [self._path(name) for name in names]
         files = self.spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
         digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
-        return files.select(F.lower(F.hex(F.zeroifnull(digest)))).first()[0]
+        return files.select(F.format_string("%016x", F.zeroifnull(digest))).first()[0]
 
     @cached_property
     def _root(self) -> Folder:

@@ -198,15 +198,29 @@ NAMED_QUERIES: dict[str, Callable[[Store, Settings], DataFrame]] = {
 }
 
 
+def latest_silver(store: Store, settings: Settings = DEFAULTS) -> Store | None:
+    """Where the newest silver tables of the data version lie, if anywhere.
+
+    That is its last publication or refresh, or else the store itself after ``build_all``.
+    """
+    own_names = re.compile(f"{re.escape(settings.data_version)}(-[0-9a-f]{{16}})?")
+    versions = list(filter(own_names.fullmatch, store.versions()))
+    if versions:
+        return store.version(versions[-1])
+    return store if set(SILVER_TABLES) <= set(store.table_names()) else None
+
+
 def run_query(store: Store, query: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Run a named query, or SQL in which the store's tables and the named queries are views."""
+    """Run a named query, or SQL over them and over the tables of the store and its last version."""
+    current = latest_silver(store, settings) or store
     if len(query.split()) <= 1:
         if query not in NAMED_QUERIES:
             raise ValueError(f"No query is named {query!r}; there are {', '.join(NAMED_QUERIES)}")
-        return NAMED_QUERIES[query](store, settings).orderBy(*games.GAME_ORDER)
+        return NAMED_QUERIES[query](current, settings).orderBy(*games.GAME_ORDER)
     words = set(re.findall(r"\w+", query.lower()))
-    views = {name: store.read(name) for name in store.table_names()}
-    views |= {name: plan(store, settings) for name, plan in NAMED_QUERIES.items() if name in words}
+    homes = {name: home for home in (store, current) for name in home.table_names()}
+    views = {name: home.read(name) for name, home in homes.items() if name.lower() in query.lower()}
+    views |= {name: NAMED_QUERIES[name](current, settings) for name in words & set(NAMED_QUERIES)}
     # The views go once the query is resolved, so that no later query reads this store by mistake.
     with ExitStack() as registered:
         for name, rows in views.items():

@@ -24,9 +24,10 @@ def test_building_one_sport_gives_only_its_rows_and_spares_the_others(spark, sam
     for sport in (first, second, first):
         built = upkeep.build_dataset(spark, sample, str(tmp_path), sports=[sport])
         assert_same_rows(rows_of(built), [row for row in expected if row[1] == sport])
-    store = Store(spark, str(tmp_path))
-    assert_matches_sql(store.read("bronze_odds"), "bronze_odds", sample)
-    assert_matches_sql(warehouse.graded_games(store), "landed_team_games", sample)
+    stored = {"SELECT * FROM bronze_odds": "bronze_odds", "training": "landed_team_games"}
+    for query, name in stored.items():
+        answer = upkeep.run_sql_query(spark, sample, str(tmp_path), query=query)
+        assert_matches_sql(answer, name, sample)
 
 
 def test_an_unknown_sport_is_refused_before_anything_is_written(spark, sample, tmp_path):
@@ -74,6 +75,7 @@ def test_the_next_run_finishes_a_stopped_refresh(spark, sample, tmp_path, monkey
         published = upkeep.weekly_refresh(spark, sample, store.root)
         assert_matches_sql(published, "weekly_refresh", sample)
     assert len(store.versions()) == 1
+    assert_matches_sql(warehouse.run_query(store, "training"), "weekly_refresh", sample)
     assert store.table("bronze_odds").revision == 2
 
 
