@@ -109,7 +109,7 @@ def calibrate_margins(
     margins = cover.with_unseen_margins(data, trials, UNTUNED_PENALTY)
     calibration = cover.Calibration.fit(margins, COVER_LABEL)
     return margins.select(
-        *(*game, "margin"),
+        *game, "margin",
         F.lit(calibration.slope).alias("slope"),
         F.lit(calibration.intercept).alias("intercept"),
         calibration.probability(F.col("margin")).alias("preds"),

@@ -59,8 +59,8 @@ class CoverModel:
         """The model as one row, which keeps every digit."""
         scaling, classifier = self.classifier.scaling, self.classifier
         record = (
-            *(scaling.features, scaling.means, scaling.deviations),
-            *(classifier.weights, classifier.intercept, *self.calibration, self.penalty),
+            scaling.features, scaling.means, scaling.deviations,
+            classifier.weights, classifier.intercept, *self.calibration, self.penalty,
         )
         return small_frame(spark, [record], _SAVED_SCHEMA)
 
@@ -154,8 +154,8 @@ def _fold_areas(data: TrainingData, trials: Mapping[Trial, LinearModel]) -> Data
         data.rows()
         .select("*", F.inline(F.from_json(F.lit(json.dumps(directions)), schema)))
         .selectExpr(
-            *("c", "fold", "season = fold AS is_left_out"),
-            *(f"{' + '.join(terms)} AS score", f"`{data.label}` AS trues"),
+            "c", "fold", "season = fold AS is_left_out",
+            f"{' + '.join(terms)} AS score", f"`{data.label}` AS trues",
         )
     )
     block = F.floor(F.col("score") * math.sqrt(data.size) / 4)

@@ -56,7 +56,7 @@ def area_under_roc(
     ties = ties.withColumn("pairs", F.expr("positives / 2 * negatives"))
     blocks = merged(in_blocks(ties, groups, block), [*groups, "_block"], score)
     return merged(blocks, groups, "_block").selectExpr(
-        *(*groups, "positives", "negatives"),
+        *groups, "positives", "negatives",
         "try_divide(pairs, double(positives) * negatives) AS auc",
     )
 
@@ -81,7 +81,7 @@ def roc_curve(counts: DataFrame) -> DataFrame:
     }
     block = F.coalesce(-F.floor(preds * SCORE_BLOCKS), F.lit(-SCORE_BLOCKS - 1))
     return with_running_totals(counts.union(origin), -preds, block, totals).selectExpr(
-        *("point_no", "preds AS threshold", "true_positives", "false_positives"),
+        "point_no", "preds AS threshold", "true_positives", "false_positives",
         "try_divide(true_positives, true_positives_overall) AS tpr",
         "try_divide(false_positives, false_positives_overall) AS fpr",
     )

@@ -52,10 +52,10 @@ def season_folds(examples: DataFrame, label: str) -> DataFrame:
         examples.groupBy("season", "split")
         .agg(F.count("*").alias("row_count"), F.sum(label).alias("covers"))
         .select(
-            *("season", "split"),
+            "season", "split",
             F.when(trains, F.row_number().over(of_split.orderBy("season")) - 1).alias("fold"),
             F.count_if(trains).over(overall).cast("int").alias("fold_count"),
-            *("row_count", "covers"),
+            "row_count", "covers",
             F.sum("row_count").over(of_split).alias("split_rows"),
             (F.sum(training_rows).over(overall) - training_rows).alias("fit_rows"),
         )

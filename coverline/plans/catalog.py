@@ -46,7 +46,7 @@ def _latest_records(
         .select("*", F.posexplode_outer("document").alias("position", "record"))
         .select(
             *[F.col(source).alias(name) for name, source in fields.items()],
-            *("fetched_at", "response_id", "position", "body", "reject_reason"),
+            "fetched_at", "response_id", "position", "body", "reject_reason",
             F.when(rejected, F.col("response_id")).alias("rejected_id"),
         )
         .where(rejected | F.col(keys[-1]).isNotNull())

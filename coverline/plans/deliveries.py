@@ -19,16 +19,16 @@ def file_outcomes(
     """Landed files per source, sport and outcome: unreadable, failed, empty or usable."""
     schedule = table_rows(F.col("html"), SCHEDULE_TABLE_NO)
     of_pages = pages.withColumn("entries", F.array_size(schedule)).selectExpr(
-        *("'score_pages' AS source", "sport", "fetched_at"),
-        *("entries IS NULL AS unreadable", "false AS failed", "entries"),
+        "'score_pages' AS source", "sport", "fetched_at",
+        "entries IS NULL AS unreadable", "false AS failed", "entries",
     )
     of_listings = listings.select("*", parse_body(F.col("body"), LISTING_BODY)).selectExpr(
-        *("'event_responses'", "sport", "fetched_at"),
-        *("reject_reason IS NOT NULL", "document.error_code != ''", "size(document.data)"),
+        "'event_responses'", "sport", "fetched_at",
+        "reject_reason IS NOT NULL", "document.error_code != ''", "size(document.data)",
     )
     of_odds = answers(odds_responses, settings).selectExpr(
-        *("'odds_responses'", "sport", "fetched_at"),
-        *("reject_reason IS NOT NULL", "error_code IS NOT NULL", "size(odds.bookmakers)"),
+        "'odds_responses'", "sport", "fetched_at",
+        "reject_reason IS NOT NULL", "error_code IS NOT NULL", "size(odds.bookmakers)",
     )
     outcome = (
         F.when(F.col("unreadable"), "unreadable")

@@ -30,7 +30,7 @@ def listings(responses: DataFrame) -> DataFrame:
     return (
         responses.select("response_id", "sport", parse_body(F.col("body"), LISTING_BODY))
         .select(
-            *("response_id", "sport", "document.data"),
+            "response_id", "sport", "document.data",
             parse_iso(F.col("document.timestamp")).alias("input_date"),
             parse_iso(F.col("document.previous_timestamp")).alias("previous_timestamp"),
             parse_iso(F.col("document.next_timestamp")).alias("next_timestamp"),
@@ -105,8 +105,8 @@ def found_events(
     probe, band = F.col("finder.time"), minutes(F.col("finder.band_minutes"))
     return events.join(finders, ["sport", "commence_time"]).select(
         *FEED_EVENT,
-        *("commence_time", "home_team", "away_team"),
-        *("input_date", "previous_timestamp", "next_timestamp"),
+        "commence_time", "home_team", "away_team",
+        "input_date", "previous_timestamp", "next_timestamp",
         probe.alias("event_start"),
         format_iso(probe).alias("query_date"),
         (probe - band).alias("query_commencetimefrom"),
@@ -156,5 +156,5 @@ def schedule_history(listed: DataFrame) -> DataFrame:
     return with_adjacent_runs(versions, FEED_EVENT, changes).select(
         *FEED_EVENT,
         F.col("run_no").cast("int").alias("version_no"),
-        *("commence_time", "valid_from", "valid_to", "listings", "moved_seconds"),
+        "commence_time", "valid_from", "valid_to", "listings", "moved_seconds",
     )

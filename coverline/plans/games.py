@@ -14,14 +14,14 @@ TEAM = ("sport", "team")
 GAME_ORDER = ("event_start", "event_id", "team_name")
 
 TEAM_GAME_COLUMNS = (
-    *(*EVENT, "team", "season", "team_name", "opponent", "is_home"),
-    *("week_no", "event_start", "overtime", "team_score", "opponent_score"),
-    *("team_win", "team_margin", "team_margin_abs"),
-    *("team_win_ats", "team_margin_ats", "team_margin_ats_abs", "opponent_win_ats"),
-    *("total_score", "over_win"),
-    *("team_spread", "team_spread_abs", "team_spread_price", "team_spread_prob"),
-    *("opponent_spread", "opponent_spread_price"),
-    *("over_points", "over_price", "under_points", "under_price", "over_margin", "over_margin_abs"),
+    *EVENT, "team", "season", "team_name", "opponent", "is_home",
+    "week_no", "event_start", "overtime", "team_score", "opponent_score",
+    "team_win", "team_margin", "team_margin_abs",
+    "team_win_ats", "team_margin_ats", "team_margin_ats_abs", "opponent_win_ats",
+    "total_score", "over_win",
+    "team_spread", "team_spread_abs", "team_spread_price", "team_spread_prob",
+    "opponent_spread", "opponent_spread_price",
+    "over_points", "over_price", "under_points", "under_price", "over_margin", "over_margin_abs",
 )
 
 # Dirty sources can give a team several rows for one game, so ties go on through every column.
@@ -37,7 +37,7 @@ def team_games(
         regular_season(results, settings)
         .where("home_score != 'Canceled'")
         .select(
-            *(*EVENT, "home_team", "away_team", "week_no", "overtime"),
+            *EVENT, "home_team", "away_team", "week_no", "overtime",
             parse_score(F.col("home_score")).alias("home_score"),
             parse_score(F.col("away_score")).alias("away_score"),
         )

@@ -148,7 +148,7 @@ def market_forecasts(games: DataFrame, odds: DataFrame) -> DataFrame:
         .join(chances.toDF(*EVENT, "team_name", "home_chance"), [*EVENT, "team_name"])
         .join(chances.toDF(*EVENT, "opponent", "away_chance"), [*EVENT, "opponent"])
         .selectExpr(
-            *(*EVENT, "season", "home_chance", "away_chance"),
+            *EVENT, "season", "home_chance", "away_chance",
             "team_win AS trues",
             "round(try_divide(home_chance, home_chance + away_chance), 9) AS preds",
         )

@@ -69,9 +69,9 @@ def override_candidates(
         nearby.groupBy(*TEAM_GAME)
         .agg(nearest.alias("nearest"), F.count_distinct("event_id").alias("candidates"))
         .select(
-            *("sport", "season", "team"),
+            "sport", "season", "team",
             kickoff.alias("event_start"),
-            *("nearest.event_id", "nearest.query_date", "nearest.team_name"),
+            "nearest.event_id", "nearest.query_date", "nearest.team_name",
             whole_seconds(kickoff, F.col("nearest.commence_time")).alias("seconds_off"),
             "candidates",
         )
@@ -96,7 +96,7 @@ def crosswalk_gaps(events: DataFrame, crosswalk: DataFrame, max_distance: int =
         .agg(F.min(F.struct("distance", "team_name", "team")).alias("closest"))
     )
     return gaps.join(closest, ["sport", "probe"], "left").selectExpr(
-        *("sport", "feed_name", "events"),
+        "sport", "feed_name", "events",
         "closest.team_name AS suggested_name",
         "closest.team AS suggested_team",
         "closest.distance",
@@ -106,7 +106,7 @@ def crosswalk_gaps(events: DataFrame, crosswalk: DataFrame, max_distance: int =
 def mirror_check(scores: DataFrame, lookup: DataFrame) -> DataFrame:
     """Per event, whether its two teams report the same result and exactly one home side."""
     reports = matched_scores(scores, lookup).select(
-        *(*EVENT, "team", "is_home_team"),
+        *EVENT, "team", "is_home_team",
         parse_score(F.col("team_score")).alias("scored"),
         parse_score(F.col("opponent_score")).alias("allowed"),
     )

@@ -27,7 +27,7 @@ def named_games(scores: DataFrame, names: DataFrame, settings: Settings = DEFAUL
     """Each team's distinct games under each of its ``names``, with the kickoff as ISO text."""
     games = without_copies(with_odds_history(scores, settings).select(*TEAM_GAME))
     return games.join(names, ["sport", "team"]).select(
-        *("sport", "season", "team", "team_name"),
+        "sport", "season", "team", "team_name",
         F.col("kickoff_datetime").alias("event_start"),
         format_iso(F.col("kickoff_datetime")).alias("query_date"),
     )
@@ -81,7 +81,7 @@ def event_scores(scores: DataFrame, lookup: DataFrame, settings: Settings = DEFA
         reports.where("is_home_team")
         .union(finals)
         .select(
-            *(*EVENT, "team", "season", "kickoff_datetime"),
+            *EVENT, "team", "season", "kickoff_datetime",
             F.col("team_name").alias("home_team"),
             F.col("opponent").alias("away_team"),
             F.col("team_score").alias("home_score"),

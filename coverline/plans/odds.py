@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from coverline.functions.json import parse_body
 from coverline.functions.numbers import nan_to_null
 from coverline.functions.times import days, format_iso, parse_iso
+from coverline.operators.hot_keys import splittable_join
 from coverline.operators.latest import latest_per_key
 from coverline.operators.temporal import as_of_join
 from coverline.settings import DEFAULTS, Settings
@@ -21,9 +22,9 @@ _RESPONSE = ("response_id", *REQUEST, "commence_time_0")
 _SNAPSHOT_TIMES = ("snapshot_time", "previous_timestamp", "next_timestamp")
 _GAME = ("commence_time", "home_team", "away_team")
 _OUTCOME = (
-    *("bookmaker_key", "bookmaker_title", "bookmaker_last_update"),
-    *("market_key", "market_last_update"),
-    *("outcome_name", "outcome_price", "outcome_point"),
+    "bookmaker_key", "bookmaker_title", "bookmaker_last_update",
+    "market_key", "market_last_update",
+    "outcome_name", "outcome_price", "outcome_point",
 )
 
 
@@ -45,7 +46,7 @@ def answers(responses: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     wanted = F.filter("document.data.bookmakers", lambda b: b["key"].isin(*settings.bookmakers))
     quoting = F.filter(F.transform(wanted, with_wanted_markets), lambda b: F.size(b["markets"]) > 0)
     return responses.select("*", parse_body(F.col("body"), ODDS_BODY)).select(
-        *(*_RESPONSE, "fetched_at", "reject_reason"),
+        *_RESPONSE, "fetched_at", "reject_reason",
         F.when(F.col("reject_reason").isNotNull(), F.col("body")).alias("body"),
         error_code.alias("error_code"),
         F.when(
@@ -140,7 +141,7 @@ def request_status(events: DataFrame, odds: DataFrame, settings: Settings = DEFA
         .join(request_counts(odds), list(REQUEST), "left")
         .fillna(0, ["quote_rows", "error_rows"])
         .select(
-            *(*EVENT, "commence_time_0", "days_back"),
+            *EVENT, "commence_time_0", "days_back",
             format_iso(F.col("lookback_time")).alias("request_date"),
             "quote_rows",
             "error_rows",
@@ -159,17 +160,14 @@ def quotes_from_snapshots(
     """
     last_id = F.max("snapshot_id").alias("snapshot_id")
     polls = snapshots.groupBy(*EVENT, "snapshot_time").agg(last_id)
-    requests = _planned_requests(events, settings)
-    chosen = (
-        as_of_join(requests, polls, EVENT, "lookback_time", "snapshot_time")
-        .where("snapshot_id IS NOT NULL OR next_time IS NOT NULL")
-        .withColumns(
-            {
-                "previous_timestamp": F.col("previous_time"),
-                "next_timestamp": F.expr("IF(snapshot_id IS NULL, NULL, next_time)"),
-                "error_code": F.expr("IF(snapshot_id IS NULL, 'NO_SNAPSHOT', NULL)"),
-            }
-        )
+    polled = snapshots.selectExpr("sport", "event_id AS id").distinct()
+    polled_events = splittable_join(events, polled, ["sport", "id"], "left_semi")
+    requests = _planned_requests(polled_events, settings)
+    chosen = as_of_join(requests, polls, EVENT, "lookback_time", "snapshot_time").selectExpr(
+        "*",
+        "previous_time AS previous_timestamp",
+        "IF(snapshot_id IS NULL, NULL, next_time) AS next_timestamp",
+        "IF(snapshot_id IS NULL, 'NO_SNAPSHOT', NULL) AS error_code",
     )
     snapshot = [*EVENT, "snapshot_id"]
     contents = snapshots.select(*snapshot, *_GAME, "bookmakers").dropDuplicates(snapshot)
@@ -183,7 +181,7 @@ def quotes_from_snapshots(
         .where(F.col("error_code").isNotNull() | (wanted & (F.size("outcomes") > 0)))
         .select("*", F.inline_outer("outcomes"))
         .select(
-            *(*REQUEST, "commence_time_0", "snapshot_id"),
-            *(*_SNAPSHOT_TIMES, *_GAME, *_OUTCOME, "error_code"),
+            *REQUEST, "commence_time_0", "snapshot_id",
+            *_SNAPSHOT_TIMES, *_GAME, *_OUTCOME, "error_code",
         )
     )

@@ -74,7 +74,7 @@ def cover_rate_breakdown(games: DataFrame) -> DataFrame:
         .agg(*sums)
         .selectExpr(
             *[f"coalesce({name}, 'all') AS {name}" for name in dimensions],
-            *("team_rows", "covers", "pushes"),
+            "team_rows", "covers", "pushes",
             "covers / team_rows AS cover_rate",
             "missed_by / team_rows AS mean_miss",
         )
@@ -112,7 +112,7 @@ def cover_streaks(games: DataFrame) -> DataFrame:
     return with_adjacent_runs(streaks, TEAM, what_follows).select(
         *TEAM,
         F.col("run_no").cast("int").alias("streak_no"),
-        *("covered", "games", "first_start", "last_start", "next_margin_ats", "ongoing"),
+        "covered", "games", "first_start", "last_start", "next_margin_ats", "ongoing",
     )
 
 

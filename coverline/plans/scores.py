@@ -65,7 +65,7 @@ def team_scores(pages: DataFrame, settings: Settings = DEFAULTS) -> Screened:
         _latest_schedules(pages)
         .select("*", F.posexplode_outer("schedule").alias("position", "cells"))
         .selectExpr(
-            *("page_id", *TEAM_SEASON, "page_problem", "position + 1 AS row_no", "cells"),
+            "page_id", *TEAM_SEASON, "page_problem", "position + 1 AS row_no", "cells",
             *[f"get(cells, {n}) AS {name}" for n, name in enumerate(SCHEDULE_CELLS)],
         )
         .where("NOT (opponent <=> 'Bye Week' OR kickoff_date <=> 'Playoffs')")
@@ -101,7 +101,7 @@ def _latest_schedules(pages: DataFrame) -> DataFrame:
     )
     schedules = (
         pages.select(
-            *("page_id", *TEAM_SEASON, "fetched_at"),
+            "page_id", *TEAM_SEASON, "fetched_at",
             F.col("html").isNotNull().alias("has_html"),
             F.transform(table_rows(F.col("html"), SCHEDULE_TABLE_NO), row_cells).alias("schedule"),
         )

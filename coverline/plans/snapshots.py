@@ -65,9 +65,9 @@ def best_prices(snapshots: DataFrame) -> DataFrame:
         snapshots.select("snapshot_id", *EVENT, "snapshot_time", F.inline(F.array(sides)))
         .where("home IS NOT NULL AND away IS NOT NULL")
         .selectExpr(
-            *("snapshot_id", *EVENT, "snapshot_time"),
-            *("-home.cost AS home_price", "home.bookmaker_key AS home_bookmaker"),
-            *("-away.cost AS away_price", "away.bookmaker_key AS away_bookmaker"),
+            "snapshot_id", *EVENT, "snapshot_time",
+            "-home.cost AS home_price", "home.bookmaker_key AS home_bookmaker",
+            "-away.cost AS away_price", "away.bookmaker_key AS away_bookmaker",
         )
         .distinct()
         .withColumn("implied_total", F.expr("1 / home_price + 1 / away_price"))
@@ -180,7 +180,7 @@ def feed_health(snapshots: DataFrame, late_after_seconds: int = 600) -> DataFram
     markets = "flatten(array_compact(bookmakers.markets))"
     outcomes = F.expr(f"coalesce(array_size(flatten(array_compact({markets}.outcomes))), 0)")
     polls = snapshots.select(
-        *("snapshot_id", "sport"),
+        "snapshot_id", "sport",
         hour_start(F.col("snapshot_time")).alias("hour_start"),
         outcomes.alias("outcomes"),
         whole_seconds(F.col("snapshot_time"), F.col("received_at")).alias("delay"),

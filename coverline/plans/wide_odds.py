@@ -56,7 +56,7 @@ def event_odds(odds: DataFrame, settings: Settings = DEFAULTS, *measures: Column
     market_no = F.array_position(F.lit([market.key for market in MARKETS]), F.col("market_key"))
     is_main = F.col("bookmaker_title") == settings.main_bookmaker_title
     classified = odds.select(
-        *(*EVENT, "days_back"),
+        *EVENT, "days_back",
         F.when(is_main, market_no).alias("market_no"),
         F.expr("outcome_name = home_team AS is_home"),
         F.expr("outcome_name = away_team AS is_away"),
@@ -97,6 +97,7 @@ def with_requests_replaced(
     """The wide odds after ``replacements`` have taken the place of all quotes of their requests.
 
     A wide column depends on a single request, so the other quotes need not be read again.
+    ``wide_odds`` is read twice and should be stored.
     """
     renewed = [F.expr(f"bool_or(days_back = {d}) AS renewed_{d}") for d in settings.lookback_days]
     fresh = event_odds(replacements, settings, *renewed)
@@ -104,8 +105,9 @@ def with_requests_replaced(
     for *cell, day in _cells(settings):
         name = column_name(*cell, day, settings)
         values.append(f"IF(renewed_{day}, fresh.`{name}`, stored.`{name}`) AS `{name}`")
-    joined = wide_odds.alias("stored").join(fresh.alias("fresh"), list(EVENT), "full")
-    return joined.selectExpr(*EVENT, *values)
+    touched = fresh.alias("fresh").join(wide_odds.alias("stored"), list(EVENT), "left")
+    untouched = wide_odds.join(fresh, list(EVENT), "left_anti")
+    return touched.selectExpr(*EVENT, *values).unionByName(untouched)
 
 
 def closing_lines(wide_odds: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:

@@ -106,7 +106,9 @@ class Table:
 
     def read_since(self, revision: int) -> DataFrame:
         """The rows that upserts brought after ``revision``, which must be ``settled`` or later."""
-        return self._rows(self._marker()).where(f"_revision > {revision}").drop("_revision")
+        marker = self._marker()
+        marker.parts = [part for part in marker.parts if part.revision > revision]
+        return self._rows(marker).drop("_revision") if marker.parts else self.read().limit(0)
 
     def read_with_superseded(self) -> DataFrame:
         """The rows together with those that upserts have replaced, which takes no join."""
@@ -152,12 +154,10 @@ class Table:
         """The table as an upsert left it, with ``origin``: kept, replaced or inserted."""
         marker = self._marker_after(delivery)
         keys = marker.parts[-1].keys
-        rows = self._rows(marker)
-        is_delivered = F.col("_revision") == marker.revision
-        kept = rows.where(~is_delivered).withColumn("origin", F.lit("kept"))
+        kept = self._rows(marker).where(f"_revision < {marker.revision}").drop("_revision")
         known = self.read(marker.revision - 1).select(*keys, F.lit("replaced").alias("origin"))
-        delivered = splittable_join(rows.where(is_delivered), known.distinct(), keys, "left")
-        return kept.union(delivered.fillna({"origin": "inserted"})).drop("_revision")
+        delivered = splittable_join(self.delivered(delivery), known.distinct(), keys, "left")
+        return delivered.fillna("inserted", "origin").union(kept.select("*", F.lit("kept")))
 
     def new_path(self) -> str:
         """A place for rows that are about to be written."""

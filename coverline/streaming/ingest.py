@@ -35,8 +35,8 @@ def current_events(responses: DataFrame, store: Store) -> LiveTable:
     current = events.current_listings(
         events.listings(responses), first_listed=F.min("input_date"), listings=F.count("*")
     ).select(
-        *(*events.FEED_EVENT, "commence_time", "home_team", "away_team"),
-        *("input_date", "response_id", "first_listed", "listings"),
+        *events.FEED_EVENT, "commence_time", "home_team", "away_team",
+        "input_date", "response_id", "first_listed", "listings",
     )
     return upserting(current, store.table("live_events"), events.FEED_EVENT)
 

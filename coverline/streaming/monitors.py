@@ -81,8 +81,8 @@ def line_moves(polls: DataFrame, store: Store, min_move: float = 1.0) -> LiveTab
             # Only a reading from an earlier batch can have an alert to withdraw.
             .where(~F.col("_deleted") | (F.col("first_batch_no") < batch_no))
             .selectExpr(
-                *("snapshot_id", "bookmaker_key", *EVENT, "previous_time", "snapshot_time"),
-                *("previous_line", "line AS new_line", "line_move", "_deleted"),
+                "snapshot_id", "bookmaker_key", *EVENT, "previous_time", "snapshot_time",
+                "previous_line", "line AS new_line", "line_move", "_deleted",
             )
         )
         alerts.upsert(changes, ["snapshot_id", "bookmaker_key"], delivery)

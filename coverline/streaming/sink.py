@@ -35,7 +35,11 @@ class LiveTable:
 
     def catch_up(self) -> DataFrame:
         """Take in all that has landed since the last run, stop, and return the table."""
-        self.writer().trigger(availableNow=True).start().awaitTermination()
+        query = self.writer().trigger(availableNow=True).start()
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
         if not self.table.exists():
             nothing = self.table.spark.createDataFrame([], self.stream.schema)
             self.write_batch(nothing, Delivery("empty start"))

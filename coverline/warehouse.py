@@ -55,20 +55,16 @@ def build_bronze(inputs: Inputs, store: Store, settings: Settings = DEFAULTS) ->
     return History(inputs, settings, results | prices)
 
 
-def build_silver(history: History, store: Store, event_odds: DataFrame | None = None) -> None:
-    """Write the lookup, the event scores and the wide odds, or ``event_odds`` in their place."""
-    sports = history.inputs.sports
+def build_silver(history: History, store: Store) -> None:
+    """Write the lookup, the event scores and the wide odds."""
+    write_odds = partial(store.save, "silver_event_odds", history.event_odds, history.inputs.sports)
+    run_together(store.spark, [partial(_build_results, history, store), write_odds])
 
-    def results() -> None:
-        lookup = store.save("silver_events_lookup", history.lookup, sports)
-        scored = matching.event_scores(history["team_scores"], lookup, history.settings)
-        store.save("silver_event_scores", scored, sports)
 
-    def lines() -> None:
-        wide = history.event_odds if event_odds is None else event_odds
-        store.save("silver_event_odds", wide, sports)
-
-    run_together(store.spark, [results, lines])
+def _build_results(history: History, store: Store) -> None:
+    lookup = store.save("silver_events_lookup", history.lookup, history.inputs.sports)
+    results = matching.event_scores(history["team_scores"], lookup, history.settings)
+    store.save("silver_event_scores", results, history.inputs.sports)
 
 
 def build_all(inputs: Inputs, store: Store, settings: Settings = DEFAULTS) -> list[str]:
@@ -145,19 +141,22 @@ def refresh(inputs: Inputs, store: Store, settings: Settings = DEFAULTS) -> str:
     """
     delivery = Delivery(inputs.fingerprint(*LANDED_TABLES, *MATCHING_TABLES))
     version = f"{settings.data_version}-{delivery.source}"
-    merge = (inputs, store, delivery, settings)
 
-    def merge_results() -> None:
-        merge_scores(*merge)
-        merge_events(*merge)
+    def refresh_results(draft: Store) -> None:
+        merge_scores(inputs, store, delivery, settings)
+        merge_events(inputs, store, delivery, settings)
+        merged = {name: store.read(BRONZE_TABLES[name]) for name in ("team_scores", "feed_events")}
+        _build_results(History(inputs, settings, merged), draft)
+
+    def refresh_odds(draft: Store) -> None:
+        merge_odds(inputs, store, delivery, settings)
+        draft.save("silver_event_odds", _current_wide_odds(store, settings))
 
     def build(draft: Store) -> dict:
         for source, name in BRONZE_TABLES.items():
             if not store.table(name).exists():
                 store.table(name).replace(inputs.location(source))
-        run_together(store.spark, [merge_results, partial(merge_odds, *merge)])
-        merged = {source: store.read(name) for source, name in BRONZE_TABLES.items()}
-        build_silver(History(inputs, settings, merged), draft, _current_wide_odds(store, settings))
+        run_together(store.spark, [partial(refresh_results, draft), partial(refresh_odds, draft)])
         draft.save(GOLD_TABLE, graded_games(draft, settings))
         return {"odds_revision": store.table("bronze_odds").revision, "settings": repr(settings)}
 
@@ -178,7 +177,7 @@ def _current_wide_odds(store: Store, settings: Settings) -> DataFrame:
         earlier = store.version(versions[-1]).read("silver_event_odds")
     else:
         revision = quotes.settled
-        earlier = wide_odds.event_odds(quotes.read(revision), settings)
+        earlier = materialize(wide_odds.event_odds(quotes.read(revision), settings))
     return wide_odds.with_requests_replaced(earlier, quotes.read_since(revision), settings)
 
 

@@ -22,13 +22,13 @@ MAY_BE_NULL = {
     "team_scores": ["week_no", "opponent", "team_score", "opponent_score"],
     "feed_events": ["home_team", "away_team", "input_date"],
     "odds_quotes": [
-        *("snapshot_time", "home_team", "bookmaker_key", "bookmaker_title", "market_key"),
-        *("market_last_update", "outcome_name", "outcome_price", "outcome_point"),
+        "snapshot_time", "home_team", "bookmaker_key", "bookmaker_title", "market_key",
+        "market_last_update", "outcome_name", "outcome_price", "outcome_point",
     ],
 }
 MAY_REPEAT = (
-    *("odds_snapshots", "team_crosswalk", "extra_probes", "event_overrides"),
-    *("team_scores", "feed_events", "odds_quotes"),
+    "odds_snapshots", "team_crosswalk", "extra_probes", "event_overrides",
+    "team_scores", "feed_events", "odds_quotes",
 )
 
 

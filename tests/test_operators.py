@@ -115,9 +115,9 @@ def test_widening_search_equals_asking_probe_by_probe(spark):
 
     expected = [
         (
-            *(key, time, (key, time) in probes, targets.count((key, time))),
-            *(len(near(targets, key, time, 10)), len(near(targets, key, time, 100))),
-            *(band_at(key, time), finder(key, time)),
+            key, time, (key, time) in probes, targets.count((key, time)),
+            len(near(targets, key, time, 10)), len(near(targets, key, time, 100)),
+            band_at(key, time), finder(key, time),
             sum(finder(key, target) is None for target in near(targets, key, time, 100)),
         )
         for key, time in {*probes, *targets}

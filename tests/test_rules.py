@@ -68,8 +68,8 @@ def test_a_push_is_a_loss_for_both_sides_and_a_missing_line_is_unknown(history):
         team_scores=game(1) + game(2, "10.0", "Forfeit") + game(3, "Canceled") + game(4),
         feed_events=map(event, (1, 2, 3, 4)),
         odds_quotes=[
-            *(quote(1, "Owls", -3.0), quote(1, "Foxes", 3.0, 0.0), quote(1, "Over", 45.0)),
-            *(quote(2, None, None, error_code="TIMEOUT"), quote(3, "Owls", -3.0)),
+            quote(1, "Owls", -3.0), quote(1, "Foxes", 3.0, 0.0), quote(1, "Over", 45.0),
+            quote(2, None, None, error_code="TIMEOUT"), quote(3, "Owls", -3.0),
         ],
     ).team_games
     columns = "team_score team_win team_win_ats opponent_win_ats over_win team_spread_prob".split()
