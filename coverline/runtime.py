@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 import pyarrow as pa
@@ -50,14 +51,33 @@ def build_session(conf: Mapping[str, str] | None = None) -> SparkSession:
     """A session with ``conf``, and the recommended settings wherever nothing else is set."""
     builder = SparkSession.builder.appName("coverline")
     spark = builder.config(map={**STARTUP_CONF, **(conf or {})}).getOrCreate()
-    defaults = dict(RECOMMENDED_CONF)
-    if _is_local(spark):
-        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    for key in defaults.keys() - spark.conf.getAll.keys():
-        spark.conf.set(key, defaults[key])
+    _fill_in(spark, RECOMMENDED_CONF | _machine_conf(spark))
     return spark
 
 
+@contextmanager
+def sized_to_machine(spark: SparkSession) -> Iterator[None]:
+    """Meanwhile, give a local session a shuffle partition per core unless it chose a number."""
+    filled = _fill_in(spark, _machine_conf(spark))
+    try:
+        yield
+    finally:
+        for key in filled:
+            spark.conf.unset(key)
+
+
+def _machine_conf(spark: SparkSession) -> dict[str, str]:
+    cores = str(spark.sparkContext.defaultParallelism)
+    return {"spark.sql.shuffle.partitions": cores} if _is_local(spark) else {}
+
+
+def _fill_in(spark: SparkSession, defaults: Mapping[str, str]) -> set[str]:
+    unset = defaults.keys() - spark.conf.getAll.keys()
+    for key in unset:
+        spark.conf.set(key, defaults[key])
+    return unset
+
+
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 

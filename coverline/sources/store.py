@@ -71,6 +71,16 @@ class Store:
         names = Folder(self.spark, f"{self.root}/tables").names()
         return [name for name in names if self.table(name).exists()]
 
+    def unused_folders(self) -> list[str]:
+        """The data folders that no table needs any more, for whoever clears up the store.
+
+        Ask only while no job is writing: a write that has not completed looks unused too.
+        """
+        names = Folder(self.spark, f"{self.root}/tables").names()
+        live = [f"{path}/" for name in names for path in self.table(name).live_paths()]
+        written = (path for name in names for path in self.table(name).written_paths())
+        return [path for path in written if not any(use.startswith(f"{path}/") for use in live)]
+
     def read(self, name: str) -> DataFrame:
         """A table's rows."""
         return self.table(name).read()

@@ -100,6 +100,11 @@ class Table:
         """The folders that readers need. After ``compact`` there is one, of plain Parquet."""
         return [path for part in self._marker().parts for path in self._paths(part)]
 
+    def written_paths(self) -> list[str]:
+        """Every folder that a write has made, whether or not it completed."""
+        data = f"{self.path}/data"
+        return [f"{data}/{name}" for name in Folder(self.spark, data).names()]
+
     def read(self, revision: int | None = None) -> DataFrame:
         """The rows as of the last completed write, or of an earlier one."""
         return self._rows(self._marker(revision)).drop("_revision")

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from coverline.operators.hot_keys import splittable_join
+from coverline.runtime import sized_to_machine
 from coverline.sources.tables import Delivery, Table
 
 
@@ -35,7 +36,9 @@ class LiveTable:
 
     def catch_up(self) -> DataFrame:
         """Take in all that has landed since the last run, stop, and return the table."""
-        query = self.writer().trigger(availableNow=True).start()
+        # State partitions are never merged, and Spark's default of 200 swamps a single machine.
+        with sized_to_machine(self.stream.sparkSession):
+            query = self.writer().trigger(availableNow=True).start()
         try:
             query.awaitTermination()
         finally:

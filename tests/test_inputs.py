@@ -12,7 +12,7 @@ from pyspark.errors import PySparkException
 
 from coverline import Settings, cli
 from coverline.jobs import all_jobs
-from coverline.runtime import shared_folder
+from coverline.runtime import shared_folder, sized_to_machine
 from coverline.sources.inputs import Inputs
 from tests.support import at, rows_of, write_inputs
 
@@ -66,6 +66,17 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(session({}))
 
 
+def test_sizing_to_the_machine_is_temporary_and_yields_to_a_choice(spark):
+    session, key = spark.newSession(), "spark.sql.shuffle.partitions"
+    session.conf.set(key, "3")
+    with sized_to_machine(session):
+        assert session.conf.get(key) == "3"
+    session.conf.unset(key)
+    with sized_to_machine(session):
+        assert session.conf.get(key) == str(spark.sparkContext.defaultParallelism)
+    assert session.conf.get(key) == "200"
+
+
 def test_settings_refuse_contradictions():
     assert Settings.from_json('{"form_windows": [3, 7, 9]}').form_windows == (3, 7, 9)
     with pytest.raises(ValueError, match="closing_days"):

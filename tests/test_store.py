@@ -141,6 +141,16 @@ def test_a_half_written_version_is_neither_served_nor_reused(store, frame, tmp_p
     assert (store.versions(), store.notes("v10")) == (["v9", "v10"], {"value": "whole"})
 
 
+def test_a_folder_is_unused_only_once_no_table_or_quarantine_needs_it(store, frame):
+    rows = frame(("a", 1, None), ("b", 2, "torn"))
+    store.save("games", Screened(rows, ["sport", "id"], ["sport"], reason="value"))
+    store.save("games", rows)
+    assert store.unused_folders() == []
+    replaced = store.table("games").live_paths()
+    store.save("games", rows)
+    assert store.unused_folders() == replaced
+
+
 def test_a_copied_store_reads_its_own_files(spark, store, frame, tmp_path):
     rows = frame(("a", 1, None), ("b", 2, "torn"))
     store.save("games", Screened(rows, ["sport", "id"], ["sport"], reason="value"))
