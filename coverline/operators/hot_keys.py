@@ -78,15 +78,15 @@ def by_group_size(
     """Count each group, then send it to one of two methods that give the same result.
 
     Sequential work is fastest with a group to a task, but only groups that are counted to fit go
-    there. ``rows`` is read more than once, so it should be stored. Keys must not be null.
+    there. ``rows`` is read more than once, so it should be stored.
     """
     sizes = rows.groupBy(*keys).count()
     large = sizes.where(F.col("count") > max_rows_per_task).select(*keys)
     if large.isEmpty():
         return in_one_task(rows)
     large = materialize(large)
-    fitting = in_one_task(rows.join(large, list(keys), "left_anti"))
-    return fitting.unionByName(across_tasks(rows.join(large, list(keys), "left_semi")))
+    fitting = in_one_task(splittable_join(rows, large, keys, "left_anti"))
+    return fitting.unionByName(across_tasks(splittable_join(rows, large, keys, "left_semi")))
 
 
 def repeat_rows(rows: DataFrame, times: Column) -> DataFrame:

@@ -70,9 +70,11 @@ def line_moves(polls: DataFrame, store: Store, min_move: float = 1.0) -> LiveTab
 
     def write_batch(batch: DataFrame, delivery: Delivery) -> None:
         batch_no = F.lit(delivery.number).cast("bigint")
-        fresh = readings.stage(snapshots.spread_readings(batch).withColumn("batch_no", batch_no))
-        readings.append(fresh, delivery)
-        affected = _from_first_new(readings.read(), fresh.read(store.spark))
+        staged = readings.stage(snapshots.spread_readings(batch).withColumn("batch_no", batch_no))
+        readings.append(staged, delivery)
+        fresh = staged.read(store.spark)
+        recent = F.col("batch_no") >= _first_batch_with_these_events(fresh, store, delivery)
+        affected = _from_first_new(readings.read().where(recent), fresh)
         changes = (
             snapshots.with_previous_reading(affected)
             .where("open_id IS NOT NULL")
@@ -90,6 +92,18 @@ def line_moves(polls: DataFrame, store: Store, min_move: float = 1.0) -> LiveTab
     return LiveTable(polls, alerts, write_batch)
 
 
+def _first_batch_with_these_events(fresh: DataFrame, store: Store, delivery: Delivery) -> int:
+    """How far back a batch has to look. Events are polled for days, so older files go unread."""
+
+    def earliest(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*EVENT).agg(F.min("batch_no").alias("batch_no"))
+
+    first_batches = store.table("live_first_batches")
+    fold_in(earliest(fresh), first_batches, EVENT, earliest, delivery)
+    first = first_batches.delivered(delivery).select(F.min("batch_no")).first()[0]
+    return delivery.number if first is None else first
+
+
 def _from_first_new(readings: DataFrame, fresh: DataFrame) -> DataFrame:
     """Each touched series from its first new reading on, with the one reading before that.
 

@@ -78,15 +78,15 @@ def test_a_single_file_is_streamed_in_batches_and_bad_bodies_are_kept(spark, rou
 
 
 def polls(*readings):
-    """Snapshots of one event from ``(id, time, home spread)``."""
+    """Snapshots from ``(id, time, home spread)``, of one event unless they name another."""
 
-    def snapshot(snapshot_id, time, line):
+    def snapshot(snapshot_id, time, line, event_id="e1"):
         outcome = {"outcome_name": "Owls", "outcome_point": line}
         market = {"market_key": "spreads", "outcomes": [outcome]}
         return {
             "snapshot_id": snapshot_id,
             "sport": "pro",
-            "event_id": "e1",
+            "event_id": event_id,
             "snapshot_time": at(f"2024-09-01 {time}"),
             "home_team": "Owls",
             "bookmakers": [{"bookmaker_key": "book", "markets": [market]}],
@@ -102,7 +102,8 @@ def test_a_late_snapshot_withdraws_and_raises_alerts(spark, tmp_path):
         return rows_of(alerts, "snapshot_id", "line_move")
 
     assert alerts_after((1, "10:00", -3.0), (2, "12:00", -4.0), (3, "14:00", -4.0)) == [(2, -1.0)]
-    assert alerts_after((4, "11:00", -3.5), (5, "13:00", -6.0)) == [(3, 2.0), (5, -2.0)]
+    assert alerts_after((8, "15:00", 1.0, "e2"), (9, "16:00", 4.0, "e2")) == [(2, -1.0), (9, 3.0)]
+    assert alerts_after((4, "11:00", -3.5), (5, "13:00", -6.0)) == [(3, 2.0), (5, -2.0), (9, 3.0)]
 
 
 def test_a_late_snapshot_unites_two_sessions(spark, tmp_path):
