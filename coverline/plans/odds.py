@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from coverline.functions.json import parse_body
 from coverline.functions.numbers import nan_to_null
 from coverline.functions.times import days, format_iso, parse_iso
-from coverline.operators.hot_keys import splittable_join
 from coverline.operators.latest import latest_per_key
 from coverline.operators.temporal import as_of_join
 from coverline.settings import DEFAULTS, Settings
@@ -160,10 +159,10 @@ def quotes_from_snapshots(
     """
     last_id = F.max("snapshot_id").alias("snapshot_id")
     polls = snapshots.groupBy(*EVENT, "snapshot_time").agg(last_id)
-    polled = snapshots.selectExpr("sport", "event_id AS id").distinct()
-    polled_events = splittable_join(events, polled, ["sport", "id"], "left_semi")
-    requests = _planned_requests(polled_events, settings)
-    chosen = as_of_join(requests, polls, EVENT, "lookback_time", "snapshot_time").selectExpr(
+    requests = _planned_requests(events, settings)
+    answered = as_of_join(requests, polls, EVENT, "lookback_time", "snapshot_time")
+    # An event that was never polled has no snapshot on either side of its requests.
+    chosen = answered.where("snapshot_id IS NOT NULL OR next_time IS NOT NULL").selectExpr(
         "*",
         "previous_time AS previous_timestamp",
         "IF(snapshot_id IS NULL, NULL, next_time) AS next_timestamp",

@@ -12,7 +12,7 @@ from coverline.jobs import modelling, sql
 from coverline.models import cover
 from coverline.plans.features import cover_features
 from coverline.sources.store import Store
-from tests.support import brute_force_auc, run_sql
+from tests.support import brute_force_auc, run_sql, write_inputs
 
 
 def table(folder, name):
@@ -131,3 +131,18 @@ def test_per_sport_models_are_saved(spark, small, tmp_path):
     assert scored.count() == sum(examples.split == "test")
     saved = Store(spark, str(tmp_path)).read("sport_models_v0").select("sport", "train_rows")
     assert dict(saved.collect()) == Counter(examples.sport[examples.split == "train"])
+
+
+@pytest.mark.parametrize(
+    "name, last_column",
+    [
+        ("linear_svm", "train_rows"),
+        ("calibrate_margins", "preds"),
+        ("cover_model_evaluation", "test_covers"),
+        ("walk_forward_backtest", "train_rows"),
+        ("score_new_games", "preds"),
+    ],
+)
+def test_without_games_a_job_gives_its_columns_and_no_rows(spark, tmp_path, name, last_column):
+    result = getattr(modelling, name)(spark, write_inputs(tmp_path))
+    assert result.isEmpty() and result.columns[-1] == last_column

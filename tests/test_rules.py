@@ -7,6 +7,7 @@ import math
 from datetime import timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from coverline import Settings
 from coverline.plans import catalog, events, features, odds, scores, wide_odds
@@ -155,6 +156,20 @@ def test_form_needs_a_full_window_of_the_teams_own_earlier_games(history):
     ]
 
 
+def test_a_result_changes_no_form_before_or_in_its_own_game(spark, data_root):
+    form = History(Inputs(spark, str(data_root / "sf0.001"))).form
+    starts = sorted(set(rows_of(form, "event_start")))
+    cut = f"TIMESTAMP_NTZ '{starts[len(starts) // 2][0]}'"
+    flipped = {m: F.expr(f"IF(event_start >= {cut}, 1 - {m}, {m})") for m in features.FORM_METRICS}
+    changed = features.with_form(form.select(*TEAM_GAME_COLUMNS).withColumns(flipped))
+
+    def windows(games, condition):
+        return rows_of(games.where(condition), "event_id", "team", *features.form_columns())
+
+    assert windows(changed, f"event_start <= {cut}") == windows(form, f"event_start <= {cut}")
+    assert windows(changed, f"event_start > {cut}") != windows(form, f"event_start > {cut}")
+
+
 def test_the_latest_readable_page_counts_and_the_rest_is_explained(spark):
     def row(date="January 3", clock="1:00PM ET", venue="", opponent="Foxes", tail=15):
         cells = ["1", "Sun", date, clock, "", "W", "OT", "1-0", venue, opponent]
