@@ -31,7 +31,7 @@ CHARACTER_KINDS = (
 )
 LONGEST_WORD = 16
 WORD_BUCKETS = 256
-REPEAT_LENGTHS = (3, 8)
+REPEAT_LENGTHS = (2, 8)
 SCORE_BINS = 1000
 
 Slopes = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
@@ -49,7 +49,7 @@ class Training:
     steps: int = 400
     batch_examples: int = 1024
     rate: float = 0.05
-    penalty: float = 1e-3
+    penalty: float = 1e-4
     seed: int = 0
 
 
@@ -108,7 +108,8 @@ def features(chunk: pa.StringArray) -> np.ndarray:
     """A row per text: its length, then root shares of characters, repeats, word sizes and words."""
     texts = Texts(chunk)
     words, sizes = texts.words, texts.code_points(texts.words)
-    n_words, owners = words.counts(), words.owners()
+    n_words, owners, hashes = words.counts(), words.owners(), texts.hashes(words).view(np.int64)
+    stutters = (np.diff(hashes, prepend=0) == 0) & (np.diff(owners, prepend=-1) == 0)
 
     def word_shares(kinds: np.ndarray, n_kinds: int) -> np.ndarray:
         counts = np.bincount(owners * n_kinds + kinds, minlength=len(chunk) * n_kinds)
@@ -121,8 +122,9 @@ def features(chunk: pa.StringArray) -> np.ndarray:
         *[byte_counts[:, list(kind.encode())].sum(1) / n_bytes for kind in CHARACTER_KINDS],
         *[repeat.later.total(words, sizes) / word_chars for repeat in repeats],
         repeated_lines(texts)[1],
+        words.totals(stutters) / np.maximum(n_words, 1),
         word_shares(np.minimum(sizes, LONGEST_WORD) - 1, LONGEST_WORD),
-        word_shares(texts.hashes(words).view(np.int64) % WORD_BUCKETS, WORD_BUCKETS),
+        word_shares(hashes % WORD_BUCKETS, WORD_BUCKETS),
     ]
     return np.column_stack([np.log1p(n_words), *map(np.sqrt, shares)]).astype(np.float32)
 
@@ -174,19 +176,22 @@ def _estimate_prior(model: QualityModel, rows: DataFrame) -> float:
     """The share of good text, from the top scores, where nearly all unlabelled text is good.
 
     There, the unlabelled texts' share is the prior times that of the trusted ones. The cut is
-    the one with the least upper confidence bound on this ratio.
+    the one with the least upper confidence bound on this ratio. Each half of the texts chooses it
+    for the other, so that a lucky dip is not taken for the answer.
     """
-    place = F.floor((1 - model.score(F.col("text"))) * SCORE_BINS).alias("place")
-    counts = np.zeros((2, SCORE_BINS + 1))
-    for label, place, count in rows.select("label", place).groupBy("label", "place").count().collect():
-        counts[int(label), place] = count
-    totals = counts.sum(axis=1)
+    place = F.floor((1 - model.score(F.col("text"))) * SCORE_BINS)
+    cells = rows.select(F.pmod(F.xxhash64("text"), F.lit(2)), F.col("label").cast("int"), place)
+    cells = cells.toDF("half", "label", "place")
+    counts = np.zeros((2, 2, SCORE_BINS + 1))
+    for *cell, count in cells.groupBy(cells.columns).count().collect():
+        counts[*cell] = count
+    totals = counts.sum(axis=2, keepdims=True)
     if not totals.all():
         return 0.5
-    mixed, good = counts.cumsum(axis=1) / totals[:, None]
-    doubt = np.sqrt(np.log(40) / (2 * totals)).sum()
-    cut = np.argmax(good / (mixed + doubt))
-    return float(np.clip(mixed[cut] / good[cut], 0.01, 0.99))
+    mixed, good = (counts.cumsum(axis=2) / totals).swapaxes(0, 1)
+    doubt = np.sqrt(np.log(40) / (2 * totals)).sum(axis=1)
+    crossed = [1, 0], np.argmax(good / (mixed + doubt), axis=1)
+    return float(np.clip(mixed[crossed].sum() / max(good[crossed].sum(), 1e-9), 0.01, 0.99))
 
 
 def _sigmoid(margins: np.ndarray) -> np.ndarray:
