@@ -3,24 +3,25 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
-from itertools import chain, pairwise
+from collections.abc import Callable
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from coverline.llm.batches import per_text
+from coverline.llm.batches import Texts, per_text
 from coverline.llm.columns import named, unwrapped, wrapped
 
 ID_TYPE = np.dtype("<u4")
 
-# About 150 bytes each, in every Python worker.
-MAX_KNOWN_WORDS = 1_500_000
+# Ids end to end, and how many of them belong to each text or word.
+Runs = tuple[np.ndarray, np.ndarray]
+
+# About 55 bytes each, in every Python worker.
+MAX_KNOWN_WORDS = 2_000_000
 _WORDS_PER_CALL = 256
 
 # Latin-1 letters, then ASCII punctuation.
@@ -77,7 +78,7 @@ class Encoder:
         tokenizer.no_truncation()
         tokenizer.no_padding()
         self._tokenizer, self._max_known_words = tokenizer, max_known_words
-        self._known: dict[str, bytes] = {}
+        self._known = _KnownWords(max_known_words)
         probe = pa.array([_PROBE])
         self.by_word = self._word_by_word(probe) == self._whole(probe)
 
@@ -89,30 +90,65 @@ class Encoder:
         encodings = self._tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
         return [np.array(encoding.ids, ID_TYPE).tobytes() for encoding in encodings]
 
-    def _word_by_word(self, texts: pa.StringArray) -> list[bytes]:
-        if len(self._known) > self._max_known_words:
-            self._known.clear()
-        split = pc.ascii_split_whitespace(texts)
-        coded = split.values.dictionary_encode()
-        words = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        ids = list(map(self._known.get, words))
-        new = {i: _stem_and_tail(words[i]) for i, known in enumerate(ids) if known is None}
-        parts = [part for part in set(chain(*new.values())) if part not in self._known]
-        self._known.update(zip(parts, self._each(parts)))
-        for i, (stem, tail) in new.items():
-            ids[i] = self._known[words[i]] = self._known[stem] + self._known[tail]
-        in_order = pa.array(ids, pa.binary()).take(coded.indices)
-        return pc.binary_join(pa.ListArray.from_arrays(split.offsets, in_order), b"").to_pylist()
-
-    def _each(self, words: list[str]) -> Iterator[bytes]:
+    def _word_by_word(self, chunk: pa.StringArray) -> list[bytes]:
+        texts = Texts(chunk)
+        # A new word may bring a new stem and a new tail as well.
+        needed = 3 * len(texts.words.starts)
+        if needed > self._known.room:
+            self._known = _KnownWords(max(needed, self._max_known_words))
+        ids, counts = self._known.encode(texts, self._by_stem_and_tail)
+        return [of_text.tobytes() for of_text in np.split(ids, np.cumsum(counts)[:-1])]
+
+    def _by_stem_and_tail(self, words: list[str]) -> Runs:
+        def apart(word: str) -> str:
+            plain = _PLAIN_WORD.fullmatch(word)
+            return f"{plain[1].lower()} {plain[2]}" if plain else word
+
+        return self._known.encode(Texts(pa.array(map(apart, words), pa.string())), self._asked)
+
+    def _asked(self, words: list[str]) -> Runs:
+        ids, counts = [], []
         for first in range(0, len(words), _WORDS_PER_CALL):
             batch = words[first : first + _WORDS_PER_CALL]
             encoding = self._tokenizer.encode(batch, is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(encoding.ids, ID_TYPE).tobytes()
-            cuts = np.searchsorted(encoding.word_ids, np.arange(len(batch) + 1)) * ID_TYPE.itemsize
-            yield from (ids[start:end] for start, end in pairwise(cuts.tolist()))
-
-
-def _stem_and_tail(word: str) -> tuple[str, str]:
-    plain = _PLAIN_WORD.fullmatch(word)
-    return (plain[1].lower(), plain[2]) if plain else (word, "")
+            ids += encoding.ids
+            counts.append(np.bincount(np.array(encoding.word_ids, int), minlength=len(batch)))
+        return np.array(ids, ID_TYPE), np.concatenate(counts)
+
+
+class _KnownWords:
+    """The ids of up to ``room`` more words, under their hashes, in a few flat arrays."""
+
+    def __init__(self, room: int) -> None:
+        self.room = room
+        self._hashes = np.zeros(2 * room, np.uint64)
+        self._runs = np.full((2 * room, 2), -1, np.int32)
+        self._ids = bytearray()
+
+    def encode(self, texts: Texts, encode_new: Callable[[list[str]], Runs]) -> Runs:
+        """The ids of the texts, with ``encode_new`` for the words that are not known yet."""
+        words = texts.words
+        slots = self._claim(texts.hashes(words) | np.uint64(1))
+        unknown = np.flatnonzero(self._runs[slots, 0] < 0)
+        if len(unknown):
+            new = unknown[np.unique(slots[unknown], return_index=True)[1]]
+            data, spans = texts.bytes.tobytes(), np.c_[words.starts[new], words.ends[new]].tolist()
+            ids, counts = encode_new([data[start:end].decode() for start, end in spans])
+            starts = len(self._ids) // ID_TYPE.itemsize + np.cumsum(counts) - counts
+            self._runs[slots[new]] = np.c_[starts, counts]
+            self._ids += ids.tobytes()
+            self.room -= len(new)
+        starts, counts = self._runs.take(slots, axis=0).T
+        places = np.repeat(starts - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+        return np.frombuffer(self._ids, ID_TYPE)[places], words.totals(counts)
+
+    def _claim(self, hashes: np.ndarray) -> np.ndarray:
+        """The slot of each hash, by linear probing; a new hash takes the first free one."""
+        slots = (hashes >> np.uint64(1)).view(np.int64) % len(self._hashes)
+        waiting = np.flatnonzero(self._hashes[slots] != hashes)
+        while len(waiting):
+            at_free_slot = waiting[self._hashes[slots[waiting]] == 0]
+            self._hashes[slots[at_free_slot]] = hashes[at_free_slot]
+            waiting = waiting[self._hashes[slots[waiting]] != hashes[waiting]]
+            slots[waiting] = (slots[waiting] + 1) % len(self._hashes)
+        return slots
