@@ -12,12 +12,15 @@ from html.entities import html5
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from coverline.functions.binding import once
+
 _ATTRIBUTE_PIECE = r"""(?:=\s*"[^"]*+"|=\s*'[^']*+'|[^>=\s]++|[=\s])"""
 _REST_OF_TAG = rf"(?=[\s/>]){_ATTRIBUTE_PIECE}*+>"
 
 _HIDDEN = r"(?is)<(?:!--.*?(?:-->|\z)|(script|style)[\s>].*?(?:</\1\s*>|\z))"
 _TABLE = rf"(?is)<table{_REST_OF_TAG}(.*?)</table\s*>"
 _HEAD_OR_FOOT = r"(?is)<t(head|foot)[\s>].*?(?:</t\1\s*>|(?=<tbody[\s>])|\z)"
+_BODY = r"(?is)<tbody[\s>].*?(?:</tbody\s*>|\z)"
 _ROW = rf"(?i)<tr{_REST_OF_TAG}((?:[^<]++|<(?!/?tr[\s>]))*+)"
 _CELL = rf"(?i)<t[dh]{_REST_OF_TAG}((?:[^<]++|<(?!/?t[dh][\s/>]))*+)"
 _CELL_SPAN = rf"""(?i)<t[dh](?=[\s/>])(?:{_ATTRIBUTE_PIECE}*?\scolspan\s*=\s*["']?\s*(\d+))?"""
@@ -26,32 +29,49 @@ _ENTITY = r"\A&(#[0-9]+;?|#[xX][0-9A-Fa-f]+;?|[A-Za-z][A-Za-z0-9]*;?)"
 _BLANKS = r"[ \t\r\n\u00A0]+"
 _NEEDS_CLEANING = r"[<&\s\u00A0]"
 
-# The HTML standard reads a greater colspan as this one.
-_MAX_COLSPAN = 1000
+# A few bytes of markup can ask for more cells than an executor can hold.
+MAX_ROW_CELLS = 1_000_000
+
+# HTML reads references to the controls 128 to 159 as the characters of Windows-1252.
+_CONTROLS = bytes(range(128, 160)).decode("latin-1")
+_MEANT = "".join(c.encode("latin-1").decode("cp1252", "ignore") or c for c in _CONTROLS)
 
 
 def table_rows(html: Column, table_no: int) -> Column:
     """The markup of each body row of the page's ``table_no``-th table, counting from 1.
 
-    Null if the page has no such table or ends before it closes.
+    Those are the rows of its ``tbody``; without one, the rows outside its head and foot. Null if
+    the page has no such table or ends before it closes.
     """
+
+    def body(table: Column) -> Column:
+        explicit = F.array_join(F.regexp_extract_all(table, F.lit(_BODY), 0), "</tr>")
+        return F.when(table.rlike(r"(?i)<tbody[\s>]"), explicit).otherwise(table)
+
     tables = F.regexp_extract_all(F.regexp_replace(html, _HIDDEN, ""), F.lit(_TABLE))
-    body = F.regexp_replace(F.get(tables, table_no - 1), _HEAD_OR_FOOT, "")
-    return F.regexp_extract_all(body, F.lit(_ROW))
+    table = F.regexp_replace(F.get(tables, table_no - 1), _HEAD_OR_FOOT, "")
+    return F.regexp_extract_all(once(table, body), F.lit(_ROW))
 
 
 def row_cells(row: Column) -> Column:
-    """The text of a row's cells, null where empty. A cell with colspan n stands n times."""
+    """The text of a row's cells, null where empty. A cell with colspan n stands n times.
+
+    A row is never shortened: one of more than ``MAX_ROW_CELLS`` cells is null as a whole.
+    """
+
+    def expanded(counts: Column) -> Column:
+        texts = F.zip_with(
+            F.regexp_extract_all(row, F.lit(_CELL)),
+            counts,
+            lambda markup, count: F.array_repeat(plain_text(markup), count.cast("int")),
+        )
+        fits = F.aggregate(counts, F.lit(0.0), lambda total, count: total + count) <= MAX_ROW_CELLS
+        return F.when(fits, F.transform(F.flatten(texts), lambda text: F.when(text != "", text)))
 
-    def repeated(markup: Column, colspan: Column) -> Column:
-        times = F.when(colspan != "", colspan.try_cast("int"))
-        times = F.least(F.greatest(times, F.lit(1)), F.lit(_MAX_COLSPAN))
-        return F.array_repeat(plain_text(markup), times)
+    def count(colspan: Column) -> Column:
+        return F.greatest(F.when(colspan != "", colspan.cast("double")), F.lit(1.0))
 
-    cells = F.regexp_extract_all(row, F.lit(_CELL))
-    spans = F.regexp_extract_all(row, F.lit(_CELL_SPAN))
-    texts = F.flatten(F.zip_with(cells, spans, repeated))
-    return F.transform(texts, lambda text: F.when(text != "", text))
+    return once(F.transform(F.regexp_extract_all(row, F.lit(_CELL_SPAN)), count), expanded)
 
 
 def plain_text(markup: Column) -> Column:
@@ -81,4 +101,5 @@ def _numbered_character(entity: Column) -> Column:
     hexadecimal = F.regexp_extract(entity, r"#[xX]0*(\p{XDigit}{1,6});?\z", 1)
     code = F.coalesce(decimal.try_cast("int"), F.conv(hexadecimal, 16, 10).try_cast("int"))
     is_character = code.between(1, 0xD7FF) | code.between(0xE000, 0x10FFFF)
-    return F.when(is_character, F.decode(F.unhex(F.lpad(F.hex(code), 8, "0")), "UTF-32"))
+    character = F.decode(F.unhex(F.lpad(F.hex(code), 8, "0")), "UTF-32")
+    return F.when(is_character, F.translate(character, _CONTROLS, _MEANT))

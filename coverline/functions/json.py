@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BooleanType, DataType, StringType, StructType
+
+from coverline.functions.binding import once
 
 _STRICT = {
     "allowSingleQuotes": "false",
@@ -11,33 +16,68 @@ _STRICT = {
     "columnNameOfCorruptRecord": "doubtful_text",
 }
 
+# A name that no landed body can know.
+_SEAL = uuid.uuid4().hex
+
 
 def parse_body(body: Column, schema: str) -> Column:
     """A generator of one row with two columns: ``document`` and ``reject_reason``.
 
-    Exactly one of them is filled. The reason is ``no_body``, ``malformed_json``, or
-    ``unexpected_shape`` for sound JSON of another kind, such as an object in place of an array.
-    A single field of the wrong type is null and does not cost the document.
+    Exactly one of them is filled. The reason is ``no_body``, ``malformed_json`` unless the body is
+    exactly one JSON value, or ``unexpected_shape`` for sound JSON of another kind, such as an
+    object in place of an array. A field or list element of the wrong type is null, and costs
+    neither its neighbours nor the document.
 
-    ``from_json`` ignores whatever follows the first value, so the body is parsed inside an
-    envelope whose last field is reached only if the body ended cleanly. Being a generator keeps
-    Catalyst from copying the parse into later filters: a sound body is parsed once.
+    ``from_json`` ignores whatever follows the first value, so the body is parsed inside a sealed
+    envelope, which it can neither extend nor close unnoticed. Being a generator keeps Catalyst
+    from copying the parse into later filters: a body that fits the schema is parsed once.
     """
     envelope = F.from_json(
-        F.concat(F.lit('{"document":'), body, F.lit(',"body_ended":true}')),
-        f"document {schema}, body_ended boolean, doubtful_text string",
+        F.concat(F.lit(f'{{"fields":{{"{_SEAL}":'), body, F.lit(f',"{_SEAL}.":null}}}}')),
+        f"fields map<string, {schema}>, doubtful_text string",
         _STRICT,
     )
 
-    def screen(parsed: Column) -> Column:
-        doubtful = parsed["doubtful_text"]
-        broken = doubtful.isNotNull() & F.try_parse_json(doubtful).isNull()
+    def outcome(is_whole: Column, document: Column) -> Column:
+        return F.when(is_whole, F.struct(document.alias("document")))
+
+    def value_by_value(values: Column) -> Column:
+        is_whole = F.get(values, 1).cast("string") == _SEAL
+        return outcome(is_whole, _conformed(F.get(values, 0), DataType.fromDDL(schema)))
+
+    def read(parsed: Column) -> Column:
+        is_whole = F.map_keys(parsed["fields"]) == F.lit([_SEAL, f"{_SEAL}."])
+        untyped = F.try_parse_json(F.concat(F.lit("["), body, F.lit(f',"{_SEAL}"]')))
+        return F.when(
+            parsed["doubtful_text"].isNull(), outcome(is_whole, parsed["fields"][_SEAL])
+        ).otherwise(once(untyped.try_cast("array<variant>"), value_by_value))
+
+    def screen(whole: Column) -> Column:
         reason = (
-            F.when(parsed.isNull(), "no_body")
-            .when(parsed["body_ended"].isNull() | broken, "malformed_json")
-            .when(parsed["document"].isNull(), "unexpected_shape")
+            F.when(body.isNull(), "no_body")
+            .when(whole.isNull(), "malformed_json")
+            .when(whole["document"].isNull(), "unexpected_shape")
         )
-        document = F.when(reason.isNull(), parsed["document"])
-        return F.struct(document.alias("document"), reason.alias("reject_reason"))
+        return F.struct(whole["document"].alias("document"), reason.alias("reject_reason"))
+
+    return F.inline(F.transform(F.transform(F.array(envelope), read), screen))
+
+
+def _conformed(value: Column, kind: DataType) -> Column:
+    """A variant as ``kind``, with null for each part of it that is of another type."""
+    if isinstance(kind, ArrayType):
+        elements = value.try_cast("array<variant>")
+        return F.transform(elements, lambda element: _conformed(element, kind.elementType))
+    if isinstance(kind, StructType):
+
+        def struct(members: Column) -> Column:
+            fields = [_conformed(members[f.name], f.dataType).alias(f.name) for f in kind]
+            return F.when(members.isNotNull(), F.struct(*fields))
 
-    return F.inline(F.transform(F.array(envelope), screen))
+        return once(value.try_cast("map<string, variant>"), struct)
+    if isinstance(kind, StringType):
+        return value.try_cast(kind)
+    literal = F.to_json(value)
+    if isinstance(kind, BooleanType):
+        return F.when(literal.isin("true", "false"), literal == "true")
+    return literal.try_cast(kind)

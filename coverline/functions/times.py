@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 MINUTE = 60
 HOUR = 60 * MINUTE
 DAY = 24 * HOUR
+YEAR = 365 * DAY
 MICROS_PER_SECOND = 1_000_000
 
 # Month names as the results site writes them, compared without regard to case.

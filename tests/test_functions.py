@@ -85,7 +85,12 @@ def test_american_odds(spark):
 
 def test_only_whole_and_strict_json_is_accepted(spark):
     malformed = ["", "<html>", '{"a":1', '{"a":1} x', '{"a":1}}', "{}{}", "{'a':1}", '{"a":NaN}']
+    malformed += ['{"a":1},"x":1', '{"a":1},"x":null', '{"a":1},{"a":2}', '{"a":"many"},"x"] y']
+    malformed += ['{"a":1},"body_ended":true} junk', '{"a":1}},"x":{"y":1', '1},"fields":{"a":{}']
     cases = {
+        '{"b":["x",{"c":"y"},7,[],"{}"],"a":2}': ((2.0, [None, ("y",), None, None, None]), None),
+        '{"a":"1.5","b":{"c":"y"}}': ((None, None), None),
+        '{"a":true,"b":[{"c":7}]}': ((None, [("7",)]), None),
         '{"a":1,"unknown":[{}]}': ((1.0, None), None),
         ' {\n "b": [{"c": "\\u00e9"}, null] }\n': ((None, [("é",), None]), None),
         '{"a":"many","b":[]}': ((None, []), None),
@@ -112,6 +117,9 @@ def test_the_second_table_is_found_among_distractions(spark):
         f"{first}<TABLE><TBODY><TR><TH>a<TD>b<TR></TABLE>": [["a", "b"], []],
         f"{first}<table><thead><tr><th>h</thead><tr><td>a<tfoot><tr><td>f</table>": [["a"]],
         f"{first}<table><tr><td>a</td><!-- <td>b</td> --><td></td></tr></table>": [["a", None]],
+        f"{first}<table><tr><th>h<tbody><tr><td>a</tbody><tr><td>x<tbody><tr><td>b</table>": [
+            ["a"], ["b"],
+        ],
         f"{first}<table><tbody></tbody></table>": [],
         f"{first}<table><tbody><tr><td>cut short</td></tr>": None,
         f"{first}<!-- never closed {first}": None,
@@ -131,6 +139,9 @@ def test_cells_are_cleaned_and_spanned(spark):
         "<td>&Eacute;&#252;&#x1F3C8;&apos;</td>": ["Éü🏈'"],
         "<td>&amp;lt; &lt;b&gt; A&B &nosuch; &#0;</td>": ["&lt; <b> A&B &nosuch; &#0;"],
         "<td>1 < 2</td>": ["1 < 2"],
+        "<td>&#150;&#x80;&#129;</td>": ["–€\x81"],
+        "<td colspan=1500>a</td>": ["a"] * 1500,
+        "<td>a</td><td colspan=99999999999>b</td>": None,
     }
     assert_maps(spark, row_cells, cases)
 
