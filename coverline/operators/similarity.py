@@ -4,38 +4,65 @@ from __future__ import annotations
 
 import json
 from collections.abc import Sequence
-from itertools import combinations, product
+from functools import reduce
+from itertools import combinations, pairwise, product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from coverline.operators.hot_keys import splittable_join
+from coverline.runtime import materialize, shuffle_partitions
+
 # More intact pieces make a signature more selective and each name's signatures more numerous.
 INTACT_PIECES = 4
 
+# Comparing a probe with this many names costs about as much as signing it again.
+CROWD = 256
+
 
 def edit_distance_join(
-    probes: DataFrame, names: DataFrame, keys: Sequence[str], max_distance: int
+    probes: DataFrame, names: DataFrame, keys: Sequence[str], max_distance: int, crowd: int = CROWD
 ) -> DataFrame:
     """Pair ``probes(keys, probe)`` and ``names(keys, name)`` that are at most so many edits apart.
 
     The result is ``(keys, probe, name, distance)``, once for each distinct pair.
+    """
+    distance = F.levenshtein("probe", "name", max_distance)
+    pairs = candidate_pairs(probes, names, keys, max_distance, crowd)
+    return pairs.withColumn("distance", distance).where("distance >= 0").distinct()
+
+
+def candidate_pairs(
+    probes: DataFrame, names: DataFrame, keys: Sequence[str], max_distance: int, crowd: int = CROWD
+) -> DataFrame:
+    """``(keys, probe, name)`` for every close pair, and for few others.
 
     A name is cut into ``max_distance + INTACT_PIECES`` pieces. An edit spoils at most one, so
     every close probe contains ``INTACT_PIECES`` of them unchanged, only slightly shifted. Each
-    such choice of pieces is a signature, and only texts that share one are compared. A signature
-    spans more than half of the name, so a common word alone does not make a pair.
+    such choice of pieces is a signature, and only texts that share one are paired.
+
+    More than ``crowd`` names may share a signature, such as a long common ending. Their edits lie
+    in the ``rest`` outside it, so they and their probes are signed again on that, for as long as
+    it has a character for every piece. No signature is dropped.
     """
-    pieces = max_distance + INTACT_PIECES
-    indexed = _signatures(names, keys, "name", pieces, _layouts(pieces, (0,)))
-    searched = _signatures(probes, keys, "probe", pieces, _layouts(pieces, (-1, 0, 1)))
-    distance = F.levenshtein("probe", "name", max_distance)
-    return (
-        # Catalyst does not foresee how many signatures a name gives, and might broadcast them.
-        searched.join(indexed.hint("merge"), [*keys, "signature"])
-        .select(*keys, "probe", "name", distance.alias("distance"))
-        .where("distance >= 0")
-        .distinct()
-    )
+    pieces, signature = max_distance + INTACT_PIECES, [*keys, "signature"]
+
+    def unsigned(rows: DataFrame, text: str) -> DataFrame:
+        return rows.selectExpr(*keys, text, "0L AS signature", f"{text} AS rest")
+
+    probes, names, found = unsigned(probes, "probe"), unsigned(names, "name"), []
+    while True:
+        # Stored, since Catalyst does not foresee how many signatures a name gives.
+        indexed = materialize(_signed(names, pieces, _layouts(pieces, (0,))))
+        searched = _signed(probes, pieces, _layouts(pieces, (-1, 0, 1)))
+        is_crowded = (F.count("*") > crowd) & (F.min(F.length("rest")) >= pieces)
+        crowded = indexed.groupBy(signature).agg(is_crowded.alias("crowded")).where("crowded")
+        sparse = splittable_join(indexed.drop("rest"), crowded, signature, "left_anti")
+        found.append(searched.join(sparse.hint("merge"), signature).select(*keys, "probe", "name"))
+        if crowded.isEmpty():
+            return reduce(DataFrame.union, found)
+        probes = materialize(splittable_join(searched, crowded, signature, "left_semi"))
+        names = splittable_join(indexed, crowded, signature, "left_semi")
 
 
 def _layouts(pieces: int, length_changes: Sequence[int]) -> Column:
@@ -55,22 +82,29 @@ def _layouts(pieces: int, length_changes: Sequence[int]) -> Column:
     return F.from_json(F.lit(json.dumps(records)), schema)
 
 
-def _signatures(
-    rows: DataFrame, keys: Sequence[str], text: str, pieces: int, layouts: Column
-) -> DataFrame:
-    """A hash of the intact pieces of ``text``, read as a name that has grown by ``growth``."""
-    parts = []
-    for n in range(INTACT_PIECES):
-        start, end = (f"int((intact[{n}] + {step}) * name_length DIV {pieces})" for step in (0, 1))
-        parts.append(F.expr(f"substring({text}, {start} + shifts[{n}] + 1, {end} - {start})"))
-    # A fixed number of partitions, or Spark would merge them just before the rows multiply.
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def _signed(rows: DataFrame, pieces: int, layouts: Column) -> DataFrame:
+    """Move the intact pieces of ``rest``, as a name grown by ``growth``, into ``signature``."""
+
+    def part(start: str, end: str) -> str:
+        return f"substring(rest, {start} + 1, {end} - {start})"
+
+    inner = (
+        f"int((intact[{n}] + {step}) * name_length DIV {pieces} + shifts[{n}])"
+        for n in range(INTACT_PIECES)
+        for step in (0, 1)
+    )
+    parts = [part(*ends) for ends in pairwise(["0", *inner, "length(rest)"])]
+    signed = {
+        "signature": F.expr(f"xxhash64(signature, name_length, intact, {', '.join(parts[1::2])})"),
+        "rest": F.expr(f"concat({', '.join(parts[::2])})"),
+    }
     return (
-        rows.select(*keys, text)
-        .distinct()
-        .repartition(partitions, text)
+        rows.distinct()
+        # A fixed number of partitions, or Spark would merge them just before the rows multiply.
+        .repartition(shuffle_partitions(rows), "signature", "rest")
         .select("*", F.inline(layouts))
-        .withColumn("name_length", F.length(text) - F.col("growth"))
+        .withColumn("name_length", F.length("rest") - F.col("growth"))
         .where("name_length >= 0")
-        .select(*keys, text, F.xxhash64("name_length", "intact", *parts).alias("signature"))
+        .withColumns(signed)
+        .select(rows.columns)
     )

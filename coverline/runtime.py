@@ -39,7 +39,10 @@ RECOMMENDED_CONF = {
     "spark.sql.files.openCostInBytes": "512k",
     "spark.sql.autoBroadcastJoinThreshold": "1m",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "32m",
-    # Stream state has no watermark to bound it, so it belongs on disk.
+}
+
+# Stream state has no watermark to bound it, so it belongs on disk.
+STREAM_CONF = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -55,6 +58,16 @@ def build_session(conf: Mapping[str, str] | None = None) -> SparkSession:
     return spark
 
 
+def prepare_for_streams(spark: SparkSession) -> None:
+    """Give any session the settings for streams, wherever it has made no choice."""
+    _fill_in(spark, STREAM_CONF)
+
+
+def shuffle_partitions(rows: DataFrame) -> int:
+    """Into how many parts the session of ``rows`` cuts a shuffle."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 @contextmanager
 def sized_to_machine(spark: SparkSession) -> Iterator[None]:
     """Meanwhile, give a local session a shuffle partition per core unless it chose a number."""

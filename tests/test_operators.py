@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from coverline.operators import hot_keys, sequences, temporal
 from coverline.operators.components import connected_components
 from coverline.operators.latest import latest_per_key
-from coverline.operators.similarity import edit_distance_join
+from coverline.operators.sieve import sieved, with_keys_in
+from coverline.operators.similarity import candidate_pairs, edit_distance_join
 from coverline.runtime import small_frame
 from tests.support import assert_same_rows, at, rows_of
 
@@ -174,11 +175,12 @@ def edit_distance(left, right):
     return costs[-1]
 
 
-@pytest.mark.parametrize("max_distance", [1, 3])
-def test_edit_distance_join_misses_no_pair(spark, max_distance):
+@pytest.mark.parametrize(("max_distance", "crowd"), [(1, 256), (3, 256), (1, 0), (3, 4)])
+def test_edit_distance_join_misses_no_pair(spark, max_distance, crowd):
     chance = random.Random(4)
     letters = "abcdefgé🏈 "
     names = {"".join(chance.choices(letters, k=length % 24)) for length in range(96)}
+    names |= {"".join(chance.choices("ab", k=5)) + " state university" for _ in range(12)}
 
     def misspelt(name):
         place = chance.randrange(len(name) + 1)
@@ -194,12 +196,31 @@ def test_edit_distance_join_misses_no_pair(spark, max_distance):
         small_frame(spark, product("kz", names), "key string, name string"),
         ["key"],
         max_distance,
+        crowd,
     )
     similar_lengths = ((p, n) for p, n in product(probes, names) if abs(len(p) - len(n)) <= 3)
     distances = [("k", *pair, edit_distance(*pair)) for pair in similar_lengths]
     assert_same_rows(rows_of(joined), [row for row in distances if row[-1] <= max_distance])
 
 
+def test_a_long_common_ending_does_not_pair_all_names(spark):
+    letters = "translate(left(conv(xxhash64(id), 10, 26), 8), '0123456789', 'QRSTUVWXYZ')"
+    named = spark.range(2000).selectExpr("id", f"right({letters}, 7) || ' state university' name")
+    probes = named.where("id < 1000").withColumnRenamed("name", "probe")
+    assert candidate_pairs(probes, named.where("id >= 1000"), [], 3).count() < 0.05 * 1000**2
+
+
+@pytest.mark.parametrize("words", [8, 2**20])
+def test_a_sieve_loses_no_wanted_row_even_when_it_is_overfull(spark, monkeypatch, words):
+    monkeypatch.setattr("coverline.operators.sieve.FILTER_WORDS", words)
+    rows = spark.range(20_000).selectExpr("nullif(id % 10000, 0) AS key", "id")
+    wanted = rows.where("id < 300").select("key")
+    expected = rows_of(rows.where("id % 10000 < 300"))
+    passed = rows_of(sieved(rows, wanted, ["key"]))
+    assert set(expected) <= set(passed) and (len(passed) < 650) == (words > 8)
+    assert rows_of(with_keys_in(rows, wanted, ["key"])) == expected
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_splittable_join_equals_a_plain_join(spark, how):
     _, rows = random_history(spark)
