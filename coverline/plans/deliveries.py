@@ -2,25 +2,43 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coverline.functions.html import table_rows
 from coverline.functions.json import parse_body
 from coverline.plans.odds import EVENT, answers
-from coverline.plans.scores import SCHEDULE_TABLE_NO
+from coverline.plans.scores import page_yields
 from coverline.settings import DEFAULTS, Settings
 from coverline.sources.schemas import LISTING_BODY
 
 
 def file_outcomes(
-    pages: DataFrame, listings: DataFrame, odds_responses: DataFrame, settings: Settings = DEFAULTS
+    catalogs: DataFrame,
+    pages: DataFrame,
+    listings: DataFrame,
+    odds_responses: DataFrame,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
-    """Landed files per source, sport and outcome: unreadable, failed, empty or usable."""
-    schedule = table_rows(F.col("html"), SCHEDULE_TABLE_NO)
-    of_pages = pages.withColumn("entries", F.array_size(schedule)).selectExpr(
+    """Landed files per source, sport and outcome: unreadable, failed, empty or usable.
+
+    A page is usable only if it gives a game, and unreadable if it gives nothing but rejects.
+    """
+    of_pages = page_yields(pages, settings).selectExpr(
         "'score_pages' AS source", "sport", "fetched_at",
-        "entries IS NULL AS unreadable", "false AS failed", "entries",
+        "games = 0 AND rejects > 0 AS unreadable", "false AS failed", "games AS entries",
+    )
+    as_error = parse_body(F.col("body"), "struct<error_code string>").alias("error", "no_error")
+    of_catalogs = (
+        catalogs.select("*", parse_body(F.col("body"), "array<struct<key string, id string>>"))
+        .select("*", as_error)
+        .withColumn("failed", F.expr("(error.error_code != '') IS TRUE"))
+        .selectExpr(
+            "'catalog_responses'", "sport", "fetched_at",
+            "reject_reason IS NOT NULL AND NOT failed", "failed",
+            "size(array_compact(IF(endpoint = 'sports', document.key, document.id)))",
+        )
     )
     of_listings = listings.select("*", parse_body(F.col("body"), LISTING_BODY)).selectExpr(
         "'event_responses'", "sport", "fetched_at",
@@ -37,8 +55,7 @@ def file_outcomes(
         .otherwise("empty")
     )
     return (
-        of_pages.union(of_listings)
-        .union(of_odds)
+        reduce(DataFrame.union, [of_pages, of_catalogs, of_listings, of_odds])
         .groupBy("source", "sport", outcome.alias("outcome"))
         .agg(F.count("*").alias("files"), F.max("fetched_at").alias("last_fetched_at"))
     )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from coverline.functions.html import row_cells, table_rows
 from coverline.functions.times import local_kickoff, timestamp, to_utc
 from coverline.operators.latest import latest_per_key
+from coverline.runtime import shuffle_partitions
 from coverline.settings import DEFAULTS, Settings
 from coverline.sources.schemas import SCHEDULE_CELLS
 from coverline.sources.store import Screened
@@ -43,14 +44,18 @@ def page_manifest(
 
 
 def schedule_rows(pages: DataFrame) -> DataFrame:
-    """The cells of every schedule row of every page, uninterpreted."""
+    """The cells of every schedule row of every page, uninterpreted.
+
+    A row with too many cells to expand is an error that names its page.
+    """
+    complaint = F.format_string("A row of page %d has too many cells to expand", "page_id")
     rows = F.posexplode(table_rows(F.col("html"), SCHEDULE_TABLE_NO)).alias("position", "markup")
     return pages.select("page_id", *TEAM_SEASON, "fetched_at", rows).select(
         "page_id",
         (F.col("position") + 1).alias("row_no"),
         *TEAM_SEASON,
         "fetched_at",
-        row_cells(F.col("markup")).alias("cells"),
+        F.coalesce(row_cells(F.col("markup")), F.raise_error(complaint)).alias("cells"),
     )
 
 
@@ -60,25 +65,45 @@ def team_scores(pages: DataFrame, settings: Settings = DEFAULTS) -> Screened:
     Bye weeks and the separator before the playoffs are dropped. Pages without a schedule, and rows
     with the wrong number of cells or without a real date and time, are rejected.
     """
+    rejected_id = F.when(F.col("page_problem").isNotNull(), F.col("page_id"))
+    schedules = _schedules(pages).withColumn("rejected_id", rejected_id)
+    latest = latest_per_key(schedules, [*TEAM_SEASON, "rejected_id"], ["fetched_at", "page_id"])
+    # Cleaning cells is the costly step, and markup shuffles so small that few tasks would get it.
+    rows = _interpreted(latest.repartition(shuffle_partitions(pages), "page_id"), settings)
+    evidence = ["page_id", *TEAM_SEASON, "row_no", "cells"]
+    return Screened(rows.where("NOT is_filler"), SCORE_COLUMNS, evidence)
+
+
+def page_yields(pages: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """For every page, superseded or not, the ``games`` that it gives and its ``rejects``."""
+    reason = F.when(~F.col("is_filler"), F.coalesce("reject_reason", F.lit("none")))
+    rows = _interpreted(_schedules(pages), settings)
+    return rows.groupBy("page_id", "sport", "fetched_at").agg(
+        F.count_if(reason == "none").alias("games"),
+        F.count_if(~reason.isin("none", "empty_schedule")).alias("rejects"),
+    )
+
+
+def _interpreted(schedules: DataFrame, settings: Settings) -> DataFrame:
+    """A row for each schedule row, and one for each page that has none."""
     cells = F.col("cells")
-    rows = (
-        _latest_schedules(pages)
-        .select("*", F.posexplode_outer("schedule").alias("position", "cells"))
-        .selectExpr(
-            "page_id", *TEAM_SEASON, "page_problem", "position + 1 AS row_no", "cells",
-            *[f"get(cells, {n}) AS {name}" for n, name in enumerate(SCHEDULE_CELLS)],
-        )
-        .where("NOT (opponent <=> 'Bye Week' OR kickoff_date <=> 'Playoffs')")
+    cleaned = F.posexplode_outer(F.transform("schedule", row_cells)).alias("position", "cells")
+    rows = schedules.select("*", cleaned).selectExpr(
+        "page_id", *TEAM_SEASON, "fetched_at", "page_problem", "position + 1 AS row_no", "cells",
+        *[f"get(cells, {n}) AS {name}" for n, name in enumerate(SCHEDULE_CELLS)],
     )
     kickoff = local_kickoff(
         F.col("kickoff_date"), F.col("kickoff_time"), F.col("season"), settings.next_year_months
     )
-    row_problem = F.when(F.size(cells) != len(SCHEDULE_CELLS), "wrong_cell_count").when(
-        F.col("kickoff_datetime").isNull(), "unreadable_kickoff"
+    row_problem = (
+        F.when(cells.isNull(), "too_many_cells")
+        .when(F.size(cells) != len(SCHEDULE_CELLS), "wrong_cell_count")
+        .when(F.col("kickoff_datetime").isNull(), "unreadable_kickoff")
     )
-    games = (
+    return (
         rows.withColumns(
             {
+                "is_filler": F.expr("opponent <=> 'Bye Week' OR kickoff_date <=> 'Playoffs'"),
                 "overtime": F.col("overtime").isNotNull(),
                 # The venue cell holds a mark for away and neutral games.
                 "is_home_team": F.col("is_home_team").isNull(),
@@ -89,26 +114,20 @@ def team_scores(pages: DataFrame, settings: Settings = DEFAULTS) -> Screened:
         .withColumn("reject_reason", F.coalesce("page_problem", row_problem))
         .withColumn("cells", F.when(F.col("reject_reason").isNotNull(), cells))
     )
-    return Screened(games, SCORE_COLUMNS, ["page_id", *TEAM_SEASON, "row_no", "cells"])
 
 
-def _latest_schedules(pages: DataFrame) -> DataFrame:
-    """The latest page with rows of each team and season, and every page without rows."""
+def _schedules(pages: DataFrame) -> DataFrame:
+    """The markup of each page's schedule rows, or the ``page_problem`` of a page without any."""
     problem = (
         F.when(~F.col("has_html"), "no_body")
         .when(F.col("schedule").isNull(), "no_schedule_table")
         .when(F.size("schedule") == 0, "empty_schedule")
     )
-    schedules = (
-        pages.select(
-            "page_id", *TEAM_SEASON, "fetched_at",
-            F.col("html").isNotNull().alias("has_html"),
-            F.transform(table_rows(F.col("html"), SCHEDULE_TABLE_NO), row_cells).alias("schedule"),
-        )
-        .withColumn("page_problem", problem)
-        .withColumn("rejected_id", F.when(F.col("page_problem").isNotNull(), F.col("page_id")))
-    )
-    return latest_per_key(schedules, [*TEAM_SEASON, "rejected_id"], ["fetched_at", "page_id"])
+    return pages.select(
+        "page_id", *TEAM_SEASON, "fetched_at",
+        F.col("html").isNotNull().alias("has_html"),
+        table_rows(F.col("html"), SCHEDULE_TABLE_NO).alias("schedule"),
+    ).withColumn("page_problem", problem)
 
 
 def with_odds_history(scores: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
