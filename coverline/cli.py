@@ -28,6 +28,7 @@ OPTIONS = {
     "settings": ("--settings", dict(type=settings_file, help="JSON file of changed settings")),
     "sports": ("--sport", dict(action="append", help="a sport to work on; may be repeated")),
     "query": ("--query", dict(help="SQL text or the name of a query")),
+    "version": ("--version", dict(help="exactly this published version; the latest if omitted")),
 }
 
 

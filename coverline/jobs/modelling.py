@@ -21,6 +21,7 @@ from coverline.plans import features
 from coverline.plans.features import COVER_LABEL, OVER_LABEL
 from coverline.plans.history import History
 from coverline.plans.odds import EVENT
+from coverline.refresh import refresh
 from coverline.runtime import materialize, run_together, small_frame
 from coverline.settings import DEFAULTS, Settings
 from coverline.sources.inputs import Inputs
@@ -167,8 +168,8 @@ def score_new_games(
         if not saved.exists():
             _fit_and_save(_cover_examples(spark, input_dir, settings), store, settings)
 
-    refresh = partial(warehouse.refresh, Inputs(spark, input_dir), store, settings)
-    version, _ = run_together(spark, [refresh, ensure_model])
+    publish = partial(refresh, Inputs(spark, input_dir), store, settings)
+    version, _ = run_together(spark, [publish, ensure_model])
     form = features.with_form(store.version(version).read(warehouse.GOLD_TABLE), settings)
     games = features.matchups(form, settings).where(F.col("season") == settings.current_season)
     if saved.exists():

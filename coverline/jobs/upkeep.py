@@ -10,13 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coverline import warehouse
-from coverline.plans import deliveries, odds, scores, wide_odds
+from coverline.plans import deliveries, odds, scores
 from coverline.plans.history import History
-from coverline.runtime import materialize
+from coverline.refresh import refresh
 from coverline.settings import DEFAULTS, Settings
 from coverline.sources.inputs import Inputs
 from coverline.sources.store import Store
-from coverline.sources.tables import Delivery
 
 SEASON_TOTALS_SQL = """
     SELECT
@@ -103,16 +102,17 @@ def run_sql_query(
     store_dir: str | None = None,
     settings: Settings = DEFAULTS,
     query: str = SEASON_TOTALS_SQL,
+    version: str | None = None,
 ) -> DataFrame:
-    """Run SQL or a named query over the stored tables of a data version.
+    """Run SQL or a named query over the latest stored tables, or over exactly one ``version``.
 
     A store without silver tables has them published from the history first.
     """
     store = Store(spark, store_dir)
-    if warehouse.latest_silver(store, settings) is None:
+    if version is None and warehouse.latest_silver(store, settings) is None:
         history = History(Inputs(spark, input_dir), settings)
         store.publish(settings.data_version, partial(warehouse.build_silver, history))
-    return warehouse.run_query(store, query, settings)
+    return warehouse.run_query(store, query, settings, version)
 
 
 def replace_one_sport(
@@ -142,7 +142,7 @@ def upsert_scores(
     """
     inputs, store = Inputs(spark, input_dir), Store(spark, store_dir)
     _load_history(inputs, "team_scores", store)
-    delivery = Delivery(inputs.fingerprint("score_pages"))
+    delivery = inputs.delivery("score_pages")
     warehouse.merge_scores(inputs, store, delivery, settings)
     return store.table("bronze_scores").with_origin(delivery)
 
@@ -156,7 +156,7 @@ def upsert_odds(
     """
     inputs, store = Inputs(spark, input_dir), Store(spark, store_dir)
     _load_history(inputs, "odds_quotes", store)
-    delivery = Delivery(inputs.fingerprint("odds_responses"))
+    delivery = inputs.delivery("odds_responses")
     warehouse.merge_odds(inputs, store, delivery, settings)
     return odds.request_counts(store.table("bronze_odds").with_origin(delivery), "origin")
 
@@ -164,25 +164,15 @@ def upsert_odds(
 def refresh_event_odds(
     spark: SparkSession, input_dir: str, store_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Append the landed quotes, and compute the wide odds again for only the events they touch.
+    """Append the landed quotes, and update the wide odds of only the events that they touch.
 
+    Every quote counts and none is replaced, so this job keeps tables of its own in the store.
     Returns the wide table, each row with its ``origin``: kept, updated or inserted.
     """
-    inputs, store = Inputs(spark, input_dir), Store(spark, store_dir)
-    quotes, wide = store.table("bronze_odds"), store.table("silver_event_odds")
-    if not quotes.exists():
-        quotes.replace(inputs.location("odds_quotes"))
-    if not wide.exists():
-        wide.replace(wide_odds.event_odds(quotes.read(), settings))
-    delivery = Delivery(inputs.fingerprint("odds_responses"))
-    if not quotes.has_taken(delivery):
-        landed = odds.quotes(odds.answers(inputs.landed("odds_responses"), settings))
-        quotes.append(store.admit("bronze_odds", landed, delivery), delivery)
-    if not wide.has_taken(delivery):
-        touched = materialize(quotes.delivered(delivery).select(*odds.EVENT).distinct())
-        recomputed = wide_odds.odds_of_events(quotes.read(), touched, settings)
-        wide.upsert(recomputed, odds.EVENT, delivery)
-    return wide.with_origin(delivery).replace("replaced", "updated", "origin")
+    store = Store(spark, store_dir)
+    batch = warehouse.append_odds(Inputs(spark, input_dir), store, settings)
+    wide = store.table(warehouse.RUNNING_ODDS_TABLE).with_origin(batch)
+    return wide.drop("sums", "counts").replace("replaced", "updated", "origin")
 
 
 def weekly_refresh(
@@ -190,7 +180,7 @@ def weekly_refresh(
 ) -> DataFrame:
     """Merge a delivery into the history and publish a new version; returns its graded games."""
     store = Store(spark, store_dir)
-    version = warehouse.refresh(Inputs(spark, input_dir), store, settings)
+    version = refresh(Inputs(spark, input_dir), store, settings)
     return store.version(version).read(warehouse.GOLD_TABLE)
 
 
@@ -199,7 +189,7 @@ def version_diff(
 ) -> DataFrame:
     """Refresh, and show the graded games that differ from the version or history before."""
     inputs, store = Inputs(spark, input_dir), Store(spark, store_dir)
-    version = warehouse.refresh(inputs, store, settings)
+    version = refresh(inputs, store, settings)
     versions = store.versions()
     earlier = versions[: versions.index(version)]
     if earlier:

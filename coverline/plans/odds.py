@@ -9,7 +9,9 @@ from coverline.functions.json import parse_body
 from coverline.functions.numbers import nan_to_null
 from coverline.functions.times import days, format_iso, parse_iso
 from coverline.operators.latest import latest_per_key
+from coverline.operators.sieve import sieved
 from coverline.operators.temporal import as_of_join
+from coverline.runtime import materialize
 from coverline.settings import DEFAULTS, Settings
 from coverline.sources.schemas import ODDS_BODY
 from coverline.sources.store import Screened
@@ -35,12 +37,13 @@ def answers(responses: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """
     error_code = F.nullif(F.col("document.error_code"), F.lit(""))
 
+    def without_strays(market: Column) -> Column:
+        return market.withField("outcomes", F.array_compact(market["outcomes"]))
+
     def with_wanted_markets(bookmaker: Column) -> Column:
-        markets = F.filter(
-            bookmaker["markets"],
-            lambda market: market["key"].isin(*settings.markets) & (F.size(market["outcomes"]) > 0),
-        )
-        return bookmaker.withField("markets", markets)
+        markets = F.filter(bookmaker["markets"], lambda m: m["key"].isin(*settings.markets))
+        quoted = F.filter(F.transform(markets, without_strays), lambda m: F.size(m["outcomes"]) > 0)
+        return bookmaker.withField("markets", quoted)
 
     wanted = F.filter("document.data.bookmakers", lambda b: b["key"].isin(*settings.bookmakers))
     quoting = F.filter(F.transform(wanted, with_wanted_markets), lambda b: F.size(b["markets"]) > 0)
@@ -94,7 +97,8 @@ def replacement_quotes(answered: DataFrame, stored: DataFrame) -> Screened:
     """The rows that should take the place of what is stored for their request.
 
     Of a request's tries the latest success counts, or else the latest failure. A failure never
-    displaces stored odds, and an answer without any wanted outcome displaces nothing.
+    displaces stored odds, and an answer without any wanted outcome displaces nothing. ``stored`` is
+    searched only for the requests that failed, and is not read if none did.
     """
     ranked = answered.selectExpr(
         "*",
@@ -102,10 +106,13 @@ def replacement_quotes(answered: DataFrame, stored: DataFrame) -> Screened:
         "IF(reject_reason IS NOT NULL, response_id, NULL) AS rejected_id",
     )
     preference = ["succeeded", "fetched_at", "response_id"]
-    best = latest_per_key(ranked, [*REQUEST, "rejected_id"], preference)
-    protected = stored.where("error_code IS NULL").select(*REQUEST).distinct()
-    blocked = protected.withColumn("succeeded", F.lit(False))
-    return quotes(best.join(blocked, [*REQUEST, "succeeded"], "left_anti"))
+    best = materialize(latest_per_key(ranked, [*REQUEST, "rejected_id"], preference))
+    failed = best.where("NOT succeeded")
+    if failed.isEmpty():
+        return quotes(best)
+    protected = sieved(stored.where("error_code IS NULL").select(*REQUEST), failed, REQUEST)
+    displacing = failed.join(protected.distinct(), list(REQUEST), "left_anti")
+    return quotes(best.where("succeeded IS NOT FALSE").unionByName(displacing))
 
 
 def request_counts(odds: DataFrame, *carried: str) -> DataFrame:
@@ -155,7 +162,8 @@ def quotes_from_snapshots(
     """Answer the requests of every polled event from the snapshot that was in force at the time.
 
     A request from before the first poll gives one row with the error ``NO_SNAPSHOT``. The search
-    runs on ids and times alone; nested odds are unpacked only for the snapshots that it chose.
+    runs on ids and times alone, and the snapshots that it did not choose are sieved out before
+    their nested odds are shuffled.
     """
     last_id = F.max("snapshot_id").alias("snapshot_id")
     polls = snapshots.groupBy(*EVENT, "snapshot_time").agg(last_id)
@@ -168,8 +176,9 @@ def quotes_from_snapshots(
         "IF(snapshot_id IS NULL, NULL, next_time) AS next_timestamp",
         "IF(snapshot_id IS NULL, 'NO_SNAPSHOT', NULL) AS error_code",
     )
-    snapshot = [*EVENT, "snapshot_id"]
-    contents = snapshots.select(*snapshot, *_GAME, "bookmakers").dropDuplicates(snapshot)
+    chosen, snapshot = materialize(chosen), [*EVENT, "snapshot_id"]
+    nested = snapshots.select(*snapshot, *_GAME, "bookmakers")
+    contents = sieved(nested, chosen, ["snapshot_id"]).dropDuplicates(snapshot)
     wanted = F.col("bookmaker_key").isin(*settings.bookmakers)
     wanted &= F.col("market_key").isin(*settings.markets)
     return (

@@ -6,10 +6,11 @@ from collections.abc import Iterator
 from itertools import product
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coverline.functions.numbers import nan_to_null
+from coverline.operators.sieve import sieved
 from coverline.plans.odds import EVENT
 from coverline.settings import DEFAULTS, Settings
 
@@ -53,9 +54,14 @@ def event_odds(odds: DataFrame, settings: Settings = DEFAULTS, *measures: Column
     nulls. Each quote is classified once; the many conditional means then compare only numbers and
     share one partial aggregation and one shuffle.
     """
+    means = [F.expr(f"avg({value}) AS `{name}`") for name, value in _cell_values(settings).items()]
+    return _classified(odds, settings).groupBy(*EVENT).agg(*means, *measures)
+
+
+def _classified(odds: DataFrame, settings: Settings) -> DataFrame:
     market_no = F.array_position(F.lit([market.key for market in MARKETS]), F.col("market_key"))
     is_main = F.col("bookmaker_title") == settings.main_bookmaker_title
-    classified = odds.select(
+    return odds.select(
         *EVENT, "days_back",
         F.when(is_main, market_no).alias("market_no"),
         F.expr("outcome_name = home_team AS is_home"),
@@ -65,7 +71,6 @@ def event_odds(odds: DataFrame, settings: Settings = DEFAULTS, *measures: Column
         nan_to_null(F.col("outcome_price")).alias("price"),
         nan_to_null(F.col("outcome_point")).alias("point"),
     )
-    return classified.groupBy(*EVENT).agg(*map(F.expr, _conditional_means(settings)), *measures)
 
 
 def _cells(settings: Settings) -> Iterator[tuple[Market, str, str, int]]:
@@ -75,29 +80,45 @@ def _cells(settings: Settings) -> Iterator[tuple[Market, str, str, int]]:
             yield market, side, measure, day
 
 
-def _conditional_means(settings: Settings) -> Iterator[str]:
+def _cell_values(settings: Settings) -> dict[str, str]:
+    """For each wide column, SQL for what a classified quote contributes to it, or null."""
+    values = {}
     for market, side, measure, day in _cells(settings):
         cell = f"market_no = {MARKETS.index(market) + 1} AND days_back = {day} AND is_{side}"
-        name = column_name(market, side, measure, day, settings)
-        yield f"avg(IF({cell}, {measure}, NULL)) AS `{name}`"
+        values[column_name(market, side, measure, day, settings)] = f"IF({cell}, {measure}, NULL)"
+    return values
 
 
-def odds_of_events(odds: DataFrame, events: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """``event_odds`` for only the given, stored events.
+def running_odds(
+    odds: DataFrame, earlier: DataFrame | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """``event_odds`` with the ``sums`` and ``counts`` behind its means, for the events of ``odds``.
 
-    If they are few enough to broadcast, Catalyst moves the join below the aggregate. If not, it
-    stays above, where it shuffles a row per event and not every quote.
+    An ``earlier`` result is added in, so every quote weighs the same and none is read twice.
     """
-    return event_odds(odds, settings).join(events, list(EVENT), "left_semi")
+    cells = _cell_values(settings)
+    totals = _classified(odds, settings).groupBy(*EVENT).agg(
+        F.expr(f"array({', '.join(f'zeroifnull(sum({v}))' for v in cells.values())}) AS sums"),
+        F.expr(f"array({', '.join(f'count({v})' for v in cells.values())}) AS counts"),
+    )
+    if earlier is not None:
+        stored = sieved(earlier, odds, EVENT).alias("stored")
+        added = [
+            f"zip_with(fresh.{name}, coalesce(stored.{name}, array()), (a, b) -> a + zeroifnull(b))"
+            for name in ("sums", "counts")
+        ]
+        joined = totals.alias("fresh").join(stored, list(EVENT), "left")
+        totals = joined.selectExpr(*EVENT, *added).toDF(*totals.columns)
+    means = [f"try_divide(sums[{n}], counts[{n}]) AS `{name}`" for n, name in enumerate(cells)]
+    return totals.selectExpr(*EVENT, *means, "sums", "counts")
 
 
 def with_requests_replaced(
     wide_odds: DataFrame, replacements: DataFrame, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """The wide odds after ``replacements`` have taken the place of all quotes of their requests.
+    """The wide rows that change when ``replacements`` take the place of their requests' quotes.
 
     A wide column depends on a single request, so the other quotes need not be read again.
-    ``wide_odds`` is read twice and should be stored.
     """
     renewed = [F.expr(f"bool_or(days_back = {d}) AS renewed_{d}") for d in settings.lookback_days]
     fresh = event_odds(replacements, settings, *renewed)
@@ -106,8 +127,7 @@ def with_requests_replaced(
         name = column_name(*cell, day, settings)
         values.append(f"IF(renewed_{day}, fresh.`{name}`, stored.`{name}`) AS `{name}`")
     touched = fresh.alias("fresh").join(wide_odds.alias("stored"), list(EVENT), "left")
-    untouched = wide_odds.join(fresh, list(EVENT), "left_anti")
-    return touched.selectExpr(*EVENT, *values).unionByName(untouched)
+    return touched.selectExpr(*EVENT, *values)
 
 
 def closing_lines(wide_odds: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:

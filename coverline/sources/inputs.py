@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from coverline.sources.files import Folder
 from coverline.sources.formats import READERS
 from coverline.sources.schemas import INPUT_TABLES
-from coverline.sources.tables import ParquetFolder
+from coverline.sources.tables import Delivery, ParquetFolder
 
 # The usual size of a Parquet row group, which no more than one task can read.
 SPLIT_BYTES = 128 * 2**20
@@ -53,12 +53,24 @@ class Inputs:
             raise ValueError(f"This job needs {name} as Parquet, not as {self._path(name)}")
         return ParquetFolder(self._path(name), StructType.fromDDL(INPUT_TABLES[name]))
 
-    def fingerprint(self, *names: str) -> str:
-        """A short name for these tables as they now lie, from each file's path, size and age."""
-        paths = [self._path(name) for name in names]
-        files = self.spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
-        digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
-        return files.select(F.format_string("%016x", F.zeroifnull(digest))).first()[0]
+    def fingerprints(self, *names: str) -> dict[str, str]:
+        """A short name for the rows of each table, whatever their order and their files.
+
+        ``fetched_at`` is left out, since it may be no more than the age of a file.
+        """
+
+        def hashes(name: str) -> DataFrame:
+            rows = self.read(name).drop("fetched_at")
+            digest = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns))
+            return rows.select(F.lit(name).alias("name"), digest.cast("decimal(28)").alias("hash"))
+
+        totals = reduce(DataFrame.union, map(hashes, names)).groupBy("name").sum("hash")
+        sums = dict.fromkeys(names, 0) | dict(totals.collect())
+        return {name: f"{int(total) % 2**64:016x}" for name, total in sums.items()}
+
+    def delivery(self, name: str) -> Delivery:
+        """A table's rows as a delivery, so that the same content is taken only once."""
+        return Delivery(self.fingerprints(name)[name])
 
     @cached_property
     def _root(self) -> Folder:

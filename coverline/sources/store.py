@@ -11,6 +11,8 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coverline.operators.hot_keys import splittable_join
+from coverline.operators.sieve import sieved
 from coverline.runtime import run_together, scratch_folder
 from coverline.sources.files import Folder
 from coverline.sources.tables import Delivery, ParquetFolder, Table
@@ -38,6 +40,10 @@ class Screened:
         """Only the rows, usable or not, that meet ``condition``."""
         return replace(self, rows=self.rows.where(condition))
 
+    def with_column(self, name: str, value: Column) -> Screened:
+        """With one more column in the usable rows."""
+        return replace(self, rows=self.rows.withColumn(name, value), columns=[*self.columns, name])
+
     def accepted(self) -> DataFrame:
         """The usable rows."""
         return self.rows.where(F.col(self.reason).isNull()).select(*self.columns)
@@ -58,9 +64,9 @@ class Store:
         self.spark = spark
         self.root = Folder(spark, root or scratch_folder(spark, "store")).absolute_path()
 
-    def table(self, name: str) -> Table:
+    def table(self, name: str, order: Sequence[str] = ()) -> Table:
         """The table of this name, whether or not it has been written."""
-        return Table(self.spark, f"{self.root}/tables/{_checked(name)}")
+        return Table(self.spark, f"{self.root}/tables/{_checked(name)}", order)
 
     def quarantine(self, name: str) -> Table:
         """The table that holds the rows kept out of table ``name``."""
@@ -108,9 +114,18 @@ class Store:
         return dict(zip(tables, run_together(self.spark, writes), strict=True))
 
     def admit(self, name: str, screened: Screened, delivery: Delivery) -> ParquetFolder:
-        """Add a delivery's rejects to the quarantine, once, and stage the rest for the table."""
+        """Add a delivery's rejects to the quarantine, and stage the rest for the table.
+
+        A reject that an earlier delivery held too, whenever it was fetched, is not added again.
+        """
         accepted, rejected = self.stage_apart(name, screened)
-        self.quarantine(name).append(rejected, delivery)
+        quarantine = self.quarantine(name)
+        if quarantine.exists():
+            same = [column for column in rejected.schema.names if column != "fetched_at"]
+            rows = rejected.read(self.spark)
+            known = sieved(quarantine.read(), rows, same)
+            rejected = splittable_join(rows, known, same, "left_anti")
+        quarantine.append(rejected, delivery)
         return accepted
 
     def stage_apart(self, name: str, screened: Screened) -> list[ParquetFolder]:

@@ -8,14 +8,15 @@ written afterwards lists the folders that now make up the table. Nothing is ever
 from __future__ import annotations
 
 import logging
+import posixpath
 import re
 import uuid
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -24,7 +25,7 @@ from coverline.sources.files import Folder
 
 log = logging.getLogger(__name__)
 
-# Every merge adds a little to the cost of reading, so after this many the table is rewritten.
+# Every folder adds a little to the cost of reading, so beyond this many the small ones are folded.
 MAX_PARTS = 32
 
 _ABSOLUTE = re.compile(r"([\w+.-]+:)?/")
@@ -72,12 +73,14 @@ class _Marker:
 class Table:
     """A table with one writer at a time and any number of readers.
 
-    Writes take a DataFrame, or a ``ParquetFolder`` that is then used where it lies.
+    Writes take a DataFrame, or a ``ParquetFolder`` that is then used where it lies. Rewritten
+    folders are sorted by ``order``, so that filters on its first column go on skipping files.
     """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, order: Sequence[str] = ()) -> None:
         self.spark = spark
         self.path = path
+        self.order = order
         self._markers = Folder(spark, f"{path}/markers")
         # Markers name the store's own folders from here, so that a store can be copied elsewhere.
         self._parent = f"{path.rpartition('/')[0]}/"
@@ -105,12 +108,18 @@ class Table:
         data = f"{self.path}/data"
         return [f"{data}/{name}" for name in Folder(self.spark, data).names()]
 
-    def read(self, revision: int | None = None) -> DataFrame:
-        """The rows as of the last completed write, or of an earlier one."""
-        return self._rows(self._marker(revision)).drop("_revision")
+    def read(self, revision: int | None = None, keys_where: Column | None = None) -> DataFrame:
+        """The rows as of the last completed write, or of an earlier one.
+
+        ``keys_where`` is a filter on the keys of the upserts, which then reaches every scan.
+        """
+        return self._rows(self._marker(revision), keys_where).drop("_revision")
 
     def read_since(self, revision: int) -> DataFrame:
-        """The rows that upserts brought after ``revision``, which must be ``settled`` or later."""
+        """The rows that upserts brought after ``revision``, which must be ``settled`` or later.
+
+        Earlier ones come too if they have been folded together with these.
+        """
         marker = self._marker()
         marker.parts = [part for part in marker.parts if part.revision > revision]
         return self._rows(marker).drop("_revision") if marker.parts else self.read().limit(0)
@@ -124,6 +133,18 @@ class Table:
         marker = _Marker(self.revision) if sports is None else self._marker()
         self._commit(marker, rows, sports=list(sports or ()))
 
+    def start_as(self, other: Table) -> None:
+        """Make this table hold the rows of another in the same store, by sharing its folders."""
+
+        def from_here(path: str) -> str:
+            return posixpath.relpath(other._parent + path, self._parent)
+
+        marker = replace(other._marker(), revision=self.revision + 1, deliveries={})
+        for age, part in enumerate(reversed(marker.parts)):
+            part.revision = marker.revision - age
+            part.paths = [path if _ABSOLUTE.match(path) else from_here(path) for path in part.paths]
+        self._publish(marker)
+
     def append(self, rows: DataFrame | ParquetFolder, delivery: Delivery | None = None) -> None:
         """Add rows, matching columns by name. Columns that either side lacks read as null."""
         if delivery is None or not self.has_taken(delivery):
@@ -142,12 +163,16 @@ class Table:
     def compact(self) -> None:
         """Rewrite the table as one folder, remembering the deliveries that it has taken."""
         marker = self._marker()
-        self._commit(_Marker(marker.revision, deliveries=marker.deliveries), self.read())
+        rows = self._clustered(self.read())
+        self._commit(_Marker(marker.revision, deliveries=marker.deliveries), rows)
 
     def has_taken(self, delivery: Delivery) -> bool:
         """Whether this delivery, or a later one of its source, is already in the table."""
-        last = self._marker().deliveries.get(delivery.source)
-        return last is not None and last["number"] >= delivery.number
+        return self.last_taken(delivery.source) >= delivery.number
+
+    def last_taken(self, source: str) -> int:
+        """The number of the source's last delivery in the table, or -1."""
+        return self._marker().deliveries.get(source, {"number": -1})["number"]
 
     def delivered(self, delivery: Delivery) -> DataFrame:
         """The rows that the last delivery of this source brought."""
@@ -159,6 +184,8 @@ class Table:
         """The table as an upsert left it, with ``origin``: kept, replaced or inserted."""
         marker = self._marker_after(delivery)
         keys = marker.parts[-1].keys
+        if not keys:
+            raise ValueError(f"Delivery {delivery.source} was not merged into {self.path} by key")
         kept = self._rows(marker).where(f"_revision < {marker.revision}").drop("_revision")
         known = self.read(marker.revision - 1).select(*keys, F.lit("replaced").alias("origin"))
         delivered = splittable_join(self.delivered(delivery), known.distinct(), keys, "left")
@@ -192,10 +219,35 @@ class Table:
         if delivery is not None:
             taken = {"number": delivery.number, "revision": marker.revision}
             marker.deliveries[delivery.source] = taken
+        self._publish(marker)
+        if sum(len(part.paths) for part in marker.parts) > MAX_PARTS:
+            self._fold(marker)
+
+    def _publish(self, marker: _Marker) -> None:
         self._markers.create_json(f"{marker.revision}.json", asdict(marker))
         log.info("Wrote revision %d of %s", marker.revision, self.path)
-        if len(marker.parts) > MAX_PARTS:
+
+    def _fold(self, marker: _Marker) -> None:
+        """Rewrite the latest folders as one, sparing each that outweighs all later ones together.
+
+        So a row is rewritten only when its folder at least doubles.
+        """
+        folders = [replace(part, paths=[path]) for part in marker.parts for path in part.paths]
+        sizes = [Folder(self.spark, *self._paths(folder)).size() for folder in folders]
+        outweighed = (n for n, size in enumerate(sizes) if size <= sum(sizes[n + 1 :]))
+        spared = next(outweighed, len(folders) - 2)
+        latest, keys = replace(marker, parts=folders[spared:]), folders[-1].keys
+        if any(folder.keys != keys or folder.sports for folder in latest.parts) or not spared:
             self.compact()
+            return
+        rows = self._rows(latest).drop("_revision")
+        if keys:
+            removed = self._scan(latest, latest.parts).where("_deleted").select(*keys, "_deleted")
+            rows = rows.unionByName(removed.distinct(), allowMissingColumns=True)
+        self._commit(replace(marker, parts=folders[:spared]), self._clustered(rows), keys=keys)
+
+    def _clustered(self, rows: DataFrame) -> DataFrame:
+        return rows.orderBy(*self.order) if self.order else rows
 
     def _marker(self, revision: int | None = None) -> _Marker:
         revision = self.revision if revision is None else revision
@@ -207,13 +259,14 @@ class Table:
     def _marker_after(self, delivery: Delivery) -> _Marker:
         return self._marker(self._marker().deliveries[delivery.source]["revision"])
 
-    def _rows(self, marker: _Marker) -> DataFrame:
+    def _rows(self, marker: _Marker, keys_where: Column | None = None) -> DataFrame:
         """The rows of all parts that no later part supersedes, with the ``_revision`` of each."""
-        rows = self._unmerged(marker)
+        wanted = F.lit(True) if keys_where is None else keys_where
+        rows = self._unmerged(marker).where(wanted)
         merges = [part for part in marker.parts[1:] if part.keys]
         for keys in sorted({tuple(part.keys) for part in merges}):
             merged = self._scan(marker, [part for part in merges if tuple(part.keys) == keys])
-            newest = merged.groupBy(*keys).agg(F.max("_revision").alias("_newest"))
+            newest = merged.where(wanted).groupBy(*keys).agg(F.max("_revision").alias("_newest"))
             rows = splittable_join(rows, newest, keys, "left_anti", also="_revision < _newest")
         return rows.drop("_deleted")
 

@@ -1,15 +1,15 @@
-"""Building, refreshing and querying the bronze, silver and gold tables of a store."""
+"""Building, merging into and querying the bronze, silver and gold tables of a store."""
 
 from __future__ import annotations
 
 import re
 from collections.abc import Callable, Sequence
-from contextlib import ExitStack
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from coverline.operators.sieve import sieved
 from coverline.plans import catalog, events, features, games, matching, odds, scores, wide_odds
 from coverline.plans.history import History
 from coverline.runtime import materialize, run_together
@@ -26,9 +26,7 @@ BRONZE_TABLES = {
 }
 SILVER_TABLES = ("silver_events_lookup", "silver_event_scores", "silver_event_odds")
 GOLD_TABLE = "gold_team_games"
-
-LANDED_TABLES = ("score_pages", "extra_probes", "event_responses", "odds_responses")
-MATCHING_TABLES = ("team_crosswalk", "event_overrides")
+RUNNING_ODDS_TABLE = "running_event_odds"
 
 
 def landed_events(inputs: Inputs, kickoffs: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -58,10 +56,11 @@ def build_bronze(inputs: Inputs, store: Store, settings: Settings = DEFAULTS) ->
 def build_silver(history: History, store: Store) -> None:
     """Write the lookup, the event scores and the wide odds."""
     write_odds = partial(store.save, "silver_event_odds", history.event_odds, history.inputs.sports)
-    run_together(store.spark, [partial(_build_results, history, store), write_odds])
+    run_together(store.spark, [partial(build_results, history, store), write_odds])
 
 
-def _build_results(history: History, store: Store) -> None:
+def build_results(history: History, store: Store) -> None:
+    """Write the lookup and the event scores."""
     lookup = store.save("silver_events_lookup", history.lookup, history.inputs.sports)
     results = matching.event_scores(history["team_scores"], lookup, history.settings)
     store.save("silver_event_scores", results, history.inputs.sports)
@@ -111,12 +110,12 @@ def merge_scores(
 
 
 def merge_events(
-    inputs: Inputs, store: Store, delivery: Delivery, settings: Settings = DEFAULTS
+    inputs: Inputs, store: Store, pages: Delivery, delivery: Delivery, settings: Settings = DEFAULTS
 ) -> None:
-    """After ``merge_scores``, add or replace the events near the delivered kickoffs."""
+    """Add or replace the events near the kickoffs of ``pages``, which ``merge_scores`` took."""
     table = store.table("bronze_events")
     if not table.has_taken(delivery):
-        found = landed_events(inputs, store.table("bronze_scores").delivered(delivery), settings)
+        found = landed_events(inputs, store.table("bronze_scores").delivered(pages), settings)
         table.upsert(found, events.FEED_EVENT, delivery)
 
 
@@ -132,53 +131,29 @@ def merge_odds(
         table.upsert(store.admit("bronze_odds", replacements, delivery), odds.REQUEST, delivery)
 
 
-def refresh(inputs: Inputs, store: Store, settings: Settings = DEFAULTS) -> str:
-    """Merge a delivery into the bronze tables and publish silver and gold; returns the version.
-
-    The version is named after the delivery's files, so the same delivery is published only once,
-    and a run after a stop skips the merges that had completed. A store without bronze tables
-    starts from the history in ``inputs``, whose files it uses in place.
-    """
-    delivery = Delivery(inputs.fingerprint(*LANDED_TABLES, *MATCHING_TABLES))
-    version = f"{settings.data_version}-{delivery.source}"
-
-    def refresh_results(draft: Store) -> None:
-        merge_scores(inputs, store, delivery, settings)
-        merge_events(inputs, store, delivery, settings)
-        merged = {name: store.read(BRONZE_TABLES[name]) for name in ("team_scores", "feed_events")}
-        _build_results(History(inputs, settings, merged), draft)
-
-    def refresh_odds(draft: Store) -> None:
-        merge_odds(inputs, store, delivery, settings)
-        draft.save("silver_event_odds", _current_wide_odds(store, settings))
+def append_odds(inputs: Inputs, store: Store, settings: Settings = DEFAULTS) -> Delivery:
+    """Append the quotes of the responses not taken before, and add them to the running wide odds.
 
-    def build(draft: Store) -> dict:
-        for source, name in BRONZE_TABLES.items():
-            if not store.table(name).exists():
-                store.table(name).replace(inputs.location(source))
-        run_together(store.spark, [partial(refresh_results, draft), partial(refresh_odds, draft)])
-        draft.save(GOLD_TABLE, graded_games(draft, settings))
-        return {"odds_revision": store.table("bronze_odds").revision, "settings": repr(settings)}
-
-    store.publish(version, build)
-    return version
-
-
-def _current_wide_odds(store: Store, settings: Settings) -> DataFrame:
-    """The wide odds from before the merges, with the merged requests put in.
-
-    They come from the last version, so the stored quotes are not read at all, unless that version
-    had other settings or the quotes have since changed by more than merges.
+    The appended quotes are their own record of what was taken, so a delivery that was touched,
+    copied or has grown counts each response once. Returns the batch last added to the wide odds.
     """
-    quotes, versions = store.table("bronze_odds"), store.versions()
-    notes = store.notes(versions[-1]) if versions else {}
-    if notes.get("settings") == repr(settings) and notes["odds_revision"] >= quotes.settled:
-        revision = notes["odds_revision"]
-        earlier = store.version(versions[-1]).read("silver_event_odds")
-    else:
-        revision = quotes.settled
-        earlier = materialize(wide_odds.event_odds(quotes.read(revision), settings))
-    return wide_odds.with_requests_replaced(earlier, quotes.read_since(revision), settings)
+    quotes, wide = store.table("appended_odds"), store.table(RUNNING_ODDS_TABLE)
+    if not wide.exists():
+        wide.replace(wide_odds.running_odds(inputs.read("odds_quotes"), settings=settings))
+    delivery = inputs.delivery("odds_responses")
+    if not quotes.has_taken(delivery):
+        responses, response = inputs.landed("odds_responses"), ["response_id", *odds.REQUEST]
+        if quotes.exists():
+            taken = sieved(quotes.read().select(response), responses, response)
+            responses = responses.join(taken.distinct(), response, "left_anti")
+        parsed = odds.quotes(odds.answers(responses, settings))
+        numbered = parsed.with_column("batch_no", F.lit(quotes.revision + 1))
+        quotes.append(store.admit("appended_odds", numbered, delivery), delivery)
+    batch = Delivery("appended", quotes.revision)
+    if not wide.has_taken(batch):
+        fresh = quotes.read().where(F.col("batch_no") > wide.last_taken(batch.source))
+        wide.upsert(wide_odds.running_odds(fresh, wide.read(), settings), odds.EVENT, batch)
+    return batch
 
 
 def graded_games(store: Store, settings: Settings = DEFAULTS) -> DataFrame:
@@ -209,8 +184,16 @@ def latest_silver(store: Store, settings: Settings = DEFAULTS) -> Store | None:
     return store if set(SILVER_TABLES) <= set(store.table_names()) else None
 
 
-def run_query(store: Store, query: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Run a named query, or SQL over them and over the tables of the store and its last version."""
+def run_query(
+    store: Store, query: str, settings: Settings = DEFAULTS, version: str | None = None
+) -> DataFrame:
+    """Run a named query, or a SQL query over them and over stored tables.
+
+    With a ``version`` it sees exactly that version's tables, which never change. Without one, it
+    sees those of the store and of its latest version.
+    """
+    if version is not None:
+        store = store.version(version)
     current = latest_silver(store, settings) or store
     if len(query.split()) <= 1:
         if query not in NAMED_QUERIES:
@@ -220,9 +203,10 @@ def run_query(store: Store, query: str, settings: Settings = DEFAULTS) -> DataFr
     homes = {name: home for home in (store, current) for name in home.table_names()}
     views = {name: home.read(name) for name, home in homes.items() if name.lower() in query.lower()}
     views |= {name: NAMED_QUERIES[name](current, settings) for name in words & set(NAMED_QUERIES)}
-    # The views go once the query is resolved, so that no later query reads this store by mistake.
-    with ExitStack() as registered:
-        for name, rows in views.items():
-            rows.createOrReplaceTempView(f"`{name}`")
-            registered.callback(store.spark.catalog.dropTempView, name)
+    if not views:
         return store.spark.sql(query)
+    # As common tables the names hold for this query alone, and the session's views are untouched.
+    common = ", ".join(f"`{name}` AS (SELECT * FROM {{t{n}}})" for n, name in enumerate(views))
+    body = query.strip().rstrip(";").replace("{", "{{").replace("}", "}}")
+    tables = {f"t{n}": rows for n, rows in enumerate(views.values())}
+    return store.spark.sql(f"WITH {common} (\n{body}\n)", **tables)

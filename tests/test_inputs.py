@@ -47,13 +47,16 @@ def test_fetched_files_are_tagged_from_their_paths(spark, tmp_path):
     ]
 
 
-def test_the_fingerprint_changes_only_with_the_named_files(spark, tmp_path):
-    inputs = Inputs(spark, write_inputs(tmp_path))
-    before = inputs.fingerprint("score_pages")
-    os.utime(tmp_path / "odds_quotes.parquet", (0, 1))
-    assert inputs.fingerprint("score_pages") == before
-    os.utime(tmp_path / "score_pages.parquet", (0, 1))
-    assert inputs.fingerprint("score_pages") != before
+def test_a_delivery_is_named_by_its_rows_and_not_by_its_files(spark, tmp_path):
+    def delivery(folder, *bodies, **other):
+        pages = [{"page_id": len(body), "html": body} | other for body in bodies]
+        inputs = Inputs(spark, write_inputs(tmp_path / folder, score_pages=pages))
+        return inputs.delivery("score_pages")
+
+    first = delivery("first", "a", "bb")
+    assert delivery("copied", "bb", "a", fetched_at=at("2025-01-01")) == first
+    others = {delivery("edited", "a", "bc"), delivery("short", "a"), delivery("none")}
+    assert len(others - {first}) == 3
 
 
 def test_a_cluster_must_name_its_shared_folder():

@@ -84,6 +84,38 @@ def test_origin_tells_kept_replaced_and_inserted_apart(store, frame):
     assert origins == [(1, "kept"), (2, "replaced"), (3, "inserted")]
     assert rows_of(table.read_since(table.settled), "id") == [(2,), (3,)]
     assert table.read_with_superseded().count() == 5
+    table.append(frame(("a", 4, "z")), Delivery("week 2"))
+    with pytest.raises(ValueError, match="by key"):
+        table.with_origin(Delivery("week 2"))
+
+
+@pytest.mark.parametrize("by_key", [True, False])
+def test_small_folders_are_folded_without_rewriting_a_large_one(store, frame, monkeypatch, by_key):
+    monkeypatch.setattr(tables, "MAX_PARTS", 3)
+    table = store.table("games", order=["id"])
+    table.replace(store.spark.range(20_000).selectExpr("'a' sport", "int(id) id", "'old' value"))
+    (base,) = table.live_paths()
+    for number in range(6):
+        rows = frame(("a", number % 4, str(number)))
+        if by_key:
+            table.upsert(rows.withColumn("_deleted", F.lit(number in (0, 2))), ["id"])
+        else:
+            table.append(rows)
+    assert table.live_paths()[0] == base and len(table.live_paths()) <= 3
+    values = "".join(value for (value,) in rows_of(table.read().where("id < 4"), "value"))
+    assert values == ("345" if by_key else "012345" + "old" * 4)
+
+
+def test_a_table_can_start_as_another_and_then_go_its_own_way(spark, store, frame, tmp_path):
+    first, second = store.table("first"), store.table("second")
+    first.replace(frame(("a", 1, "x"), ("a", 2, "x"), ("a", 3, "x")))
+    first.upsert(frame(("a", 1, "y"), ("a", 2, "y")), ["id"])
+    second.start_as(first)
+    second.upsert(frame(("a", 2, "z")), ["id"])
+    copy = Store(spark, str(shutil.copytree(tmp_path / "a store", tmp_path / "copy")))
+    assert rows_of(copy.read("first"), "id", "value") == [(1, "y"), (2, "y"), (3, "x")]
+    assert rows_of(copy.read("second"), "id", "value") == [(1, "y"), (2, "z"), (3, "x")]
+    assert all("/copy/" in path for path in copy.read("second").inputFiles())
 
 
 def test_appends_match_columns_by_name_and_refuse_a_changed_type(store, frame):

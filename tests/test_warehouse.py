@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import json
+import os
+import shutil
+
 import pyarrow.parquet as pq
 import pytest
 
 from coverline import warehouse
 from coverline.jobs import sql, upkeep
-from coverline.plans import wide_odds
+from coverline.plans.history import History
+from coverline.sources.inputs import Inputs
 from coverline.sources.schemas import INPUT_TABLES
 from coverline.sources.store import Store
 from tests.support import assert_matches_sql, assert_same_rows, rows_of, run_sql, write_inputs
@@ -79,30 +84,104 @@ def test_the_next_run_finishes_a_stopped_refresh(spark, sample, tmp_path, monkey
     assert store.table("bronze_odds").revision == 2
 
 
-def test_a_later_refresh_patches_the_last_wide_odds_and_equals_a_rebuild(
-    spark, sample, tmp_path, monkeypatch
+def sample_tables(sample):
+    return {name: pq.read_table(f"{sample}/{name}.parquet").to_pylist() for name in INPUT_TABLES}
+
+
+def assert_equals_a_rebuild(store, folder):
+    bronze = {source: store.read(name) for source, name in warehouse.BRONZE_TABLES.items()}
+    whole = History(Inputs(store.spark, folder), instead=bronze)
+    rebuilt = (whole.lookup, whole.event_scores, whole.event_odds, whole.team_games)
+    for name, rows in zip((*warehouse.SILVER_TABLES, warehouse.GOLD_TABLE), rebuilt, strict=True):
+        assert_same_rows(rows_of(store.version(store.versions()[-1]).read(name)), rows_of(rows))
+
+
+def test_later_refreshes_write_only_what_changed_and_equal_a_rebuild(spark, sample, tmp_path):
+    tables, store = sample_tables(sample), Store(spark, str(tmp_path / "store"))
+    landed = ("score_pages", "event_responses", "odds_responses")
+    for week in (0, 1):
+        half = {name: tables[name][week::2] for name in landed}
+        folder = write_inputs(tmp_path / f"week{week}", **tables | half)
+        upkeep.weekly_refresh(spark, folder, store.root)
+    assert_equals_a_rebuild(store, folder)
+
+    first, second, *others = tables["team_crosswalk"]
+    by_hand = {
+        "team_crosswalk": [first | {"sports_odds_name": second["sports_odds_name"]}, *others],
+        "event_overrides": tables["event_overrides"][::2],
+    }
+    folder = write_inputs(tmp_path / "edited", **tables | half | by_hand)
+    assert not upkeep.version_diff(spark, folder, store.root).isEmpty()
+    assert_equals_a_rebuild(store, folder)
+    before, after = (store.version(v).table(warehouse.GOLD_TABLE) for v in store.versions()[-2:])
+    (written,) = after.written_paths()
+    assert set(before.read().inputFiles()) < set(after.read().inputFiles())
+    assert spark.read.parquet(written).where("_deleted IS NULL").count() < after.read().count()
+
+    def lookups(version=None):
+        query = "SELECT count(*) FROM silver_events_lookup"
+        return upkeep.run_sql_query(spark, folder, store.root, query=query, version=version).first()
+
+    sizes = [store.version(v).read("silver_events_lookup").count() for v in store.versions()]
+    assert (lookups(store.versions()[1]), lookups()) == ((sizes[1],), (sizes[2],))
+    assert sizes[1] != sizes[2]
+
+
+def test_a_touched_copied_or_grown_delivery_is_merged_once(spark, sample, tmp_path):
+    store, tables = Store(spark, str(tmp_path / "store")), sample_tables(sample)
+    upkeep.weekly_refresh(spark, sample, store.root)
+    rejects = rows_of(store.quarantine("bronze_odds").read())
+    copy = shutil.copytree(sample, tmp_path / "copy")
+    os.utime(copy / "odds_responses.parquet", (0, 1))
+    assert_matches_sql(upkeep.version_diff(spark, str(copy), store.root), "version_diff", sample)
+    assert len(store.versions()) == 1
+
+    torn = tables["odds_responses"][0] | {"response_id": -1, "body": "{"}
+    grown = write_inputs(tmp_path / "grown", odds_responses=[torn, *tables["odds_responses"]])
+    upkeep.upsert_odds(spark, grown, store.root)
+    assert rejects and rows_of(store.quarantine("bronze_odds").read())[1:] == rejects
+
+
+def test_appended_responses_count_once_and_no_stored_quote_is_read_again(
+    spark, tmp_path, monkeypatch
 ):
-    tables = {name: pq.read_table(f"{sample}/{name}.parquet").to_pylist() for name in INPUT_TABLES}
-    responses = sorted(tables["odds_responses"], key=lambda response: response["event_id"])
-    half = len(responses) // 2
-    weeks = [
-        write_inputs(tmp_path / name, **tables | {"odds_responses": part})
-        for name, part in (("week1", responses[:half]), ("week2", responses[half:]))
-    ]
-    store = Store(spark, str(tmp_path / "store"))
-    upkeep.weekly_refresh(spark, weeks[0], store.root)
-
-    averaged_events = set()
-    event_odds = wide_odds.event_odds
-
-    def recording(quotes, *arguments):
-        averaged_events.update(event_id for (event_id,) in rows_of(quotes, "event_id"))
-        return event_odds(quotes, *arguments)
-
-    monkeypatch.setattr(wide_odds, "event_odds", recording)
-    changes = upkeep.version_diff(spark, weeks[1], store.root)
-    second_week = {response["event_id"] for response in responses[half:]}
-    assert set() < averaged_events <= second_week
-    assert set() < {event_id for (event_id,) in rows_of(changes, "event_id")} <= second_week
-    carried = store.version(store.versions()[-1]).read("silver_event_odds")
-    assert_same_rows(rows_of(carried), rows_of(wide_odds.event_odds(store.read("bronze_odds"))))
+    def response(number, event_id, price):
+        market = {"key": "h2h", "outcomes": [{"name": "Owls", "price": price}]}
+        book = {"key": "draftkings", "title": "DraftKings", "markets": [market]}
+        body = json.dumps({"data": {"home_team": "Owls", "bookmakers": [book]}})
+        return request | {"response_id": number, "event_id": event_id, "body": body}
+
+    def refreshed(folder, *responses, **tables):
+        inputs = write_inputs(tmp_path / folder, odds_responses=responses, **tables)
+        wide = upkeep.refresh_event_odds(spark, inputs, f"{tmp_path}/store")
+        return rows_of(wide, "event_id", "home_h2h_draftkings_db0", "origin")
+
+    def stop(*_):
+        raise InterruptedError
+
+    request = {"sport": "pro", "event_id": "e1", "days_back": 0}
+    stored = request | {"bookmaker_title": "DraftKings", "market_key": "h2h", "outcome_price": 2.0}
+    stored |= {"home_team": "Owls", "outcome_name": "Owls"}
+    landed = [response(1, "e1", 4.0), response(2, "e2", 5.0), response(3, "e1", 6.0)]
+    assert refreshed("first", landed[0], odds_quotes=[stored]) == [("e1", 3.0, "updated")]
+    assert refreshed("copied", landed[0]) == [("e1", 3.0, "updated")]
+    assert refreshed("grown", *landed[:2]) == [("e1", 3.0, "kept"), ("e2", 5.0, "inserted")]
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(warehouse.wide_odds, "running_odds", stop)
+        refreshed("stopped", *landed)
+    resumed = refreshed("grown since", *landed, response(4, "e2", 7.0))
+    assert resumed == [("e1", 4.0, "updated"), ("e2", 6.0, "updated")]
+
+
+def test_merging_odds_is_right_after_appending_them_in_the_same_store(spark, sample, tmp_path):
+    for name in ("refresh_event_odds", "upsert_odds", "refresh_event_odds"):
+        assert_matches_sql(getattr(upkeep, name)(spark, sample, str(tmp_path)), name, sample)
+
+
+def test_a_query_leaves_the_sessions_own_views_alone(spark, tmp_path):
+    store = Store(spark, str(tmp_path))
+    store.save("numbers", spark.range(3))
+    spark.range(7).createOrReplaceTempView("numbers")
+    query = "WITH n AS (SELECT id, '{}' FROM numbers) SELECT * FROM n ORDER BY id DESC -- last;"
+    assert warehouse.run_query(store, query).collect() == [(2, "{}"), (1, "{}"), (0, "{}")]
+    assert spark.table("numbers").count() == 7
