@@ -63,7 +63,7 @@ def stream_team_form(
     """Keep each team's winning form ready for its next game as results arrive."""
     store = Store(spark, store_dir)
     scores = read_stream(Inputs(spark, input_dir), "team_scores", store)
-    return ingest.team_form(scores, store, settings).catch_up()
+    return ingest.team_form(scores, store, settings).catch_up().drop("recent")
 
 
 def stream_latest_board(

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from coverline.functions.times import format_iso
-from coverline.operators.hot_keys import without_copies
 from coverline.plans.catalog import team_names
 from coverline.plans.odds import EVENT
 from coverline.plans.scores import with_odds_history
@@ -25,7 +24,7 @@ def event_sides(events: DataFrame) -> DataFrame:
 
 def named_games(scores: DataFrame, names: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Each team's distinct games under each of its ``names``, with the kickoff as ISO text."""
-    games = without_copies(with_odds_history(scores, settings).select(*TEAM_GAME))
+    games = with_odds_history(scores, settings).select(*TEAM_GAME).distinct()
     return games.join(names, ["sport", "team"]).select(
         "sport", "season", "team", "team_name",
         F.col("kickoff_datetime").alias("event_start"),
@@ -39,7 +38,7 @@ def named_events(events: DataFrame) -> DataFrame:
 
 
 def matches(games: DataFrame, events: DataFrame) -> DataFrame:
-    """Pair ``named_games`` with ``named_events`` in one equi-join. Either may be a stream."""
+    """Pair ``named_games`` with ``named_events`` in one equi-join."""
     return games.join(events, list(MATCH_KEY)).select(*LOOKUP_COLUMNS)
 
 

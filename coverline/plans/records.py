@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from coverline.functions.numbers import flag, is_payable, parse_score
-from coverline.functions.times import DAY, time_block
+from coverline.functions.times import YEAR, time_block
 from coverline.operators.latest import latest_per_key
 from coverline.operators.sequences import with_adjacent_runs, with_run_numbers
 from coverline.plans.games import TEAM, TEAM_ORDER, regular_season
@@ -86,10 +86,10 @@ def cover_streaks(games: DataFrame) -> DataFrame:
 
     A game without a line ends a run and belongs to none.
     """
-    day = time_block(F.col("event_start"), DAY)
+    year = time_block(F.col("event_start"), YEAR)
     graded_start = F.when(F.col("team_win_ats").isNotNull(), F.col("event_start"))
     streaks = (
-        with_run_numbers(games, TEAM, TEAM_ORDER, day, "team_win_ats")
+        with_run_numbers(games, TEAM, TEAM_ORDER, year, "team_win_ats")
         .where("run_no > 0")
         .groupBy(*TEAM, "run_no")
         .agg(
@@ -122,27 +122,50 @@ def decided_games(scores: DataFrame, settings: Settings = DEFAULTS) -> DataFrame
     return regular_season(scores, settings).select(*TEAM, "kickoff_datetime", *parsed).dropna()
 
 
-def one_report_per_game(decided: DataFrame) -> DataFrame:
-    """Of differing reports on a team's game, the one with the highest scores."""
-    return latest_per_key(decided, [*TEAM, "kickoff_datetime"], ["team_score", "opponent_score"])
+def best_report_won() -> Column:
+    """Aggregates a game's reports: ``won`` by the one with the highest scores."""
+    # Both scores as one number, which Spark can aggregate without sorting.
+    best = F.max(F.col("team_score").cast("bigint") * 2**32 + (F.col("opponent_score") + 2**31))
+    return flag(F.shiftright(best, 32) > F.pmod(best, F.lit(2**32)) - 2**31).alias("won")
 
 
-def current_form(decided: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Each team's number of games, and the share of the latest ones that it won."""
-    games = one_report_per_game(decided)
+def current_form(
+    reported: DataFrame, earlier: DataFrame | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """The form of the teams in ``reported(sport, team, kickoff_datetime, won, is_new)``.
+
+    That is their number of games, the share of the latest ones that they won, and those ``recent``
+    games themselves. Games are never withdrawn, so an ``earlier`` form is all that must be known
+    of the history.
+    """
+    games = reported.selectExpr(*TEAM, "kickoff_datetime", "won", "bigint(is_new) AS games")
+    games = games.withColumn("is_fresh", F.lit(True))
+    if earlier is not None:
+        remembered = (
+            earlier.join(reported.select(*TEAM).distinct(), list(TEAM))
+            .select(*TEAM, "games", F.posexplode("recent").alias("age", "game"))
+            .selectExpr(*TEAM, "game.*", "IF(age = 0, games, 0)", "false")
+        )
+        games = games.union(remembered)
     age = F.row_number().over(Window.partitionBy(*TEAM).orderBy(F.desc("kickoff_datetime")))
-    won = flag(F.col("team_score") > F.col("opponent_score"))
+    latest_first = F.sort_array(F.collect_list(F.struct("kickoff_datetime", "won")), asc=False)
+    recent = (
+        latest_per_key(games, [*TEAM, "kickoff_datetime"], ["is_fresh"])
+        .withColumn("age", age)
+        .where(F.col("age") <= max(settings.form_windows))
+        .groupBy(*TEAM)
+        .agg(latest_first.alias("recent"))
+    )
 
-    def share_won(length: int) -> Column:
-        share = F.avg(F.when(F.col("age") <= length, won))
-        return F.when(F.count("*") >= length, share).alias(f"team_win_window_{length}")
+    def share_won(length: int) -> str:
+        wins = " + ".join(f"get(recent, {n}).won" for n in range(length))
+        return f"({wins}) / {length} AS team_win_window_{length}"
 
-    shares = map(share_won, settings.form_windows)
-    recent = games.withColumn("age", age).where(F.col("age") <= max(settings.form_windows))
-    totals = games.groupBy(*TEAM).agg(
-        F.count("*").alias("games"), F.max("kickoff_datetime").alias("last_kickoff")
+    totals = games.groupBy(*TEAM).agg(F.sum("games").alias("games"))
+    return totals.join(recent, list(TEAM)).selectExpr(
+        *TEAM, "games", "recent[0].kickoff_datetime AS last_kickoff",
+        *map(share_won, settings.form_windows), "recent",
     )
-    return totals.join(recent.groupBy(*TEAM).agg(*shares), list(TEAM))
 
 
 def fade_home_backtest(matchups: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:

@@ -14,7 +14,7 @@ from coverline.functions.times import (
     time_block,
     whole_seconds,
 )
-from coverline.operators.hot_keys import splittable_join, with_key_summary, without_copies
+from coverline.operators.hot_keys import splittable_join, with_key_summary
 from coverline.operators.latest import latest_per_key
 from coverline.operators.sequences import with_neighbours
 from coverline.plans.odds import EVENT, REQUEST, with_lookbacks
@@ -75,16 +75,19 @@ def best_prices(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def _least_per_bookmaker(snapshots: DataFrame, *carried: str) -> DataFrame:
-    """Unpack ``spreads``. A snapshot may list a bookmaker twice, and may itself come twice."""
-    columns = (*EVENT, *SNAPSHOT_ORDER, *carried)
-    entries = snapshots.select(*columns, F.inline_outer("spreads")).where("line IS NOT NULL")
-    return entries.groupBy(*columns, "bookmaker_key").agg(F.min("line").alias("line"))
+def home_spreads(snapshots: DataFrame, *carried: str) -> DataFrame:
+    """Each snapshot with its odds cut down to the home ``spreads``. It may be a stream."""
+    return snapshots.select(*EVENT, *SNAPSHOT_ORDER, *carried, _home_spreads().alias("spreads"))
+
 
+def spread_readings(polls: DataFrame, *carried: str) -> DataFrame:
+    """From ``home_spreads``, the least ``line`` of each snapshot and bookmaker that has one.
 
-def spread_readings(snapshots: DataFrame) -> DataFrame:
-    """One home spread, as ``line``, for each snapshot and bookmaker that has one."""
-    return _least_per_bookmaker(snapshots.withColumn("spreads", _home_spreads()))
+    A snapshot may list a bookmaker twice, and may itself come twice.
+    """
+    columns = (*EVENT, *SNAPSHOT_ORDER, *carried)
+    entries = polls.select(*columns, F.inline_outer("spreads")).where("line IS NOT NULL")
+    return entries.groupBy(*columns, "bookmaker_key").agg(F.min("line").alias("line"))
 
 
 def with_previous_reading(readings: DataFrame) -> DataFrame:
@@ -102,8 +105,7 @@ def with_previous_reading(readings: DataFrame) -> DataFrame:
 
 def time_weighted_lines(snapshots: DataFrame) -> DataFrame:
     """Each bookmaker's home spread averaged over the time that it stood before the start."""
-    spreads = _home_spreads().alias("spreads")
-    polls = snapshots.select(*EVENT, *SNAPSHOT_ORDER, "commence_time", spreads)
+    polls = home_spreads(snapshots, "commence_time")
     start = F.max_by("commence_time", F.struct(*SNAPSHOT_ORDER))
     with_start = with_key_summary(polls, EVENT, "snapshot_time", start=start)
     early = with_start.where("snapshot_time < start")
@@ -117,7 +119,7 @@ def time_weighted_lines(snapshots: DataFrame) -> DataFrame:
     until_last = F.sum(F.col("previous_line") * stood(F.col("previous_time"), time))
     line_seconds = F.zeroifnull(until_last) + last_line * stood(F.max(time), F.max("start"))
     return (
-        with_previous_reading(_least_per_bookmaker(kept, "start"))
+        with_previous_reading(spread_readings(kept, "start"))
         .groupBy(*SERIES)
         .agg(
             F.count("*").alias("readings"),
@@ -175,26 +177,28 @@ def latest_board(snapshots: DataFrame) -> DataFrame:
     return latest_per_key(quotes, BOARD_KEY, [*SNAPSHOT_ORDER, "outcome_price", "outcome_point"])
 
 
-def feed_health(snapshots: DataFrame, late_after_seconds: int = 600) -> DataFrame:
-    """Volume, empty snapshots and delays per sport and hour. ``snapshots`` may be a stream."""
+def poll_health(snapshots: DataFrame, late_after_seconds: int = 600) -> DataFrame:
+    """What each snapshot adds to the health of its sport and hour. It may be a stream."""
     markets = "flatten(array_compact(bookmakers.markets))"
     outcomes = F.expr(f"coalesce(array_size(flatten(array_compact({markets}.outcomes))), 0)")
-    polls = snapshots.select(
+    delay = whole_seconds(F.col("snapshot_time"), F.col("received_at"))
+    return snapshots.withColumn("outcomes", outcomes).select(
         "snapshot_id", "sport",
         hour_start(F.col("snapshot_time")).alias("hour_start"),
-        outcomes.alias("outcomes"),
-        whole_seconds(F.col("snapshot_time"), F.col("received_at")).alias("delay"),
+        F.lit(1).alias("snapshots"),
+        "outcomes",
+        F.expr("IF(outcomes = 0, 1, 0) AS empty_snapshots"),
+        F.when(delay > late_after_seconds, 1).otherwise(0).alias("late_snapshots"),
+        delay.alias("max_delay_seconds"),
     )
-    return (
-        without_copies(polls, ["snapshot_id"])
-        .groupBy("sport", "hour_start")
-        .agg(
-            F.count("*").alias("snapshots"),
-            F.sum("outcomes").alias("outcomes"),
-            F.count_if(F.col("outcomes") == 0).alias("empty_snapshots"),
-            F.count_if(F.col("delay") > late_after_seconds).alias("late_snapshots"),
-            F.max("delay").alias("max_delay_seconds"),
-        )
+
+
+def feed_health(polls: DataFrame) -> DataFrame:
+    """Volume, empty snapshots and delays per sport and hour, from polls or earlier totals."""
+    counts = ("snapshots", "outcomes", "empty_snapshots", "late_snapshots")
+    return polls.groupBy("sport", "hour_start").agg(
+        *[F.sum(name).alias(name) for name in counts],
+        F.max("max_delay_seconds").alias("max_delay_seconds"),
     )
 
 

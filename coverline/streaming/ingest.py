@@ -9,14 +9,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coverline.operators.hot_keys import splittable_join, without_copies
+from coverline.functions.times import parse_iso
 from coverline.plans import catalog, events, matching, odds, records, wide_odds
 from coverline.plans.games import TEAM
+from coverline.plans.scores import with_odds_history
 from coverline.runtime import materialize
 from coverline.settings import DEFAULTS, Settings
 from coverline.sources.store import Store
 from coverline.sources.tables import Delivery
-from coverline.streaming.sink import LiveTable, upserting
+from coverline.streaming.increments import Period, day_of, first_arrivals, with_novelty
+from coverline.streaming.sink import LiveTable, record, upserting
 
 
 def bronze_odds(responses: DataFrame, store: Store, settings: Settings = DEFAULTS) -> LiveTable:
@@ -24,7 +26,8 @@ def bronze_odds(responses: DataFrame, store: Store, settings: Settings = DEFAULT
     name = "live_bronze_odds"
 
     def write_batch(batch: DataFrame, delivery: Delivery) -> None:
-        accepted = store.admit(name, odds.quotes(odds.answers(batch, settings)), delivery)
+        accepted, rejected = store.stage_apart(name, odds.quotes(odds.answers(batch, settings)))
+        store.quarantine(name).append(rejected, delivery)
         store.table(name).append(accepted, delivery)
 
     return LiveTable(responses, store.table(name), write_batch)
@@ -57,29 +60,46 @@ def events_lookup(
 ) -> LiveTable:
     """Match a stream of results with a stream of events, whichever side comes first.
 
-    Both sides are distinct before they meet, so each match is found once. The table starts with
-    the overrides that it lacks, and takes no match that equals one.
+    The distinct rows of both sides are stored as they arrive. A batch joins its own with those
+    stored for the same days, as a batch join, in which Spark can split a hot key. So each match is
+    found once. The table starts with the overrides that it lacks, and takes no match equal to one.
     """
-    table = store.table("live_events_lookup")
+    table, sides = store.table("live_events_lookup"), store.table("live_match_sides", ["time"])
     columns = list(matching.LOOKUP_COLUMNS)
-    overrides = overrides.select(columns)
+    overrides, names = overrides.select(columns), materialize(catalog.team_names(crosswalk))
     table.append(overrides.subtract(table.read()) if table.exists() else overrides.distinct())
-    games = matching.named_games(scores, materialize(catalog.team_names(crosswalk)), settings)
-    found = matching.matches(games, without_copies(matching.named_events(feed_events)))
-    return LiveTable(found.join(overrides, columns, "left_anti"), table, table.append)
+
+    def matches(games: DataFrame, events: DataFrame) -> DataFrame:
+        played = games.where("event_id IS NULL").withColumnRenamed("time", "kickoff_datetime")
+        named = events.where("event_id IS NOT NULL").select(*matching.MATCH_KEY, "event_id")
+        return matching.matches(matching.named_games(played, names, settings), named)
+
+    def write_batch(batch: DataFrame, delivery: Delivery) -> None:
+        fresh = record(batch, sides, delivery)
+        known = sides.read().where(Period.of(fresh, day_of("time")).holds("time"))
+        earlier = known.where(F.col("batch_no") < delivery.number)
+        found = matches(fresh, known).union(matches(earlier, fresh))
+        table.append(found.join(overrides, columns, "left_anti"), delivery)
+
+    games = with_odds_history(scores, settings).select(*matching.TEAM_GAME)
+    listed = matching.named_events(feed_events).withColumn("time", parse_iso(F.col("query_date")))
+    timed = games.withColumnRenamed("kickoff_datetime", "time")
+    both = timed.unionByName(listed, allowMissingColumns=True)
+    return LiveTable(first_arrivals(both), table, write_batch, "update")
 
 
 def team_form(scores: DataFrame, store: Store, settings: Settings = DEFAULTS) -> LiveTable:
-    """Each team's current winning form, recomputed for the teams that a batch mentions.
+    """Each team's current winning form, updated for the teams that a batch mentions.
 
-    A late or corrected result can fall anywhere in a history, so the results are kept as well.
+    State holds the best report of every game, and the table each team's ``recent`` games. So a
+    late or corrected result finds its place without any history being read.
     """
-    results, form = store.table("live_results"), store.table("live_team_form")
+    form = store.table("live_team_form")
+    decided = records.decided_games(scores, settings)
+    reported = with_novelty(decided, [*TEAM, "kickoff_datetime"], records.best_report_won())
 
     def write_batch(batch: DataFrame, delivery: Delivery) -> None:
-        results.append(records.one_report_per_game(batch), delivery)
-        mentioned = batch.select(*TEAM).distinct()
-        histories = splittable_join(results.read(), mentioned, TEAM, "left_semi")
-        form.upsert(records.current_form(histories, settings), TEAM, delivery)
+        earlier = form.read() if form.exists() else None
+        form.upsert(records.current_form(batch, earlier, settings), TEAM, delivery)
 
-    return LiveTable(records.decided_games(scores, settings), form, write_batch)
+    return LiveTable(reported, form, write_batch, "update")

@@ -5,16 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coverline.operators.hot_keys import splittable_join, without_copies
+from coverline.functions.times import minutes
+from coverline.operators.hot_keys import splittable_join
 from coverline.operators.latest import latest_per_key
+from coverline.operators.sieve import sieved
 from coverline.plans import snapshots
 from coverline.plans.odds import EVENT, REQUEST
-from coverline.plans.snapshots import SERIES, SNAPSHOT_ORDER
+from coverline.plans.snapshots import SERIES, SESSION_GAP_MINUTES, SNAPSHOT_ORDER
 from coverline.runtime import materialize
 from coverline.settings import DEFAULTS, Settings
 from coverline.sources.store import Store
 from coverline.sources.tables import Delivery
-from coverline.streaming.sink import LiveTable, fold_in, upserting
+from coverline.streaming.increments import Period, day_of, first_arrivals
+from coverline.streaming.sink import LiveTable, computed_once, fold_in, record, upserting
 
 
 def latest_board(polls: DataFrame, store: Store) -> LiveTable:
@@ -24,23 +27,29 @@ def latest_board(polls: DataFrame, store: Store) -> LiveTable:
 
 def feed_health(polls: DataFrame, store: Store) -> LiveTable:
     """Volume, empty snapshots and late arrivals per sport and hour."""
-    hourly = snapshots.feed_health(polls)
-    return upserting(hourly, store.table("live_feed_health"), ["sport", "hour_start"])
+    keys = ("hour_start", "sport")
+    table = store.table("live_feed_health", keys)
+
+    def write_batch(batch: DataFrame, delivery: Delivery) -> None:
+        fold_in(snapshots.feed_health(batch), table, keys, snapshots.feed_health, delivery)
+
+    return LiveTable(first_arrivals(snapshots.poll_health(polls)), table, write_batch, "update")
 
 
 def lookback_snapshots(
     polls: DataFrame, events: DataFrame, store: Store, settings: Settings = DEFAULTS
 ) -> LiveTable:
-    """The snapshot in force at each lookback of each known event.
+    """The snapshot in force at each lookback of each known event, whose start must not change.
 
     The join runs inside the batch, where Spark can split the share of a heavily polled event.
     """
-    table = store.table("live_lookbacks")
+    keys = ("lookback_time", *REQUEST)
+    table = store.table("live_lookbacks", keys)
     starts = materialize(snapshots.event_starts(events))
 
     def write_batch(batch: DataFrame, delivery: Delivery) -> None:
-        fresh = snapshots.in_force(snapshots.lookback_candidates(batch, starts, settings))
-        fold_in(fresh, table, REQUEST, snapshots.in_force, delivery)
+        candidates = snapshots.lookback_candidates(batch, sieved(starts, batch, EVENT), settings)
+        fold_in(snapshots.in_force(candidates), table, keys, snapshots.in_force, delivery)
 
     return LiveTable(polls, table, write_batch)
 
@@ -49,32 +58,43 @@ def poll_sessions(polls: DataFrame, store: Store) -> LiveTable:
     """The stretches in which each event was polled without a break.
 
     ``session_window`` would drop late snapshots or rewrite every session after each batch. Here
-    new snapshots are merged with the stored sessions of their own events only.
+    new snapshots are merged with the stored sessions of their own events and days only.
     """
-    table = store.table("live_poll_sessions")
-    unseen = without_copies(polls.select("snapshot_id", *EVENT, "snapshot_time"), ["snapshot_id"])
+    keys = ("last_time", "first_time", *EVENT)
+    table = store.table("live_poll_sessions", keys)
+    unseen = first_arrivals(polls.select("snapshot_id", *EVENT, "snapshot_time"))
 
     def write_batch(batch: DataFrame, delivery: Delivery) -> None:
-        fold_in(snapshots.poll_bursts(batch), table, EVENT, snapshots.poll_sessions, delivery)
+        if not table.exists():
+            table.upsert(snapshots.poll_sessions(snapshots.poll_bursts(batch)), keys, delivery)
+            return
+        with computed_once(snapshots.poll_bursts(batch)) as bursts:
+            period, gap = Period.of(bursts, day_of("first_time")), minutes(SESSION_GAP_MINUTES)
+            near = table.read(keys_where=period.meets("first_time", "last_time", gap))
+            opened = splittable_join(near, bursts.select(*EVENT).distinct(), EVENT, "left_semi")
+            sessions = snapshots.poll_sessions(opened.unionByName(bursts))
+            replaced = opened.withColumn("_deleted", F.lit(True))
+            table.upsert(sessions.unionByName(replaced, allowMissingColumns=True), keys, delivery)
 
-    return LiveTable(unseen, table, write_batch)
+    return LiveTable(unseen, table, write_batch, "update")
 
 
 def line_moves(polls: DataFrame, store: Store, min_move: float = 1.0) -> LiveTable:
     """An alert for every home spread that differs from the one before by ``min_move`` or more.
 
     A late reading gives its successor a new predecessor, so it can add, change or withdraw an
-    alert. Each series is therefore judged again from its earliest new reading on.
+    alert. Each series is therefore judged again from its earliest new reading on. State holds the
+    days on which each event was polled, and only those days of the stored readings are read.
     """
-    readings, alerts = store.table("live_spread_readings"), store.table("live_line_moves")
+    readings = store.table("live_spread_readings", SNAPSHOT_ORDER)
+    alerts = store.table("live_line_moves")
+    polled = polls.groupBy(*EVENT).agg(F.collect_set(day_of("snapshot_time")).alias("days"))
 
     def write_batch(batch: DataFrame, delivery: Delivery) -> None:
-        batch_no = F.lit(delivery.number).cast("bigint")
-        staged = readings.stage(snapshots.spread_readings(batch).withColumn("batch_no", batch_no))
-        readings.append(staged, delivery)
-        fresh = staged.read(store.spark)
-        recent = F.col("batch_no") >= _first_batch_with_these_events(fresh, store, delivery)
-        affected = _from_first_new(readings.read().where(recent), fresh)
+        batch_no = F.lit(delivery.number)
+        period = Period.of(batch, F.explode("days"))
+        fresh = record(snapshots.spread_readings(batch), readings, delivery)
+        affected = _from_first_new(readings.read().where(period.holds("snapshot_time")), fresh)
         changes = (
             snapshots.with_previous_reading(affected)
             .where("open_id IS NOT NULL")
@@ -89,19 +109,8 @@ def line_moves(polls: DataFrame, store: Store, min_move: float = 1.0) -> LiveTab
         )
         alerts.upsert(changes, ["snapshot_id", "bookmaker_key"], delivery)
 
-    return LiveTable(polls, alerts, write_batch)
-
-
-def _first_batch_with_these_events(fresh: DataFrame, store: Store, delivery: Delivery) -> int:
-    """How far back a batch has to look. Events are polled for days, so older files go unread."""
-
-    def earliest(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*EVENT).agg(F.min("batch_no").alias("batch_no"))
-
-    first_batches = store.table("live_first_batches")
-    fold_in(earliest(fresh), first_batches, EVENT, earliest, delivery)
-    first = first_batches.delivered(delivery).select(F.min("batch_no")).first()[0]
-    return delivery.number if first is None else first
+    both = snapshots.home_spreads(polls).unionByName(polled, allowMissingColumns=True)
+    return LiveTable(both, alerts, write_batch, "update")
 
 
 def _from_first_new(readings: DataFrame, fresh: DataFrame) -> DataFrame:

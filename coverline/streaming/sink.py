@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from coverline.operators.hot_keys import splittable_join
-from coverline.runtime import sized_to_machine
+from coverline.runtime import prepare_for_streams, sized_to_machine
 from coverline.sources.tables import Delivery, Table
+from coverline.streaming.increments import Period, day_of
 
 
 @dataclass(frozen=True)
@@ -28,6 +31,7 @@ class LiveTable:
 
     def writer(self) -> DataStreamWriter:
         """The query, ready for a trigger and ``start``. Its checkpoint lies with the table."""
+        prepare_for_streams(self.stream.sparkSession)
         return (
             self.stream.writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.table.path}/checkpoint")
@@ -68,6 +72,22 @@ def upserting(aggregate: DataFrame, table: Table, keys: Sequence[str]) -> LiveTa
     return LiveTable(aggregate, table, write_batch, "update")
 
 
+def record(rows: DataFrame, journal: Table, delivery: Delivery) -> DataFrame:
+    """Append a batch's rows to a table, once and with their ``batch_no``, and return them."""
+    staged = journal.stage(rows.withColumn("batch_no", F.lit(delivery.number).cast("bigint")))
+    journal.append(staged, delivery)
+    return staged.read(journal.spark)
+
+
+@contextmanager
+def computed_once(rows: DataFrame) -> Iterator[DataFrame]:
+    """Meanwhile, keep rows that a batch uses several times."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def fold_in(
     fresh: DataFrame,
     table: Table,
@@ -75,13 +95,13 @@ def fold_in(
     combine: Callable[[DataFrame], DataFrame],
     delivery: Delivery,
 ) -> None:
-    """For each key of ``fresh``, store what ``combine`` makes of its stored and its fresh rows."""
-    if not table.exists():
-        table.upsert(combine(fresh), keys, delivery)
-        return
-    try:
-        fresh.persist().count()
-        stored = splittable_join(table.read(), fresh.select(*keys).distinct(), keys, "left_semi")
-        table.upsert(combine(stored.unionByName(fresh)), keys, delivery)
-    finally:
-        fresh.unpersist()
+    """For each key of ``fresh``, store what ``combine`` makes of its stored and its fresh rows.
+
+    The first key is a time, and only the stored rows of the fresh rows' days are read.
+    """
+    with computed_once(fresh) as rows:
+        if table.exists():
+            of_days = table.read(keys_where=Period.of(rows, day_of(keys[0])).holds(keys[0]))
+            stored = splittable_join(of_days, rows.select(*keys).distinct(), keys, "left_semi")
+            rows = stored.unionByName(rows)
+        table.upsert(combine(rows), keys, delivery)

@@ -3,14 +3,19 @@
 from __future__ import annotations
 
 import shutil
+from datetime import timedelta
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from coverline.jobs import streams
+from coverline.runtime import small_frame
 from coverline.sources.store import Store
+from coverline.streaming.increments import Period
 from coverline.streaming.sink import LiveTable
 from tests.rough_data import write_rough_copy
 from tests.support import arrow_table, assert_matches_sql, at, rows_of, run_sql
@@ -129,3 +134,79 @@ def test_a_table_whose_checkpoint_is_lost_refuses_to_go_on(spark, rough, tmp_pat
     shutil.copytree(tmp_path / "store", tmp_path / "restored", ignore=without_checkpoint)
     with pytest.raises(StreamingQueryException, match="older than the table"):
         streams.stream_event_upsert(spark, str(rough), f"{tmp_path}/restored")
+
+
+def stored_rows_read(spark, action):
+    """How many rows the tasks of ``action`` read from files."""
+    core = spark.sparkContext._jsc.sc()
+
+    def stages():
+        core.listenerBus().waitUntilEmpty()
+        no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
+        return core.statusStore().stageList(None, False, False, no_quantiles, [])
+
+    last_before = stages().head().stageId()
+    action()
+    newest_first, total = stages().iterator(), 0
+    while newest_first.hasNext() and (stage := newest_first.next()).stageId() > last_before:
+        total += stage.inputRecords()
+    return total
+
+
+def week_of_games(week, minute=0):
+    """A week's results, events and snapshots: twenty teams, each with an event of its own."""
+    kickoff = at("2021-01-03 18:00") + timedelta(weeks=week, minutes=minute)
+    tables = {"team_scores": [], "feed_events": [], "odds_snapshots": []}
+    for n in range(20):
+        event_id, asked = f"e{week}-{n}", kickoff.strftime("%Y-%m-%dT%H:%M:%SZ")
+        game = {"sport": "pro", "team": f"t{n}", "season": 2020, "kickoff_datetime": kickoff}
+        event = {"sport": "pro", "id": event_id, "home_team": f"T{n}", "commence_time": kickoff}
+        (poll,) = polls((1000 * week + 100 * minute + n, "10:00", 1.0, event_id)).to_pylist()
+        tables["team_scores"] += [game | {"week_no": "1", "team_score": "3", "opponent_score": "0"}]
+        tables["feed_events"] += [event | {"query_date": asked}]
+        tables["odds_snapshots"] += [poll | {"snapshot_time": kickoff - timedelta(hours=1)}]
+    return tables
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "stream_result_matching", "stream_team_form", "stream_lookback_snapshots",
+        "stream_line_moves", "stream_poll_sessions", "stream_feed_health",
+    ],
+)
+def test_a_late_batch_reads_no_more_when_the_history_is_a_hundred_times_longer(
+    spark, tmp_path, name
+):
+    def rows(table, weeks, minute=0):
+        return [row for week in weeks for row in week_of_games(week, minute)[table]]
+
+    def rows_read_for(weeks, minute=0):
+        for table in STREAMED_TABLES[name]:
+            land(tmp_path, table, arrow_table(table, rows(table, weeks, minute)))
+        job = partial(getattr(streams, name), spark, str(tmp_path), f"{tmp_path}/store")
+        return stored_rows_read(spark, job)
+
+    names = [{"sports_ref_name": f"t{n}", "sports_odds_name": f"T{n}"} for n in range(20)]
+    fixed = {"team_crosswalk": [team | {"sport": "pro"} for team in names], "event_overrides": []}
+    for table, records in (fixed | {"feed_events": rows("feed_events", range(102))}).items():
+        if table not in STREAMED_TABLES[name]:
+            land(tmp_path, table, arrow_table(table, records))
+    spark.range(1).collect()
+    rows_read_for([0])
+    with_short_history = rows_read_for([0], minute=1)
+    rows_read_for(range(2, 102))
+    assert rows_read_for([0], minute=2) - with_short_history < 300
+
+
+def test_a_period_keeps_a_late_day_apart_and_joins_only_the_shortest_gaps(spark):
+    days = small_frame(spark, [(day,) for day in (3, 900, 901, *range(1000, 1014, 2))], "day int")
+    stretches = Period.of(days, F.col("day")).stretches
+    assert stretches[:2] == [(3, 4), (900, 902)] and len(stretches) == 8
+    assert all(any(first <= day < stop for first, stop in stretches) for (day,) in days.collect())
+
+
+def test_a_plain_session_keeps_stream_state_on_disk(spark, tmp_path):
+    land(tmp_path, "odds_snapshots", polls((1, "10:00", 0.0)))
+    streams.stream_poll_sessions(spark.newSession(), str(tmp_path), str(tmp_path / "store"))
+    assert list(tmp_path.rglob("*.changelog")) and not list(tmp_path.rglob("*.delta"))
