@@ -4,11 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from coverline.functions.times import DAY, time_block
-from coverline.operators.hot_keys import MAX_ROWS_PER_TASK, by_group_size
+from coverline.functions.times import YEAR, time_block
 from coverline.operators.sequences import with_neighbours
 from coverline.plans.games import TEAM, TEAM_ORDER
 from coverline.plans.odds import EVENT
@@ -29,7 +28,15 @@ def _of_both_teams(columns: Sequence[str]) -> list[str]:
 
 
 def cover_features(settings: Settings = DEFAULTS) -> list[str]:
-    """What the cover models see: how often both teams covered, and how far off their lines were."""
+    """What the cover models see: the candidates that the settings name.
+
+    By default, that is how often both teams covered, and how far off their lines were.
+    """
+    if settings.cover_features is not None:
+        unknown = sorted(set(settings.cover_features) - set(candidate_features(settings)))
+        if unknown:
+            raise ValueError(f"cover_features names no candidate feature {', '.join(unknown)}")
+        return list(dict.fromkeys(settings.cover_features))
     metrics = ("team_win_ats", "team_margin_ats_abs")
     return _of_both_teams([f"{m}_window_{n}" for m in metrics for n in settings.cover_windows])
 
@@ -45,33 +52,25 @@ def candidate_features(settings: Settings = DEFAULTS) -> list[str]:
     return ["team_spread_abs", *_of_both_teams(form_columns(settings))]
 
 
-def with_form(
-    games: DataFrame, settings: Settings = DEFAULTS, max_rows_per_task: int = MAX_ROWS_PER_TASK
-) -> DataFrame:
+def with_form(games: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Add each metric's mean over the team's previous games, across seasons and renamings.
 
     A mean is null unless its window is full and holds no null. A game never sees its own result.
-    ``games`` should be stored: teams are counted first, and a history that is too long for one
-    task is worked on day by day.
+    Histories are worked on year by year, and only a window's length from each end of a year meets
+    the team's other years.
     """
     longest = max(settings.form_windows)
 
     def earlier_games(window: WindowSpec) -> dict[str, Column]:
         return {f"ago_{n}": F.lag("metrics", n).over(window) for n in range(1, longest + 1)}
 
-    def in_one_task(rows: DataFrame) -> DataFrame:
-        return rows.withColumns(earlier_games(Window.partitionBy(*TEAM).orderBy(*TEAM_ORDER)))
-
-    def across_tasks(rows: DataFrame) -> DataFrame:
-        day = time_block(F.col("event_start"), DAY)
-        return with_neighbours(rows, TEAM, TEAM_ORDER, day, earlier_games, back=longest)
-
     def mean(metric: str, length: int) -> str:
         total = " + ".join(f"ago_{n}.{metric}" for n in range(length, 0, -1))
         return f"({total}) / {length} AS {metric}_window_{length}"
 
     measured = games.withColumn("metrics", F.struct(*FORM_METRICS))
-    history = by_group_size(measured, TEAM, in_one_task, across_tasks, max_rows_per_task)
+    year = time_block(F.col("event_start"), YEAR)
+    history = with_neighbours(measured, TEAM, TEAM_ORDER, year, earlier_games, back=longest)
     means = [mean(metric, n) for n in settings.form_windows for metric in FORM_METRICS]
     return history.selectExpr(*games.columns, *means)
 

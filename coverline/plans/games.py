@@ -33,7 +33,21 @@ def team_games(
     lookup: DataFrame, results: DataFrame, wide_odds: DataFrame, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """One graded row per team and played regular-season game that has been asked for odds."""
-    played = (
+    games = _played(results, settings).join(closing_lines(wide_odds, settings), list(EVENT))
+    return graded(from_team_side(lookup.join(games, list(EVENT)))).select(*TEAM_GAME_COLUMNS)
+
+
+def home_results(lookup: DataFrame, results: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """The teams and ``team_win`` of the home rows of ``team_games``, which need no odds."""
+    games = lookup.join(_played(results, settings), list(EVENT))
+    return games.where("team_name = home_team").selectExpr(
+        *EVENT, "season", "team_name", "away_team AS opponent",
+        "int(try_subtract(home_score, away_score) > 0) AS team_win",
+    )
+
+
+def _played(results: DataFrame, settings: Settings) -> DataFrame:
+    return (
         regular_season(results, settings)
         .where("home_score != 'Canceled'")
         .select(
@@ -42,8 +56,6 @@ def team_games(
             parse_score(F.col("away_score")).alias("away_score"),
         )
     )
-    games = played.join(closing_lines(wide_odds, settings), list(EVENT))
-    return graded(from_team_side(lookup.join(games, list(EVENT)))).select(*TEAM_GAME_COLUMNS)
 
 
 def regular_season(games: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:

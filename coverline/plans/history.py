@@ -74,4 +74,5 @@ class History:
     @cached_property
     def market_forecasts(self) -> DataFrame:
         """The bookmakers' chance of a home win beside each result."""
-        return markets.market_forecasts(self.team_games, self["odds_quotes"])
+        results = games.home_results(self.lookup, self.event_scores, self.settings)
+        return markets.market_forecasts(results, self["odds_quotes"])

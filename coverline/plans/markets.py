@@ -136,7 +136,7 @@ def _winner_prices(odds: DataFrame) -> DataFrame:
     return _with_payable_prices(odds).where("market_key = 'h2h' AND outcome_name IS NOT NULL")
 
 
-def market_forecasts(games: DataFrame, odds: DataFrame) -> DataFrame:
+def market_forecasts(home_results: DataFrame, odds: DataFrame) -> DataFrame:
     """The home side's chance of winning as all bookmakers price it, without their margin."""
     chances = (
         _winner_prices(odds)
@@ -144,7 +144,7 @@ def market_forecasts(games: DataFrame, odds: DataFrame) -> DataFrame:
         .agg(F.avg(implied_chance(F.col("outcome_price"))))
     )
     return (
-        games.where("is_home = 1 AND team_win IS NOT NULL")
+        home_results.where("team_win IS NOT NULL")
         .join(chances.toDF(*EVENT, "team_name", "home_chance"), [*EVENT, "team_name"])
         .join(chances.toDF(*EVENT, "opponent", "away_chance"), [*EVENT, "opponent"])
         .selectExpr(

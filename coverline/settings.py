@@ -35,6 +35,8 @@ class Settings:
     # Modelling: lengths of the form windows, the test season and the values of C to try.
     form_windows: tuple[int, ...] = (3, 5, 7)
     cover_windows: tuple[int, ...] = (3, 7)
+    # Any of the candidates that feature_screen profiles; None takes those of the cover windows.
+    cover_features: tuple[str, ...] | None = None
     holdout_season: int = 2024
     penalties: tuple[float, ...] = (0.001, 0.003, 0.01, 0.03, 0.1, 0.3, 1.0)
     # "hinge" makes the cover model a soft-margin classifier, "logistic" a logistic regression.
@@ -51,6 +53,8 @@ class Settings:
             raise ValueError("closing_days must name one or more of lookback_days")
         if not self.cover_windows or not set(self.cover_windows) <= set(self.form_windows):
             raise ValueError("cover_windows must name one or more of form_windows")
+        if self.cover_features is not None and not self.cover_features:
+            raise ValueError("cover_features must name one or more features, or be None")
         if not 0 <= self.narrow_band_minutes <= self.wide_band_minutes:
             raise ValueError("narrow_band_minutes must lie between 0 and wide_band_minutes")
         if self.cover_loss not in ("hinge", "logistic"):

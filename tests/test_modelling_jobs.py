@@ -8,6 +8,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from coverline import Settings
 from coverline.jobs import modelling, sql
 from coverline.models import cover
 from coverline.plans.features import cover_features
@@ -146,3 +147,22 @@ def test_per_sport_models_are_saved(spark, small, tmp_path):
 def test_without_games_a_job_gives_its_columns_and_no_rows(spark, tmp_path, name, last_column):
     result = getattr(modelling, name)(spark, write_inputs(tmp_path))
     assert result.isEmpty() and result.columns[-1] == last_column
+
+
+def test_the_model_uses_the_penalty_that_its_search_ranks_first(spark, small):
+    chosen = ("team_spread_abs", "team_win_window_5")
+    settings = Settings(penalties=(0.001, 0.1), cover_features=chosen)
+    search = modelling.cover_model_cv_results(spark, small, settings).toPandas()
+    scored = modelling.cover_model(spark, small, settings=settings).toPandas()
+    games = table(small, "matchup_features").dropna(subset=[*chosen, "team_win_ats"])
+    assert Counter(scored.event_id) == Counter(games[games.season == 2024].event_id)
+    assert set(scored.best_c) == {search[search.c_rank == 1].c.min()}
+    assert scored.preds.between(0, 1).all()
+
+
+def test_the_models_features_can_be_chosen_among_the_candidates(spark, small):
+    chosen = ("opponent_over_win_window_3", "team_spread_abs")
+    weights = modelling.linear_svm(spark, small, Settings(cover_features=chosen))
+    assert [row.term for row in weights.collect()] == [*chosen, "intercept"]
+    with pytest.raises(ValueError, match="team_score"):
+        cover_features(Settings(cover_features=("team_score",)))

@@ -7,7 +7,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from coverline.jobs import market, quality, silver
+from coverline.jobs import forecasts, market, quality, silver
 from coverline.operators.hot_keys import splittable_join, with_key_summary
 from coverline.operators.sequences import in_blocks
 from coverline.plans import games, odds, scores
@@ -44,11 +44,12 @@ def inputs(session, data_root):
 
 @pytest.fixture
 def executed_plan(capsys):
-    def run(frame):
+    def run(frame, sieves=0):
         frame.collect()
         frame.explain()
         plan = capsys.readouterr().out.partition("== Initial Plan ==")[0]
-        assert not re.search("Cartesian|NestedLoop|Broadcast|EvalPython|SinglePartition", plan)
+        assert not re.search("Cartesian|NestedLoop|EvalPython|SinglePartition", plan)
+        assert plan.count("BroadcastHashJoin") == plan.count("partial_bit_or") == sieves
         return plan
 
     return run
@@ -90,10 +91,32 @@ def test_bodies_and_pages_are_parsed_once(inputs, executed_plan):
 def test_searches_in_time_and_spelling_are_equi_joins_or_windows(inputs, executed_plan):
     for job in (quality.probe_coverage, quality.override_candidates, quality.crosswalk_gaps):
         executed_plan(job(inputs.spark, inputs.folder))
+
+
+def sieved_before_any_shuffle(plan, scan):
+    """Whether the nearest join or shuffle above a scan is the join with a sieve."""
+    above = plan[: plan.index(scan)]
+    return re.findall(r"BroadcastHashJoin|- Exchange ", above)[-1] == "BroadcastHashJoin"
+
+
+def test_only_the_chosen_snapshots_odds_are_shuffled(inputs, executed_plan):
     rebuilt = odds.quotes_from_snapshots(inputs.read("feed_events"), inputs.read("odds_snapshots"))
-    plan = executed_plan(rebuilt)
-    nested_scans = ["bookmakers" in scan for scan in scans(plan, "odds_snapshots")]
-    assert sorted(nested_scans) == [False, True]
+    plan = executed_plan(rebuilt, sieves=1)
+    (nested,) = scans(plan, "odds_snapshots")
+    assert "bookmakers" in nested and sieved_before_any_shuffle(plan, nested)
+
+
+def test_stored_odds_are_searched_only_for_failed_requests(inputs, executed_plan):
+    answered, stored = odds.answers(inputs.read("odds_responses")), inputs.read("odds_quotes")
+    plan = executed_plan(odds.replacement_quotes(answered, stored).accepted(), sieves=1)
+    assert sieved_before_any_shuffle(plan, *scans(plan, "odds_quotes"))
+    no_failures = odds.replacement_quotes(answered.where("error_code IS NULL"), stored)
+    assert not scans(executed_plan(no_failures.accepted()), "odds_quotes")
+
+
+def test_market_forecasts_read_the_odds_once(inputs, executed_plan):
+    plan = executed_plan(forecasts.market_forecasts(inputs.spark, inputs.folder))
+    assert len(scans(plan, "odds_quotes")) == 1
 
 
 def test_both_halves_of_a_blockwise_window_share_their_input(inputs, executed_plan):

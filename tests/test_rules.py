@@ -14,47 +14,9 @@ from coverline.plans import catalog, events, features, odds, scores, wide_odds
 from coverline.plans.games import TEAM_GAME_COLUMNS
 from coverline.plans.history import History
 from coverline.sources.inputs import Inputs
+from tests.league import CROSSWALK, KICKOFF, event, game, quote
 from tests.support import at, input_frame, rows_of, write_inputs
 
-KICKOFF = at("2022-09-11 17:00")
-CROSSWALK = [
-    {"sport": "pro", "sports_ref_name": "ash", "sports_odds_name": "Owls"},
-    {"sport": "pro", "sports_ref_name": "zed", "sports_odds_name": "Foxes", "alt_name_2": "Cubs"},
-]
-
-
-def game(week, home_score="24", away_score="21", **changes):
-    """Both teams' rows for the Owls hosting the Foxes."""
-    shared = {"sport": "pro", "season": 2022, "week_no": str(week), "overtime": False}
-    shared["kickoff_datetime"] = KICKOFF + timedelta(weeks=week)
-    sides = [
-        ("ash", "Foxes", True, home_score, away_score),
-        ("zed", "Owls", False, away_score, home_score),
-    ]
-    names = ("team", "opponent", "is_home_team", "team_score", "opponent_score")
-    return [shared | dict(zip(names, side, strict=True)) | changes for side in sides]
-
-
-def event(week, **changes):
-    asked = (KICKOFF + timedelta(weeks=week)).strftime("%Y-%m-%dT%H:%M:%SZ")
-    teams = {"home_team": "Owls", "away_team": "Foxes"}
-    return {"sport": "pro", "id": f"e{week}", "query_date": asked} | teams | changes
-
-
-def quote(week, name, point, price=2.5, **changes):
-    return {
-        "sport": "pro",
-        "event_id": f"e{week}",
-        "days_back": 0,
-        "home_team": "Owls",
-        "away_team": "Foxes",
-        "bookmaker_title": "DraftKings",
-        "market_key": "totals" if name in ("Over", "Under") else "spreads",
-        "outcome_name": name,
-        "outcome_point": point,
-        "outcome_price": price,
-    } | changes
-
 
 @pytest.fixture
 def history(spark, tmp_path):
@@ -145,8 +107,10 @@ def test_form_needs_a_full_window_of_the_teams_own_earlier_games(history):
     owls = rows_of(league.form.where("team = 'ash'"), "event_id", "team_win_window_3")
     assert [form for _, form in owls] == [None, None, None, 1 / 3, 0.0, None, None, None, 2 / 3]
 
-    day_by_day = features.with_form(league.form.select(*TEAM_GAME_COLUMNS), max_rows_per_task=2)
-    assert rows_of(day_by_day) == rows_of(league.form)
+    stretched = F.expr("event_start + INTERVAL 150 DAYS * int(week_no)")
+    over_years = league.form.select(*TEAM_GAME_COLUMNS).withColumn("event_start", stretched)
+    shown = ("event_id", "team", *features.form_columns())
+    assert rows_of(features.with_form(over_years), *shown) == rows_of(league.form, *shown)
 
     paired = dict(rows_of(league.matchups, "event_id", "opponent_team_win_window_3"))
     assert (paired["e4"], paired["e5"], "e9" in paired) == (2 / 3, 1.0, False)
