@@ -35,13 +35,12 @@ def per_text(
     struct = StructType.fromDDL(schema)
     fields = list(to_arrow_type(struct))
 
-    def computed(texts: pa.Array) -> pa.Array:
-        results = [pa.array([], pa.struct(fields))]
-        for chunk in _chunks(texts.cast(pa.string()).fill_null("")):
-            values = compute(chunk)
-            arrays = [pa.array(values[field.name], field.type) for field in fields]
-            results.append(pa.StructArray.from_arrays(arrays, fields=fields))
-        return pa.concat_arrays(results)
+    def computed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            for chunk in _chunks(texts.cast(pa.string()).fill_null("")):
+                values = compute(chunk)
+                arrays = [pa.array(values[field.name], field.type) for field in fields]
+                yield pa.StructArray.from_arrays(arrays, fields=fields)
 
     return F.arrow_udf(computed, struct)(text)
 
@@ -78,7 +77,8 @@ class Spans:
 
     def totals(self, amounts: np.ndarray) -> np.ndarray:
         """Per text, the sum of a whole number that is given for each span."""
-        return np.diff(np.cumulative_sum(amounts, dtype=np.int64, include_initial=True)[self.bounds])
+        sums = np.cumulative_sum(amounts, dtype=np.int64, include_initial=True)
+        return np.diff(sums[self.bounds])
 
 
 class Texts:

@@ -17,7 +17,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coverline.llm.columns import once, or_empty, record, scan
+from coverline.functions.binding import once
+from coverline.llm.columns import or_empty, record, scan, stretches
 
 
 @dataclass(frozen=True)
@@ -108,7 +109,7 @@ class Template:
         def inside(marks: Marks, *parts: Column) -> Column:
             return F.concat(F.lit(marks.opening), *parts, F.lit(marks.closing))
 
-        known = [F.when(role == known_role, inside(marks, body)) for known_role, marks in self.roles]
+        known = [F.when(role == marked, inside(marks, body)) for marked, marks in self.roles]
         return F.coalesce(*known, inside(self.other, name, F.lit("\n"), body))
 
     def _defused(self, text: Column) -> Column:
@@ -161,7 +162,7 @@ def format_conversations(
         turns.select("conv_id", part.alias("part"), rendered.alias("turn"))
         .groupBy("conv_id", "part")
         .agg(F.sort_array(F.collect_list("turn")).alias("turns"))
-        .withColumn("formatted", F.concat(F.lit(template.begin), F.array_join("turns.rendered", "")))
+        .withColumn("formatted", F.concat_ws("", F.lit(template.begin), "turns.rendered"))
     )
     marks = dict(template.roles)[template.learned_role]
 
@@ -190,10 +191,7 @@ def audit_conversations(formatted: DataFrame, template: Template = Template()) -
     ``loss_sha256`` cover the unescaped texts under the loss spans, with nothing between them.
     """
     text = F.col("formatted")
-    under_mask = F.transform(
-        "loss_spans",
-        lambda span: template.unescaped(text.substr(span["start"] + 1, span["end"] - span["start"])),
-    )
+    under_mask = F.transform(stretches(text, F.col("loss_spans")), template.unescaped)
     lines = F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
     read = {"turns": template.parse(text), "learned": F.array_join(under_mask, "")}
     return formatted.withColumns(read).select(

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import codecs
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from coverline.functions.binding import once
+
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -39,9 +42,18 @@ def row_hash(rows: DataFrame, seed: int) -> Column:
     return F.xxhash64(F.lit(seed), *parts)
 
 
-def once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)``, with ``value`` computed once however often ``use`` refers to it."""
-    return F.transform(F.array(value), lambda bound: use(bound))[0]
+def stretches(text: Column, spans: Column) -> Column:
+    """The part of the text in each span: code points from ``start``, counted from 0, to ``end``.
+
+    The text is cut as UTF-32, so that a part costs its own length and not that of all before it.
+    """
+
+    def part(points: Column, span: Column) -> Column:
+        cut = points.substr(4 * span["start"] + 1, 4 * (span["end"] - span["start"]))
+        return F.decode(F.concat(F.lit(codecs.BOM_UTF32_BE), cut), "UTF-32")
+
+    encoded = F.encode(text, "UTF-32")
+    return once(encoded, lambda points: F.transform(spans, lambda span: part(points, span)))
 
 
 def scan(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
@@ -50,7 +62,7 @@ def scan(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
     def step(partial: Column, power: Column) -> Column:
         distance = F.pow(F.lit(2), power).cast("int")
         return F.transform(
-            partial, lambda value, i: F.coalesce(combine(F.get(partial, i - distance), value), value)
+            partial, lambda own, i: F.coalesce(combine(F.get(partial, i - distance), own), own)
         )
 
     def scanned(array: Column) -> Column:

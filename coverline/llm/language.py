@@ -11,8 +11,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from coverline.functions.binding import once
 from coverline.llm.batches import per_text
-from coverline.llm.columns import named, once, record, with_fields
+from coverline.llm.columns import named, record, with_fields
 from coverline.llm.sampling import draw_sample
 
 UNDETERMINED = "und"

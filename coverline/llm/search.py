@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from coverline.llm.columns import named
-from coverline.llm.spreading import shuffle_partitions
+from coverline.runtime import shuffle_partitions
 
 DIMENSIONS_PER_BLOCK = 16
 QUERIES_AT_ONCE = 128
@@ -79,11 +79,10 @@ def top_inner_products(
 
 
 def _usable(rows: DataFrame, vec_id: str, vector: str, kind: str) -> DataFrame:
-    typed = rows.select(
-        named(vec_id).cast("bigint").alias("id"), named(vector).cast(f"array<{kind}>").alias("vector")
-    )
+    typed = rows.select(named(vec_id).cast("bigint"), named(vector).cast(f"array<{kind}>"))
     mass = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
-    return typed.where(F.col("id").isNotNull() & (mass < (9.2e18 if kind == "bigint" else math.inf)))
+    overflow = 9.2e18 if kind == "bigint" else math.inf
+    return typed.toDF("id", "vector").where(F.col("id").isNotNull() & (mass < overflow))
 
 
 class Columns:
@@ -153,7 +152,7 @@ def _search_tile(asking: pa.Table, offered: pa.Table, k: int) -> pa.Table:
         query, ids, scores = _best(queries[first : first + QUERIES_AT_ONCE], candidates, k)
         found.append((first + query, ids, scores))
     query, ids, scores = map(np.concatenate, zip(*found))
-    columns = [asking["id"].take(query), asking["key"].take(query), ids, pa.array(scores).cast(kind)]
+    columns = [*asking.select(["id", "key"]).take(query).columns, ids, pa.array(scores).cast(kind)]
     return pa.table(columns, ["query_id", "key", "vec_id", "score"])
 
 

@@ -14,7 +14,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coverline.llm.columns import named, once, or_empty, record, scan, unwrapped, wrapped
+from coverline.functions.binding import once
+from coverline.llm.columns import named, or_empty, record, scan, stretches, unwrapped, wrapped
 from coverline.operators.hot_keys import with_key_summary
 from coverline.runtime import materialize
 
@@ -111,22 +112,14 @@ def redacted(text: Column, secrets: Column, marker: str = "[REDACTED]") -> Colum
     live = F.filter(secrets, lambda secret: secret["verdict"] == LIVE)
     spans = F.sort_array(F.transform(live, lambda s: record(start=s["value_start"], end=s["end"])))
 
-    def rebuilt(parts: Column) -> Column:
-        def between(start: Column, end: Column) -> Column:
-            # Four bytes to a code point: a cut costs its own length, not that of all before it.
-            points = parts["points"].substr(4 * start + 1, 4 * (end - start))
-            return F.decode(F.concat(F.lit(b"\x00\x00\xfe\xff"), points), "UTF-32")
+    def gaps(ordered: Column) -> Column:
+        starts = F.array_prepend(scan(ordered["end"], F.greatest), 0)
+        ends = F.array_append(ordered["start"], F.length(text))
+        between = F.zip_with(starts, ends, lambda start, end: record(start=start, end=end))
+        return F.filter(between, lambda gap: gap["start"] <= gap["end"])
 
-        def up_to(span: Column, i: Column) -> Column:
-            done = F.zeroifnull(F.get(parts["reached"], i - 1))
-            kept = between(done, span["start"])
-            return F.when(span["start"] >= done, F.concat(kept, F.lit(marker)))
-
-        tail = between(F.array_max(parts["reached"]), F.length(text))
-        return F.concat(F.array_join(F.transform(spans, up_to), ""), tail)
-
-    parts = record(points=F.encode(text, "UTF-32"), reached=scan(spans["end"], F.greatest))
-    return F.when(F.array_size(live) > 0, once(parts, rebuilt)).otherwise(text)
+    blanked = F.array_join(stretches(text, once(spans, gaps)), marker)
+    return F.when(F.array_size(live) > 0, blanked).otherwise(text)
 
 
 def _candidates(text: Column, rule: Rule, rule_no: int) -> Column:

@@ -10,7 +10,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coverline.llm.columns import named, once, record, row_hash, unwrapped, wrapped
+from coverline.functions.binding import once
+from coverline.llm.columns import named, record, row_hash, unwrapped, wrapped
 from coverline.llm.spreading import with_total_before
 
 LEVELS = ("region", "rack", "shard")

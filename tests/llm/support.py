@@ -31,8 +31,8 @@ CLASHING_NAMES = (
 
 def prose(seed: int, n_words: int, language: str = "north") -> str:
     chance = random.Random(seed)
-    syllables = SYLLABLES[language]
-    return " ".join("".join(chance.choices(syllables, k=chance.randint(1, 4))) for _ in range(n_words))
+    words = (chance.choices(SYLLABLES[language], k=chance.randint(1, 4)) for _ in range(n_words))
+    return " ".join(map("".join, words))
 
 
 def words_of(text: str | None) -> list[str]:

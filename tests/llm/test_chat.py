@@ -14,11 +14,14 @@ from tests.llm.support import with_clashing_columns
 from tests.support import rows_of
 
 # Its closing mark overlaps itself, so a text that ends in "|" needs the strongest escaping.
-BARS = Template("^", (("user", Marks("U:", "||")), ("assistant", Marks("A:", "||"))), Marks("?", "||"))
+BARS = Template(
+    "^", (("user", Marks("U:", "||")), ("assistant", Marks("A:", "||"))), Marks("?", "||")
+)
 
 
 def turns(spark, rows):
-    return small_frame(spark, rows, "conv_id bigint, turn bigint, role string, text string").coalesce(2)
+    schema = "conv_id bigint, turn bigint, role string, text string"
+    return small_frame(spark, rows, schema).coalesce(2)
 
 
 def digest(text):

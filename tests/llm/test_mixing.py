@@ -48,7 +48,8 @@ def test_sources_come_near_their_reshared_targets_in_every_run(spark, tmp_path):
     budget = 1.5 * sizes.total()
     targets = reshared_targets(sizes, dict(zip(counts, cycle([3, 1, 2]))), budget)
     for row in mix:
-        assert (row.source_size, row.target) == pytest.approx((sizes[row.source], targets[row.source]))
+        assert row.source_size == sizes[row.source]
+        assert row.target == pytest.approx(targets[row.source])
         assert row.taken in (0, row.size, 2 * row.size)
         taken[row.source] += row.taken
     assert len(mix) == len(rows) and budget - 19 < taken.total() <= budget

@@ -27,7 +27,8 @@ def junk(seed):
 def model(spark):
     trusted = documents(spark, [prose(seed, 80) for seed in range(1000)])
     web = [prose(seed, 80) if seed % 5 < 3 else junk(seed) for seed in range(1000, 4000)]
-    return fit_quality_model(trusted, documents(spark, [*web, None, ""]), Training(max_examples=800))
+    unlabelled = documents(spark, [*web, None, ""])
+    return fit_quality_model(trusted, unlabelled, Training(max_examples=800))
 
 
 def test_the_share_of_good_text_is_estimated(model):

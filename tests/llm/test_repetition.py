@@ -33,7 +33,8 @@ def brute_force(text):
         repeats = (i for found in places.values() if len(found) > 1 for i in found[skipped:])
         return {i + step for i in repeats for step in range(n)}
 
-    shares = {n: sum(len(words[i]) for i in covered(n, 1)) / max(word_chars, 1) for n in NGRAM_LIMITS}
+    chars = {n: sum(len(words[i]) for i in covered(n, 1)) for n in NGRAM_LIMITS}
+    shares = {n: count / max(word_chars, 1) for n, count in chars.items()}
     line_share = sum(map(len, copies)) / max(sum(map(len, lines)), 1)
     failed = len(words) < 50 or 100 * len(covered(3, 0)) > 50 * len(words)
     within = line_share <= 0.2 and all(shares[n] <= limit for n, limit in NGRAM_LIMITS.items())
@@ -52,7 +53,7 @@ def brute_force(text):
 
 def test_every_measure_equals_plain_counting(spark):
     chance = random.Random(5)
-    pieces = ["a ", "b ", "a\n", "é🏈 ", "longer-than-eight ", "\x0b", "\r\n", "\xa0", "#|", "\0"]
+    pieces = ["a ", "b ", "a\n", "é🏈 ", "over-eight ", "\x0b", "\r\n", "\xa0", "#|", "\0"]
     texts = ["".join(chance.choices(pieces[: 2 + no % 9], k=no % 150)) for no in range(600)]
     texts += [None, "", "\n\n", "a b c", "a b c", prose(1, 150_000), prose(2, 100)]
     for row in judge_repetition(documents(spark, texts)).drop("text", "source").collect():

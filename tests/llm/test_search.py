@@ -43,7 +43,8 @@ def test_results_equal_brute_force_with_ties_and_uneven_lengths(spark, kind, sca
 def test_unusable_vectors_take_no_part(spark):
     rows = [(0, [1.0, -0.001]), (1, [0.5, 1.0]), (2, None), (3, [None, 1.0]), (4, [math.nan, 1.0])]
     rows += [(5, [1.0, -math.inf]), (6, [1e30, 0.0]), (None, [1.0, 1.0]), (7, [])]
-    table = vectors(spark, rows, "float").withColumn("embedding", quantized(F.col("embedding"), 256))
+    whole = quantized(F.col("embedding"), 256)
+    table = vectors(spark, rows, "float").withColumn("embedding", whole)
     found = top_inner_products(table.where("vec_id < 7"), table, 5, rows_per_block=2)
     assert rows_of(found) == [(0, 1, 1, 32512), (0, 2, 7, 0), (1, 1, 0, 32512), (1, 2, 7, 0)]
     nothing = vectors(spark, [])
