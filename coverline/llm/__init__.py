@@ -2,6 +2,7 @@
 
 Unless it says otherwise, an operator returns its input rows with columns added. An input column
 named like one that is added is replaced; every other column passes through, whatever its name.
+Texts are processed whole, however long they are, and an empty table gives an empty result.
 """
 
 import sys

@@ -147,7 +147,8 @@ def format_conversations(
     ``part`` is 0.
 
     A null role or text is empty, and the null ids are one conversation. Null turn numbers come
-    last, ties go by role and text, and repeated rows are all kept. Other columns are ignored.
+    last, ties go by role and text, and repeated rows are all kept. No text is shortened. Other
+    columns are ignored, and an empty table gives no conversations.
     """
     role, text = or_empty(F.col("role")), or_empty(F.col("text"))
     part = F.floor(F.col("turn") / turns_per_part) if turns_per_part else F.lit(0).cast("bigint")

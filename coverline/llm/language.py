@@ -68,7 +68,8 @@ class LanguageModel:
         ``lang_pred`` is the likeliest learned language even where the text is rejected. A softmax
         only compares the languages, so text in none of them is known by its low evidence, the
         greatest logit. A null text, or one without a letter, is ``und``, scores 0 and is rejected,
-        as is every text if no language was learned. Nothing is shuffled.
+        as is every text if no language was learned. Ties go to the first language by name.
+        Repeated rows are judged alike, and an empty table stays empty. Nothing is shuffled.
         """
 
         def verdict(logits: Column) -> Column:
@@ -87,22 +88,13 @@ class LanguageModel:
 
     def logits(self, text: Column) -> Column:
         """One number per language, with mean zero; null for a text without a letter."""
+        embeddings, output = self.embeddings, self.output
 
         def compute(chunk: pa.StringArray) -> dict[str, list]:
-            return {"logits": [self._logits(ids) for ids in subwords(chunk)]}
+            return {"logits": [_logits(ids, embeddings, output) for ids in subwords(chunk)]}
 
         return per_text(text, compute, "logits array<double>")["logits"]
 
-    def _logits(self, ids: np.ndarray) -> np.ndarray | None:
-        if not len(ids) or not self.languages:
-            return None
-        total = np.zeros(DIMENSIONS)
-        for start in range(0, len(ids), _SUBWORDS_PER_SUM):
-            vectors = self.embeddings.take(ids[start : start + _SUBWORDS_PER_SUM], axis=0)
-            total += np.ones(len(vectors), np.float32) @ vectors
-        logits = total / len(ids) @ self.output
-        return logits - logits.mean()
-
 
 def fit_language_model(
     docs: DataFrame, training: Training = Training(), text: str = "text", lang: str = "lang"
@@ -144,6 +136,17 @@ def subwords(texts: pa.StringArray) -> Iterator[np.ndarray]:
         yield np.concatenate(buckets).view(np.int32)
 
 
+def _logits(ids: np.ndarray, embeddings: np.ndarray, output: np.ndarray) -> np.ndarray | None:
+    if not ids.size or not output.size:
+        return None
+    total = np.zeros(DIMENSIONS)
+    for start in range(0, len(ids), _SUBWORDS_PER_SUM):
+        vectors = embeddings.take(ids[start : start + _SUBWORDS_PER_SUM], axis=0)
+        total += np.ones(len(vectors), np.float32) @ vectors
+    logits = total / len(ids) @ output
+    return logits - logits.mean()
+
+
 def _descend(
     examples: np.ndarray, targets: np.ndarray, n_languages: int, training: Training
 ) -> tuple[np.ndarray, np.ndarray]:

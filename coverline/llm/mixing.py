@@ -58,8 +58,9 @@ def allot(
     ``taken`` is its size times their number.
 
     Null is a source like any other. A null or negative size or weight counts as 0, and a source
-    without a target is not taken. Repeated rows queue separately. Every run gives the same result.
-    No source has to fit in a task; only a row per source, and one per range of time, meet in one.
+    without a target is not taken. Repeated rows queue separately, equal finish times go by epoch
+    and then by hash, and an empty table stays empty. So every run gives the same result. No source
+    has to fit in a task; only a row per source, and one per range of time, meet in one.
     """
     sized = wrapped(
         rows,

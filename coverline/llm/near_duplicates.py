@@ -64,7 +64,8 @@ def near_duplicate_classes(
 
     ``component_id`` is the least id that a chain of links reaches, and ``kept`` marks the document
     that has it. A text that is null or has no word is linked with nothing. Rows that share an id
-    are each judged by their own text. A null id names a component only if it has no other.
+    are each judged by their own text. A null id names a component only if it has no other. Other
+    columns are ignored, and an empty table gives no rows.
     """
     judged = _judged(_keyed(docs, doc_id, text), similarity)
     return judged.select("doc_id", F.col("size").alias("n_shingles"), "component_id", "kept")

@@ -62,7 +62,8 @@ def pack(pieces: DataFrame, capacity: int, length: str = "length", seed: int = 0
 
     Only the histogram, at most ``capacity`` counts, is collected, and only the plan is broadcast.
     Pieces of one length take its slots in a shuffled order that every run repeats; repeated rows
-    take one each. A piece whose length is null, below 1 or above ``capacity`` gets nulls.
+    take one each. A piece whose length is null, below 1 or above ``capacity`` gets nulls, and an
+    empty table stays empty.
     """
     size = named(length).cast("bigint")
     packable = F.when(size.between(1, capacity), size).otherwise(0)

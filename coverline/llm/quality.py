@@ -64,18 +64,20 @@ class QualityModel:
     def classify(self, docs: DataFrame, threshold: float = 0.5, text: str = "text") -> DataFrame:
         """Add ``score``, the chance that the whole text is good, and ``predicted``, 1 or 0.
 
-        A null text scores as an empty one, and equal texts score alike. Nothing is shuffled.
+        A null text scores as an empty one, and a score at the threshold is 1. Equal texts score
+        alike however long they are, and an empty table stays empty. Nothing is shuffled.
         """
         scored = docs.withColumn("score", self.score(named(text)))
         return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
     def score(self, text: Column) -> Column:
         """A number from 0 to 1 for every text."""
-        if self.weights is None:
+        weights, intercept = self.weights, self.intercept
+        if weights is None:
             return F.lit(self.prior)
 
         def compute(chunk: pa.StringArray) -> dict[str, np.ndarray]:
-            return {"score": _sigmoid((features(chunk) * self.weights).sum(1) + self.intercept)}
+            return {"score": _sigmoid((features(chunk) * weights).sum(axis=1) + intercept)}
 
         return per_text(text, compute, "score double")["score"]
 

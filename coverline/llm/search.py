@@ -48,7 +48,7 @@ def top_inner_products(
     A row takes no part if its id or vector is null, a component is null or not finite, or its
     product with itself overflows the score. Shorter vectors count as padded with zeros. A repeated
     candidate takes a rank each time. A repeated query is answered once; different vectors under
-    one id are each answered.
+    one id are each answered. Other columns are ignored, and an empty side gives no rows.
     """
     kinds = [side.schema[vector].dataType.elementType for side in (queries, candidates)]
     kind = "bigint" if all(isinstance(kind, IntegralType) for kind in kinds) else "double"

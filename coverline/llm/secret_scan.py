@@ -82,8 +82,8 @@ def find_secrets(
     not look random, else ``live``.
 
     A null or empty text has no findings. Null is one owner, and one repository of each owner.
-    Repeated rows each get their findings but add nothing to the counts. ``docs`` is read twice,
-    so that only the documents with a match are stored and shuffled.
+    Repeated rows each get their findings but add nothing to the counts, and an empty table stays
+    empty. ``docs`` is read twice, so that only the documents with a match are stored and shuffled.
     """
     rows = wrapped(
         docs,

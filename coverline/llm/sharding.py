@@ -73,8 +73,8 @@ def assign_shards(rows: DataFrame, layout: Sequence[Shard], key: str = "doc_id")
     """Add ``region``, ``rack`` and ``shard``, which the key alone decides, and ``slot``.
 
     Slots number a shard's rows from 0 without gaps, in a shuffled order that every run repeats.
-    Rows with equal keys, null included, share a shard; repeated rows get a slot each. No shard
-    has to fit in a task. ``rows`` is read twice.
+    Rows with equal keys, null included, share a shard; repeated rows get a slot each, and an empty
+    table stays empty. No shard has to fit in a task. ``rows`` is read twice.
     """
     placed = wrapped(rows, place=place_of(named(key), layout), draw=row_hash(rows, seed=0))
     ranked = with_total_before(placed, "place", F.lit(1))
