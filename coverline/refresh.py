@@ -38,7 +38,7 @@ def refresh(inputs: Inputs, store: Store, settings: Settings = DEFAULTS) -> str:
 
     The last version is carried forward, and only the events that have changed since are matched,
     graded and written. Everything is built if there is no such version, if it had other settings,
-    or if a bronze table has been replaced since.
+    or if a bronze table has been replaced or compacted since.
     """
     contents = inputs.fingerprints(*LANDED_TABLES, *MATCHING_TABLES)
     version = f"{settings.data_version}-{_delivery(contents, *contents).source}"
@@ -49,21 +49,39 @@ def refresh(inputs: Inputs, store: Store, settings: Settings = DEFAULTS) -> str:
         listings = _delivery(contents, "score_pages", "extra_probes", "event_responses")
         warehouse.merge_events(inputs, store, pages, listings, settings)
 
+    def merge_odds() -> None:
+        warehouse.merge_odds(inputs, store, Delivery(contents["odds_responses"]), settings)
+
+    def merged_history() -> History:
+        tables = {name: store.read(BRONZE_TABLES[name]) for name in ("team_scores", "feed_events")}
+        return History(inputs, settings, tables)
+
+    def build_results(draft: Store) -> None:
+        merge_results()
+        warehouse.build_results(merged_history(), draft)
+
+    def build_odds(draft: Store) -> None:
+        # The merged requests are patched into the wide odds, which spares the quotes a join.
+        quotes, wide = store.table("bronze_odds"), draft.table("silver_event_odds")
+        settled = quotes.settled
+        unmerged = wide_odds.event_odds(quotes.read(settled), settings)
+        run_together(store.spark, [merge_odds, partial(wide.replace, unmerged)])
+        merged = quotes.read_since(settled)
+        wide.upsert(wide_odds.with_requests_replaced(wide.read(), merged, settings), EVENT)
+
     def build(draft: Store) -> dict:
         for source, name in BRONZE_TABLES.items():
             if not store.table(name).exists():
                 store.table(name).replace(inputs.location(source))
-        responses = Delivery(contents["odds_responses"])
-        merge_odds = partial(warehouse.merge_odds, inputs, store, responses, settings)
         keep_copies = partial(draft.save_all, {name: inputs.read(name) for name in MATCHING_TABLES})
-        run_together(store.spark, [merge_results, merge_odds, keep_copies])
-
-        bronze = {source: store.read(name) for source, name in BRONZE_TABLES.items()}
-        history, changes = History(inputs, settings, bronze), _changes(store, settings)
-        if changes is None:
-            _build_whole(history, store, draft)
+        earlier = _version_to_carry(store, settings)
+        if earlier is None:
+            builds = [partial(build_results, draft), partial(build_odds, draft)]
+            run_together(store.spark, [*builds, keep_copies])
+            draft.save(GOLD_TABLE, warehouse.graded_games(draft, settings))
         else:
-            _carry_forward(history, changes, draft)
+            run_together(store.spark, [merge_results, merge_odds, keep_copies])
+            _carry_forward(merged_history(), _Changes.since(earlier, store), draft)
         revisions = {name: store.table(name).revision for name in BRONZE_TABLES.values()}
         return {"revisions": revisions, "settings": repr(settings)}
 
@@ -85,31 +103,20 @@ class _Changes:
     events: DataFrame
     quotes: DataFrame
 
+    @classmethod
+    def since(cls, version: str, store: Store) -> _Changes:
+        revisions = store.notes(version)["revisions"]
+        merged = (store.table(name).read_since(revisions[name]) for name in BRONZE_TABLES.values())
+        return cls(store.version(version), *merged)
+
 
-def _changes(store: Store, settings: Settings) -> _Changes | None:
+def _version_to_carry(store: Store, settings: Settings) -> str | None:
     versions = store.versions()
     notes = store.notes(versions[-1]) if versions else {}
     if notes.get("settings") != repr(settings) or "revisions" not in notes:
         return None
-    since = [(store.table(name), notes["revisions"][name]) for name in BRONZE_TABLES.values()]
-    if any(revision < table.settled for table, revision in since):
-        return None
-    merged = (table.read_since(revision) for table, revision in since)
-    return _Changes(store.version(versions[-1]), *merged)
-
-
-def _build_whole(history: History, store: Store, draft: Store) -> None:
-    """The merged requests are patched into the wide odds, which spares the quotes a join."""
-    settings, quotes = history.settings, store.table("bronze_odds")
-
-    def build_odds() -> None:
-        name, settled = "silver_event_odds", quotes.settled
-        wide = draft.save(name, wide_odds.event_odds(quotes.read(settled), settings))
-        patched = wide_odds.with_requests_replaced(wide, quotes.read_since(settled), settings)
-        draft.table(name).upsert(patched, EVENT)
-
-    run_together(store.spark, [partial(warehouse.build_results, history, draft), build_odds])
-    draft.save(GOLD_TABLE, warehouse.graded_games(draft, settings))
+    only_merged = all(store.table(name).settled <= n for name, n in notes["revisions"].items())
+    return versions[-1] if only_merged else None
 
 
 def _carry_forward(history: History, changes: _Changes, draft: Store) -> None:
