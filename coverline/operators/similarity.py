@@ -17,7 +17,7 @@ from coverline.runtime import materialize, shuffle_partitions
 INTACT_PIECES = 4
 
 # Comparing a probe with this many names costs about as much as signing it again.
-CROWD = 256
+CROWD = 64
 
 
 def edit_distance_join(
@@ -55,14 +55,42 @@ def candidate_pairs(
         # Stored, since Catalyst does not foresee how many signatures a name gives.
         indexed = materialize(_signed(names, pieces, _layouts(pieces, (0,))))
         searched = _signed(probes, pieces, _layouts(pieces, (-1, 0, 1)))
-        is_crowded = (F.count("*") > crowd) & (F.min(F.length("rest")) >= pieces)
-        crowded = indexed.groupBy(signature).agg(is_crowded.alias("crowded")).where("crowded")
+        crowded = materialize(_crowded(indexed, signature, pieces, crowd))
         sparse = splittable_join(indexed.drop("rest"), crowded, signature, "left_anti")
         found.append(searched.join(sparse.hint("merge"), signature).select(*keys, "probe", "name"))
         if crowded.isEmpty():
             return reduce(DataFrame.union, found)
-        probes = materialize(splittable_join(searched, crowded, signature, "left_semi"))
-        names = splittable_join(indexed, crowded, signature, "left_semi")
+        probes = materialize(_trimmed(splittable_join(searched, crowded, signature)))
+        names = _trimmed(splittable_join(indexed, crowded, signature))
+
+
+def _crowded(indexed: DataFrame, signature: Sequence[str], pieces: int, crowd: int) -> DataFrame:
+    """The signatures to split, with the ``head`` and ``tail`` in which all their rests agree."""
+
+    def agreeing(text: str) -> str:
+        same = f"n -> left(min({text}), n) = left(max({text}), n)"
+        return f"size(filter(sequence(0, min(length(rest))), {same})) - 1"
+
+    measures = [
+        f"min(length(rest)) - {pieces} AS spare",
+        f"{agreeing('rest')} AS head",
+        f"{agreeing('reverse(rest)')} AS tail",
+    ]
+    frequent = indexed.groupBy(*signature).count().where(F.col("count") > crowd)
+    return (
+        splittable_join(indexed, frequent, signature, "left_semi")
+        .groupBy(*signature)
+        .agg(*map(F.expr, measures))
+        .where("spare >= 0")
+        .withColumn("head", F.least("head", "spare"))
+        .selectExpr(*signature, "head", "least(tail, spare - head) AS tail")
+    )
+
+
+def _trimmed(rows: DataFrame) -> DataFrame:
+    """Taking equally many characters off the ends of two texts never adds to their distance."""
+    middle = F.expr("substring(rest, head + 1, length(rest) - head - tail)")
+    return rows.withColumn("rest", middle).drop("head", "tail")
 
 
 def _layouts(pieces: int, length_changes: Sequence[int]) -> Column:

@@ -203,11 +203,14 @@ def test_edit_distance_join_misses_no_pair(spark, max_distance, crowd):
     assert_same_rows(rows_of(joined), [row for row in distances if row[-1] <= max_distance])
 
 
-def test_a_long_common_ending_does_not_pair_all_names(spark):
-    letters = "translate(left(conv(xxhash64(id), 10, 26), 8), '0123456789', 'QRSTUVWXYZ')"
-    named = spark.range(2000).selectExpr("id", f"right({letters}, 7) || ' state university' name")
-    probes = named.where("id < 1000").withColumnRenamed("name", "probe")
-    assert candidate_pairs(probes, named.where("id >= 1000"), [], 3).count() < 0.05 * 1000**2
+def test_twice_the_names_with_a_long_common_ending_make_at_most_twice_the_pairs(spark):
+    def pairs(size):
+        letters = "translate(right(conv(xxhash64(id), 10, 26), 7), '0123456789', 'QRSTUVWXYZ')"
+        named = spark.range(2 * size).selectExpr("id", f"{letters} || ' state university' AS name")
+        probes = named.where(f"id < {size}").withColumnRenamed("name", "probe")
+        return candidate_pairs(probes, named.where(f"id >= {size}"), [], 3).count()
+
+    assert pairs(2000) < 2 * pairs(1000) < 1000**2 / 3
 
 
 @pytest.mark.parametrize("words", [8, 2**20])
