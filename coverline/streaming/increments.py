@@ -11,8 +11,6 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coverline.functions.times import days, timestamp
-
 # More days than this are joined across their shortest gaps, which only reads more.
 MAX_STRETCHES = 8
 
@@ -34,17 +32,18 @@ def first_arrivals(stream: DataFrame) -> DataFrame:
     return with_novelty(stream, stream.columns).where("is_new").drop("is_new")
 
 
-def day_of(time: str) -> Column:
+def day_of(time: Column | str) -> Column:
     """The number of the day in which a time falls, from 1970."""
-    return F.unix_date(F.col(time).cast("date"))
+    return F.unix_date(F.to_date(time))
 
 
 @dataclass(frozen=True)
 class Period:
     """The days that a batch is about, as stretches from a first day to before a last.
 
-    Each batch writes its own files, and folded files are sorted by time. So a filter on a period
+    Each batch writes its own files, and folded files are sorted by day. So a filter on a period
     skips the rest of a table by Parquet's statistics, and a late row opens only its own days.
+    Tables store the day as a number, because Spark skips nothing by a zone-less timestamp.
     """
 
     stretches: list[tuple[int, int]]
@@ -57,16 +56,7 @@ class Period:
         ends = sorted([*found[:1], *(day for gap in gaps for day in gap), *found[-1:]])
         return cls([(first, last + 1) for first, last in zip(ends[::2], ends[1::2])])
 
-    def holds(self, time: str) -> Column:
-        """Whether a time falls in the period."""
-        return self.meets(time, time, margin=days(0))
-
-    def meets(self, start: str, end: str, margin: Column) -> Column:
-        """Whether the time from ``start`` to ``end`` comes within ``margin`` of the period."""
-        origin = timestamp("1970-01-01")
-        tests = [
-            (F.col(end) >= origin + days(first) - margin)
-            & (F.col(start) < origin + days(stop) + margin)
-            for first, stop in self.stretches
-        ]
+    def meets(self, first_day: str = "day", last_day: str = "day") -> Column:
+        """Whether any day from a row's first to its last falls in the period."""
+        tests = [(F.col(last_day) >= a) & (F.col(first_day) < b) for a, b in self.stretches]
         return reduce(operator.or_, tests, F.lit(False))

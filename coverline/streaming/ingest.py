@@ -17,7 +17,7 @@ from coverline.runtime import materialize
 from coverline.settings import DEFAULTS, Settings
 from coverline.sources.store import Store
 from coverline.sources.tables import Delivery
-from coverline.streaming.increments import Period, day_of, first_arrivals, with_novelty
+from coverline.streaming.increments import Period, first_arrivals, with_novelty
 from coverline.streaming.sink import LiveTable, record, upserting
 
 
@@ -64,7 +64,7 @@ def events_lookup(
     stored for the same days, as a batch join, in which Spark can split a hot key. So each match is
     found once. The table starts with the overrides that it lacks, and takes no match equal to one.
     """
-    table, sides = store.table("live_events_lookup"), store.table("live_match_sides", ["time"])
+    table, sides = store.table("live_events_lookup"), store.table("live_match_sides", ["day"])
     columns = list(matching.LOOKUP_COLUMNS)
     overrides, names = overrides.select(columns), materialize(catalog.team_names(crosswalk))
     table.append(overrides.subtract(table.read()) if table.exists() else overrides.distinct())
@@ -75,8 +75,8 @@ def events_lookup(
         return matching.matches(matching.named_games(played, names, settings), named)
 
     def write_batch(batch: DataFrame, delivery: Delivery) -> None:
-        fresh = record(batch, sides, delivery)
-        known = sides.read().where(Period.of(fresh, day_of("time")).holds("time"))
+        fresh = record(batch, sides, "time", delivery)
+        known = sides.read().where(Period.of(fresh, F.col("day")).meets())
         earlier = known.where(F.col("batch_no") < delivery.number)
         found = matches(fresh, known).union(matches(earlier, fresh))
         table.append(found.join(overrides, columns, "left_anti"), delivery)
@@ -102,4 +102,4 @@ def team_form(scores: DataFrame, store: Store, settings: Settings = DEFAULTS) ->
         earlier = form.read() if form.exists() else None
         form.upsert(records.current_form(batch, earlier, settings), TEAM, delivery)
 
-    return LiveTable(reported, form, write_batch, "update")
+    return LiveTable(reported, form, write_batch, "update", ["recent"])

@@ -27,13 +27,14 @@ def latest_board(polls: DataFrame, store: Store) -> LiveTable:
 
 def feed_health(polls: DataFrame, store: Store) -> LiveTable:
     """Volume, empty snapshots and late arrivals per sport and hour."""
-    keys = ("hour_start", "sport")
-    table = store.table("live_feed_health", keys)
+    table, keys = store.table("live_feed_health", ["day"]), ("sport", "hour_start")
+    unseen = first_arrivals(snapshots.poll_health(polls))
 
     def write_batch(batch: DataFrame, delivery: Delivery) -> None:
-        fold_in(snapshots.feed_health(batch), table, keys, snapshots.feed_health, delivery)
+        fresh = snapshots.feed_health(batch)
+        fold_in(fresh, table, keys, "hour_start", snapshots.feed_health, delivery)
 
-    return LiveTable(first_arrivals(snapshots.poll_health(polls)), table, write_batch, "update")
+    return LiveTable(unseen, table, write_batch, "update", ["day"])
 
 
 def lookback_snapshots(
@@ -43,15 +44,15 @@ def lookback_snapshots(
 
     The join runs inside the batch, where Spark can split the share of a heavily polled event.
     """
-    keys = ("lookback_time", *REQUEST)
-    table = store.table("live_lookbacks", keys)
+    table = store.table("live_lookbacks", ["day"])
     starts = materialize(snapshots.event_starts(events))
 
     def write_batch(batch: DataFrame, delivery: Delivery) -> None:
         candidates = snapshots.lookback_candidates(batch, sieved(starts, batch, EVENT), settings)
-        fold_in(snapshots.in_force(candidates), table, keys, snapshots.in_force, delivery)
+        fresh = snapshots.in_force(candidates)
+        fold_in(fresh, table, REQUEST, "lookback_time", snapshots.in_force, delivery)
 
-    return LiveTable(polls, table, write_batch)
+    return LiveTable(polls, table, write_batch, bookkeeping=["day"])
 
 
 def poll_sessions(polls: DataFrame, store: Store) -> LiveTable:
@@ -60,23 +61,28 @@ def poll_sessions(polls: DataFrame, store: Store) -> LiveTable:
     ``session_window`` would drop late snapshots or rewrite every session after each batch. Here
     new snapshots are merged with the stored sessions of their own events and days only.
     """
-    keys = ("last_time", "first_time", *EVENT)
-    table = store.table("live_poll_sessions", keys)
+    days = {"last_day": day_of("last_time"), "first_day": day_of("first_time")}
+    table, keys = store.table("live_poll_sessions", list(days)), (*days, *EVENT, "first_time")
     unseen = first_arrivals(polls.select("snapshot_id", *EVENT, "snapshot_time"))
+    gap = minutes(SESSION_GAP_MINUTES)
+    within_reach = F.array(day_of(F.col("first_time") - gap), day_of(F.col("last_time") + gap))
+
+    def sessions_of(bursts: DataFrame) -> DataFrame:
+        return snapshots.poll_sessions(bursts).withColumns(days)
 
     def write_batch(batch: DataFrame, delivery: Delivery) -> None:
         if not table.exists():
-            table.upsert(snapshots.poll_sessions(snapshots.poll_bursts(batch)), keys, delivery)
+            table.upsert(sessions_of(snapshots.poll_bursts(batch)), keys, delivery)
             return
         with computed_once(snapshots.poll_bursts(batch)) as bursts:
-            period, gap = Period.of(bursts, day_of("first_time")), minutes(SESSION_GAP_MINUTES)
-            near = table.read(keys_where=period.meets("first_time", "last_time", gap))
-            opened = splittable_join(near, bursts.select(*EVENT).distinct(), EVENT, "left_semi")
-            sessions = snapshots.poll_sessions(opened.unionByName(bursts))
+            near = Period.of(bursts, F.explode(within_reach)).meets("first_day", "last_day")
+            polled = bursts.select(*EVENT).distinct()
+            opened = splittable_join(table.read(keys_where=near), polled, EVENT, "left_semi")
+            sessions = sessions_of(opened.select(bursts.columns).union(bursts))
             replaced = opened.withColumn("_deleted", F.lit(True))
             table.upsert(sessions.unionByName(replaced, allowMissingColumns=True), keys, delivery)
 
-    return LiveTable(unseen, table, write_batch, "update")
+    return LiveTable(unseen, table, write_batch, "update", list(days))
 
 
 def line_moves(polls: DataFrame, store: Store, min_move: float = 1.0) -> LiveTable:
@@ -86,15 +92,15 @@ def line_moves(polls: DataFrame, store: Store, min_move: float = 1.0) -> LiveTab
     alert. Each series is therefore judged again from its earliest new reading on. State holds the
     days on which each event was polled, and only those days of the stored readings are read.
     """
-    readings = store.table("live_spread_readings", SNAPSHOT_ORDER)
+    readings = store.table("live_spread_readings", ["day"])
     alerts = store.table("live_line_moves")
     polled = polls.groupBy(*EVENT).agg(F.collect_set(day_of("snapshot_time")).alias("days"))
 
     def write_batch(batch: DataFrame, delivery: Delivery) -> None:
         batch_no = F.lit(delivery.number)
         period = Period.of(batch, F.explode("days"))
-        fresh = record(snapshots.spread_readings(batch), readings, delivery)
-        affected = _from_first_new(readings.read().where(period.holds("snapshot_time")), fresh)
+        fresh = record(snapshots.spread_readings(batch), readings, "snapshot_time", delivery)
+        affected = _from_first_new(readings.read().where(period.meets()), fresh)
         changes = (
             snapshots.with_previous_reading(affected)
             .where("open_id IS NOT NULL")

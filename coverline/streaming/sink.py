@@ -28,6 +28,8 @@ class LiveTable:
     table: Table
     write_batch: Callable[[DataFrame, Delivery], None]
     output_mode: str = "append"
+    # Columns that only serve the next batch.
+    bookkeeping: Sequence[str] = ()
 
     def writer(self) -> DataStreamWriter:
         """The query, ready for a trigger and ``start``. Its checkpoint lies with the table."""
@@ -50,7 +52,7 @@ class LiveTable:
         if not self.table.exists():
             nothing = self.table.spark.createDataFrame([], self.stream.schema)
             self.write_batch(nothing, Delivery("empty start"))
-        return self.table.read()
+        return self.table.read().drop(*self.bookkeeping)
 
     def _take(self, batch: DataFrame, batch_no: int) -> None:
         delivery = Delivery("stream", batch_no)
@@ -72,9 +74,10 @@ def upserting(aggregate: DataFrame, table: Table, keys: Sequence[str]) -> LiveTa
     return LiveTable(aggregate, table, write_batch, "update")
 
 
-def record(rows: DataFrame, journal: Table, delivery: Delivery) -> DataFrame:
-    """Append a batch's rows to a table, once and with their ``batch_no``, and return them."""
-    staged = journal.stage(rows.withColumn("batch_no", F.lit(delivery.number).cast("bigint")))
+def record(rows: DataFrame, journal: Table, time: str, delivery: Delivery) -> DataFrame:
+    """Append a batch's rows to a table, once, with their ``day`` and ``batch_no``."""
+    marks = {"day": day_of(time), "batch_no": F.lit(delivery.number).cast("bigint")}
+    staged = journal.stage(rows.withColumns(marks))
     journal.append(staged, delivery)
     return staged.read(journal.spark)
 
@@ -92,16 +95,17 @@ def fold_in(
     fresh: DataFrame,
     table: Table,
     keys: Sequence[str],
+    time: str,
     combine: Callable[[DataFrame], DataFrame],
     delivery: Delivery,
 ) -> None:
     """For each key of ``fresh``, store what ``combine`` makes of its stored and its fresh rows.
 
-    The first key is a time, and only the stored rows of the fresh rows' days are read.
+    A key's rows share a ``time``. They are stored with its ``day``, and no other days are read.
     """
     with computed_once(fresh) as rows:
         if table.exists():
-            of_days = table.read(keys_where=Period.of(rows, day_of(keys[0])).holds(keys[0]))
+            of_days = table.read(keys_where=Period.of(rows, day_of(time)).meets()).drop("day")
             stored = splittable_join(of_days, rows.select(*keys).distinct(), keys, "left_semi")
             rows = stored.unionByName(rows)
-        table.upsert(combine(rows), keys, delivery)
+        table.upsert(combine(rows).withColumn("day", day_of(time)), ["day", *keys], delivery)

@@ -121,6 +121,15 @@ def test_a_late_snapshot_unites_two_sessions(spark, tmp_path):
     assert sizes_after((4, "10:30", 0.0), (1, "10:00", 0.0)) == [(1,), (3,)]
 
 
+def test_a_session_goes_on_past_midnight(spark, tmp_path):
+    for number, time in enumerate(("2024-09-02 00:10", "2024-09-01 23:50")):
+        (poll,) = polls((number, "10:00", 0.0)).to_pylist()
+        timed = arrow_table("odds_snapshots", [poll | {"snapshot_time": at(time)}])
+        land(tmp_path, "odds_snapshots", timed)
+    sessions = streams.stream_poll_sessions(spark, str(tmp_path), f"{tmp_path}/store")
+    assert rows_of(sessions, "snapshots") == [(2,)]
+
+
 def test_a_stream_may_start_before_any_file_has_landed(spark, tmp_path):
     (tmp_path / "odds_snapshots.parquet").mkdir()
     assert streams.stream_poll_sessions(spark, str(tmp_path), str(tmp_path / "store")).isEmpty()
