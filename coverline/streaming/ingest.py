@@ -66,8 +66,12 @@ def events_lookup(
     """
     table, sides = store.table("live_events_lookup"), store.table("live_match_sides", ["day"])
     columns = list(matching.LOOKUP_COLUMNS)
-    overrides, names = overrides.select(columns), materialize(catalog.team_names(crosswalk))
-    table.append(overrides.subtract(table.read()) if table.exists() else overrides.distinct())
+    overrides = overrides.select(columns).distinct()
+    names = materialize(catalog.team_names(crosswalk))
+    # Named by their content, so that a restart reads the table only if the overrides have changed.
+    content = overrides.select(F.bit_xor(F.xxhash64(*columns))).first()[0]
+    lacking = overrides.subtract(table.read()) if table.exists() else overrides
+    table.append(lacking, Delivery(f"overrides {content}"))
 
     def matches(games: DataFrame, events: DataFrame) -> DataFrame:
         played = games.where("event_id IS NULL").withColumnRenamed("time", "kickoff_datetime")
