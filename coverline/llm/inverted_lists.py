@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coverline.llm.columns import record
+from coverline.llm.linking import with_component
 from coverline.operators.hot_keys import splittable_join
 
 
@@ -83,10 +84,3 @@ def remaining_pairs(lists: DataFrame, components: DataFrame) -> DataFrame:
         AND this.size <= other.reach AND other.size <= this.reach"""
     pairs = members.where("outsider").alias("this").join(members.alias("other"), F.expr(condition))
     return pairs.select("this.node", F.col("other.node").alias("neighbour")).distinct()
-
-
-def with_component(rows: DataFrame, components: DataFrame, node: str, name: str) -> DataFrame:
-    """Set column ``name`` to the component of column ``node``; a node without one is its own."""
-    labels = components.select(F.col("node").alias(node), F.col("component").alias("label"))
-    labelled = splittable_join(rows, labels, [node], "left")
-    return labelled.withColumn(name, F.coalesce("label", node)).drop("label")

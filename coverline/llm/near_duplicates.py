@@ -19,10 +19,9 @@ from pyspark.sql import functions as F
 
 from coverline.llm import inverted_lists
 from coverline.llm.columns import named, with_fields, wrapped
-from coverline.llm.inverted_lists import with_component
+from coverline.llm.linking import components_of, with_component
 from coverline.llm.sketches import fewest_shared, shared_in_union, shingles_of, sketch_of
 from coverline.llm.spreading import lookup_side
-from coverline.operators.components import connected_components
 from coverline.operators.hot_keys import splittable_join
 from coverline.runtime import materialize
 
@@ -83,7 +82,7 @@ def drop_near_duplicates(
     """
     keyed = _keyed(docs, doc_id, text)
     verdicts = _judged(keyed, similarity).groupBy(*_ROW_KEY, "kept").count()
-    exceptions = lookup_side(verdicts.where("NOT kept OR count > 1"))
+    exceptions = lookup_side(materialize(verdicts.where("NOT kept OR count > 1")))
     survivors = keyed.join(exceptions, _ROW_KEY, "left_anti").select("row.*")
     repeated = exceptions.where("kept")
     if repeated.isEmpty():
@@ -114,9 +113,7 @@ def _judged(docs: DataFrame, similarity: Similarity) -> DataFrame:
         )
         .select("fingerprint", "least_id", "first.*")
     )
-    labelled = nodes.select("fingerprint", "least_id", F.col("node").alias("component"))
-    for components in _components(docs, nodes, similarity):
-        labelled = with_component(labelled, components, "component", "component")
+    labelled = with_component(nodes, _components(docs, nodes, similarity), "node", "component")
     names = labelled.groupBy("component").agg(F.min("least_id").alias("component_id"))
     classes = splittable_join(labelled, names, ["component"]).select("fingerprint", "component_id")
     return (
@@ -126,67 +123,69 @@ def _judged(docs: DataFrame, similarity: Similarity) -> DataFrame:
     )
 
 
-def _components(
-    docs: DataFrame, nodes: DataFrame, similarity: Similarity
-) -> tuple[DataFrame, DataFrame]:
-    """The components that links with hubs make of nodes, and that all other links make of those."""
-    size = F.col("size")
-    listed = min(similarity.listed_values, similarity.sketch_size)
-    by_sketch = materialize(
-        inverted_lists.rarest_values(
-            nodes, F.slice("sketch", 1, listed), similarity.overlap(size, among=listed)
-        )
-    )
-    sets = _full_sets(docs, _among(nodes, by_sketch), similarity)
-    crowded = F.col("holders") > similarity.crowded_list
+def _components(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
+    """``(node, component)`` for every node that has a link."""
+    suspects = _suspects(nodes, similarity)
+    sets = _full_sets(docs, suspects, similarity)
     by_shingle = inverted_lists.rarest_values(
-        _among(sets, by_sketch.where(crowded)), F.col("shingles"), similarity.overlap(size)
+        sets.where("crowded"), F.col("shingles"), similarity.overlap(F.col("size"))
     )
-    # A sketch does not bound the overlap. Hashing again keeps the two kinds of list apart.
-    postings = by_shingle.select("node", "size", "value", "rest").union(
-        by_sketch.where(~crowded).select("node", "size", F.xxhash64("value"), "size")
-    )
-    lists = materialize(inverted_lists.with_hubs(materialize(postings), similarity.percent))
+    # A sketch does not bound the overlap, so the rest is the whole set.
+    by_sketch = suspects.select("node", "size", F.explode("values"), "size")
+    postings = by_shingle.select("node", "size", "value", "rest").union(by_sketch)
+    lists = materialize(inverted_lists.with_hubs(postings, similarity.percent))
 
-    stars = connected_components(
-        _links(inverted_lists.pairs_with_hubs(lists), sets, similarity), []
-    )
+    stars = components_of(_links(inverted_lists.pairs_with_hubs(lists), sets, similarity))
     bridges = _links(inverted_lists.remaining_pairs(lists, stars), sets, similarity)
-    for end in ("node", "neighbour"):
-        bridges = with_component(bridges, stars, end, end)
-    return stars, connected_components(bridges, [])
+    return components_of(bridges.union(stars))
 
 
-def _among(rows: DataFrame, postings: DataFrame) -> DataFrame:
-    return rows.join(postings.select("node").distinct(), "node", "left_semi")
+def _suspects(nodes: DataFrame, similarity: Similarity) -> DataFrame:
+    """The nodes whose sketches overlap others enough for a link.
+
+    ``values`` names their short lists, and ``crowded`` says whether they are in any other.
+    """
+    listed = min(similarity.listed_values, similarity.sketch_size)
+    overlap = similarity.overlap(F.col("size"), among=listed)
+    postings = inverted_lists.rarest_values(nodes, F.slice("sketch", 1, listed), overlap)
+    crowded = F.col("holders") > similarity.crowded_list
+    # Hashing a value again keeps its list of sketches apart from its list of full sets.
+    lists = postings.groupBy("node").agg(
+        F.collect_list(F.when(~crowded, F.xxhash64("value"))).alias("values"),
+        F.bool_or(crowded).alias("crowded"),
+    )
+    return materialize(nodes.select("node", "size", *_ROW_KEY).join(lists, "node"))
 
 
-def _full_sets(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
-    """``(node, size, sketch, shingles)``, from the texts of these nodes alone."""
-    wanted = lookup_side(nodes.select("node", *_ROW_KEY))
-    texts = splittable_join(docs, wanted, _ROW_KEY).select("node", "text").dropDuplicates(["node"])
+def _full_sets(docs: DataFrame, suspects: DataFrame, similarity: Similarity) -> DataFrame:
+    """``(node, crowded, shingles, size, sketch)``, from the texts of the suspects alone."""
+    wanted = lookup_side(suspects.select("node", "crowded", *_ROW_KEY))
+    texts = splittable_join(docs, wanted, _ROW_KEY).dropDuplicates(["node"])
     shingles = shingles_of(F.col("text"), similarity.shingle_words)
     return materialize(
-        texts.select("node", shingles.alias("shingles"))
+        texts.select("node", "crowded", shingles.alias("shingles"))
         .withColumn("size", F.array_size("shingles").cast("bigint"))
         .withColumn("sketch", F.slice("shingles", 1, similarity.sketch_size))
     )
 
 
 def _links(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """The ``pairs(node, neighbour)`` that pass the estimate, and then the exact test."""
-
-    def with_both(ends: DataFrame, values: str) -> DataFrame:
-        for end, name in (("node", "left"), ("neighbour", "right")):
-            ends = splittable_join(ends, sets.select("node", values).toDF(end, name), [end])
-        return ends
-
-    left, right = F.col("left"), F.col("right")
-    sizes = [F.array_size(side).cast("bigint") for side in (left, right)]
-    enough = similarity.overlap(F.greatest(*sizes), among=similarity.sketch_size)
-    likely = shared_in_union(left, right, similarity.sketch_size) >= enough
-    pairs = with_both(pairs, "sketch").where(likely).select("node", "neighbour")
-
-    shared = F.array_size(F.array_intersect(left, right)).cast("bigint")
-    linked = (100 + similarity.percent) * shared >= similarity.percent * (sizes[0] + sizes[1])
-    return with_both(pairs, "shingles").where(linked).select("node", "neighbour")
+    """The ``pairs(node, neighbour)`` that pass the estimate, and then the exact test.
+
+    A full set travels with a pair only once the pair has passed the estimate.
+    """
+
+    def with_neighbours(rows: DataFrame, values: str) -> DataFrame:
+        theirs = sets.select("node", values).toDF("neighbour", f"their_{values}")
+        return splittable_join(rows, theirs, ["neighbour"])
+
+    sketches = F.col("sketch"), F.col("their_sketch")
+    longer = F.greatest(*map(F.array_size, sketches))
+    enough = similarity.overlap(longer, among=similarity.sketch_size)
+    likely = splittable_join(with_neighbours(pairs, "sketch"), sets, ["node"]).where(
+        shared_in_union(*sketches, similarity.sketch_size) >= enough
+    )
+    shared = F.array_size(F.array_intersect("shingles", "their_shingles")).cast("bigint")
+    sizes = F.col("size") + F.array_size("their_shingles")
+    linked = (100 + similarity.percent) * shared >= similarity.percent * sizes
+    return with_neighbours(likely, "shingles").where(linked).select("node", "neighbour")

@@ -7,19 +7,18 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from coverline.runtime import materialize, shuffle_partitions
+from coverline.runtime import shuffle_partitions
 
 # Tens of megabytes, for rows of a few numbers.
 MAX_BROADCAST_ROWS = 1_000_000
 
 
 def lookup_side(keys: DataFrame) -> DataFrame:
-    """Rows of a few numbers, ready to be joined to documents.
+    """Stored rows of a few numbers, ready to be joined to documents.
 
     They are counted. Few enough are broadcast, so that the texts stay where they lie; more take a
     shuffle join, with the same result.
     """
-    keys = materialize(keys)
     return F.broadcast(keys) if keys.count() <= MAX_BROADCAST_ROWS else keys
 
 

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import random
-from itertools import combinations
+from itertools import combinations, pairwise
 
 import pytest
+from pyspark.sql import functions as F
 
-from coverline.llm import near_duplicates, queries
+from coverline.llm import linking, near_duplicates, queries
 from coverline.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_classes
 from coverline.llm.sketches import fewest_shared
+from coverline.runtime import small_frame
 from tests.llm.support import (
     assert_clashing_columns_survive,
     assert_matches_sql,
@@ -96,3 +98,14 @@ def test_sketches_too_short_for_the_threshold_are_refused():
 def test_the_sample_matches_its_sql(spark, data_root):
     folder = data_root / "sf0.01"
     assert_matches_sql(queries.near_duplicates(spark, str(folder)), "near_duplicates", folder)
+
+
+@pytest.mark.parametrize("max_rows", [0, 1000])
+def test_links_make_the_same_groups_in_one_task_and_across_tasks(spark, monkeypatch, max_rows):
+    monkeypatch.setattr(linking, "MAX_ROWS_PER_TASK", max_rows)
+    nodes = random.Random(4).sample(range(10**12), 40)
+    groups = [nodes[:25], nodes[25:38], nodes[38:]]
+    chains = [link for group in groups for link in pairwise(group)]
+    components = linking.components_of(small_frame(spark, chains, "node bigint, neighbour bigint"))
+    found = components.groupBy("component").agg(F.sort_array(F.collect_list("node"))).collect()
+    assert sorted(members for _, members in found) == sorted(map(sorted, groups))
