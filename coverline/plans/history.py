@@ -63,8 +63,8 @@ class History:
 
     @cached_property
     def form(self) -> DataFrame:
-        """The graded games with the form that each team brought to them. Computes the games."""
-        return features.with_form(materialize(self.team_games), self.settings)
+        """The graded games with the form that each team brought to them, computed and stored."""
+        return materialize(features.with_form(self.team_games, self.settings))
 
     @cached_property
     def matchups(self) -> DataFrame:

@@ -162,7 +162,7 @@ def graded_games(store: Store, settings: Settings = DEFAULTS) -> DataFrame:
 
 
 def _matchups(store: Store, settings: Settings) -> DataFrame:
-    form = features.with_form(materialize(graded_games(store, settings)), settings)
+    form = materialize(features.with_form(graded_games(store, settings), settings))
     return features.matchups(form, settings)
 
 
