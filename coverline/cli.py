@@ -6,6 +6,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Sequence
+from datetime import datetime
 from pathlib import Path
 
 from coverline.jobs import all_jobs
@@ -28,7 +29,9 @@ OPTIONS = {
     "settings": ("--settings", dict(type=settings_file, help="JSON file of changed settings")),
     "sports": ("--sport", dict(action="append", help="a sport to work on; may be repeated")),
     "query": ("--query", dict(help="SQL text or the name of a query")),
-    "version": ("--version", dict(help="exactly this published version; the latest if omitted")),
+    "version": ("--version", dict(help="exactly this published version, or 'latest'")),
+    "as_of": ("--as-of", dict(type=datetime.fromisoformat, help="ISO time; UTC without a zone")),
+    "model_version": ("--model-version", dict(help="the saved model to score with")),
 }
 
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from coverline.functions.binding import once
+
 _NUMBER = r"\A\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*\z"
 
 
@@ -23,6 +25,15 @@ def nan_to_null(number: Column) -> Column:
     return F.nanvl(number, F.lit(None).cast("double"))
 
 
+def array_mean(numbers: Column) -> Column:
+    """The mean of an array without its nulls and NaNs; null if nothing is left."""
+
+    def mean(known: Column) -> Column:
+        return F.try_divide(F.aggregate(known, F.lit(0.0), lambda a, b: a + b), F.array_size(known))
+
+    return once(F.filter(numbers, lambda number: nan_to_null(number).isNotNull()), mean)
+
+
 def is_payable(price: Column) -> Column:
     """Whether decimal odds return more than the stake. Feeds also send 0, 1 and -110."""
     return (price > 1) & ~F.isnan(price)

@@ -7,6 +7,7 @@ gaps never affect a result.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import UTC, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -32,6 +33,12 @@ def timestamp(text: str) -> Column:
     return F.lit(text).cast("timestamp_ntz")
 
 
+def utc_timestamp(time: datetime) -> Column:
+    """A constant time in UTC. One without a zone is taken to be in UTC already."""
+    in_utc = time.astimezone(UTC).replace(tzinfo=None) if time.tzinfo else time
+    return timestamp(in_utc.isoformat())
+
+
 def minutes(count: Column | int) -> Column:
     """An interval of ``count`` minutes."""
     return F.expr("INTERVAL 1 MINUTE") * count

@@ -5,8 +5,12 @@ Where the training rows are too few to learn from, a job returns its columns wit
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
+from dataclasses import replace
+from datetime import datetime
 from functools import partial
+from itertools import chain
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,10 +18,11 @@ from pyspark.sql import functions as F
 
 from coverline import warehouse
 from coverline.functions.numbers import american_odds
+from coverline.functions.times import utc_timestamp
 from coverline.models import cover, evaluation, fitting, logistic, screening
 from coverline.models.linear import TrainingData, sigmoid
 from coverline.models.newton import HINGE, LOSSES
-from coverline.plans import features
+from coverline.plans import features, snapshots, upcoming
 from coverline.plans.features import COVER_LABEL, OVER_LABEL
 from coverline.plans.history import History
 from coverline.plans.odds import EVENT
@@ -28,9 +33,17 @@ from coverline.sources.inputs import Inputs
 from coverline.sources.store import Store
 from coverline.sources.tables import Table
 
+log = logging.getLogger(__name__)
+
 # The value of C for the jobs that show a single classifier without tuning it.
 UNTUNED_PENALTY = 1.0
 
+# A Saturday of the default test season, which the model has not seen. A live run passes its own.
+DEFAULT_AS_OF = datetime(2024, 12, 7, 12)
+
+_COMPARISON_SCHEMA = """
+    feature_set string, term string, weight double, best_c double, train_rows bigint,
+    test_rows bigint, validation_auc double, test_auc double"""
 _BET_COLUMNS = ("team_name AS home_team", "opponent AS away_team", "team_spread AS spread")
 
 
@@ -82,9 +95,8 @@ def linear_svm(spark: SparkSession, input_dir: str, settings: Settings = DEFAULT
     if data.has_both_labels:
         problem = fitting.Problem(data, HINGE, UNTUNED_PENALTY)
         (model,) = fitting.fit_all([problem])
-        terms = [*zip(data.features, model.weights), ("intercept", model.intercept)]
         reached = fitting.hinge_objective(problem, model)
-        records = [(term, weight, reached, data.size) for term, weight in terms]
+        records = [(term, weight, reached, data.size) for term, weight in model.coefficients()]
     schema = "term string, weight double, objective double, train_rows bigint"
     return small_frame(spark, records, schema)
 
@@ -125,6 +137,36 @@ def cover_model(
     return scored.select(*EVENT, "trues", "preds", "best_c")
 
 
+def compare_feature_sets(
+    spark: SparkSession, input_dir: str, store_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Tune, fit and save a cover model for each named list of features, and compare their AUCs.
+
+    Returns a row per list and term with its weight. Each list uses all games that have its own
+    features, and a list with too few gives no rows. The model of list ``wins`` is saved as version
+    ``<model_version>-wins``, so any of them can score games. The matchups are built once for all.
+    """
+    store, lists = Store(spark, store_dir), features.feature_sets(settings)
+    used = dict.fromkeys(chain(*lists.values()))
+    matchups = History(Inputs(spark, input_dir), settings).matchups
+    games = materialize(matchups.select(*EVENT, "season", COVER_LABEL, *used))
+
+    def judge(name: str) -> list[tuple]:
+        rows = features.examples(games, lists[name], COVER_LABEL, settings)
+        examples = _Examples(rows, lists[name], COVER_LABEL)
+        data = examples.training_data()
+        own_version = replace(settings, model_version=f"{settings.model_version}-{name}")
+        model = _fit_and_save(data, store, own_version)
+        if model is None:
+            return []
+        test_rows, test_auc = cover.margin_auc(model.classifier, examples.test())
+        figures = (model.penalty, data.size, test_rows, model.validation_auc, test_auc)
+        return [(name, *term, *figures) for term in model.classifier.coefficients()]
+
+    judged = run_together(spark, [partial(judge, name) for name in lists])
+    return small_frame(spark, chain(*judged), _COMPARISON_SCHEMA)
+
+
 def cover_model_evaluation(
     spark: SparkSession, input_dir: str, store_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -162,18 +204,12 @@ def score_new_games(
     Only a store that lacks the model has it fitted first, on the stored history alone.
     """
     store = Store(spark, store_dir)
-    saved = _model_table(store, settings)
-
-    def ensure_model() -> None:
-        if not saved.exists():
-            _fit_and_save(_cover_examples(spark, input_dir, settings), store, settings)
-
     publish = partial(refresh, Inputs(spark, input_dir), store, settings)
-    version, _ = run_together(spark, [publish, ensure_model])
+    load = partial(_saved_or_first_model, input_dir, store, settings)
+    version, model = run_together(spark, [publish, load])
     form = features.with_form(store.version(version).read(warehouse.GOLD_TABLE), settings)
     games = features.matchups(form, settings).where(F.col("season") == settings.current_season)
-    if saved.exists():
-        model = cover.CoverModel.from_frame(saved.read())
+    if model is not None:
         complete = games.dropna(subset=model.classifier.scaling.features)
         scored = complete.withColumn("preds", model.probability())
     else:
@@ -184,6 +220,43 @@ def score_new_games(
     return store.save("gold_new_game_scores", scores)
 
 
+def score_upcoming_games(
+    spark: SparkSession,
+    input_dir: str,
+    store_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+    as_of: datetime = DEFAULT_AS_OF,
+    model_version: str | None = None,
+) -> DataFrame:
+    """Score the games that have not started at ``as_of`` with a saved model, beside their spread.
+
+    Only snapshots received and games begun before ``as_of`` are used; without a zone it is UTC.
+    Every open game has a row with the model's features. Its ``preds``, the chance that the home
+    team covers, is null if a feature is unknown or there is no model. A ``model_version`` that is
+    named is only ever loaded. Without one, a store that lacks the settings' model has it fitted
+    first. The stored scores also say ``as_of`` and ``model_version``.
+    """
+    store, history = Store(spark, store_dir), History(Inputs(spark, input_dir), settings)
+    now = utc_timestamp(as_of)
+    if model_version is None:
+        load = partial(_saved_or_first_model, input_dir, store, settings)
+    else:
+        settings = replace(settings, model_version=model_version)
+        load = partial(_saved_model, store, settings)
+    form = upcoming.current_form(history.team_games, history["team_crosswalk"], now, settings)
+    form, model = run_together(spark, [partial(materialize, form), load])
+    if model is None:
+        log.warning("There is no cover model %s, so no game is scored", settings.model_version)
+        shown, preds = features.cover_features(settings), F.lit(None).cast("double")
+    else:
+        shown, preds = model.classifier.scaling.features, model.probability()
+    games = snapshots.open_games(history["odds_snapshots"], now, settings)
+    described = upcoming.with_candidate_features(games, form)
+    origin = {"as_of": now, "model_version": F.lit(settings.model_version)}
+    scores = described.select(*games.columns, *shown, preds.alias("preds")).withColumns(origin)
+    return store.save("gold_upcoming_scores", scores).drop(*origin)
+
+
 def logistic_cover_model(
     spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -231,8 +304,21 @@ def _model_table(store: Store, settings: Settings) -> Table:
     return store.table(f"cover_model_{settings.model_version}")
 
 
-def _fit_and_save(examples: _Examples, store: Store, settings: Settings) -> cover.CoverModel | None:
-    data = examples.training_data()
+def _saved_model(store: Store, settings: Settings) -> cover.CoverModel | None:
+    saved = _model_table(store, settings)
+    return cover.CoverModel.from_frame(saved.read()) if saved.exists() else None
+
+
+def _saved_or_first_model(
+    input_dir: str, store: Store, settings: Settings
+) -> cover.CoverModel | None:
+    if not _model_table(store, settings).exists():
+        examples = _cover_examples(store.spark, input_dir, settings)
+        _fit_and_save(examples.training_data(), store, settings)
+    return _saved_model(store, settings)
+
+
+def _fit_and_save(data: TrainingData, store: Store, settings: Settings) -> cover.CoverModel | None:
     model = cover.fit_cover_model(data, settings.penalties, LOSSES[settings.cover_loss])
     if model is not None:
         _model_table(store, settings).replace(model.to_frame(store.spark))
@@ -244,7 +330,7 @@ def _held_out_scores(
 ) -> DataFrame:
     for_bets = ("team_name", "opponent", "team_spread", "team_spread_price")
     examples = _cover_examples(spark, input_dir, settings, carry=for_bets)
-    model = _fit_and_save(examples, store, settings)
+    model = _fit_and_save(examples.training_data(), store, settings)
     if model is None:
         scored = _without_rows(examples.test(), "preds", "best_c")
     else:

@@ -13,7 +13,7 @@ from coverline import warehouse
 from coverline.plans import deliveries, odds, scores
 from coverline.plans.history import History
 from coverline.refresh import refresh
-from coverline.settings import DEFAULTS, Settings
+from coverline.settings import DEFAULTS, LATEST, Settings
 from coverline.sources.inputs import Inputs
 from coverline.sources.store import Store
 
@@ -115,6 +115,36 @@ def run_sql_query(
     return warehouse.run_query(store, query, settings, version)
 
 
+def query_pinned_version(
+    spark: SparkSession,
+    input_dir: str,
+    store_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+    query: str = SEASON_TOTALS_SQL,
+    version: str | None = None,
+) -> DataFrame:
+    """Refresh, and answer a query both from a pinned data version and from the latest one.
+
+    ``requested`` says which of the two a row answers. The pinned answer is the same after any
+    number of refreshes, so a report can be reproduced beside its current figures. Unless
+    ``version`` names another, the pinned one is the settings' data version, which an empty store
+    first publishes from the history. A version that is unknown or half-written is refused before
+    anything is merged.
+    """
+    inputs, store = Inputs(spark, input_dir), Store(spark, store_dir)
+    pinned = version or settings.data_version
+    if version is None and not store.versions():
+        store.publish(pinned, partial(warehouse.build_silver, History(inputs, settings)))
+    warehouse.exact_version(store, pinned, settings)
+    refresh(inputs, store, settings)
+
+    def answer(requested: str) -> DataFrame:
+        rows = warehouse.run_query(store, query, settings, requested)
+        return rows.select(F.lit(requested).alias("requested"), "*")
+
+    return reduce(DataFrame.union, map(answer, dict.fromkeys([pinned, LATEST])))
+
+
 def replace_one_sport(
     spark: SparkSession,
     input_dir: str,

@@ -20,9 +20,12 @@ from coverline.models.linear import LinearModel, Scaling, TrainingData, by_seaso
 from coverline.models.newton import HINGE, Loss
 from coverline.runtime import small_frame
 
+MARGIN_BLOCKS_PER_UNIT = 4096
+
 _SAVED_SCHEMA = """
     features array<string>, means array<double>, deviations array<double>, weights array<double>,
-    intercept double, sigmoid_slope double, sigmoid_intercept double, c double"""
+    intercept double, sigmoid_slope double, sigmoid_intercept double, c double,
+    validation_auc double"""
 
 
 class Calibration(NamedTuple):
@@ -45,11 +48,12 @@ class Calibration(NamedTuple):
 
 @dataclass(frozen=True)
 class CoverModel:
-    """Scaling, classifier and calibration, with the penalty that the search chose."""
+    """Scaling, classifier and calibration, with the penalty that the search chose and its AUC."""
 
     classifier: LinearModel
     calibration: Calibration
     penalty: float
+    validation_auc: float | None = None
 
     def probability(self) -> Column:
         """The probability that the home team covers."""
@@ -60,7 +64,8 @@ class CoverModel:
         scaling, classifier = self.classifier.scaling, self.classifier
         record = (
             scaling.features, scaling.means, scaling.deviations,
-            classifier.weights, classifier.intercept, *self.calibration, self.penalty,
+            classifier.weights, classifier.intercept, *self.calibration,
+            self.penalty, self.validation_auc,
         )
         return small_frame(spark, [record], _SAVED_SCHEMA)
 
@@ -70,7 +75,8 @@ class CoverModel:
         row = saved.first()
         scaling = Scaling(row.features, row.means, row.deviations)
         calibration = Calibration(row.sigmoid_slope, row.sigmoid_intercept)
-        return cls(LinearModel(scaling, row.weights, row.intercept), calibration, row.c)
+        classifier = LinearModel(scaling, row.weights, row.intercept)
+        return cls(classifier, calibration, row.c, row.asDict().get("validation_auc"))
 
 
 class Trial(NamedTuple):
@@ -162,11 +168,14 @@ def _fold_areas(data: TrainingData, trials: Mapping[Trial, LinearModel]) -> Data
     return area_under_roc(with_class_counts(scored), ["c", "fold", "is_left_out"], "score", block)
 
 
-def best_penalty(data: TrainingData, trials: Mapping[Trial, LinearModel]) -> float:
-    """The smallest penalty of rank 1, found without ranking any fold's own training rows."""
+def best_penalty(data: TrainingData, trials: Mapping[Trial, LinearModel]) -> tuple[float, float]:
+    """The smallest penalty of rank 1 and its mean validation AUC.
+
+    They are found without ranking any fold's own training rows.
+    """
     validated = _fold_areas(data, trials).where("is_left_out AND auc IS NOT NULL")
     quality = validated.select("c", F.avg("auc").over(_all_folds("fold")).alias("quality"))
-    return quality.orderBy(F.desc("quality"), "c").first().c
+    return tuple(quality.orderBy(F.desc("quality"), "c").first())
 
 
 def _all_folds(season: str) -> WindowSpec:
@@ -194,6 +203,19 @@ def fit_cover_model(
     if not can_cross_validate(data):
         return None
     trials = fit_trials(data, penalties, loss, with_refits=True)
-    best = best_penalty(data, trials)
+    best, validation_auc = best_penalty(data, trials)
     calibration = Calibration.fit(with_unseen_margins(data, trials, best), data.label)
-    return CoverModel(trials[Trial(best, None)], calibration, best)
+    return CoverModel(trials[Trial(best, None)], calibration, best, validation_auc)
+
+
+def margin_auc(classifier: LinearModel, examples: DataFrame) -> tuple[int, float | None]:
+    """How many ``examples`` there are, and the exact AUC of their margins against ``trues``.
+
+    The blocks of margins follow the length of the weights, so a strong penalty does not crowd all
+    rows into one.
+    """
+    scored = examples.select(classifier.margin().alias("margin"), "trues")
+    length = math.hypot(*classifier.weights) or 1
+    block = F.floor((F.col("margin") - classifier.intercept) / length * MARGIN_BLOCKS_PER_UNIT)
+    area = area_under_roc(with_class_counts(scored), [], "margin", block)
+    return tuple(area.selectExpr("zeroifnull(positives + negatives)", "auc").first())

@@ -39,6 +39,10 @@ class LinearModel:
     weights: Sequence[float]
     intercept: float
 
+    def coefficients(self) -> list[tuple[str, float]]:
+        """Each feature's name with its weight, and last the ``intercept``."""
+        return [*zip(self.scaling.features, self.weights), ("intercept", self.intercept)]
+
     def margin(self) -> Column:
         """The weighted sum. Equal features give equal margins, wherever they are computed."""
         terms = zip(self.scaling.terms(), self.weights, strict=True)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from statistics import median_low
 
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
@@ -33,10 +34,7 @@ def cover_features(settings: Settings = DEFAULTS) -> list[str]:
     By default, that is how often both teams covered, and how far off their lines were.
     """
     if settings.cover_features is not None:
-        unknown = sorted(set(settings.cover_features) - set(candidate_features(settings)))
-        if unknown:
-            raise ValueError(f"cover_features names no candidate feature {', '.join(unknown)}")
-        return list(dict.fromkeys(settings.cover_features))
+        return _among_candidates("cover_features", settings.cover_features, settings)
     metrics = ("team_win_ats", "team_margin_ats_abs")
     return _of_both_teams([f"{m}_window_{n}" for m in metrics for n in settings.cover_windows])
 
@@ -52,6 +50,25 @@ def candidate_features(settings: Settings = DEFAULTS) -> list[str]:
     return ["team_spread_abs", *_of_both_teams(form_columns(settings))]
 
 
+def feature_sets(settings: Settings = DEFAULTS) -> dict[str, list[str]]:
+    """The named lists of features to compare, beside the model's own as ``default``."""
+    lists = settings.feature_sets
+    if lists is None:
+        wins = _of_both_teams([f"team_win_window_{median_low(settings.form_windows)}"])
+        lists = {"all": candidate_features(settings), "wins": ["team_spread_abs", *wins]}
+    checked = {name: _among_candidates(name, chosen, settings) for name, chosen in lists.items()}
+    return {"default": cover_features(settings)} | checked
+
+
+def _among_candidates(list_name: str, chosen: Sequence[str], settings: Settings) -> list[str]:
+    if not chosen:
+        raise ValueError(f"{list_name} must name one or more features")
+    unknown = sorted(set(chosen) - set(candidate_features(settings)))
+    if unknown:
+        raise ValueError(f"{list_name} names no candidate feature {', '.join(unknown)}")
+    return list(dict.fromkeys(chosen))
+
+
 def with_form(games: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Add each metric's mean over the team's previous games, across seasons and renamings.
 

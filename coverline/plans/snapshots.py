@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from coverline.functions.numbers import is_payable, nan_to_null
+from coverline.functions.numbers import array_mean, is_payable, nan_to_null
 from coverline.functions.times import (
     MINUTE,
     exact_seconds,
@@ -75,6 +75,29 @@ def best_prices(snapshots: DataFrame) -> DataFrame:
     )
 
 
+def open_games(snapshots: DataFrame, as_of: Column, settings: Settings = DEFAULTS) -> DataFrame:
+    """The events that have not started at ``as_of``, by the latest snapshot received before it.
+
+    ``spread`` and ``spread_price`` are the main bookmaker's means for the home team in that
+    snapshot. The start is tested only once the snapshot is chosen, because a start may move.
+    """
+    title = settings.main_bookmaker_title
+    main = F.filter("bookmakers", lambda bookmaker: bookmaker["bookmaker_title"] == title)
+    listed = f"transform(bookmakers, bookmaker -> {_outcomes_of('spreads', 'home_team')})"
+    quoted = (
+        snapshots.where(F.col("received_at") < as_of)
+        .withColumn("bookmakers", main)
+        .withColumn("outcomes", F.flatten(F.array_compact(F.expr(listed))))
+        .select(
+            *EVENT, *SNAPSHOT_ORDER, "commence_time", "home_team", "away_team",
+            array_mean(F.col("outcomes.outcome_point")).alias("spread"),
+            array_mean(F.col("outcomes.outcome_price")).alias("spread_price"),
+        )
+    )
+    latest = latest_per_key(quoted, EVENT, SNAPSHOT_ORDER)
+    return latest.where(F.col("commence_time") >= as_of).drop("snapshot_time")
+
+
 def home_spreads(snapshots: DataFrame, *carried: str) -> DataFrame:
     """Each snapshot with its odds cut down to the home ``spreads``. It may be a stream."""
     return snapshots.select(*EVENT, *SNAPSHOT_ORDER, *carried, _home_spreads().alias("spreads"))

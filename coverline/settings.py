@@ -3,7 +3,11 @@
 from __future__ import annotations
 
 import json
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
+
+# Asks for the newest complete data version, and so can never be the name of one.
+LATEST = "latest"
 
 
 @dataclass(frozen=True)
@@ -37,6 +41,8 @@ class Settings:
     cover_windows: tuple[int, ...] = (3, 7)
     # Any of the candidates that feature_screen profiles; None takes those of the cover windows.
     cover_features: tuple[str, ...] | None = None
+    # Named lists of candidates to compare with the model's own; None tries all, and wins alone.
+    feature_sets: Mapping[str, Sequence[str]] | None = field(default=None, hash=False)
     holdout_season: int = 2024
     penalties: tuple[float, ...] = (0.001, 0.003, 0.01, 0.03, 0.1, 0.3, 1.0)
     # "hinge" makes the cover model a soft-margin classifier, "logistic" a logistic regression.
@@ -61,6 +67,8 @@ class Settings:
             raise ValueError("cover_loss must be 'hinge' or 'logistic'")
         if not self.penalties or min(self.penalties) <= 0:
             raise ValueError("penalties must hold one or more positive numbers")
+        if self.data_version == LATEST:
+            raise ValueError(f"data_version cannot be {LATEST!r}")
 
     @classmethod
     def from_json(cls, text: str) -> Settings:

@@ -13,7 +13,7 @@ from coverline.operators.sieve import sieved
 from coverline.plans import catalog, events, features, games, matching, odds, scores, wide_odds
 from coverline.plans.history import History
 from coverline.runtime import materialize, run_together
-from coverline.settings import DEFAULTS, Settings
+from coverline.settings import DEFAULTS, LATEST, Settings
 from coverline.sources.inputs import Inputs
 from coverline.sources.store import Store
 from coverline.sources.tables import Delivery
@@ -172,15 +172,28 @@ NAMED_QUERIES: dict[str, Callable[[Store, Settings], DataFrame]] = {
 }
 
 
+def latest_version(store: Store, settings: Settings = DEFAULTS) -> str | None:
+    """The name of the data version's last complete publication or refresh, if there is one."""
+    own_names = re.compile(f"{re.escape(settings.data_version)}(-[0-9a-f]{{16}})?")
+    return next(filter(own_names.fullmatch, reversed(store.versions())), None)
+
+
+def exact_version(store: Store, version: str, settings: Settings = DEFAULTS) -> Store:
+    """The tables of one version alone: the named one, or the newest for ``LATEST``.
+
+    A version that is unknown or half-written is refused.
+    """
+    newest = latest_version(store, settings) if version == LATEST else None
+    return store.version(newest or version)
+
+
 def latest_silver(store: Store, settings: Settings = DEFAULTS) -> Store | None:
     """Where the newest silver tables of the data version lie, if anywhere.
 
     That is its last publication or refresh, or else the store itself after ``build_all``.
     """
-    own_names = re.compile(f"{re.escape(settings.data_version)}(-[0-9a-f]{{16}})?")
-    versions = list(filter(own_names.fullmatch, store.versions()))
-    if versions:
-        return store.version(versions[-1])
+    if version := latest_version(store, settings):
+        return store.version(version)
     return store if set(SILVER_TABLES) <= set(store.table_names()) else None
 
 
@@ -189,11 +202,11 @@ def run_query(
 ) -> DataFrame:
     """Run a named query, or a SQL query over them and over stored tables.
 
-    With a ``version`` it sees exactly that version's tables, which never change. Without one, it
-    sees those of the store and of its latest version.
+    With a ``version``, which may be ``LATEST``, it sees exactly that version's tables, and they
+    never change. Without one, it sees those of the latest version and the store's working tables.
     """
     if version is not None:
-        store = store.version(version)
+        store = exact_version(store, version, settings)
     current = latest_silver(store, settings) or store
     if len(query.split()) <= 1:
         if query not in NAMED_QUERIES:

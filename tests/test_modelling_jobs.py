@@ -11,7 +11,7 @@ import pytest
 from coverline import Settings
 from coverline.jobs import modelling, sql
 from coverline.models import cover
-from coverline.plans.features import cover_features
+from coverline.plans.features import candidate_features, cover_features, feature_sets
 from coverline.sources.store import Store
 from tests.support import brute_force_auc, run_sql, write_inputs
 
@@ -142,6 +142,8 @@ def test_per_sport_models_are_saved(spark, small, tmp_path):
         ("cover_model_evaluation", "test_covers"),
         ("walk_forward_backtest", "train_rows"),
         ("score_new_games", "preds"),
+        ("score_upcoming_games", "preds"),
+        ("compare_feature_sets", "test_auc"),
     ],
 )
 def test_without_games_a_job_gives_its_columns_and_no_rows(spark, tmp_path, name, last_column):
@@ -166,3 +168,49 @@ def test_the_models_features_can_be_chosen_among_the_candidates(spark, small):
     assert [row.term for row in weights.collect()] == [*chosen, "intercept"]
     with pytest.raises(ValueError, match="team_score"):
         cover_features(Settings(cover_features=("team_score",)))
+
+
+def test_each_feature_list_is_fitted_judged_and_saved_on_its_own_games(spark, small, tmp_path):
+    compared = modelling.compare_feature_sets(spark, small, str(tmp_path)).toPandas()
+    matchups = table(small, "matchup_features")
+    lists = {
+        "default": cover_features(),
+        "all": candidate_features(),
+        "wins": ["team_spread_abs", "team_win_window_5", "opponent_team_win_window_5"],
+    }
+    assert set(compared.feature_set) == set(lists)
+    for name, chosen in lists.items():
+        terms = compared[compared.feature_set == name]
+        assert list(terms.term) == [*chosen, "intercept"]
+        (figures,) = terms.drop(columns=["term", "weight"]).drop_duplicates().itertuples()
+        games = matchups.dropna(subset=[*chosen, "team_win_ats"])
+        train, test = games[games.season != 2024], games[games.season == 2024]
+        assert (figures.train_rows, figures.test_rows) == (len(train), len(test))
+
+        scaled = (games[chosen] - train[chosen].mean()) / train[chosen].std(ddof=0)
+        design, point = scaled.assign(intercept=1.0), terms.weight.to_numpy()
+        margins = (design.loc[test.index] * point).sum(axis=1)
+        assert figures.test_auc == pytest.approx(brute_force_auc(test.team_win_ats, margins))
+
+        signed = design.loc[train.index].mul(2 * train.team_win_ats - 1, axis=0).to_numpy()
+        points = np.vstack([point, np.random.default_rng(0).normal(point, 0.01, (500, len(point)))])
+        hinges = np.maximum(0, 1 - signed @ points.T).sum(axis=0)
+        reached, *nearby = (points[:, :-1] ** 2).sum(axis=1) / 2 + figures.best_c * hinges
+        assert min(nearby) >= reached * (1 - 1e-5)
+
+        saved = Store(spark, str(tmp_path)).read(f"cover_model_v0-{name}").first()
+        assert (saved.features, saved.c) == (chosen, figures.best_c)
+        assert saved.means == pytest.approx(list(train[chosen].mean()))
+        assert saved.validation_auc == figures.validation_auc
+
+
+def test_feature_lists_come_from_the_settings_beside_the_models_own():
+    settings = Settings.from_json('{"feature_sets": {"line": ["team_spread_abs"]}}')
+    assert feature_sets(settings) == {"default": cover_features(), "line": ["team_spread_abs"]}
+
+
+@pytest.mark.parametrize("chosen", [[], ["team_spread_abs", "team_score"]])
+def test_a_bad_feature_list_is_refused_before_any_table_is_read(spark, tmp_path, chosen):
+    settings = Settings(feature_sets={"mine": chosen})
+    with pytest.raises(ValueError, match="mine"):
+        modelling.compare_feature_sets(spark, str(tmp_path / "gone"), settings=settings)

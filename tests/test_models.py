@@ -139,7 +139,8 @@ def test_search_reports_each_folds_exact_areas(spark, records):
         assert row.std_validation_auc == pytest.approx(np.std(areas))
         better = {fold.c for fold in results if fold.mean_validation_auc > row.mean_validation_auc}
         assert row.c_rank == 1 + len(better)
-    assert cover.best_penalty(data, trials) == min(row.c for row in results if row.c_rank == 1)
+    best, area = min((row.c, row.mean_validation_auc) for row in results if row.c_rank == 1)
+    assert cover.best_penalty(data, trials) == (best, pytest.approx(area))
 
 
 @pytest.mark.parametrize("loss", [HINGE, LOGISTIC], ids=["hinge", "logistic"])

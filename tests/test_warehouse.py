@@ -185,3 +185,28 @@ def test_a_query_leaves_the_sessions_own_views_alone(spark, tmp_path):
     query = "WITH n AS (SELECT id, '{}' FROM numbers) SELECT * FROM n ORDER BY id DESC -- last;"
     assert warehouse.run_query(store, query).collect() == [(2, "{}"), (1, "{}"), (0, "{}")]
     assert spark.table("numbers").count() == 7
+
+
+def test_a_pinned_answer_outlasts_refreshes_while_the_latest_follows_them(spark, sample, tmp_path):
+    store, later = Store(spark, str(tmp_path / "store")), tmp_path / "later"
+    first = upkeep.query_pinned_version(spark, sample, store.root)
+    assert_matches_sql(first, "query_pinned_version", sample)
+
+    # A delivery that withdraws the whole crosswalk and all overrides leaves no game matched.
+    second = upkeep.query_pinned_version(spark, write_inputs(later), store.root)
+    assert len(store.versions()) == 3
+    assert_same_rows(rows_of(second), rows_of(first.where("requested = 'v1'")))
+
+
+@pytest.mark.parametrize("version", ["unknown", "stopped", "latest"])
+def test_an_incomplete_version_is_refused_before_any_merge(spark, sample, tmp_path, version):
+    def stop_midway(draft):
+        draft.save("silver_events_lookup", spark.range(1))
+        raise InterruptedError
+
+    store = Store(spark, str(tmp_path))
+    with pytest.raises(InterruptedError):
+        store.publish("stopped", stop_midway)
+    with pytest.raises(FileNotFoundError, match=version):
+        upkeep.query_pinned_version(spark, sample, store.root, version=version)
+    assert store.table_names() == store.versions() == []
