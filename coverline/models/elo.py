@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from coverline.operators.hot_keys import MAX_ROWS_PER_TASK, by_group_size
-from coverline.runtime import materialize, temporary_folder
+from coverline.runtime import LoopState, materialize, temporary_folder
 
 START_RATING = 1500.0
 # A lead of this many points makes a win ten times as likely as a loss.
@@ -68,7 +68,7 @@ def _replay_in_steps(games: DataFrame) -> DataFrame:
     spark = games.sparkSession
     steps = materialize(_steps(games))
     scheduled = materialize(games.join(steps, ["sport", "event_start"]), partition_by="step")
-    output = temporary_folder(spark)
+    output, state = temporary_folder(spark), LoopState()
     ratings = games.selectExpr("sport", "home_code AS team", "0D AS gained").limit(0)
     for step in range(steps.select(F.max("step")).first()[0] + 1):
         playing = scheduled.where(F.col("step") == step)
@@ -84,7 +84,7 @@ def _replay_in_steps(games: DataFrame) -> DataFrame:
             "sport", "stack(2, home_code, rating_change, away_code, -rating_change)"
         )
         gains = ratings.union(changes).groupBy("sport", "team")
-        ratings = materialize(gains.agg(F.sum("gained").alias("gained")))
+        ratings = state.advance(gains.agg(F.sum("gained").alias("gained")))
     return spark.read.schema(_SCHEMA).parquet(output, recursiveFileLookup=True)
 
 

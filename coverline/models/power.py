@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coverline.operators.hot_keys import MAX_ROWS_PER_TASK, by_group_size
-from coverline.runtime import materialize
+from coverline.runtime import LoopState, materialize
 
 MAX_ERROR = 1e-6
 MAX_ITERATIONS = 2000
@@ -64,7 +64,8 @@ def _solve_season(pairings: pd.DataFrame) -> pd.DataFrame:
 
 def _solve_by_joins(pairings: DataFrame) -> DataFrame:
     """The same iteration with a row per team. Seasons do not interact, so they go as one system."""
-    teams = materialize(
+    state = LoopState()
+    teams = state.advance(
         pairings.groupBy(_TEAM)
         .agg(F.sum("games").alias("games"), F.sum("margins").alias("residual"))
         .selectExpr("*", "residual / games AS mean_margin", "0D AS rating", "0D AS direction")
@@ -84,7 +85,7 @@ def _solve_by_joins(pairings: DataFrame) -> DataFrame:
             .agg(F.sum(F.col("games") * direction).alias("pull"))
         )
         effect = diagonal * direction - F.col("pull")
-        teams = materialize(teams.join(pulls, _TEAM).withColumn("effect", effect).drop("pull"))
+        teams = state.advance(teams.join(pulls, _TEAM).withColumn("effect", effect).drop("pull"))
         length = size / teams.select(F.sum(direction * F.col("effect"))).first()[0]
         teams = teams.withColumns(
             {

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coverline.runtime import materialize
+from coverline.runtime import LoopState, materialize
 
 
 def connected_components(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -21,7 +21,8 @@ def connected_components(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
     passes. A node's neighbours meet only in an aggregate, never in a list.
     """
     merges: list[DataFrame] = []
-    edges = materialize(_simplified(edges, keys))
+    state = LoopState()
+    edges = state.advance(_simplified(edges, keys))
     while not edges.isEmpty():
         ends = F.array("node", "neighbour")
         lesser = F.least(*[_ranked(end, len(merges)) for end in ("node", "neighbour")])
@@ -33,11 +34,11 @@ def connected_components(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
         merges.append(merge)
         for end in ("node", "neighbour"):
             edges = _relabelled(edges, end, merge, keys)
-        edges = materialize(_simplified(edges, keys))
+        edges = state.advance(_simplified(edges, keys))
 
     labels = merges.pop() if merges else edges.withColumnRenamed("neighbour", "component")
     while merges:
-        labels = materialize(_relabelled(merges.pop(), "component", labels, keys))
+        labels = state.advance(_relabelled(merges.pop(), "component", labels, keys))
     return labels
 
 

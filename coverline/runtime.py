@@ -127,7 +127,29 @@ def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
 
     Unlike a checkpoint, Parquet lets later steps prune columns and gives Catalyst a true size.
     """
-    path = f"{temporary_folder(rows.sparkSession)}/rows"
+    return _stored(rows, temporary_folder(rows.sparkSession), partition_by)
+
+
+class LoopState:
+    """Materializes one state of a loop after another, and keeps only the latest on disk."""
+
+    def __init__(self) -> None:
+        self._latest: Folder | None = None
+
+    def advance(self, rows: DataFrame) -> DataFrame:
+        """Store ``rows``. They may be computed from the state before, which is then removed."""
+        path = scratch_folder(rows.sparkSession, "temporary")
+        folder = Folder(rows.sparkSession, path)
+        folder.create_until_exit()
+        stored = _stored(rows, path)
+        if self._latest is not None:
+            self._latest.remove_before_exit()
+        self._latest = folder
+        return stored
+
+
+def _stored(rows: DataFrame, folder: str, partition_by: str | None = None) -> DataFrame:
+    path = f"{folder}/rows"
     rows.write.parquet(path, partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

@@ -36,6 +36,12 @@ class Folder:
         self.create()
         self._file_system.deleteOnExit(self._path)
 
+    def remove_before_exit(self) -> None:
+        """Remove a folder now that this application made by ``create_until_exit``, and no other."""
+        if not self._file_system.cancelDeleteOnExit(self._path):
+            raise PermissionError(f"{self.absolute_path()} is no temporary folder of this run")
+        self._file_system.delete(self._path, True)
+
     def size(self) -> int:
         """The bytes in all files at or under the path."""
         return self._file_system.getContentSummary(self._path).getLength()
