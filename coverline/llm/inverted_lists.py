@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 from coverline.llm.columns import record
 from coverline.llm.linking import with_component
 from coverline.operators.hot_keys import splittable_join
+from coverline.runtime import shuffle_partitions
+
+MEMBERS_PER_TILE = 1024
 
 
 def rarest_values(sets: DataFrame, values: Column, overlap: Column) -> DataFrame:
@@ -70,17 +73,54 @@ def pairs_with_hubs(lists: DataFrame) -> DataFrame:
     return within_reach.select("node", F.col("hub").alias("neighbour")).distinct()
 
 
-def remaining_pairs(lists: DataFrame, components: DataFrame) -> DataFrame:
-    """Every other pair that could still join two ``components(node, component)``.
+def unsettled(lists: DataFrame, components: DataFrame) -> DataFrame:
+    """The lists that still hold more than one of ``components(node, component)``.
+
+    A member is an ``outsider`` unless it is in its list's largest component. ``members`` and
+    ``outsiders`` count the list. Members whose size rules out every partner are then left out.
+    """
+    listed = lists.select("list", "node", "size", "reach", "guest")
+    members = with_component(listed, components, "node", "component")
+    summaries = (
+        members.groupBy("list", "component")
+        .agg(F.count("*").alias("n"), F.min("size").alias("size"), F.max("reach").alias("reach"))
+        .groupBy("list")
+        .agg(
+            F.max(F.struct("n", "component"))["component"].alias("largest"),
+            F.sum("n").alias("members"),
+            (F.sum("n") - F.max("n")).alias("outsiders"),
+            F.min("size").alias("least_size"),
+            F.max("reach").alias("greatest_reach"),
+        )
+    )
+    return (
+        splittable_join(members, summaries.where("outsiders > 0"), ["list"])
+        .where("size <= greatest_reach AND least_size <= reach")
+        .selectExpr(*members.columns, "members", "outsiders", "component != largest AS outsider")
+    )
+
+
+def pairs_with_outsiders(lists: DataFrame, partners: int) -> DataFrame:
+    """Pairs that could join two components of ``unsettled`` lists: about ``partners`` a member.
 
-    Members that are connected with their hub need no comparing with each other, so only the
-    outsiders of a list look for partners.
+    Where a list has no more outsiders than that, each meets all members, which finishes the list.
+    In any other, the outsiders meet a sample of the members. Either way one side is small. It is
+    repeated for every tile of the other, so a long list is spread over many tasks.
     """
-    of_hub = with_component(lists, components, "hub", "hub_component").where("node != hub")
-    members = with_component(of_hub, components, "node", "component")
-    members = members.withColumn("outsider", F.expr("component != hub_component"))
-    condition = """this.list <=> other.list AND this.component != other.component
-        AND (NOT other.outsider OR this.node < other.node) AND NOT (this.guest AND other.guest)
-        AND this.size <= other.reach AND other.size <= this.reach"""
-    pairs = members.where("outsider").alias("this").join(members.alias("other"), F.expr(condition))
-    return pairs.select("this.node", F.col("other.node").alias("neighbour")).distinct()
+    finishing = F.col("outsiders") <= partners
+    # The draw is the node's own, so that the many lists of one group name the same pairs.
+    draw = F.xxhash64("node", F.lit(partners)) / 2.0**64 + 0.5
+    sampled = draw * F.col("members") < partners
+    tiles = F.ceil(F.col("members") / MEMBERS_PER_TILE)
+    few = lists.where(F.when(finishing, F.col("outsider")).otherwise(sampled))
+    few = few.withColumn("tile", F.explode(F.sequence(F.lit(0), tiles - 1)))
+    many = lists.where(finishing | F.col("outsider"))
+    many = many.withColumn("tile", F.pmod(F.xxhash64("node"), tiles))
+    condition = """few.list = many.list AND few.tile = many.tile
+        AND few.component != many.component AND NOT (few.guest AND many.guest)
+        AND few.size <= many.reach AND many.size <= few.reach"""
+    pairs = few.alias("few").join(many.alias("many"), F.expr(condition))
+    ends = F.least("few.node", "many.node"), F.greatest("few.node", "many.node")
+    pairs = pairs.select(*ends).toDF("node", "neighbour").distinct()
+    # A pair is few bytes but much work, so its size must not decide the number of tasks.
+    return pairs.repartition(shuffle_partitions(pairs), "node", "neighbour")

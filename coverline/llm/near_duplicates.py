@@ -4,9 +4,11 @@
 2. Inverted lists of the retained values bring overlapping sketches together. Where a list is
    crowded, its documents are listed again under the rarest shingles of their full sets, which is
    exact and takes apart those that merely share a passage.
-3. Each member of a list is compared with the list's hub, and afterwards only with members of
-   other components. So a large group of copies costs about a comparison per copy.
-4. A comparison first estimates the similarity from the sketch of the union, then verifies it on
+3. Each member of a list is compared with the list's hub. So a large group of copies costs about
+   a comparison per copy.
+4. Members that are still outside their list's largest component meet ever more partners, until
+   they have joined it or met all. Connected members are never compared, and no link is lost.
+5. A comparison first estimates the similarity from the sketch of the union, then verifies it on
    the full sets.
 """
 
@@ -23,11 +25,13 @@ from coverline.llm.linking import components_of, with_component
 from coverline.llm.sketches import fewest_shared, shared_in_union, shingles_of, sketch_of
 from coverline.llm.spreading import lookup_side
 from coverline.operators.hot_keys import splittable_join
-from coverline.runtime import materialize
+from coverline.runtime import LoopState, materialize
 
 # What finds a document again in a later scan, even if its id is null or not unique.
 _ROW_KEY = ["id_hash", "text_hash"]
 
+PARTNER_GROWTH = 4
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -35,7 +39,8 @@ class Similarity:
 
     A sketch retains ``sketch_size`` values, and the least ``listed_values`` of them go into the
     inverted lists. Listing and estimating each overlook a link at the threshold with at most
-    ``miss_chance``. ``crowded_list`` changes where the work is done, but not the result.
+    ``miss_chance``. ``crowded_list`` and ``first_partners`` change where and when the work is
+    done, but not the result.
     """
 
     percent: int = 80
@@ -44,6 +49,7 @@ class Similarity:
     listed_values: int = 32
     miss_chance: float = 1e-9
     crowded_list: int = 32
+    first_partners: int = 64
 
     def overlap(self, size: Column, among: int | None = None) -> Column:
         """The fewest values that a linked set shares: in all, or ``among`` the union's least."""
@@ -136,8 +142,27 @@ def _components(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> Da
     lists = materialize(inverted_lists.with_hubs(postings, similarity.percent))
 
     stars = components_of(_links(inverted_lists.pairs_with_hubs(lists), sets, similarity))
-    bridges = _links(inverted_lists.remaining_pairs(lists, stars), sets, similarity)
-    return components_of(bridges.union(stars))
+    return _completed(stars, lists.where("node != hub"), sets, similarity)
+
+
+def _completed(
+    components: DataFrame, lists: DataFrame, sets: DataFrame, similarity: Similarity
+) -> DataFrame:
+    """The components, joined wherever two members of a list are linked.
+
+    Each pass works only on the lists that the one before left open, and on their members' sets.
+    """
+    partners, state = max(similarity.first_partners, 1), LoopState()
+    while not lists.isEmpty():
+        lists = state.advance(inverted_lists.unsettled(lists, components))
+        if lists.isEmpty():
+            break
+        listed = sets.join(lookup_side(lists.select("node").distinct()), "node", "left_semi")
+        bridges = _links(inverted_lists.pairs_with_outsiders(lists, partners), listed, similarity)
+        components = components_of(bridges.union(components))
+        lists = lists.where(F.col("outsiders") > partners)
+        partners *= PARTNER_GROWTH
+    return components
 
 
 def _suspects(nodes: DataFrame, similarity: Similarity) -> DataFrame:
