@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -10,20 +11,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coverline.operators.components import connected_components
-from coverline.operators.hot_keys import MAX_ROWS_PER_TASK, splittable_join
+from coverline.operators.hot_keys import splittable_join
 from coverline.runtime import materialize
 
+# A million links, or some tens of megabytes, in Arrow batches of the usual size.
+BATCHES_PER_FOREST = 100
+
 
 def components_of(links: DataFrame) -> DataFrame:
     """``(node, component)`` for the ends of ``links(node, neighbour)``; a label is some member.
 
-    Contraction across tasks takes a dozen jobs however few links there are. So the links are
-    counted, and up to ``MAX_ROWS_PER_TASK`` are joined up by one executor, into the same groups.
+    Every task first joins up the links that it holds, a bounded number at a time. Links with one
+    neighbour lie together unless they are too many, so that finishes most groups. A node that is
+    then in several trees links their roots, and only those seams are contracted across tasks.
     """
-    links = materialize(links)
-    if links.count() > MAX_ROWS_PER_TASK:
-        return connected_components(links, [])
-    return materialize(links.coalesce(1).mapInArrow(_joined_up, "node bigint, component bigint"))
+    together = links.hint("rebalance", "neighbour")
+    trees = materialize(together.mapInArrow(_forests, "node bigint, root bigint"))
+    firsts = trees.groupBy("node").agg(F.min("root").alias("first"))
+    seams = splittable_join(trees, firsts, ["node"]).select("root", "first")
+    roots = connected_components(seams.toDF("node", "neighbour"), [])
+    return materialize(with_component(firsts, roots, "first", "component").drop("first"))
 
 
 def with_component(rows: DataFrame, components: DataFrame, node: str, name: str) -> DataFrame:
@@ -33,9 +40,13 @@ def with_component(rows: DataFrame, components: DataFrame, node: str, name: str)
     return labelled.withColumn(name, F.coalesce("label", node)).drop("label")
 
 
-def _joined_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _forests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    while some := list(islice(batches, BATCHES_PER_FOREST)):
+        yield _forest(np.hstack([np.stack(batch.columns) for batch in some]))
+
+
+def _forest(links: np.ndarray) -> pa.RecordBatch:
     """Hook each link's greater root under the lesser and flatten the trees, until none is left."""
-    links = np.hstack([np.zeros((2, 0), np.int64), *(np.stack(batch.columns) for batch in batches)])
     nodes, ends = np.unique(links, return_inverse=True)
     roots = np.arange(len(nodes))
     while ends.size:
@@ -44,4 +55,4 @@ def _joined_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             roots = flatter
         ends = roots[ends]
         ends = ends[:, ends[0] != ends[1]]
-    yield pa.record_batch({"node": nodes, "component": nodes[roots]})
+    return pa.record_batch({"node": nodes, "root": nodes[roots]})

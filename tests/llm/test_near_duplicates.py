@@ -8,7 +8,7 @@ from itertools import combinations, pairwise
 import pytest
 from pyspark.sql import functions as F
 
-from coverline.llm import linking, near_duplicates, queries
+from coverline.llm import inverted_lists, linking, near_duplicates, queries
 from coverline.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_classes
 from coverline.llm.sketches import fewest_shared
 from coverline.runtime import small_frame
@@ -45,6 +45,29 @@ def edited(text, edits, chance):
     return " ".join(words)
 
 
+def filled_in_forms(copies):
+    """Copies with two words replaced, which are linked only if they replace one at like places."""
+    chance, form = random.Random(5), prose(14, 200).split()
+    blanks = (chance.sample(range(10, 190), 2) for _ in range(copies))
+    return [
+        " ".join(f"w{no}" if place in filled else word for place, word in enumerate(form))
+        for no, filled in enumerate(blanks)
+    ]
+
+
+@pytest.fixture
+def compared(monkeypatch):
+    """How many pairs each pass has compared."""
+    counts, links = [], near_duplicates._links
+
+    def counting(pairs, *arguments):
+        counts.append(pairs.count())
+        return links(pairs, *arguments)
+
+    monkeypatch.setattr(near_duplicates, "_links", counting)
+    return counts
+
+
 @pytest.mark.parametrize("similarity", [Similarity(85), Similarity(80, crowded_list=2)])
 def test_classes_equal_those_of_all_pairs(spark, similarity):
     chance = random.Random(2)
@@ -60,20 +83,29 @@ def test_classes_equal_those_of_all_pairs(spark, similarity):
     assert rows_of(classes) == brute_force(texts, similarity.percent)
 
 
-def test_copies_and_a_common_passage_cost_few_comparisons(spark, monkeypatch):
-    chance, compared, links = random.Random(3), [], near_duplicates._links
+def test_copies_and_a_common_passage_cost_few_comparisons(spark, compared):
+    chance = random.Random(3)
     texts = [edited(prose(0, 200), no % 5, chance) for no in range(1500)]
     texts += [f"{prose(1, 100)} {prose(no, 40)}" for no in range(2, 1502)]
-
-    def counting(pairs, *arguments):
-        compared.append(pairs.count())
-        return links(pairs, *arguments)
-
-    monkeypatch.setattr(near_duplicates, "_links", counting)
     assert near_duplicate_classes(documents(spark, texts)).where("kept").count() == 1501
     assert sum(compared) < 5 * len(texts)
 
 
+def test_copies_without_their_original_are_grouped_without_all_pairs(spark, compared):
+    texts = filled_in_forms(1500)
+    classes = near_duplicate_classes(documents(spark, texts), Similarity(85))
+    assert rows_of(classes) == brute_force(texts, 85)
+    assert sum(compared) < 200 * len(texts)
+
+
+def test_groups_do_not_depend_on_how_lists_are_sampled_and_tiled(spark, monkeypatch, compared):
+    monkeypatch.setattr(inverted_lists, "MEMBERS_PER_TILE", 7)
+    texts = filled_in_forms(60)
+    classes = near_duplicate_classes(documents(spark, texts), Similarity(85, first_partners=1))
+    assert rows_of(classes) == brute_force(texts, 85)
+    assert len(compared) > 2
+
+
 def test_one_row_of_each_group_stays_whatever_its_id(spark):
     one, other, third = (prose(seed, 50) for seed in range(3))
     rows = [(1, one, "a"), (1, one, "a"), (2, one.title(), "b"), (None, one, "c"), (2, other, "d")]
@@ -100,12 +132,15 @@ def test_the_sample_matches_its_sql(spark, data_root):
     assert_matches_sql(queries.near_duplicates(spark, str(folder)), "near_duplicates", folder)
 
 
-@pytest.mark.parametrize("max_rows", [0, 1000])
-def test_links_make_the_same_groups_in_one_task_and_across_tasks(spark, monkeypatch, max_rows):
-    monkeypatch.setattr(linking, "MAX_ROWS_PER_TASK", max_rows)
+@pytest.mark.parametrize("links_per_forest", [2, 1000])
+def test_links_make_the_same_groups_however_they_are_split(spark, monkeypatch, links_per_forest):
+    monkeypatch.setattr(linking, "BATCHES_PER_FOREST", 1)
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", links_per_forest)
     nodes = random.Random(4).sample(range(10**12), 40)
     groups = [nodes[:25], nodes[25:38], nodes[38:]]
     chains = [link for group in groups for link in pairwise(group)]
-    components = linking.components_of(small_frame(spark, chains, "node bigint, neighbour bigint"))
-    found = components.groupBy("component").agg(F.sort_array(F.collect_list("node"))).collect()
+    links = small_frame(session, chains, "node bigint, neighbour bigint")
+    members = F.sort_array(F.collect_list("node"))
+    found = linking.components_of(links).groupBy("component").agg(members).collect()
     assert sorted(members for _, members in found) == sorted(map(sorted, groups))
