@@ -59,7 +59,8 @@ def training_set(
 ) -> DataFrame:
     """Store the complete examples for the cover model, with one season held out as a test set."""
     history = History(Inputs(spark, input_dir), settings)
-    examples = materialize(features.training_set(history.matchups, settings))
+    names = features.cover_features(settings)
+    examples = materialize(history.examples(names, features.COVER_LABEL))
     sets = {f"gold_{name}_set": examples.where(f"split = '{name}'") for name in ("train", "test")}
     train, test = Store(spark, store_dir).save_all(sets).values()
     return train.union(test)

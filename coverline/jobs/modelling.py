@@ -73,8 +73,9 @@ def feature_screen(spark: SparkSession, input_dir: str, settings: Settings = DEF
 
 def season_folds(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Count the training and test rows, and give each training season its validation fold."""
-    matchups = History(Inputs(spark, input_dir), settings).matchups
-    return screening.season_folds(features.training_set(matchups, settings), COVER_LABEL)
+    history = History(Inputs(spark, input_dir), settings)
+    examples = history.examples(features.cover_features(settings), COVER_LABEL)
+    return screening.season_folds(examples, COVER_LABEL)
 
 
 def standardize_features(
@@ -266,9 +267,8 @@ def logistic_cover_model(
 
 def over_model(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Predict from both teams' recent totals whether each test game goes over its total."""
-    matchups = History(Inputs(spark, input_dir), settings).matchups
     names = features.over_features(settings)
-    rows = materialize(features.examples(matchups, names, OVER_LABEL, settings))
+    rows = materialize(History(Inputs(spark, input_dir), settings).examples(names, OVER_LABEL))
     return _logistic_scores(_Examples(rows, names, OVER_LABEL))
 
 
@@ -295,9 +295,9 @@ def walk_forward_backtest(
 def _cover_examples(
     spark: SparkSession, input_dir: str, settings: Settings, carry: Sequence[str] = ()
 ) -> _Examples:
-    matchups = History(Inputs(spark, input_dir), settings).matchups
-    rows = materialize(features.training_set(matchups, settings, carry))
-    return _Examples(rows, features.cover_features(settings), COVER_LABEL)
+    names = features.cover_features(settings)
+    rows = History(Inputs(spark, input_dir), settings).examples(names, COVER_LABEL, carry)
+    return _Examples(materialize(rows), names, COVER_LABEL)
 
 
 def _model_table(store: Store, settings: Settings) -> Table:

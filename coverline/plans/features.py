@@ -69,7 +69,9 @@ def _among_candidates(list_name: str, chosen: Sequence[str], settings: Settings)
     return list(dict.fromkeys(chosen))
 
 
-def with_form(games: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def with_form(
+    games: DataFrame, settings: Settings = DEFAULTS, metrics: Sequence[str] = FORM_METRICS
+) -> DataFrame:
     """Add each metric's mean over the team's previous games, across seasons and renamings.
 
     A mean is null unless its window is full and holds no null. A game never sees its own result.
@@ -85,13 +87,22 @@ def with_form(games: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
         total = " + ".join(f"ago_{n}.{metric}" for n in range(length, 0, -1))
         return f"({total}) / {length} AS {metric}_window_{length}"
 
-    measured = games.withColumn("metrics", F.struct(*FORM_METRICS))
+    measured = games.withColumn("metrics", F.struct(*metrics))
     year = time_block(F.col("event_start"), YEAR)
     history = with_neighbours(measured, TEAM, TEAM_ORDER, year, earlier_games, back=longest)
-    means = [mean(metric, n) for n in settings.form_windows for metric in FORM_METRICS]
+    means = [mean(metric, n) for n in settings.form_windows for metric in metrics]
     return history.selectExpr(*games.columns, *means)
 
 
+def form_for(games: DataFrame, columns: Sequence[str], settings: Settings = DEFAULTS) -> DataFrame:
+    """Only as much of ``with_form`` as it takes to make matchups with these ``columns``."""
+    wanted = {*columns, *(name.removeprefix("opponent_") for name in columns)}
+    averaged = {name.partition("_window_")[0] for name in wanted & set(form_columns(settings))}
+    form = with_form(games, settings, sorted(averaged)) if averaged else games
+    wanted |= {*EVENT, "season", "is_home", "team_name", "opponent"}
+    return form.select([name for name in form.columns if name in wanted])
+
+
 def matchups(form: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The home row of each game with the visitor's form beside it, prefixed ``opponent_``.
 
@@ -99,7 +110,7 @@ def matchups(form: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     differently.
     """
     keys = [*EVENT, "opponent"] if settings.find_visitor_by_name else list(EVENT)
-    theirs = {name: f"opponent_{name}" for name in form_columns(settings)}
+    theirs = {name: f"opponent_{name}" for name in form_columns(settings) if name in form.columns}
     visitors = (
         form.where("is_home = 0")
         .withColumn("opponent", F.col("team_name"))
@@ -143,10 +154,3 @@ def examples(
     complete = games.dropna(subset=[*EVENT, "season", *features, label])
     columns = (*EVENT, "season", "split", *features, label, *carry)
     return with_split(complete, settings).select(*columns)
-
-
-def training_set(
-    games: DataFrame, settings: Settings = DEFAULTS, carry: Sequence[str] = ()
-) -> DataFrame:
-    """The examples for the question whether the home team covers the spread."""
-    return examples(games, cover_features(settings), COVER_LABEL, settings, carry)

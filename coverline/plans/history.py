@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -71,6 +71,12 @@ class History:
         """One row per game with both teams' form."""
         return features.matchups(self.form, self.settings)
 
+    def examples(self, names: Sequence[str], label: str, carry: Sequence[str] = ()) -> DataFrame:
+        """The complete matchups for a model. Only the form that it uses is computed and stored."""
+        form = features.form_for(self.team_games, [*names, label, *carry], self.settings)
+        matchups = features.matchups(materialize(form), self.settings)
+        return features.examples(matchups, names, label, self.settings, carry)
+
     @cached_property
     def market_forecasts(self) -> DataFrame:
         """The bookmakers' chance of a home win beside each result."""

@@ -220,3 +220,12 @@ def test_catalog_records_merge_across_partial_lists(spark):
         ("youth", None, True),
     ]
     assert rows_of(listed.rejected(), "response_id", "reject_reason") == [(2, "unexpected_shape")]
+
+
+def test_examples_from_a_narrow_form_equal_those_from_all_of_it(spark, data_root):
+    history = History(Inputs(spark, str(data_root / "sf0.001")))
+    for names in (["team_spread_abs"], ["opponent_team_win_window_3", "over_win_window_7"]):
+        whole = features.examples(history.matchups, names, features.COVER_LABEL, carry=["team"])
+        narrow = history.examples(names, features.COVER_LABEL, carry=["team"])
+        assert narrow.dtypes == whole.dtypes
+        assert rows_of(narrow) == rows_of(whole) != []
