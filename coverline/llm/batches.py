@@ -26,7 +26,10 @@ _FIRST_BYTES = np.array([2 ** (8 * n) - 1 for n in range(9)], np.uint64)
 
 
 def per_text(
-    text: Column, compute: Callable[[pa.StringArray], Mapping[str, Sequence]], schema: str
+    text: Column,
+    compute: Callable[[pa.StringArray], Mapping[str, Sequence]],
+    schema: str,
+    chunk_bytes: int = CHUNK_BYTES,
 ) -> Column:
     """A struct with the fields of ``schema``, which ``compute`` gives for a chunk of whole texts.
 
@@ -37,7 +40,7 @@ def per_text(
 
     def computed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            for chunk in _chunks(texts.cast(pa.string()).fill_null("")):
+            for chunk in _chunks(texts.cast(pa.string()).fill_null(""), chunk_bytes):
                 values = compute(chunk)
                 arrays = [pa.array(values[field.name], field.type) for field in fields]
                 yield pa.StructArray.from_arrays(arrays, fields=fields)
@@ -45,9 +48,9 @@ def per_text(
     return F.arrow_udf(computed, struct)(text)
 
 
-def _chunks(texts: pa.StringArray) -> Iterator[pa.StringArray]:
+def _chunks(texts: pa.StringArray, chunk_bytes: int) -> Iterator[pa.StringArray]:
     ends = np.cumsum(pc.binary_length(texts).to_numpy() + ROW_BYTES)
-    firsts = np.flatnonzero(np.diff(ends // CHUNK_BYTES, prepend=-1))
+    firsts = np.flatnonzero(np.diff(ends // chunk_bytes, prepend=-1))
     for first, stop in pairwise([*firsts, len(texts)]):
         yield texts[first:stop]
 

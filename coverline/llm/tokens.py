@@ -20,8 +20,10 @@ ID_TYPE = np.dtype("<u4")
 # Ids end to end, and how many of them belong to each text or word.
 Runs = tuple[np.ndarray, np.ndarray]
 
-# About 55 bytes each, in every Python worker.
+# About 33 bytes each, in every Python worker.
 MAX_KNOWN_WORDS = 2_000_000
+# Encoding a chunk takes some fifty times its size.
+_CHUNK_BYTES = 2**17
 _WORDS_PER_CALL = 256
 
 # Latin-1 letters, then ASCII punctuation.
@@ -57,7 +59,7 @@ def token_pieces(
             ]
         }
 
-    encoded = wrapped(docs, cut=per_text(named(text), cut, "pieces array<binary>"))
+    encoded = wrapped(docs, cut=per_text(named(text), cut, "pieces array<binary>", _CHUNK_BYTES))
     return unwrapped(
         encoded.select("row", F.posexplode_outer("cut.pieces").alias("piece", "ids")),
         piece=F.col("piece"),
@@ -78,7 +80,8 @@ class Encoder:
         tokenizer.no_truncation()
         tokenizer.no_padding()
         self._tokenizer, self._max_known_words = tokenizer, max_known_words
-        self._known = _KnownWords(max_known_words)
+        self._id_type = np.min_scalar_type(max(tokenizer.get_vocab().values(), default=0))
+        self._known = _KnownWords(max_known_words, self._id_type)
         probe = pa.array([_PROBE])
         self.by_word = self._word_by_word(probe) == self._whole(probe)
 
@@ -95,7 +98,8 @@ class Encoder:
         # A new word may bring a new stem and a new tail as well.
         needed = 3 * len(texts.words.starts)
         if needed > self._known.room:
-            self._known = _KnownWords(max(needed, self._max_known_words))
+            del self._known
+            self._known = _KnownWords(max(needed, self._max_known_words), self._id_type)
         ids, counts = self._known.encode(texts, self._by_stem_and_tail)
         return [of_text.tobytes() for of_text in np.split(ids, np.cumsum(counts)[:-1])]
 
@@ -119,10 +123,11 @@ class Encoder:
 class _KnownWords:
     """The ids of up to ``room`` more words, under their hashes, in a few flat arrays."""
 
-    def __init__(self, room: int) -> None:
-        self.room = room
-        self._hashes = np.zeros(2 * room, np.uint64)
-        self._runs = np.full((2 * room, 2), -1, np.int32)
+    def __init__(self, room: int, id_type: np.dtype) -> None:
+        self.room, self._id_type = room, id_type
+        slots = room * 4 // 3 + 1
+        self._hashes = np.zeros(slots, np.uint64)
+        self._runs = np.full((slots, 2), -1, np.int32)
         self._ids = bytearray()
 
     def encode(self, texts: Texts, encode_new: Callable[[list[str]], Runs]) -> Runs:
@@ -134,13 +139,13 @@ class _KnownWords:
             new = unknown[np.unique(slots[unknown], return_index=True)[1]]
             data, spans = texts.bytes.tobytes(), np.c_[words.starts[new], words.ends[new]].tolist()
             ids, counts = encode_new([data[start:end].decode() for start, end in spans])
-            starts = len(self._ids) // ID_TYPE.itemsize + np.cumsum(counts) - counts
+            starts = len(self._ids) // self._id_type.itemsize + np.cumsum(counts) - counts
             self._runs[slots[new]] = np.c_[starts, counts]
-            self._ids += ids.tobytes()
+            self._ids += ids.astype(self._id_type).tobytes()
             self.room -= len(new)
         starts, counts = self._runs.take(slots, axis=0).T
         places = np.repeat(starts - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
-        return np.frombuffer(self._ids, ID_TYPE)[places], words.totals(counts)
+        return np.frombuffer(self._ids, self._id_type)[places].astype(ID_TYPE), words.totals(counts)
 
     def _claim(self, hashes: np.ndarray) -> np.ndarray:
         """The slot of each hash, by linear probing; a new hash takes the first free one."""
