@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
+from functools import lru_cache
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -12,11 +13,13 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType
 
 CHUNK_BYTES = 2**20
 # What a row counts for besides its text, so that a chunk of empty texts is bounded too.
 ROW_BYTES = 256
+RECORDS_PER_CHUNK = 256
+REMEMBERED_RECORDS = 1024
 
 # The increment and the two multipliers of the SplitMix64 generator.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -48,6 +51,36 @@ def per_text(
     return F.arrow_udf(computed, struct)(text)
 
 
+def per_record(
+    record: Column, compute: Callable[..., object], schema: str, remember: bool = False
+) -> Column:
+    """What ``compute`` gives for the fields of a struct, for work that NumPy cannot vectorise.
+
+    Rows travel as Arrow batches, and only a few at a time become Python objects. With
+    ``remember``, a task answers a record that it has recently seen without computing it again.
+    """
+    kind = DataType.fromDDL(schema)
+    arrow_kind = to_arrow_type(kind)
+
+    def computed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        answer = lru_cache(REMEMBERED_RECORDS)(compute) if remember else compute
+        for chunk in _few_at_a_time(batches):
+            yield pa.array([answer(**fields) for fields in chunk], arrow_kind)
+
+    return F.arrow_udf(computed, kind)(record)
+
+
+def records_of(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    """The rows one by one, of which only a few at a time are Python objects."""
+    return chain.from_iterable(_few_at_a_time(batches))
+
+
+def _few_at_a_time(batches: Iterable[pa.RecordBatch | pa.StructArray]) -> Iterator[list[dict]]:
+    for batch in batches:
+        for first in range(0, len(batch), RECORDS_PER_CHUNK):
+            yield batch[first : first + RECORDS_PER_CHUNK].to_pylist()
+
+
 def _chunks(texts: pa.StringArray, chunk_bytes: int) -> Iterator[pa.StringArray]:
     ends = np.cumsum(pc.binary_length(texts).to_numpy() + ROW_BYTES)
     firsts = np.flatnonzero(np.diff(ends // chunk_bytes, prepend=-1))

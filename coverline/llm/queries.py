@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Mapping
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,12 +12,14 @@ from pyspark.sql import functions as F
 from coverline.llm import mixing, packing, search, secret_scan, sharding
 from coverline.llm.columns import or_empty, record, word_count
 from coverline.llm.language import fit_language_model
+from coverline.llm.merkle import build_manifest
 from coverline.llm.near_duplicates import Similarity, near_duplicate_classes
 from coverline.llm.quality import fit_quality_model
 from coverline.llm.repetition import judge_repetition
 from coverline.llm.spreading import lookup_side
 from coverline.llm.tables import read_table
 from coverline.llm.tokens import token_pieces
+from coverline.llm.wrappers import extract_main_text
 from coverline.runtime import materialize
 
 SHARDS = 24
@@ -145,6 +148,20 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     return allotted.select("doc_id", "size", "source_size", "target", "taken", "source", first)
 
 
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page, by the wrapper that all pages of its host induce."""
+    pages = read_table(spark, folder, "pages").select("page_id", "url", "html")
+    n_chars = F.length("text").cast("bigint").alias("n_chars")
+    return extract_main_text(pages).select("page_id", "url", "text", n_chars)
+
+
+def manifest_digests(docs: DataFrame, presented: Mapping[str, str] | None = None) -> DataFrame:
+    """The Merkle manifest of ``docs``, with a digest in place of each proof."""
+    proof = F.sha2("siblings", 256).alias("proof_sha256")
+    manifest = build_manifest(docs, presented=presented)
+    return manifest.select("doc_id", "leaf", "subroot", "root", proof, "folded_root", "verified")
+
+
 def _in_fold(fold: int, of: int) -> Column:
     """Whether the checksum of the id, as text, leaves this remainder; false for a null id."""
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % of).eqNullSafe(fold)

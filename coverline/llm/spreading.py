@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from coverline.runtime import shuffle_partitions
+from coverline.operators.hot_keys import splittable_join
+from coverline.runtime import materialize, shuffle_partitions
 
 # Tens of megabytes, for rows of a few numbers.
 MAX_BROADCAST_ROWS = 1_000_000
@@ -56,3 +57,29 @@ def with_total_before(
         .withColumn("before", F.col("block_offset") + in_block)
         .drop("block", "block_offset")
     )
+
+
+def with_positions(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+    """Add ``position``, from 0 in ascending ``order`` within the key, and the key's ``width``.
+
+    A range sort cuts every key into runs, and only a count per run meets the others of its key.
+    The sorted rows are stored, so a retried task cannot number them otherwise. Nulls come first,
+    and null is a key like any other. ``rows`` is read twice.
+    """
+    in_order = rows.repartitionByRange(key, *order).sortWithinPartitions(key, *order)
+    numbers = {"run": F.spark_partition_id(), "serial": F.monotonically_increasing_id()}
+    numbered = materialize(in_order.withColumns(numbers))
+    of_key = Window.partitionBy(key)
+    through_run = F.sum("rows").over(of_key.orderBy("run"))
+    runs = (
+        numbered.groupBy(key, "run")
+        .agg(F.count("*").alias("rows"), F.max("serial").alias("last"))
+        .select(
+            key,
+            "run",
+            (through_run - 1 - F.col("last")).alias("shift"),
+            F.sum("rows").over(of_key).alias("width"),
+        )
+    )
+    placed = splittable_join(numbered, runs, [key, "run"])
+    return placed.select(*rows.columns, F.expr("serial + shift AS position"), "width")
