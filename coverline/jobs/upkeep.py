@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from coverline import warehouse
 from coverline.plans import deliveries, odds, scores
 from coverline.plans.history import History
-from coverline.refresh import refresh
+from coverline.refresh import PUBLISHED, before_last_refresh, refresh, restore
 from coverline.settings import DEFAULTS, LATEST, Settings
 from coverline.sources.inputs import Inputs
 from coverline.sources.store import Store
@@ -157,7 +157,7 @@ def replace_one_sport(
     Returns a summary of the whole table per sport and season.
     """
     store, sports = Store(spark, store_dir), sports or [settings.main_sport]
-    _load_history(Inputs(spark, input_dir), "team_scores", store)
+    warehouse.start_bronze(Inputs(spark, input_dir), store, "team_scores")
     pages = Inputs(spark, input_dir, sports).landed("score_pages")
     store.save("bronze_scores", scores.team_scores(pages, settings), sports)
     return scores.season_summary(store.read("bronze_scores"))
@@ -171,9 +171,8 @@ def upsert_scores(
     Returns the table, each row with its ``origin``: kept, replaced or inserted.
     """
     inputs, store = Inputs(spark, input_dir), Store(spark, store_dir)
-    _load_history(inputs, "team_scores", store)
-    delivery = inputs.delivery("score_pages")
-    warehouse.merge_scores(inputs, store, delivery, settings)
+    content = inputs.delivery("score_pages").source
+    delivery = warehouse.merge_scores(inputs, store, content, settings)
     return store.table("bronze_scores").with_origin(delivery)
 
 
@@ -185,9 +184,8 @@ def upsert_odds(
     Returns a row per stored request, with its ``origin``: kept, replaced or inserted.
     """
     inputs, store = Inputs(spark, input_dir), Store(spark, store_dir)
-    _load_history(inputs, "odds_quotes", store)
-    delivery = inputs.delivery("odds_responses")
-    warehouse.merge_odds(inputs, store, delivery, settings)
+    content = inputs.delivery("odds_responses").source
+    delivery = warehouse.merge_odds(inputs, store, content, settings)
     return odds.request_counts(store.table("bronze_odds").with_origin(delivery), "origin")
 
 
@@ -217,20 +215,64 @@ def weekly_refresh(
 def version_diff(
     spark: SparkSession, input_dir: str, store_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Refresh, and show the graded games that differ from the version or history before."""
+    """Refresh, and show the graded games that differ from its parent, or else from the history."""
     inputs, store = Inputs(spark, input_dir), Store(spark, store_dir)
     version = refresh(inputs, store, settings)
-    versions = store.versions()
-    earlier = versions[: versions.index(version)]
-    if earlier:
-        old = warehouse.graded_games(store.version(earlier[-1]), settings)
-    else:
+    parent = store.parent(version)
+    if parent is None:
         old = History(inputs, settings).team_games
+    else:
+        old = warehouse.published_games(store.version(parent), settings)
     return deliveries.game_changes(old, store.version(version).read(warehouse.GOLD_TABLE))
 
 
-def _load_history(inputs: Inputs, source: str, store: Store) -> None:
-    """Start the bronze table for ``source`` as a copy of it, unless the store has one."""
-    table = store.table(warehouse.BRONZE_TABLES[source])
-    if not table.exists():
-        table.replace(inputs.read(source))
+def version_history(
+    spark: SparkSession, input_dir: str, store_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """List the versions that led to the latest, each with its parent and its graded games.
+
+    ``action`` says whether it was published from the history, refreshed or restored. A store
+    without versions first publishes the history and takes the delivery.
+    """
+    store = _with_versions(Inputs(spark, input_dir), store_dir, settings)
+    line = store.lineage(warehouse.latest_version(store, settings))[::-1]
+
+    def summary(number: int, version: str) -> DataFrame:
+        return warehouse.published_games(store.version(version), settings).select(
+            F.lit(version).alias("version"),
+            F.lit(store.parent(version)).cast("string").alias("parent"),
+            F.lit(number).alias("version_no"),
+            F.lit(store.notes(version).get("action", PUBLISHED)).alias("action"),
+            F.lit(version == line[-1]).alias("is_latest"),
+            F.count("*").alias("team_rows"),
+            F.count("team_spread").alias("rows_with_spread"),
+            F.max("event_start").alias("last_start"),
+        )
+
+    return reduce(DataFrame.union, (summary(*numbered) for numbered in enumerate(line, 1)))
+
+
+def restore_version(
+    spark: SparkSession,
+    input_dir: str,
+    store_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+    version: str | None = None,
+) -> DataFrame:
+    """Undo the last refresh, or go back to ``version``; returns the graded games now served.
+
+    The earlier data is published as a new version, so pinned answers stay as they are. A store
+    without versions first publishes the history and takes the delivery.
+    """
+    store = _with_versions(Inputs(spark, input_dir), store_dir, settings)
+    restored = restore(store, version or before_last_refresh(store, settings), settings)
+    return warehouse.published_games(store.version(restored), settings)
+
+
+def _with_versions(inputs: Inputs, store_dir: str | None, settings: Settings) -> Store:
+    store = Store(inputs.spark, store_dir)
+    if warehouse.latest_version(store, settings) is None:
+        history = History(inputs, settings)
+        store.publish(settings.data_version, partial(warehouse.build_silver, history))
+        refresh(inputs, store, settings)
+    return store

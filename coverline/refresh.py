@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -27,30 +27,44 @@ from coverline.warehouse import BRONZE_TABLES, GOLD_TABLE, SILVER_TABLES
 LANDED_TABLES = ("score_pages", "extra_probes", "event_responses", "odds_responses")
 # Kept by hand and delivered whole. A version holds a copy, so that the next can see what changed.
 MATCHING_TABLES = ("team_crosswalk", "event_overrides")
+DELIVERED_TABLES = (*LANDED_TABLES, *MATCHING_TABLES)
+
+# How a version came about.
+PUBLISHED, REFRESHED, RESTORED = "published", "refreshed", "restored"
 
 
 def refresh(inputs: Inputs, store: Store, settings: Settings = DEFAULTS) -> str:
     """Merge a delivery into the bronze tables and publish silver and gold; returns the version.
 
-    The version is named after the delivery's content, so the same content is published only once,
-    and a run after a stop skips the merges that had completed. A store without bronze tables
-    starts from the history in ``inputs``, whose files it uses in place.
+    A version is named after its delivery and its parent, the latest version before it. Delivering
+    the latest version's content again publishes nothing. Earlier content is a new version, so
+    undoing an edit reaches the readers. A run after a stop skips the merges that had completed. A
+    store without bronze tables starts from a copy of the history in ``inputs``.
 
-    The last version is carried forward, and only the events that have changed since are matched,
-    graded and written. Everything is built if there is no such version, if it had other settings,
-    or if a bronze table has been replaced or compacted since.
+    The parent is carried forward, and only the events that have changed since are matched, graded
+    and written. Everything is built if no refresh made the parent, if it had other rules, or if
+    anything but merges has been done to a bronze table since.
     """
-    contents = inputs.fingerprints(*LANDED_TABLES, *MATCHING_TABLES)
-    version = f"{settings.data_version}-{_delivery(contents, *contents).source}"
+    fingerprints, rules = inputs.fingerprints(*DELIVERED_TABLES), settings.data_rules()
+
+    def content(*names: str) -> str:
+        return _digest(rules, *map(fingerprints.get, names))
+
+    parent, delivered = warehouse.latest_version(store, settings), content(*DELIVERED_TABLES)
+    noted = store.notes(parent) if parent else {}
+    if noted.get("content") == delivered and noted["revisions"] == _revisions(store):
+        return parent
+    merges: dict[str, Delivery] = {}
 
     def merge_results() -> None:
-        pages = Delivery(contents["score_pages"])
-        warehouse.merge_scores(inputs, store, pages, settings)
-        listings = _delivery(contents, "score_pages", "extra_probes", "event_responses")
-        warehouse.merge_events(inputs, store, pages, listings, settings)
+        pages = warehouse.merge_scores(inputs, store, content("score_pages"), settings)
+        listings = content("score_pages", "extra_probes", "event_responses")
+        merges["bronze_scores"] = pages
+        merges["bronze_events"] = warehouse.merge_events(inputs, store, pages, listings, settings)
 
     def merge_odds() -> None:
-        warehouse.merge_odds(inputs, store, Delivery(contents["odds_responses"]), settings)
+        responses = content("odds_responses")
+        merges["bronze_odds"] = warehouse.merge_odds(inputs, store, responses, settings)
 
     def merged_history() -> History:
         tables = {name: store.read(BRONZE_TABLES[name]) for name in ("team_scores", "feed_events")}
@@ -61,37 +75,85 @@ def refresh(inputs: Inputs, store: Store, settings: Settings = DEFAULTS) -> str:
         warehouse.build_results(merged_history(), draft)
 
     def build_odds(draft: Store) -> None:
-        # The merged requests are patched into the wide odds, which spares the quotes a join.
+        # The delivered requests are patched into the wide odds, so both are made side by side.
         quotes, wide = store.table("bronze_odds"), draft.table("silver_event_odds")
-        settled = quotes.settled
-        unmerged = wide_odds.event_odds(quotes.read(settled), settings)
+        revision = max(quotes.revision, 1)
+        before = quotes.read() if quotes.exists() else inputs.read("odds_quotes")
+        unmerged = wide_odds.event_odds(before, settings)
         run_together(store.spark, [merge_odds, partial(wide.replace, unmerged)])
-        merged = quotes.read_since(settled)
+        merged = quotes.read_since(revision)
         wide.upsert(wide_odds.with_requests_replaced(wide.read(), merged, settings), EVENT)
 
     def build(draft: Store) -> dict:
-        for source, name in BRONZE_TABLES.items():
-            if not store.table(name).exists():
-                store.table(name).replace(inputs.location(source))
         keep_copies = partial(draft.save_all, {name: inputs.read(name) for name in MATCHING_TABLES})
-        earlier = _version_to_carry(store, settings)
-        if earlier is None:
+        if noted.get("rules") == rules and _only_merged_since(noted, store):
+            run_together(store.spark, [merge_results, merge_odds, keep_copies])
+            _carry_forward(merged_history(), _Changes.since(parent, store), draft)
+        else:
             builds = [partial(build_results, draft), partial(build_odds, draft)]
             run_together(store.spark, [*builds, keep_copies])
             draft.save(GOLD_TABLE, warehouse.graded_games(draft, settings))
-        else:
-            run_together(store.spark, [merge_results, merge_odds, keep_copies])
-            _carry_forward(merged_history(), _Changes.since(earlier, store), draft)
-        revisions = {name: store.table(name).revision for name in BRONZE_TABLES.values()}
-        return {"revisions": revisions, "settings": repr(settings)}
+        state = {"revisions": _revisions(store), "merges": merges}
+        return {"action": REFRESHED, "content": delivered, "rules": rules, **state}
+
+    return _publish_after(parent, delivered, build, store, settings)
+
+
+def restore(store: Store, version: str, settings: Settings = DEFAULTS) -> str:
+    """Make an earlier version's data the latest again, as a new version; returns its name.
 
-    store.publish(version, build)
+    A merge only adds and replaces, so the rows that a bad delivery added can go only this way. The
+    bronze tables return to where they stood too, and the next refresh builds on them afresh. No
+    row is copied and no version changes. A rerun publishes nothing more.
+    """
+    earlier, parent = store.version(version), warehouse.latest_version(store, settings)
+    noted = store.notes(parent) if parent else {}
+    if noted.get("restored") == version and noted["revisions"] == _revisions(store):
+        return parent
+
+    def build(draft: Store) -> dict:
+        # A version that no refresh made stands for the history, a bronze table's first revision.
+        then = store.notes(version).get("revisions", {})
+        for name in filter(lambda name: store.table(name).exists(), BRONZE_TABLES.values()):
+            store.table(name).start_as(store.table(name), then.get(name) or 1)
+        for name in earlier.table_names():
+            draft.table(name).start_as(earlier.table(name))
+        return {"action": RESTORED, "restored": version, "revisions": _revisions(store)}
+
+    return _publish_after(parent, version, build, store, settings)
+
+
+def before_last_refresh(store: Store, settings: Settings = DEFAULTS) -> str:
+    """The version that the latest refresh followed."""
+    for version in store.lineage(warehouse.latest_version(store, settings)):
+        if store.notes(version).get("action") == REFRESHED and store.parent(version):
+            return store.parent(version)
+    raise FileNotFoundError(f"No refresh in {store.root} has a version before it")
+
+
+def _publish_after(
+    parent: str | None, change: str, build: Callable[[Store], dict], store: Store, settings: Settings
+) -> str:
+    version = f"{settings.data_version}-{_digest(parent or '', change)}"
+    store.publish(version, build, parent)
     return version
 
 
-def _delivery(contents: Mapping[str, str], *names: str) -> Delivery:
-    joined = " ".join(contents[name] for name in sorted(names))
-    return Delivery(hashlib.sha256(joined.encode()).hexdigest()[:16])
+def _digest(*parts: str) -> str:
+    return hashlib.sha256(" ".join(parts).encode()).hexdigest()[:16]
+
+
+def _revisions(store: Store) -> dict[str, int]:
+    return {name: store.table(name).revision for name in BRONZE_TABLES.values()}
+
+
+def _only_merged_since(notes: Mapping, store: Store) -> bool:
+    """Whether every bronze table is as a version left it, but for upserts."""
+    return all(
+        store.table(name).settled <= notes["revisions"][name]
+        and store.table(name).last_taken(source) == number
+        for name, (source, number) in notes["merges"].items()
+    )
 
 
 @dataclass(frozen=True)
@@ -110,15 +172,6 @@ class _Changes:
         return cls(store.version(version), *merged)
 
 
-def _version_to_carry(store: Store, settings: Settings) -> str | None:
-    versions = store.versions()
-    notes = store.notes(versions[-1]) if versions else {}
-    if notes.get("settings") != repr(settings) or "revisions" not in notes:
-        return None
-    only_merged = all(store.table(name).settled <= n for name, n in notes["revisions"].items())
-    return versions[-1] if only_merged else None
-
-
 def _carry_forward(history: History, changes: _Changes, draft: Store) -> None:
     """The stored tables are only scanned; what is shuffled and written belongs to the changes."""
     settings, affected = history.settings, materialize(_affected_events(history, changes))

@@ -9,6 +9,10 @@ from dataclasses import dataclass, field
 # Asks for the newest complete data version, and so can never be the name of one.
 LATEST = "latest"
 
+_DATA_RULES = """site_time_zone next_year_months playoff_weeks neutral_final_weeks
+    odds_history_start bookmakers markets main_bookmaker_key main_bookmaker_title lookback_days
+    closing_days narrow_band_minutes wide_band_minutes""".split()
+
 
 @dataclass(frozen=True)
 class Settings:
@@ -70,6 +74,10 @@ class Settings:
         if self.data_version == LATEST:
             raise ValueError(f"data_version cannot be {LATEST!r}")
 
+    def data_rules(self) -> str:
+        """The settings on which the bronze, silver and gold tables depend, as JSON."""
+        return json.dumps({name: getattr(self, name) for name in _DATA_RULES})
+
     @classmethod
     def from_json(cls, text: str) -> Settings:
         """The defaults, overridden by the fields of a JSON object."""

@@ -143,19 +143,21 @@ class Store:
             Folder(self.spark, folder.path).create()
         return folders
 
-    def publish(self, version: str, build: Callable[[Store], Mapping | None]) -> bool:
+    def publish(
+        self, version: str, build: Callable[[Store], Mapping | None], parent: str | None = None
+    ) -> bool:
         """Have ``build`` write a version's tables, unless it is complete; true if it was built.
 
         The version exists only once ``build`` has returned; what it returns is kept as the
-        version's notes. After a stop every table is built again, because the inputs may have
-        changed in between.
+        version's notes. ``parent`` is the version that it follows. After a stop every table is
+        built again, because the inputs may have changed in between.
         """
         if self.is_published(version):
             log.info("Reusing version %s", version)
             return False
         draft = Store(self.spark, self._version_path(version))
         notes = dict(build(draft) or {})
-        marker = {"number": len(self.versions()) + 1, "notes": notes}
+        marker = {"number": len(self.versions()) + 1, "parent": parent, "notes": notes}
         Folder(self.spark, draft.root).create_json(_PUBLISHED, marker)
         log.info("Published version %s", version)
         return True
@@ -179,6 +181,18 @@ class Store:
         """What the build of a version recorded about it."""
         return self._publication(version)["notes"]
 
+    def parent(self, version: str) -> str | None:
+        """The version that this one followed, if any."""
+        return self._publication(version).get("parent")
+
+    def lineage(self, version: str | None) -> list[str]:
+        """A version and all that it descends from, newest first."""
+        line = []
+        while version is not None:
+            line.append(version)
+            version = self.parent(version)
+        return line
+
     def _publication(self, version: str) -> dict:
         return Folder(self.spark, self.version(version).root).read_json(_PUBLISHED)
 

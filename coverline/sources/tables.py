@@ -133,13 +133,13 @@ class Table:
         marker = _Marker(self.revision) if sports is None else self._marker()
         self._commit(marker, rows, sports=list(sports or ()))
 
-    def start_as(self, other: Table) -> None:
-        """Make this table hold the rows of another in the same store, by sharing its folders."""
+    def start_as(self, other: Table, revision: int | None = None) -> None:
+        """Hold the rows that a table of the same store has, or once had, by sharing its folders."""
 
         def from_here(path: str) -> str:
             return posixpath.relpath(other._parent + path, self._parent)
 
-        marker = replace(other._marker(), revision=self.revision + 1, deliveries={})
+        marker = replace(other._marker(revision), revision=self.revision + 1, deliveries={})
         for age, part in enumerate(reversed(marker.parts)):
             part.revision = marker.revision - age
             part.paths = [path if _ABSOLUTE.match(path) else from_here(path) for path in part.paths]

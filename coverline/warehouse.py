@@ -16,7 +16,7 @@ from coverline.runtime import materialize, run_together
 from coverline.settings import DEFAULTS, LATEST, Settings
 from coverline.sources.inputs import Inputs
 from coverline.sources.store import Store
-from coverline.sources.tables import Delivery
+from coverline.sources.tables import Delivery, Table
 
 # The bronze table that takes the place of each table of the history.
 BRONZE_TABLES = {
@@ -99,36 +99,60 @@ def _require_known(crosswalk: DataFrame, sports: Sequence[str]) -> None:
         raise ValueError(f"The team crosswalk has no sport {', '.join(unknown)}")
 
 
+def start_bronze(inputs: Inputs, store: Store, source: str) -> Table:
+    """The bronze table for ``source``, which starts as a copy of it if the store has none."""
+    table = store.table(BRONZE_TABLES[source])
+    if not table.exists():
+        table.replace(inputs.read(source))
+    return table
+
+
 def merge_scores(
-    inputs: Inputs, store: Store, delivery: Delivery, settings: Settings = DEFAULTS
-) -> None:
-    """Let the landed pages replace the stored seasons of their teams, unless that is done."""
-    table = store.table("bronze_scores")
+    inputs: Inputs, store: Store, content: str, settings: Settings = DEFAULTS
+) -> Delivery:
+    """Let the landed pages, named ``content``, replace the stored seasons of their teams."""
+    table = start_bronze(inputs, store, "team_scores")
+    delivery = _in_turn(table, content)
     if not table.has_taken(delivery):
         parsed = scores.team_scores(inputs.landed("score_pages"), settings)
         table.upsert(store.admit("bronze_scores", parsed, delivery), scores.TEAM_SEASON, delivery)
+    return delivery
 
 
 def merge_events(
-    inputs: Inputs, store: Store, pages: Delivery, delivery: Delivery, settings: Settings = DEFAULTS
-) -> None:
+    inputs: Inputs, store: Store, pages: Delivery, content: str, settings: Settings = DEFAULTS
+) -> Delivery:
     """Add or replace the events near the kickoffs of ``pages``, which ``merge_scores`` took."""
-    table = store.table("bronze_events")
+    table = start_bronze(inputs, store, "feed_events")
+    delivery = _in_turn(table, content)
     if not table.has_taken(delivery):
         found = landed_events(inputs, store.table("bronze_scores").delivered(pages), settings)
         table.upsert(found, events.FEED_EVENT, delivery)
+    return delivery
 
 
 def merge_odds(
-    inputs: Inputs, store: Store, delivery: Delivery, settings: Settings = DEFAULTS
-) -> None:
-    """Let the landed responses replace what is stored for their requests, unless that is done."""
-    table = store.table("bronze_odds")
+    inputs: Inputs, store: Store, content: str, settings: Settings = DEFAULTS
+) -> Delivery:
+    """Let the landed responses, named ``content``, replace what is stored for their requests."""
+    table = start_bronze(inputs, store, "odds_quotes")
+    delivery = _in_turn(table, content)
     if not table.has_taken(delivery):
         answered = odds.answers(inputs.landed("odds_responses"), settings)
         # A request that once had odds always has some, so replaced rows tell as much as the rest.
         replacements = odds.replacement_quotes(answered, table.read_with_superseded())
         table.upsert(store.admit("bronze_odds", replacements, delivery), odds.REQUEST, delivery)
+    return delivery
+
+
+def _in_turn(table: Table, content: str) -> Delivery:
+    """Content that counts as taken only if it is the last that the table took.
+
+    Its number is the revision that it is merged into. So a rerun merges nothing, while content
+    that comes back after another delivery is merged again, and wins again.
+    """
+    last = table.last_taken(content)
+    return Delivery(content, last if last + 1 == table.revision else table.revision)
 
 
 def append_odds(inputs: Inputs, store: Store, settings: Settings = DEFAULTS) -> Delivery:
@@ -161,6 +185,12 @@ def graded_games(store: Store, settings: Settings = DEFAULTS) -> DataFrame:
     return games.team_games(*map(store.read, SILVER_TABLES), settings)
 
 
+def published_games(version: Store, settings: Settings = DEFAULTS) -> DataFrame:
+    """A version's gold table, or the same from its silver tables if it has none."""
+    gold = version.table(GOLD_TABLE)
+    return gold.read() if gold.exists() else graded_games(version, settings)
+
+
 def _matchups(store: Store, settings: Settings) -> DataFrame:
     form = materialize(features.with_form(graded_games(store, settings), settings))
     return features.matchups(form, settings)
