@@ -7,6 +7,7 @@ and entities. They do not support a table inside a table.
 from __future__ import annotations
 
 import json
+from collections.abc import Callable
 from html.entities import html5
 
 from pyspark.sql import Column
@@ -29,8 +30,9 @@ _ENTITY = r"\A&(#[0-9]+;?|#[xX][0-9A-Fa-f]+;?|[A-Za-z][A-Za-z0-9]*;?)"
 _BLANKS = r"[ \t\r\n\u00A0]+"
 _NEEDS_CLEANING = r"[<&\s\u00A0]"
 
-# A few bytes of markup can ask for more cells than an executor can hold.
+# A few bytes of markup can ask for more cells, or more copies of a text, than an executor can hold.
 MAX_ROW_CELLS = 1_000_000
+MAX_REPEATED_CHARACTERS = 16_000_000
 
 # HTML reads references to the controls 128 to 159 as the characters of Windows-1252.
 _CONTROLS = bytes(range(128, 160)).decode("latin-1")
@@ -56,22 +58,29 @@ def table_rows(html: Column, table_no: int) -> Column:
 def row_cells(row: Column) -> Column:
     """The text of a row's cells, null where empty. A cell with colspan n stands n times.
 
-    A row is never shortened: one of more than ``MAX_ROW_CELLS`` cells is null as a whole.
+    A row is never shortened. It is null as a whole if it has more than ``MAX_ROW_CELLS`` cells, or
+    if its colspans repeat more than ``MAX_REPEATED_CHARACTERS``.
     """
 
-    def expanded(counts: Column) -> Column:
-        texts = F.zip_with(
-            F.regexp_extract_all(row, F.lit(_CELL)),
-            counts,
-            lambda markup, count: F.array_repeat(plain_text(markup), count.cast("int")),
-        )
-        fits = F.aggregate(counts, F.lit(0.0), lambda total, count: total + count) <= MAX_ROW_CELLS
-        return F.when(fits, F.transform(F.flatten(texts), lambda text: F.when(text != "", text)))
+    def cell(markup: Column, colspan: Column) -> Column:
+        count = F.greatest(F.when(colspan != "", colspan.cast("double")), F.lit(1.0))
+        return F.struct(plain_text(markup).alias("text"), count.alias("count"))
 
-    def count(colspan: Column) -> Column:
-        return F.greatest(F.when(colspan != "", colspan.cast("double")), F.lit(1.0))
+    def expanded(cells: Column) -> Column:
+        def total(amount: Callable[[Column], Column]) -> Column:
+            return F.aggregate(cells, F.lit(0.0), lambda so_far, cell: so_far + amount(cell))
 
-    return once(F.transform(F.regexp_extract_all(row, F.lit(_CELL_SPAN)), count), expanded)
+        def copies(cell: Column) -> Column:
+            text = F.when(cell["text"] != "", cell["text"])
+            return F.array_repeat(text, cell["count"].cast("int"))
+
+        width = total(lambda cell: cell["count"])
+        repeated = total(lambda cell: (cell["count"] - 1) * F.length(cell["text"]))
+        fits = (width <= MAX_ROW_CELLS) & (repeated <= MAX_REPEATED_CHARACTERS)
+        return F.when(fits, F.flatten(F.transform(cells, copies)))
+
+    found = (F.regexp_extract_all(row, F.lit(pattern)) for pattern in (_CELL, _CELL_SPAN))
+    return once(F.zip_with(*found, cell), expanded)
 
 
 def plain_text(markup: Column) -> Column:

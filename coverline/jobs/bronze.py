@@ -31,9 +31,12 @@ def page_manifest(spark: SparkSession, input_dir: str, settings: Settings = DEFA
     return scores.page_manifest(*tables, settings)
 
 
-def scan_score_tables(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Extract the cells of the schedule table from every landed page."""
-    return scores.schedule_rows(Inputs(spark, input_dir).landed("score_pages"))
+def scan_score_tables(
+    spark: SparkSession, input_dir: str, store_dir: str | None = None
+) -> DataFrame:
+    """Store the cells of every landed page's schedule, and set aside rows too large to expand."""
+    scanned = scores.schedule_rows(Inputs(spark, input_dir).landed("score_pages"))
+    return Store(spark, store_dir).save("bronze_schedule_cells", scanned)
 
 
 def bronze_scores(

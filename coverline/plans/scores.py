@@ -43,20 +43,23 @@ def page_manifest(
     )
 
 
-def schedule_rows(pages: DataFrame) -> DataFrame:
+def schedule_rows(pages: DataFrame) -> Screened:
     """The cells of every schedule row of every page, uninterpreted.
 
-    A row with too many cells to expand is an error that names its page.
+    A row whose colspans are too large to expand is rejected, with its markup as evidence. The
+    other rows of its page keep their numbers.
     """
-    complaint = F.format_string("A row of page %d has too many cells to expand", "page_id")
     rows = F.posexplode(table_rows(F.col("html"), SCHEDULE_TABLE_NO)).alias("position", "markup")
-    return pages.select("page_id", *TEAM_SEASON, "fetched_at", rows).select(
-        "page_id",
-        (F.col("position") + 1).alias("row_no"),
-        *TEAM_SEASON,
-        "fetched_at",
-        F.coalesce(row_cells(F.col("markup")), F.raise_error(complaint)).alias("cells"),
+    # As a generator, the cleaning is not copied into the filters on its outcome.
+    cells = F.explode(F.array(row_cells(F.col("markup"))))
+    scanned = (
+        pages.select("page_id", *TEAM_SEASON, "fetched_at", rows)
+        .withColumns({"row_no": F.col("position") + 1, "cells": cells})
+        .withColumn("reject_reason", F.when(F.col("cells").isNull(), "too_many_cells"))
+        .withColumn("markup", F.when(F.col("cells").isNull(), F.col("markup")))
     )
+    place = ["page_id", "row_no", *TEAM_SEASON, "fetched_at"]
+    return Screened(scanned, [*place, "cells"], [*place, "markup"])
 
 
 def team_scores(pages: DataFrame, settings: Settings = DEFAULTS) -> Screened:
