@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,6 +21,10 @@ _STRICT = {
 # A name that no landed body can know.
 _SEAL = uuid.uuid4().hex
 
+_STRING = r'"((?:[^"\\]++|\\.)*+"?)'
+# Put at the start of every string, it tells the string "{}" from the object {} once both are text.
+_MARK = "'"
+
 
 def parse_body(body: Column, schema: str) -> Column:
     """A generator of one row with two columns: ``document`` and ``reject_reason``.
@@ -26,31 +32,26 @@ def parse_body(body: Column, schema: str) -> Column:
     Exactly one of them is filled. The reason is ``no_body``, ``malformed_json`` unless the body is
     exactly one JSON value, or ``unexpected_shape`` for sound JSON of another kind, such as an
     object in place of an array. A field or list element of the wrong type is null, and costs
-    neither its neighbours nor the document.
+    neither its neighbours nor the document. Of a key that an object repeats, the last value counts.
 
-    ``from_json`` ignores whatever follows the first value, so the body is parsed inside a sealed
-    envelope, which it can neither extend nor close unnoticed. Being a generator keeps Catalyst
-    from copying the parse into later filters: a body that fits the schema is parsed once.
+    A body that fits the schema is parsed once; being a generator keeps Catalyst from copying the
+    parse into later filters. Any other body is read again level by level, by the same parser under
+    the same options, so that what is well-formed never depends on the types of the values.
     """
-    envelope = F.from_json(
-        F.concat(F.lit(f'{{"fields":{{"{_SEAL}":'), body, F.lit(f',"{_SEAL}.":null}}}}')),
-        f"fields map<string, {schema}>, doubtful_text string",
-        _STRICT,
-    )
-
-    def outcome(is_whole: Column, document: Column) -> Column:
-        return F.when(is_whole, F.struct(document.alias("document")))
-
-    def value_by_value(values: Column) -> Column:
-        is_whole = F.get(values, 1).cast("string") == _SEAL
-        return outcome(is_whole, _conformed(F.get(values, 0), DataType.fromDDL(schema)))
-
-    def read(parsed: Column) -> Column:
-        is_whole = F.map_keys(parsed["fields"]) == F.lit([_SEAL, f"{_SEAL}."])
-        untyped = F.try_parse_json(F.concat(F.lit("["), body, F.lit(f',"{_SEAL}"]')))
+
+    def outcome(envelope: Column, typed: Callable[[Column], Column]) -> Column:
+        is_sealed = F.map_keys(envelope["fields"]) == F.lit([_SEAL, f"{_SEAL}."])
+        document = F.struct(typed(envelope["fields"][_SEAL]).alias("document"))
+        return F.when(envelope["doubtful_text"].isNull() & is_sealed, document)
+
+    def level_by_level(envelope: Column) -> Column:
+        return outcome(envelope, partial(_conformed, kind=DataType.fromDDL(schema)))
+
+    def read(envelope: Column) -> Column:
+        marked = F.regexp_replace(body, _STRING, f'"{_MARK}$1')
         return F.when(
-            parsed["doubtful_text"].isNull(), outcome(is_whole, parsed["fields"][_SEAL])
-        ).otherwise(once(untyped.try_cast("array<variant>"), value_by_value))
+            envelope["doubtful_text"].isNull(), outcome(envelope, lambda whole: whole)
+        ).otherwise(once(_enveloped(marked, "string"), level_by_level))
 
     def screen(whole: Column) -> Column:
         reason = (
@@ -60,24 +61,34 @@ def parse_body(body: Column, schema: str) -> Column:
         )
         return F.struct(whole["document"].alias("document"), reason.alias("reject_reason"))
 
-    return F.inline(F.transform(F.transform(F.array(envelope), read), screen))
+    return F.inline(F.transform(F.transform(F.array(_enveloped(body, schema)), read), screen))
+
+
+def _enveloped(body: Column, schema: str) -> Column:
+    """The body parsed inside a sealed envelope, which it can neither extend nor close unnoticed.
+
+    By itself, ``from_json`` would ignore whatever follows the first value.
+    """
+    sealed = F.concat(F.lit(f'{{"fields":{{"{_SEAL}":'), body, F.lit(f',"{_SEAL}.":null}}}}'))
+    return F.from_json(sealed, f"fields map<string, {schema}>, doubtful_text string", _STRICT)
 
 
 def _conformed(value: Column, kind: DataType) -> Column:
-    """A variant as ``kind``, with null for each part of it that is of another type."""
+    """A marked string or the text of any other value as ``kind``; parts of other types are null."""
     if isinstance(kind, ArrayType):
-        elements = value.try_cast("array<variant>")
+        elements = F.when(value.startswith("["), F.from_json(value, "array<string>"))
         return F.transform(elements, lambda element: _conformed(element, kind.elementType))
     if isinstance(kind, StructType):
 
         def struct(members: Column) -> Column:
-            fields = [_conformed(members[f.name], f.dataType).alias(f.name) for f in kind]
-            return F.when(members.isNotNull(), F.struct(*fields))
+            fields = [_conformed(members[_MARK + f.name], f.dataType).alias(f.name) for f in kind]
+            return F.struct(*fields)
 
-        return once(value.try_cast("map<string, variant>"), struct)
+        as_texts = ", ".join(f"`{_MARK}{name}` string" for name in kind.names)
+        return F.when(value.startswith("{"), once(F.from_json(value, as_texts), struct))
     if isinstance(kind, StringType):
-        return value.try_cast(kind)
-    literal = F.to_json(value)
+        unmarked = F.regexp_replace(value, f'"{_MARK}{_STRING[1:]}', '"$1')
+        return F.when(value.startswith(_MARK), F.substr(value, F.lit(2))).otherwise(unmarked)
     if isinstance(kind, BooleanType):
-        return F.when(literal.isin("true", "false"), literal == "true")
-    return literal.try_cast(kind)
+        return F.when(value.isin("true", "false"), value == "true")
+    return value.try_cast(kind)
