@@ -31,7 +31,9 @@ OPTIONS = {
     "query": ("--query", dict(help="SQL text or the name of a query")),
     "version": ("--version", dict(help="exactly this published version, or 'latest'")),
     "as_of": ("--as-of", dict(type=datetime.fromisoformat, help="ISO time; UTC without a zone")),
-    "model_version": ("--model-version", dict(help="the saved model to score with")),
+    "model_version": ("--model-version", dict(help="the saved model to use, or 'serving'")),
+    "new_model_version": ("--new-model-version", dict(help="the name of the retrained model")),
+    "holdout_season": ("--holdout-season", dict(type=int, help="the season to compare on")),
 }
 
 

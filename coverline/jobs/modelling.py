@@ -22,7 +22,8 @@ from coverline.functions.times import utc_timestamp
 from coverline.models import cover, evaluation, fitting, logistic, screening
 from coverline.models.linear import TrainingData, sigmoid
 from coverline.models.newton import HINGE, LOSSES
-from coverline.plans import features, snapshots, upcoming
+from coverline.models.registry import ModelRegistry
+from coverline.plans import features, settlement, snapshots, upcoming
 from coverline.plans.features import COVER_LABEL, OVER_LABEL
 from coverline.plans.history import History
 from coverline.plans.odds import EVENT
@@ -31,7 +32,6 @@ from coverline.runtime import materialize, run_together, small_frame
 from coverline.settings import DEFAULTS, Settings
 from coverline.sources.inputs import Inputs
 from coverline.sources.store import Store
-from coverline.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
@@ -44,6 +44,7 @@ DEFAULT_AS_OF = datetime(2024, 12, 7, 12)
 _COMPARISON_SCHEMA = """
     feature_set string, term string, weight double, best_c double, train_rows bigint,
     test_rows bigint, validation_auc double, test_auc double"""
+_PUBLISHED_SCORES = "gold_published_scores"
 _BET_COLUMNS = ("team_name AS home_team", "opponent AS away_team", "team_spread AS spread")
 
 
@@ -149,7 +150,9 @@ def compare_feature_sets(
     """
     store, lists = Store(spark, store_dir), features.feature_sets(settings)
     used = dict.fromkeys(chain(*lists.values()))
-    matchups = History(Inputs(spark, input_dir), settings).matchups
+    graded = History(Inputs(spark, input_dir), settings).team_games
+    form = materialize(features.form_for(graded, [*used, COVER_LABEL], settings))
+    matchups = features.matchups(form, settings)
     games = materialize(matchups.select(*EVENT, "season", COVER_LABEL, *used))
 
     def judge(name: str) -> list[tuple]:
@@ -234,16 +237,17 @@ def score_upcoming_games(
     Only snapshots received and games begun before ``as_of`` are used; without a zone it is UTC.
     Every open game has a row with the model's features. Its ``preds``, the chance that the home
     team covers, is null if a feature is unknown or there is no model. A ``model_version`` that is
-    named is only ever loaded. Without one, a store that lacks the settings' model has it fitted
-    first. The stored scores also say ``as_of`` and ``model_version``.
+    named, which may be ``serving``, is only ever loaded. Without one, a store that lacks the
+    settings' model has it fitted first. The stored scores also say ``as_of`` and ``model_version``,
+    and each game's last published score is kept for ``settle_predictions``.
     """
     store, history = Store(spark, store_dir), History(Inputs(spark, input_dir), settings)
     now = utc_timestamp(as_of)
     if model_version is None:
         load = partial(_saved_or_first_model, input_dir, store, settings)
     else:
-        settings = replace(settings, model_version=model_version)
-        load = partial(_saved_model, store, settings)
+        settings = replace(settings, model_version=ModelRegistry(store).name_of(model_version))
+        load = partial(ModelRegistry(store).load, model_version)
     form = upcoming.current_form(history.team_games, history["team_crosswalk"], now, settings)
     form, model = run_together(spark, [partial(materialize, form), load])
     if model is None:
@@ -255,7 +259,77 @@ def score_upcoming_games(
     described = upcoming.with_candidate_features(games, form)
     origin = {"as_of": now, "model_version": F.lit(settings.model_version)}
     scores = described.select(*games.columns, *shown, preds.alias("preds")).withColumns(origin)
-    return store.save("gold_upcoming_scores", scores).drop(*origin)
+    stored = store.save("gold_upcoming_scores", scores)
+    store.table(_PUBLISHED_SCORES).upsert(stored.select(*settlement.PREDICTION, *origin), EVENT)
+    return stored.drop(*origin)
+
+
+def settle_predictions(
+    spark: SparkSession, input_dir: str, store_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Keep the track record: settle each published prediction at the spread published with it.
+
+    Predictions are read as ``score_upcoming_games`` last wrote them for each game; only a store
+    without any has that job run first. A later run settles the games that were open, follows
+    corrected results, and writes only those rows. The stored record also says each prediction's
+    ``as_of`` and ``model_version``.
+    """
+    store = Store(spark, store_dir)
+    if not store.table(_PUBLISHED_SCORES).exists():
+        score_upcoming_games(spark, input_dir, store.root, settings)
+    results = History(Inputs(spark, input_dir), settings).event_scores
+    rows = settlement.settled(store.read(_PUBLISHED_SCORES), results)
+    record = store.table("gold_track_record")
+    record.upsert(settlement.news(rows, record.read()) if record.exists() else rows, EVENT)
+    return record.read().drop(*settlement.ORIGIN)
+
+
+def promote_cover_model(
+    spark: SparkSession,
+    input_dir: str,
+    store_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+    model_version: str | None = None,
+    new_model_version: str = "v1",
+    holdout_season: int | None = None,
+) -> DataFrame:
+    """Refresh, retrain the cover model as a new version, and serve the better of the two.
+
+    The new model learns from the refreshed seasons before ``holdout_season``, by default the
+    current one, and is saved with that data version. Both models then score the same games of that
+    season. The new one serves only if its AUC is greater or there is no saved one. Returns each
+    model's scores, with its ``auc`` and whether it is ``serving``.
+
+    A ``model_version`` that is named, which may be ``serving``, is only ever loaded. Without one, a
+    store that lacks the settings' model has it fitted on the history first. A rerun, or a run after
+    a stop, loads what was saved and comes to the same choice.
+    """
+    store = Store(spark, store_dir)
+    registry = ModelRegistry(store)
+    old_version = registry.name_of(model_version or settings.model_version)
+    if old_version == new_model_version:
+        raise ValueError(f"The new model needs a version other than {old_version}")
+    if model_version is None:
+        load = partial(_saved_or_first_model, input_dir, store, settings)
+    else:
+        load = partial(registry.load, model_version)
+    publish = partial(refresh, Inputs(spark, input_dir), store, settings)
+    data_version, old = run_together(spark, [publish, load])
+
+    season = holdout_season or settings.current_season
+    settings = replace(settings, model_version=new_model_version, holdout_season=season)
+    used = [*features.cover_features(settings), *(old.classifier.scaling.features if old else ())]
+    graded = store.version(data_version).read(warehouse.GOLD_TABLE)
+    form = materialize(features.form_for(graded, [*used, COVER_LABEL], settings))
+    games = materialize(features.matchups(form, settings))
+    new = _retrained(games, data_version, store, settings)
+
+    test = games.where(F.col("season") == season).dropna(subset=[*used, COVER_LABEL])
+    models = {name: model for name, model in ((old_version, old), (new_model_version, new)) if model}
+    scored, winner = cover.contest(models, test.withColumnRenamed(COVER_LABEL, "trues"), EVENT)
+    if winner is not None:
+        registry.promote(winner if winner == new_model_version else model_version or winner)
+    return scored.withColumn("serving", F.col("model_version") == F.lit(winner))
 
 
 def logistic_cover_model(
@@ -300,31 +374,40 @@ def _cover_examples(
     return _Examples(materialize(rows), names, COVER_LABEL)
 
 
-def _model_table(store: Store, settings: Settings) -> Table:
-    return store.table(f"cover_model_{settings.model_version}")
-
-
-def _saved_model(store: Store, settings: Settings) -> cover.CoverModel | None:
-    saved = _model_table(store, settings)
-    return cover.CoverModel.from_frame(saved.read()) if saved.exists() else None
-
-
 def _saved_or_first_model(
     input_dir: str, store: Store, settings: Settings
 ) -> cover.CoverModel | None:
-    if not _model_table(store, settings).exists():
-        examples = _cover_examples(store.spark, input_dir, settings)
-        _fit_and_save(examples.training_data(), store, settings)
-    return _saved_model(store, settings)
+    models = ModelRegistry(store)
+    if saved := models.load(settings.model_version):
+        return saved
+    examples = _cover_examples(store.spark, input_dir, settings)
+    _fit_and_save(examples.training_data(), store, settings)
+    return models.load(settings.model_version)
 
 
-def _fit_and_save(data: TrainingData, store: Store, settings: Settings) -> cover.CoverModel | None:
+def _fit_and_save(
+    data: TrainingData, store: Store, settings: Settings, **origin: str
+) -> cover.CoverModel | None:
     model = cover.fit_cover_model(data, settings.penalties, LOSSES[settings.cover_loss])
     if model is not None:
-        _model_table(store, settings).replace(model.to_frame(store.spark))
+        ModelRegistry(store).save(settings.model_version, model, **origin)
     return model
 
 
+def _retrained(
+    games: DataFrame, data_version: str, store: Store, settings: Settings
+) -> cover.CoverModel | None:
+    """The model of the seasons before the held-out one; fitted unless an earlier run saved it."""
+    origin = {"data_version": data_version, "fitted_with": repr(settings)}
+    if saved := ModelRegistry(store).load(settings.model_version, **origin):
+        return saved
+    names = features.cover_features(settings)
+    earlier = games.where(F.col("season") < settings.holdout_season)
+    rows = features.examples(earlier, names, COVER_LABEL, settings)
+    data = TrainingData.summarize(rows, names, COVER_LABEL)
+    return _fit_and_save(data, store, settings, **origin)
+
+
 def _held_out_scores(
     spark: SparkSession, input_dir: str, store: Store, settings: Settings
 ) -> DataFrame:

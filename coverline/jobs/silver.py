@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from coverline.plans import catalog, wide_odds
+from coverline.plans import box_scores, catalog, wide_odds
 from coverline.plans.history import History
 from coverline.settings import DEFAULTS, Settings
 from coverline.sources.inputs import Inputs
@@ -35,6 +35,18 @@ def silver_event_scores(
     return Store(spark, store_dir).save("silver_event_scores", history.event_scores)
 
 
+def silver_box_scores(
+    spark: SparkSession, input_dir: str, store_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Store each team's downs, yards, turnovers and expected points by event, as numbers.
+
+    Reports of one team and event that conflict are quarantined.
+    """
+    history = History(Inputs(spark, input_dir), settings)
+    figures = box_scores.box_scores(history["team_scores"], history.lookup)
+    return Store(spark, store_dir).save("silver_box_scores", figures)
+
+
 def silver_event_odds(
     spark: SparkSession, input_dir: str, store_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:

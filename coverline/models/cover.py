@@ -219,3 +219,20 @@ def margin_auc(classifier: LinearModel, examples: DataFrame) -> tuple[int, float
     block = F.floor((F.col("margin") - classifier.intercept) / length * MARGIN_BLOCKS_PER_UNIT)
     area = area_under_roc(with_class_counts(scored), [], "margin", block)
     return tuple(area.selectExpr("zeroifnull(positives + negatives)", "auc").first())
+
+
+def contest(
+    models: Mapping[str, CoverModel], examples: DataFrame, keys: Sequence[str]
+) -> tuple[DataFrame, str | None]:
+    """Every model's ``preds`` for the examples, with its exact ``auc``; and the best one's version.
+
+    The first model wins a tie, and wins if ``trues`` lacks a label. No models give no rows.
+    """
+    entries = [F.struct(F.lit(version), model.probability()) for version, model in models.items()]
+    scores = F.array(*entries).cast("array<struct<model_version string, preds double>>")
+    scored = examples.select("*", F.inline(scores)).select("model_version", *keys, "trues", "preds")
+    areas = area_under_roc(with_class_counts(scored), ["model_version"])
+    aucs = dict(areas.select("model_version", "auc").collect())
+    own = (F.when(F.col("model_version") == version, auc) for version, auc in aucs.items())
+    scored = scored.withColumn("auc", F.coalesce(*own, F.lit(None).cast("double")))
+    return scored, max(models, key=lambda version: aucs.get(version) or 0, default=None)

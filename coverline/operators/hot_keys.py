@@ -26,7 +26,7 @@ def splittable_join(
     that are compared null-safely are hashed differently, so this join has its shuffle to itself.
     ``also`` is a further SQL condition, in which the sides are called ``this`` and ``other``.
     """
-    condition = " AND ".join([*(f"this.`{key}` <=> other.`{key}`" for key in keys), also])
+    condition = " AND ".join([*(f"this.`{key}` <=> other.`{key}`" for key in keys), f"({also})"])
     joined = rows.alias("this").join(other.alias("other"), F.expr(condition), how)
     if how in ("left_semi", "left_anti"):
         return joined
