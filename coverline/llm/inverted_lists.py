@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 from coverline.llm.columns import record
 from coverline.llm.linking import with_component
 from coverline.operators.hot_keys import splittable_join
-from coverline.runtime import shuffle_partitions
+from coverline.runtime import materialize
 
-MEMBERS_PER_TILE = 1024
+# Four megabytes of sets.
+SHINGLES_PER_BLOCK = 2**19
+MEMBERS_PER_BLOCK = 512
 
 
 def rarest_values(sets: DataFrame, values: Column, overlap: Column) -> DataFrame:
@@ -68,9 +70,11 @@ def with_hubs(postings: DataFrame, percent: int) -> DataFrame:
 
 
 def pairs_with_hubs(lists: DataFrame) -> DataFrame:
-    """``(node, neighbour)`` for each member and its hub: at most one pair per posting."""
+    """``(node, neighbour)`` for each member and its hub: each pair once, and one per posting."""
     within_reach = lists.where("node != hub AND size <= hub_reach AND hub_size <= reach")
-    return within_reach.select("node", F.col("hub").alias("neighbour")).distinct()
+    pair = record(node=F.col("node"), neighbour=F.col("hub"))
+    either_way = within_reach.groupBy(F.least("node", "hub"), F.greatest("node", "hub"))
+    return either_way.agg(F.min(pair).alias("pair")).select("pair.*")
 
 
 def unsettled(lists: DataFrame, components: DataFrame) -> DataFrame:
@@ -79,7 +83,7 @@ def unsettled(lists: DataFrame, components: DataFrame) -> DataFrame:
     A member is an ``outsider`` unless it is in its list's largest component. ``members`` and
     ``outsiders`` count the list. Members whose size rules out every partner are then left out.
     """
-    listed = lists.select("list", "node", "size", "reach", "guest")
+    listed = lists.select("list", "node", "size", "reach")
     members = with_component(listed, components, "node", "component")
     summaries = (
         members.groupBy("list", "component")
@@ -100,27 +104,61 @@ def unsettled(lists: DataFrame, components: DataFrame) -> DataFrame:
     )
 
 
-def pairs_with_outsiders(lists: DataFrame, partners: int) -> DataFrame:
-    """Pairs that could join two components of ``unsettled`` lists: about ``partners`` a member.
+def plan_tiles(lists: DataFrame, n_venues: int) -> tuple[DataFrame, DataFrame]:
+    """Where the members of ``unsettled`` lists meet, and the lists that this leaves open.
 
-    Where a list has no more outsiders than that, each meets all members, which finishes the list.
-    In any other, the outsiders meet a sample of the members. Either way one side is small. It is
-    repeated for every tile of the other, so a long list is spread over many tasks.
+    Every node has a seat in one block. The blocks that seat a list's members are its venues, and
+    the members visit the highest ``n_venues`` of them; more if only few are outsiders. A node
+    visits no block below its own, so a pair meets in one tile at most, however many lists it
+    shares. A list is finished once all its venues are visited. The meetings are stored, as
+    ``(tile, visiting, node, component)``.
     """
-    finishing = F.col("outsiders") <= partners
-    # The draw is the node's own, so that the many lists of one group name the same pairs.
-    draw = F.xxhash64("node", F.lit(partners)) / 2.0**64 + 0.5
-    sampled = draw * F.col("members") < partners
-    tiles = F.ceil(F.col("members") / MEMBERS_PER_TILE)
-    few = lists.where(F.when(finishing, F.col("outsider")).otherwise(sampled))
-    few = few.withColumn("tile", F.explode(F.sequence(F.lit(0), tiles - 1)))
-    many = lists.where(finishing | F.col("outsider"))
-    many = many.withColumn("tile", F.pmod(F.xxhash64("node"), tiles))
-    condition = """few.list = many.list AND few.tile = many.tile
-        AND few.component != many.component AND NOT (few.guest AND many.guest)
-        AND few.size <= many.reach AND many.size <= few.reach"""
-    pairs = few.alias("few").join(many.alias("many"), F.expr(condition))
-    ends = F.least("few.node", "many.node"), F.greatest("few.node", "many.node")
-    pairs = pairs.select(*ends).toDF("node", "neighbour").distinct()
-    # A pair is few bytes but much work, so its size must not decide the number of tasks.
-    return pairs.repartition(shuffle_partitions(pairs), "node", "neighbour")
+    seats = materialize(_seats(lists))
+    seated = lists.join(seats.drop("component"), "node")
+    highest_first = Window.partitionBy("list").orderBy(F.desc("venue"))
+    visited = F.row_number().over(highest_first) <= F.expr("members / outsiders") * n_venues
+    venues = materialize(
+        seated.groupBy("list", "members", "outsiders", F.col("block").alias("venue"))
+        .agg(
+            F.when(F.min("component") == F.max("component"), F.min("component")).alias("sole"),
+            F.min("size").alias("least_size"),
+            F.max("reach").alias("greatest_reach"),
+        )
+        .withColumn("visited", visited)
+        .drop("members", "outsiders")
+    )
+    worthwhile = """venue >= block AND NOT component <=> sole
+        AND size <= greatest_reach AND least_size <= reach"""
+    visits = materialize(
+        splittable_join(seated, venues.where("visited"), ["list"], also=worthwhile)
+        .select("venue", "party", "node", "component")
+        .distinct()
+    )
+    # A venue is copied for each party that visits it, so a long list is spread over many tasks.
+    hosts = seats.select(F.col("block").alias("venue"), "node", "component")
+    hosting = visits.select("venue", "party").distinct().join(hosts, "venue")
+
+    def meeting(rows: DataFrame, visiting: bool) -> DataFrame:
+        tile = F.xxhash64("venue", "party").alias("tile")
+        return rows.select(tile, F.lit(visiting).alias("visiting"), "node", "component")
+
+    left_open = splittable_join(lists, venues.where("NOT visited"), ["list"], "left_semi")
+    return materialize(meeting(hosting, False).union(meeting(visits, True))), left_open
+
+
+def _seats(lists: DataFrame) -> DataFrame:
+    """``(node, component, party, block)``.
+
+    Nodes with the same longest list sit together, its outsiders apart, in as many parties as keep
+    a block near ``SHINGLES_PER_BLOCK``. Blocks of outsiders, and then those of small tables, rank
+    lowest: the few travel to the many.
+    """
+    weight = F.greatest(F.max("size"), F.lit(SHINGLES_PER_BLOCK // MEMBERS_PER_BLOCK))
+    nodes = lists.groupBy("node", "component").agg(
+        F.max(F.struct("members", "list", "outsider")).alias("table"), weight.alias("weight")
+    )
+    tables = nodes.groupBy("table").agg(F.sum("weight").alias("load"))
+    party = F.pmod(F.xxhash64("node"), F.ceil(F.col("load") / SHINGLES_PER_BLOCK))
+    block = record(inside=~F.col("table.outsider"), load=F.col("load"), id=F.xxhash64("table", party))
+    seated = splittable_join(nodes, tables, ["table"])
+    return seated.select("node", "component", party.alias("party"), block.alias("block"))

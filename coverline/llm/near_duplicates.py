@@ -6,10 +6,11 @@
    exact and takes apart those that merely share a passage.
 3. Each member of a list is compared with the list's hub. So a large group of copies costs about
    a comparison per copy.
-4. Members that are still outside their list's largest component meet ever more partners, until
-   they have joined it or met all. Connected members are never compared, and no link is lost.
-5. A comparison first estimates the similarity from the sketch of the union, then verifies it on
-   the full sets.
+4. Such a comparison first estimates the similarity from the sketch of the union, then verifies it
+   on the full sets.
+5. Where a list still holds several components, its members visit ever more blocks of it, until it
+   is connected or all have met. There, signatures rule out near misses before they are verified.
+   Connected members are never compared, no pair is verified twice, and no link is lost.
 """
 
 from __future__ import annotations
@@ -21,16 +22,17 @@ from pyspark.sql import functions as F
 
 from coverline.llm import inverted_lists
 from coverline.llm.columns import named, with_fields, wrapped
+from coverline.llm.key_filter import rows_with_keys, rows_without_keys
 from coverline.llm.linking import components_of, with_component
 from coverline.llm.sketches import fewest_shared, shared_in_union, shingles_of, sketch_of
-from coverline.llm.spreading import lookup_side
+from coverline.llm.tiles import verify_in_tiles
 from coverline.operators.hot_keys import splittable_join
 from coverline.runtime import LoopState, materialize
 
 # What finds a document again in a later scan, even if its id is null or not unique.
-_ROW_KEY = ["id_hash", "text_hash"]
+_ROW_KEY = ["doc_id", "text_hash"]
 
-PARTNER_GROWTH = 4
+VENUE_GROWTH = 4
 
 
 @dataclass(frozen=True)
@@ -39,7 +41,7 @@ class Similarity:
 
     A sketch retains ``sketch_size`` values, and the least ``listed_values`` of them go into the
     inverted lists. Listing and estimating each overlook a link at the threshold with at most
-    ``miss_chance``. ``crowded_list`` and ``first_partners`` change where and when the work is
+    ``miss_chance``. ``crowded_list`` and ``first_venues`` change where and when the work is
     done, but not the result.
     """
 
@@ -49,7 +51,7 @@ class Similarity:
     listed_values: int = 32
     miss_chance: float = 1e-9
     crowded_list: int = 32
-    first_partners: int = 64
+    first_venues: int = 4
 
     def overlap(self, size: Column, among: int | None = None) -> Column:
         """The fewest values that a linked set shares: in all, or ``among`` the union's least."""
@@ -84,22 +86,23 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The documents that ``near_duplicate_classes`` keeps, with all their columns.
 
-    Of rows with the same id and text, one stays. ``docs`` is read up to four times.
+    Of rows with the same id and text, one stays. ``docs`` is read up to five times. Only the texts
+    that may be copies are shuffled.
     """
     keyed = _keyed(docs, doc_id, text)
     verdicts = _judged(keyed, similarity).groupBy(*_ROW_KEY, "kept").count()
-    exceptions = lookup_side(materialize(verdicts.where("NOT kept OR count > 1")))
-    survivors = keyed.join(exceptions, _ROW_KEY, "left_anti").select("row.*")
+    exceptions = materialize(verdicts.where("NOT kept OR count > 1"))
+    survivors = rows_without_keys(keyed.drop("text"), exceptions, _ROW_KEY).select("row.*")
     repeated = exceptions.where("kept")
     if repeated.isEmpty():
         return survivors
-    copies = splittable_join(keyed, repeated, _ROW_KEY, "left_semi")
+    copies = rows_with_keys(keyed.drop("text"), repeated, _ROW_KEY)
     return survivors.union(copies.dropDuplicates(_ROW_KEY).select("row.*"))
 
 
 def _keyed(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
     rows = wrapped(docs, doc_id=named(doc_id), text=named(text))
-    return rows.withColumns({"id_hash": F.xxhash64("doc_id"), "text_hash": F.xxhash64("text")})
+    return rows.withColumn("text_hash", F.xxhash64("text"))
 
 
 def _judged(docs: DataFrame, similarity: Similarity) -> DataFrame:
@@ -107,7 +110,7 @@ def _judged(docs: DataFrame, similarity: Similarity) -> DataFrame:
     # The numbers are stored before anything relies on them, so a retried task cannot change them.
     sketched = materialize(
         with_fields(docs, sketch)
-        .select("doc_id", *_ROW_KEY, "fingerprint", "size", "sketch")
+        .select(*_ROW_KEY, "fingerprint", "size", "sketch")
         .withColumn("node", F.monotonically_increasing_id())
     )
     nodes = materialize(
@@ -141,30 +144,39 @@ def _components(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> Da
     postings = by_shingle.select("node", "size", "value", "rest").union(by_sketch)
     lists = materialize(inverted_lists.with_hubs(postings, similarity.percent))
 
-    stars = components_of(_links(inverted_lists.pairs_with_hubs(lists), sets, similarity))
-    return _completed(stars, lists.where("node != hub"), sets, similarity)
+    with_hubs = materialize(_verified(inverted_lists.pairs_with_hubs(lists), sets, similarity))
+    return _completed(with_hubs, lists.where("node != hub"), sets, similarity)
 
 
 def _completed(
-    components: DataFrame, lists: DataFrame, sets: DataFrame, similarity: Similarity
+    verified: DataFrame, lists: DataFrame, sets: DataFrame, similarity: Similarity
 ) -> DataFrame:
-    """The components, joined wherever two members of a list are linked.
+    """The components of the ``verified`` pairs, joined wherever two members of a list are linked.
 
     Each pass works only on the lists that the one before left open, and on their members' sets.
     """
-    partners, state = max(similarity.first_partners, 1), LoopState()
+    components, state = components_of(_links(verified)), LoopState()
+    n_venues = max(similarity.first_venues, 1)
     while not lists.isEmpty():
         lists = state.advance(inverted_lists.unsettled(lists, components))
         if lists.isEmpty():
             break
-        listed = sets.join(lookup_side(lists.select("node").distinct()), "node", "left_semi")
-        bridges = _links(inverted_lists.pairs_with_outsiders(lists, partners), listed, similarity)
-        components = components_of(bridges.union(components))
-        lists = lists.where(F.col("outsiders") > partners)
-        partners *= PARTNER_GROWTH
+        meetings, lists = inverted_lists.plan_tiles(lists, n_venues)
+        failed = verified.where("NOT linked").groupBy("node")
+        refuted = failed.agg(F.collect_list("neighbour").alias("refuted"))
+        members = rows_with_keys(sets.select("node", "shingles"), meetings, ["node"])
+        members = splittable_join(members, refuted, ["node"], "left")
+        in_tiles = materialize(verify_in_tiles(members, similarity.percent))
+        if not _links(in_tiles).isEmpty():
+            components = components_of(_links(in_tiles).union(components))
+        verified, n_venues = verified.union(in_tiles), n_venues * VENUE_GROWTH
     return components
 
 
+def _links(verified: DataFrame) -> DataFrame:
+    return verified.where("linked").select("node", "neighbour")
+
+
 def _suspects(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     """The nodes whose sketches overlap others enough for a link.
 
@@ -184,8 +196,8 @@ def _suspects(nodes: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _full_sets(docs: DataFrame, suspects: DataFrame, similarity: Similarity) -> DataFrame:
     """``(node, crowded, shingles, size, sketch)``, from the texts of the suspects alone."""
-    wanted = lookup_side(suspects.select("node", "crowded", *_ROW_KEY))
-    texts = splittable_join(docs, wanted, _ROW_KEY).dropDuplicates(["node"])
+    wanted = suspects.select("node", "crowded", *_ROW_KEY)
+    texts = rows_with_keys(docs.drop("row"), wanted, _ROW_KEY).dropDuplicates(["node"])
     shingles = shingles_of(F.col("text"), similarity.shingle_words)
     return materialize(
         texts.select("node", "crowded", shingles.alias("shingles"))
@@ -194,8 +206,8 @@ def _full_sets(docs: DataFrame, suspects: DataFrame, similarity: Similarity) ->
     )
 
 
-def _links(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """The ``pairs(node, neighbour)`` that pass the estimate, and then the exact test.
+def _verified(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """The ``pairs(node, neighbour)`` that pass the estimate, and whether they are ``linked``.
 
     A full set travels with a pair only once the pair has passed the estimate.
     """
@@ -213,4 +225,4 @@ def _links(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFra
     shared = F.array_size(F.array_intersect("shingles", "their_shingles")).cast("bigint")
     sizes = F.col("size") + F.array_size("their_shingles")
     linked = (100 + similarity.percent) * shared >= similarity.percent * sizes
-    return with_neighbours(likely, "shingles").where(linked).select("node", "neighbour")
+    return with_neighbours(likely, "shingles").select("node", "neighbour", linked.alias("linked"))

@@ -11,7 +11,7 @@ import pytest
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
-from coverline.llm import spreading
+from coverline.llm import key_filter, spreading
 from coverline.llm.language import LanguageModel
 from coverline.llm.quality import QualityModel
 from coverline.llm.repetition import judge_repetition
@@ -56,10 +56,32 @@ def test_a_key_with_a_third_of_the_rows_is_ranked_by_many_tasks(session):
     assert table.sort_values("draw").groupby("key").cumcount().sort_index().equals(table.before)
 
 
-@pytest.mark.parametrize("limit", [10, 9])
-def test_keys_are_broadcast_only_up_to_a_counted_size(session, monkeypatch, capsys, limit):
-    monkeypatch.setattr(spreading, "MAX_BROADCAST_ROWS", limit)
-    joined = session.range(100).join(spreading.lookup_side(session.range(10)), "id")
-    joined.explain()
-    assert ("Broadcast" in capsys.readouterr().out) == (limit == 10)
-    assert rows_of(joined) == rows_of(session.range(10))
+def test_a_key_with_a_third_of_the_rows_is_numbered_in_order_by_many_tasks(session):
+    rows = session.range(30_000).selectExpr("IF(id % 3 = 0, NULL, id % 50) key", "-id value")
+    table = spreading.with_positions(rows, "key", ["value"]).withColumn("task", F.spark_partition_id())
+    table = table.toArrow().to_pandas().sort_values("value")
+    of_key = table.groupby("key", dropna=False)
+    assert table.task.value_counts().max() < 30_000 / 3
+    assert of_key.cumcount().equals(table.position)
+    assert of_key.value.transform("size").equals(table.width)
+
+
+@pytest.mark.parametrize("keys_per_filter", [10**6, 700])
+def test_texts_pass_a_key_filter_before_any_shuffle(session, monkeypatch, keys_per_filter):
+    reaching, join = [], key_filter.splittable_join
+
+    def counting(rows, *arguments):
+        reaching.append(rows.count())
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+        assert not re.search("Exchange", plan[: plan.index("Range (0, 50000")])
+        return join(rows, *arguments)
+
+    monkeypatch.setattr(key_filter, "KEYS_PER_FILTER", keys_per_filter)
+    monkeypatch.setattr(key_filter, "splittable_join", counting)
+    docs = session.range(50_000).selectExpr("nullif(id, 25) doc_id", "string(id) text")
+    listed = session.range(2000).selectExpr("nullif(id * 25, 25) doc_id")
+    found = key_filter.rows_with_keys(docs, listed, ["doc_id"])
+    assert rows_of(found, "text") == sorted((str(no),) for no in range(0, 50_000, 25))
+    assert len(reaching) == -(-2000 // keys_per_filter) and sum(reaching) < 2000 + 50_000 / 200
+    others = key_filter.rows_without_keys(docs, listed, ["doc_id"])
+    assert rows_of(others, "doc_id") == [(no,) for no in range(50_000) if no % 25]

@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 import random
-from itertools import combinations, pairwise
+from itertools import chain, combinations, pairwise
 
 import pytest
 from pyspark.sql import functions as F
 
-from coverline.llm import inverted_lists, linking, near_duplicates, queries
+from coverline.llm import inverted_lists, linking, near_duplicates, queries, tiles
 from coverline.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_classes
 from coverline.llm.sketches import fewest_shared
 from coverline.runtime import small_frame
@@ -55,17 +55,27 @@ def filled_in_forms(copies):
     ]
 
 
+def templated_pages(copies):
+    """A form of 400 words with 20 slots of three values each: nearly all pairs are near misses."""
+    chance, form = random.Random(6), [f"t{place}" for place in range(400)]
+    return [
+        " ".join(w + chance.choice("abc") * (place % 20 == 10) for place, w in enumerate(form))
+        for _ in range(copies)
+    ]
+
+
 @pytest.fixture
 def compared(monkeypatch):
-    """How many pairs each pass has compared."""
-    counts, links = [], near_duplicates._links
+    """The pairs that each pass has compared: with their hubs, and then in tiles."""
+    passes, with_hubs, in_tiles = [], near_duplicates._verified, near_duplicates.verify_in_tiles
 
-    def counting(pairs, *arguments):
-        counts.append(pairs.count())
-        return links(pairs, *arguments)
+    def noted(pairs):
+        passes.append([frozenset(pair) for pair in pairs.select("node", "neighbour").collect()])
+        return pairs
 
-    monkeypatch.setattr(near_duplicates, "_links", counting)
-    return counts
+    monkeypatch.setattr(near_duplicates, "_verified", lambda p, *more: with_hubs(noted(p), *more))
+    monkeypatch.setattr(near_duplicates, "verify_in_tiles", lambda *given: noted(in_tiles(*given)))
+    return passes
 
 
 @pytest.mark.parametrize("similarity", [Similarity(85), Similarity(80, crowded_list=2)])
@@ -88,22 +98,37 @@ def test_copies_and_a_common_passage_cost_few_comparisons(spark, compared):
     texts = [edited(prose(0, 200), no % 5, chance) for no in range(1500)]
     texts += [f"{prose(1, 100)} {prose(no, 40)}" for no in range(2, 1502)]
     assert near_duplicate_classes(documents(spark, texts)).where("kept").count() == 1501
-    assert sum(compared) < 5 * len(texts)
+    assert sum(map(len, compared)) < 5 * len(texts)
 
 
 def test_copies_without_their_original_are_grouped_without_all_pairs(spark, compared):
     texts = filled_in_forms(1500)
     classes = near_duplicate_classes(documents(spark, texts), Similarity(85))
     assert rows_of(classes) == brute_force(texts, 85)
-    assert sum(compared) < 200 * len(texts)
+    assert sum(map(len, compared)) < 20 * len(texts)
+
+
+def test_templated_pages_cost_linear_comparisons_and_no_pair_twice(spark, compared):
+    costs = []
+    for texts in (templated_pages(1000), templated_pages(2000)):
+        compared.clear()
+        classes = near_duplicate_classes(documents(spark, texts), Similarity(85))
+        assert rows_of(classes) == brute_force(texts, 85)
+        pairs = list(chain(*compared))
+        assert len(set(pairs)) == len(pairs) < 20 * len(texts)
+        costs.append(len(pairs))
+    assert costs[1] < 2.5 * costs[0]
 
 
-def test_groups_do_not_depend_on_how_lists_are_sampled_and_tiled(spark, monkeypatch, compared):
-    monkeypatch.setattr(inverted_lists, "MEMBERS_PER_TILE", 7)
+def test_groups_do_not_depend_on_how_lists_are_cut_into_blocks(spark, monkeypatch, compared):
+    monkeypatch.setattr(inverted_lists, "MEMBERS_PER_BLOCK", 7)
+    monkeypatch.setattr(tiles, "PARTS_PER_VALUE", 0)
+    monkeypatch.setattr(tiles, "FOLDS", 1)
     texts = filled_in_forms(60)
-    classes = near_duplicate_classes(documents(spark, texts), Similarity(85, first_partners=1))
+    classes = near_duplicate_classes(documents(spark, texts), Similarity(85, first_venues=1))
     assert rows_of(classes) == brute_force(texts, 85)
-    assert len(compared) > 2
+    pairs = list(chain(*compared))
+    assert len(compared) > 2 and len(set(pairs)) == len(pairs)
 
 
 def test_one_row_of_each_group_stays_whatever_its_id(spark):
