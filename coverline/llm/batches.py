@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
@@ -16,6 +17,8 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType, StructType
 
 CHUNK_BYTES = 2**20
+# A longer text is a chunk by itself, which an operator may then take part by part.
+PART_BYTES = 2**18
 # What a row counts for besides its text, so that a chunk of empty texts is bounded too.
 ROW_BYTES = 256
 RECORDS_PER_CHUNK = 256
@@ -27,6 +30,9 @@ _MULTIPLIERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
 _FIRST_BYTES = np.array([2 ** (8 * n) - 1 for n in range(9)], np.uint64)
 
+_LINES, _WORDS = re.compile(rb"(?s).*\n"), re.compile(rb"(?s).*\s")
+_REST_OF_WORD = re.compile(rb"\S*")
+
 
 def per_text(
     text: Column,
@@ -81,9 +87,30 @@ def _few_at_a_time(batches: Iterable[pa.RecordBatch | pa.StructArray]) -> Iterat
             yield batch[first : first + RECORDS_PER_CHUNK].to_pylist()
 
 
+def parts_of(chunk: pa.StringArray, part_bytes: int = PART_BYTES) -> Iterator[pa.StringArray]:
+    """A chunk as it is, or if it is a single long text, that text's consecutive parts.
+
+    A part ends after a line feed if it can, else after other white space. No word is ever cut.
+    """
+    if len(chunk) > 1:
+        yield chunk
+        return
+    data, start = memoryview(chunk[0].as_buffer()), 0
+    while True:
+        end = start + part_bytes
+        if end < len(data):
+            edges = (pattern.match(data, start, end) for pattern in (_LINES, _WORDS))
+            end = (next(filter(None, edges), None) or _REST_OF_WORD.match(data, end)).end()
+        yield pa.array([bytes(data[start:end])], pa.string())
+        if (start := end) >= len(data):
+            return
+
+
 def _chunks(texts: pa.StringArray, chunk_bytes: int) -> Iterator[pa.StringArray]:
-    ends = np.cumsum(pc.binary_length(texts).to_numpy() + ROW_BYTES)
-    firsts = np.flatnonzero(np.diff(ends // chunk_bytes, prepend=-1))
+    sizes = pc.binary_length(texts).to_numpy()
+    begins = np.diff(np.cumsum(sizes + ROW_BYTES) // chunk_bytes, prepend=-1) > 0
+    long = sizes > PART_BYTES
+    firsts = np.flatnonzero(begins | long | np.roll(long, 1))
     for first, stop in pairwise([*firsts, len(texts)]):
         yield texts[first:stop]
 
