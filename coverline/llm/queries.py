@@ -102,7 +102,7 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The five greatest inner products of every fiftieth vector, in steps of 1/256."""
     whole = search.quantized(F.col("embedding"), 256)
     vectors = read_table(spark, folder, "embeddings").select("vec_id", whole.alias("embedding"))
-    return search.top_inner_products(vectors.where("vec_id % 50 = 0"), vectors, k=5)
+    return search.top_inner_products(vectors.where("vec_id % 50 = 0"), vectors, k=5, whole=True)
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:

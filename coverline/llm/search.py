@@ -4,27 +4,32 @@ from __future__ import annotations
 
 import math
 
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark import Accumulator
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
+from coverline.llm.column_scan import search_tile
 from coverline.llm.columns import named
-from coverline.runtime import shuffle_partitions
+from coverline.runtime import materialize, shuffle_partitions
 
-DIMENSIONS_PER_BLOCK = 16
-QUERIES_AT_ONCE = 128
-FIRST_STRIP, WIDEST_STRIP = 32, 1024
-# Once no more than this share of the pairs survives, listing them beats whole matrices.
-COMPACT_BELOW = 0.04
+# A block's vectors take this much as doubles, and a task holds about four times as much.
+BLOCK_BYTES = 2**25
+# Smaller blocks are not worth a task, even if that leaves part of the cluster idle.
+LEAST_BLOCK_ROWS = 4096
+# One candidate block in this many is searched first, to give all the others a score to beat.
+SEED_SHARE = 4
+
+_QUERY = ["id", "key"]
 
 
 def quantized(vector: Column, scale: int) -> Column:
-    """Each component x as floor(scale * x); null where it is not finite."""
+    """Each component x as floor(scale * x), a double, so that none is too large to hold."""
 
     def whole(x: Column) -> Column:
-        return F.when(F.abs(x) < math.inf, F.floor(x.cast("double") * scale))
+        scaled = x.cast("double") * scale
+        return F.when(F.abs(scaled) < 2.0**53, F.floor(scaled)).otherwise(scaled)
 
     return F.transform(vector, whole)
 
@@ -35,140 +40,83 @@ def top_inner_products(
     k: int,
     vec_id: str = "vec_id",
     vector: str = "embedding",
-    rows_per_block: int = 8192,
+    whole: bool = False,
+    rows_per_block: int | None = None,
+    products: Accumulator | None = None,
 ) -> DataFrame:
     """Each query's ``k`` best candidates, or all if fewer: ``query_id, rank, vec_id, score``.
 
-    Ranks start at 1, and ties go to the smaller id. Rows with the query's own id are no
-    candidates. Integer vectors give exact integer scores, and others double ones.
+    Ranks start at 1, and ties go to the smaller id. Integer vectors, and doubles that are declared
+    ``whole``, give exact integer scores; others give double ones. No finite vector is too large to
+    take part. It is an error only if a score that is returned does not fit its type.
 
-    Both sides are hashed into blocks of about ``rows_per_block`` at most. A task searches one
-    block of each and passes on only ``k`` rows per query. Nothing is broadcast or collected.
+    Both sides are hashed into blocks of ``BLOCK_BYTES``, or of about ``rows_per_block``. A task
+    searches one block of each and passes on at most ``k`` rows per query. The first candidate
+    blocks are searched ahead, and their k-th best scores prune in all later tiles. Nothing is
+    broadcast or collected. ``products`` counts the multiplications of two components.
 
-    A row takes no part if its id or vector is null, a component is null or not finite, or its
-    product with itself overflows the score. Shorter vectors count as padded with zeros. A repeated
-    candidate takes a rank each time. A repeated query is answered once; different vectors under
-    one id are each answered. Other columns are ignored, and an empty side gives no rows.
+    A row takes no part if its id or vector is null, or a component is null or not finite. Shorter
+    vectors count as padded with zeros. A repeated candidate takes a rank each time. A repeated
+    query is answered once; different vectors under one id are each answered. Other columns are
+    ignored, and an empty side gives no rows.
     """
     kinds = [side.schema[vector].dataType.elementType for side in (queries, candidates)]
-    kind = "bigint" if all(isinstance(kind, IntegralType) for kind in kinds) else "double"
-    n_queries, n_candidates = queries.count(), candidates.count()
-    query_blocks = max(1, math.ceil(n_queries / rows_per_block))
-    to_fill_cluster = min(shuffle_partitions(queries) // query_blocks, n_candidates // WIDEST_STRIP)
-    candidate_blocks = max(1, math.ceil(n_candidates / rows_per_block), to_fill_cluster)
-
-    def tiled(side: DataFrame, own: str, n_own: int, other: str, n_other: int) -> DataFrame:
-        rows = _usable(side, vec_id, vector, kind)
-        rows = rows.distinct() if own == "query_block" else rows
+    integral = all(isinstance(kind, IntegralType) for kind in kinds)
+    whole = whole or integral
+    asking, offered = (_usable(side, vec_id, vector, integral) for side in (queries, candidates))
+    asking = materialize(asking.distinct())
+    query_blocks = _blocks(asking, rows_per_block, idle_tasks=1)
+    idle_tasks = shuffle_partitions(queries) // query_blocks
+    candidate_blocks = _blocks(offered, rows_per_block, idle_tasks)
+
+    def tiled(rows: DataFrame, own: str, n_own: int, other: str, others: range) -> GroupedData:
         return (
-            rows.withColumn("key", F.xxhash64("id", "vector"))
-            .withColumn(own, F.pmod("key", F.lit(n_own)).cast("int"))
-            .withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(n_other - 1))))
+            rows.withColumn(own, F.pmod("key", F.lit(n_own)).cast("int"))
+            .withColumn(other, F.explode(F.sequence(F.lit(others[0]), F.lit(others[-1]))))
             .groupBy("query_block", "candidate_block")
         )
 
-    asking = tiled(queries, "query_block", query_blocks, "candidate_block", candidate_blocks)
-    offered = tiled(candidates, "candidate_block", candidate_blocks, "query_block", query_blocks)
-    best_of_tiles = asking.cogroup(offered).applyInArrow(
-        lambda left, right: _search_tile(left, right, k),
-        f"query_id bigint, key bigint, vec_id bigint, score {kind}",
-    )
-    best_first = Window.partitionBy("query_id", "key").orderBy(F.desc("score"), "vec_id")
-    ranked = best_of_tiles.withColumn("rank", F.row_number().over(best_first))
-    return ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
-
-
-def _usable(rows: DataFrame, vec_id: str, vector: str, kind: str) -> DataFrame:
-    typed = rows.select(named(vec_id).cast("bigint"), named(vector).cast(f"array<{kind}>"))
-    mass = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
-    overflow = 9.2e18 if kind == "bigint" else math.inf
-    return typed.toDF("id", "vector").where(F.col("id").isNotNull() & (mass < overflow))
-
-
-class Columns:
-    """Vectors in vertical layout: ``blocks[b]`` holds a block of dimensions, a column per vector.
-
-    ``remaining[b]`` is each vector's norm over the blocks from b on.
-    """
-
-    def __init__(self, blocks: np.ndarray, remaining: np.ndarray, ids: np.ndarray) -> None:
-        self.blocks, self.remaining, self.ids = blocks, remaining, ids
-
-    @classmethod
-    def of(cls, rows: pa.Table, n_blocks: int) -> Columns:
-        """From a table of ``id`` and ``vector``."""
-        vectors = rows["vector"].combine_chunks()
-        values, lengths = vectors.flatten().to_numpy(), vectors.value_lengths().to_numpy()
-        padded = np.zeros((len(rows), n_blocks * DIMENSIONS_PER_BLOCK), values.dtype)
-        padded[np.arange(padded.shape[1]) < lengths[:, None]] = values
-        blocks = np.ascontiguousarray(padded.T).reshape(n_blocks, DIMENSIONS_PER_BLOCK, -1)
-        mass = np.square(blocks, dtype=float).sum(axis=1)
-        remaining = np.sqrt(np.cumulative_sum(mass[::-1], axis=0, include_initial=True)[::-1])
-        # A little slack, so that rounding can never prune a true neighbour.
-        return cls(blocks, remaining + 1e-6 * remaining[0], rows["id"].to_numpy())
-
-    def __getitem__(self, part: slice) -> Columns:
-        return Columns(self.blocks[:, :, part], self.remaining[:, part], self.ids[part])
-
-
-def surviving_pairs(
-    queries: Columns, candidates: Columns, to_beat: np.ndarray
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Query, candidate and score of the pairs that may reach the query's score ``to_beat``.
-
-    After each block, the product of the remaining norms bounds what a pair can still gain.
-    """
-    partial = np.zeros((len(queries.ids), len(candidates.ids)), queries.blocks.dtype)
-    for done in range(1, len(queries.blocks) + 1):
-        partial += queries.blocks[done - 1].T @ candidates.blocks[done - 1]
-        gain = np.outer(queries.remaining[done], candidates.remaining[done])
-        alive = partial + gain >= to_beat[:, None]
-        if np.count_nonzero(alive) <= COMPACT_BELOW * alive.size:
-            break
-    query, candidate = np.nonzero(alive & (queries.ids[:, None] != candidates.ids))
-    scores = partial[query, candidate]
-    for block in range(done, len(queries.blocks)):
-        left, right = queries.blocks[block][:, query], candidates.blocks[block][:, candidate]
-        scores += np.einsum("dp,dp->p", left, right)
-        gain = queries.remaining[block + 1, query] * candidates.remaining[block + 1, candidate]
-        alive = scores + gain >= to_beat[query]
-        query, candidate, scores = query[alive], candidate[alive], scores[alive]
-    return query, candidate, scores
-
-
-def _search_tile(asking: pa.Table, offered: pa.Table, k: int) -> pa.Table:
-    kind = asking.schema.field("vector").type.value_type
-    lengths = [side["vector"].combine_chunks().value_lengths() for side in (asking, offered)]
-    longest = np.concatenate(lengths).max(initial=1)
-    n_blocks = math.ceil(longest / DIMENSIONS_PER_BLOCK)
-    queries, candidates = Columns.of(asking, n_blocks), Columns.of(offered, n_blocks)
-    if queries.remaining.max(initial=0) * candidates.remaining.max(initial=0) < 2**52:
-        # Doubles hold all these sums exactly, and multiply far faster than integers.
-        for side in (queries, candidates):
-            side.blocks = side.blocks.astype(float)
-
-    found = [(np.zeros(0, int), np.zeros(0, int), np.zeros(0, queries.blocks.dtype))]
-    for first in range(0, len(asking), QUERIES_AT_ONCE):
-        query, ids, scores = _best(queries[first : first + QUERIES_AT_ONCE], candidates, k)
-        found.append((first + query, ids, scores))
-    query, ids, scores = map(np.concatenate, zip(*found))
-    columns = [*asking.select(["id", "key"]).take(query).columns, ids, pa.array(scores).cast(kind)]
-    return pa.table(columns, ["query_id", "key", "vec_id", "score"])
-
-
-def _best(queries: Columns, candidates: Columns, k: int) -> list[np.ndarray]:
-    """Query, candidate id and score of the best pairs. Strips widen as the bounds tighten."""
-    best = [np.zeros(0, int), np.zeros(0, int), np.zeros(0, queries.blocks.dtype)]
-    to_beat = np.full(len(queries.ids), -np.inf)
-    first, width = 0, FIRST_STRIP
-    while first < len(candidates.ids):
-        strip = candidates[first : first + width]
-        query, candidate, scores = surviving_pairs(queries, strip, to_beat)
-        query, ids, scores = map(np.concatenate, zip(best, (query, strip.ids[candidate], scores)))
-        order = np.lexsort((ids, -scores, query))
-        place = np.arange(len(order)) - np.searchsorted(query[order], query[order])
-        best = [column[order[place < k]] for column in (query, ids, scores)]
-        last = order[place == k - 1]
-        to_beat[query[last]] = scores[last]
-        first, width = first + width, min(2 * width, WIDEST_STRIP)
-    return best
+    def searched(left: pa.Table, right: pa.Table) -> pa.Table:
+        best, multiplied = search_tile(left, right, k, whole)
+        if products is not None:
+            products.add(multiplied)
+        return best
+
+    def best_of(seeded: DataFrame, blocks: range) -> DataFrame:
+        part = offered.where(F.pmod("key", F.lit(candidate_blocks)).between(blocks[0], blocks[-1]))
+        left = tiled(seeded, "query_block", query_blocks, "candidate_block", blocks)
+        right = tiled(part, "candidate_block", candidate_blocks, "query_block", range(query_blocks))
+        schema = "id bigint, key bigint, vec_id bigint, rounded double, score "
+        return left.cogroup(right).applyInArrow(searched, schema + ("bigint" if whole else "double"))
+
+    ahead = math.ceil(candidate_blocks / SEED_SHARE)
+    found = best_of(asking.withColumn("to_beat", F.lit(-math.inf)), range(ahead))
+    if later := range(ahead, candidate_blocks):
+        found = materialize(_ranked(found, k))
+        seeds = found.where(F.col("rank") == k).select(*_QUERY, F.col("rounded").alias("to_beat"))
+        seeded = asking.join(seeds, _QUERY, "left").fillna(-math.inf, "to_beat")
+        found = found.drop("rank").union(best_of(seeded, later))
+    complaint = F.format_string("The score of query %d and vector %d is too large", "id", "vec_id")
+    score = F.coalesce("score", F.raise_error(complaint)).alias("score")
+    return _ranked(found, k).select(F.col("id").alias("query_id"), "rank", "vec_id", score)
+
+
+def _usable(rows: DataFrame, vec_id: str, vector: str, integral: bool) -> DataFrame:
+    kind = "array<bigint>" if integral else "array<double>"
+    typed = rows.select(named(vec_id).cast("bigint"), named(vector).cast(kind)).toDF("id", "vector")
+    finite = F.forall("vector", lambda x: F.abs(x.cast("double")) < math.inf)
+    return typed.where(F.col("id").isNotNull() & finite).withColumn("key", F.xxhash64("*"))
+
+
+def _blocks(rows: DataFrame, rows_per_block: int | None, idle_tasks: int) -> int:
+    n_rows, longest = rows.agg(F.count("*"), F.max(F.array_size("vector"))).first()
+    rows_per_block = rows_per_block or math.ceil(BLOCK_BYTES / 8 / max(longest or 0, 16))
+    return max(1, math.ceil(n_rows / rows_per_block), min(idle_tasks, n_rows // LEAST_BLOCK_ROWS))
+
+
+def _ranked(found: DataFrame, k: int) -> DataFrame:
+    """A ``score`` is null where it does not fit; ``rounded`` then says where it belongs."""
+    beyond = F.when(F.col("score").isNull(), F.signum("rounded")).otherwise(0)
+    order = F.desc("rounded"), beyond.desc(), F.desc("score"), "vec_id"
+    ranked = found.withColumn("rank", F.row_number().over(Window.partitionBy(_QUERY).orderBy(*order)))
+    return ranked.where(F.col("rank") <= k)

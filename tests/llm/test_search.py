@@ -5,12 +5,12 @@ from __future__ import annotations
 import math
 
 import numpy as np
-import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from coverline.llm import queries
-from coverline.llm.search import Columns, quantized, surviving_pairs, top_inner_products
+from coverline.llm.column_scan import ColumnScan
+from coverline.llm.search import quantized, top_inner_products
 from coverline.runtime import small_frame
 from tests.llm.support import assert_matches_sql, with_clashing_columns
 from tests.support import rows_of
@@ -40,26 +40,50 @@ def test_results_equal_brute_force_with_ties_and_uneven_lengths(spark, kind, sca
     assert dict(found.dtypes)["score"] == kind
 
 
+def in_steps(rows):
+    return rows.withColumn("embedding", quantized(F.col("embedding"), 256))
+
+
 def test_unusable_vectors_take_no_part(spark):
     rows = [(0, [1.0, -0.001]), (1, [0.5, 1.0]), (2, None), (3, [None, 1.0]), (4, [math.nan, 1.0])]
-    rows += [(5, [1.0, -math.inf]), (6, [1e30, 0.0]), (None, [1.0, 1.0]), (7, [])]
-    whole = quantized(F.col("embedding"), 256)
-    table = vectors(spark, rows, "float").withColumn("embedding", whole)
-    found = top_inner_products(table.where("vec_id < 7"), table, 5, rows_per_block=2)
+    rows += [(5, [1.0, -math.inf]), (None, [1.0, 1.0]), (7, [])]
+    table = in_steps(vectors(spark, rows, "float"))
+    found = top_inner_products(table.where("vec_id < 7"), table, 5, whole=True, rows_per_block=2)
     assert rows_of(found) == [(0, 1, 1, 32512), (0, 2, 7, 0), (1, 1, 0, 32512), (1, 2, 7, 0)]
     nothing = vectors(spark, [])
     assert top_inner_products(nothing, table, 5).isEmpty()
     assert top_inner_products(table, nothing, 5).isEmpty()
 
 
-def test_the_bound_prunes_exactly_the_pairs_that_cannot_win():
+def test_no_finite_vector_is_too_large_unless_its_returned_score_is(spark):
+    rows = [(0, [1.0, 0.0]), (1, [0.5, 0.0]), (2, [1.2e7, 0.0]), (3, [0.75, 1e30]), (4, [-1e30, 1])]
+    table = in_steps(vectors(spark, rows, "double"))
+    found = top_inner_products(table.where("vec_id = 0"), table, 3, whole=True)
+    assert rows_of(found) == [(0, 1, 2, 786_432_000_000), (0, 2, 3, 49_152), (0, 3, 1, 32_768)]
+    with pytest.raises(Exception, match="query 0 and vector 4 is too large"):
+        top_inner_products(table.where("vec_id = 0"), table, 4, whole=True).collect()
+
+    cancelling = [(0, [2**62, 2**62, 1]), (1, [2**62, -(2**62), 2**60]), (2, [0, 0, 2**60 + 1])]
+    found = top_inner_products(vectors(spark, cancelling[:1]), vectors(spark, cancelling), 2)
+    assert rows_of(found) == [(0, 1, 2, 2**60 + 1), (0, 2, 1, 2**60)]
+
+
+def test_a_shared_score_to_beat_saves_products_and_loses_nothing_above_it():
     values = np.random.default_rng(1).integers(-50, 50, (300, 64))
-    side = Columns.of(pa.table({"id": np.arange(300), "vector": list(values)}), n_blocks=4)
     scores = values @ values.T - 10**9 * np.eye(300, dtype=int)
-    to_beat = np.sort(scores)[:, -3]
-    query, candidate, found = surviving_pairs(side, side, to_beat)
-    assert np.array_equal((query, candidate), np.nonzero(scores >= to_beat[:, None]))
-    assert np.array_equal(found, scores[query, candidate])
+    alone, seeded = (ColumnScan(np.arange(300), values, whole=True) for _ in range(2))
+    for no, (query, own) in enumerate(zip(values, scores)):
+        expected = [(other, own[other]) for other in np.argsort(-own, kind="stable")[:5]]
+        assert alone.best(no, query, 5, -math.inf) == expected
+        assert seeded.best(no, query, 5, expected[1][1])[:2] == expected[:2]
+    assert seeded.products < 0.95 * alone.products
+
+
+def test_the_bound_skips_about_half_of_the_samples_products(spark, data_root):
+    table = in_steps(spark.read.parquet(f"{data_root}/sf0.1/embeddings.parquet"))
+    asking, products = table.where("vec_id % 50 = 0"), spark.sparkContext.accumulator(0)
+    top_inner_products(asking, table, 5, whole=True, products=products).collect()
+    assert 0 < products.value < 0.55 * asking.count() * table.count() * 64
 
 
 def test_the_sample_matches_its_sql(spark, data_root):
