@@ -47,14 +47,12 @@ def search_tile(asking: pa.Table, offered: pa.Table, k: int, whole: bool) -> tup
 class ColumnScan:
     """Candidates with a row per dimension. ``products`` counts the multiplications so far."""
 
-    @np.errstate(over="ignore")
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, whole: bool) -> None:
         self._ids, self._vectors, self._whole = ids, vectors, whole
         self._columns = np.ascontiguousarray(vectors.T, float)
         self._masses = np.einsum("dc,dc->c", self._columns, self._columns)
         self.products = 0
 
-    @np.errstate(over="ignore", invalid="ignore")
     def best(self, own_id: int, query: np.ndarray, k: int, to_beat: float) -> list[tuple]:
         """Id and score of the ``k`` best candidates; perhaps without those below ``to_beat``."""
         weights = query.astype(float)
