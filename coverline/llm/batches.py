@@ -49,7 +49,7 @@ def per_text(
 
     def computed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            for chunk in _chunks(texts.cast(pa.string()).fill_null(""), chunk_bytes):
+            for chunk in chunks(texts, chunk_bytes):
                 values = compute(chunk)
                 arrays = [pa.array(values[field.name], field.type) for field in fields]
                 yield pa.StructArray.from_arrays(arrays, fields=fields)
@@ -106,7 +106,10 @@ def parts_of(chunk: pa.StringArray, part_bytes: int = PART_BYTES) -> Iterator[pa
             return
 
 
-def _chunks(texts: pa.StringArray, chunk_bytes: int) -> Iterator[pa.StringArray]:
+def chunks(texts: pa.Array, chunk_bytes: int) -> Iterator[pa.StringArray]:
+    """Consecutive whole texts, about ``chunk_bytes`` at a time, with null read as empty."""
+    texts = texts.cast(pa.string())
+    texts = texts.fill_null("") if texts.null_count else texts
     sizes = pc.binary_length(texts).to_numpy()
     begins = np.diff(np.cumsum(sizes + ROW_BYTES) // chunk_bytes, prepend=-1) > 0
     long = sizes > PART_BYTES

@@ -1,10 +1,17 @@
-"""Language identification by averaged subword embeddings (Joulin et al., 2017)."""
+"""Language identification by averaged subword embeddings (Joulin et al., 2017).
+
+A softmax only compares the languages that it has learned, and is often sure about a text in none
+of them. So rejection rests on a text's familiarity: the share of its subwords that are typical of
+the predicted language. Its threshold is calibrated on labelled texts, each scored once as it is
+and once as if its own language had been left out.
+"""
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
+import logging
+import math
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -14,86 +21,106 @@ from pyspark.sql import functions as F
 from coverline.functions.binding import once
 from coverline.llm.batches import per_text
 from coverline.llm.columns import named, record, with_fields
-from coverline.llm.sampling import draw_sample
+from coverline.llm.sampling import draw_of, draw_sample
+from coverline.llm.subwords import BUCKETS, Subwords, subwords
+from coverline.runtime import materialize
+
+log = logging.getLogger(__name__)
 
 UNDETERMINED = "und"
 
-LONGEST_SUBWORD = 4
-BUCKET_BITS = 17
 DIMENSIONS = 16
-# The 32-bit multiplier of Fibonacci hashing.
-_MULTIPLIER = np.uint32(0x9E3779B1)
-_SUBWORDS_PER_SUM = 2**14
-_IS_LETTER = np.strings.isalpha(np.arange(sys.maxunicode + 1, dtype=np.uint32).view("U1"))
-
 TEMPERATURES = np.geomspace(1 / 16, 16, 17).tolist()
+# A language's typical subwords are its most frequent ones, up to this share of its text.
+TYPICAL_SHARE = 0.9
+# Every text counts as having this many typical subwords more, since a word or two prove little.
+PRIOR_SUBWORDS = 16
+FAMILIARITY_STEPS = 200
+
+_SUBWORDS_PER_SUM = 2**14
 
 
 @dataclass(frozen=True)
 class Training:
     """How a model is fitted.
 
-    Gradient descent sees at most ``max_examples`` labelled texts, each as ``example_subwords``
-    subwords drawn from all of it. A text is rejected if its calibrated probability is below
-    ``min_score``, or if its evidence is less than a third of what all but ``weak_share`` of the
-    labelled texts show; a text that is half in one language and half in another keeps that much.
+    Gradient descent sees at most ``max_examples`` labelled texts. Each time that a step takes a
+    text, ``batch_subwords`` are drawn afresh from all of it. At most ``false_rejections`` of the
+    other labelled texts fall under the threshold that is calibrated on them.
     """
 
     max_examples: int = 8000
-    example_subwords: int = 512
     steps: int = 1500
     batch_examples: int = 32
     batch_subwords: int = 64
     embedding_rate: float = 8.0
     output_rate: float = 0.1
-    min_score: float = 0.5
-    weak_share: float = 0.01
+    false_rejections: float = 0.01
     seed: int = 0
 
 
+class Weights(NamedTuple):
+    """An embedding per bucket, the linear layer, and per language a bit for each typical bucket."""
+
+    embeddings: np.ndarray
+    output: np.ndarray
+    typical: np.ndarray
+
+    def evidence(self, text: Subwords) -> tuple[np.ndarray | None, list[float] | None]:
+        """The logits, with mean zero, and the familiarity to the two likeliest languages."""
+        buckets, counts = text
+        if not buckets.size or not self.output.size:
+            return None, None
+        total, size = np.zeros(DIMENSIONS), counts.sum(dtype=float)
+        for start in range(0, len(buckets), _SUBWORDS_PER_SUM):
+            some = slice(start, start + _SUBWORDS_PER_SUM)
+            total += counts[some] @ self.embeddings.take(buckets[some], axis=0)
+        logits = total / size @ self.output
+        places, bits = buckets >> 3, (buckets & 7).astype(np.uint8)
+        likeliest = np.argsort(-logits, kind="stable")[:2]
+        known = (counts @ (self.typical[n].take(places) >> bits & 1) for n in likeliest)
+        shares = [(float(count) + PRIOR_SUBWORDS) / (size + PRIOR_SUBWORDS) for count in known]
+        return logits - logits.mean(), shares
+
+
 @dataclass(frozen=True)
 class LanguageModel:
-    """An embedding per hashed subword, a linear layer, and the rule for rejecting a text."""
+    """The learned languages with their weights, and the calibration."""
 
     languages: tuple[str, ...]
-    embeddings: np.ndarray
-    output: np.ndarray
-    min_score: float
+    weights: Weights
     temperature: float = 1.0
-    min_evidence: float = 0.0
+    min_familiarity: float = 0.0
 
     def identify(self, docs: DataFrame, text: str = "text") -> DataFrame:
         """Add ``lang_pred``, its probability ``score``, and ``rejected``, from each whole text.
 
-        ``lang_pred`` is the likeliest learned language even where the text is rejected. A softmax
-        only compares the languages, so text in none of them is known by its low evidence, the
-        greatest logit. A null text, or one without a letter, is ``und``, scores 0 and is rejected,
-        as is every text if no language was learned. Ties go to the first language by name.
-        Repeated rows are judged alike, and an empty table stays empty. Nothing is shuffled.
+        ``lang_pred`` is the likeliest learned language even where the text is rejected as
+        unfamiliar. A null text, or one without a letter, is ``und``, scores 0 and is rejected, as
+        is every text if no language was learned. Ties go to the first language by name. Repeated
+        rows are judged alike, and an empty table stays empty. Nothing is shuffled.
         """
 
-        def verdict(logits: Column) -> Column:
-            evidence = F.array_max(logits)
-            names = F.lit(list(self.languages)).cast("array<string>")
-            likeliest = F.get(names, (F.array_position(logits, evidence) - 1).cast("int"))
-            score = F.zeroifnull(1 / _odds_against_best(logits, F.lit(self.temperature)))
-            accepted = (score >= self.min_score) & (evidence >= self.min_evidence)
+        def verdict(evidence: Column) -> Column:
+            logits, names = evidence["logits"], F.lit(list(self.languages)).cast("array<string>")
+            familiar = F.get(evidence["familiarity"], 0) >= self.min_familiarity
             return record(
-                lang_pred=F.coalesce(likeliest, F.lit(UNDETERMINED)),
-                score=score,
-                rejected=~F.coalesce(accepted, F.lit(False)),
+                lang_pred=F.coalesce(F.get(names, _likeliest(logits)), F.lit(UNDETERMINED)),
+                score=F.zeroifnull(1 / _odds_against_best(logits, F.lit(self.temperature))),
+                rejected=~F.coalesce(familiar, F.lit(False)),
             )
 
-        return with_fields(docs, once(self.logits(named(text)), verdict))
+        return with_fields(docs, once(self.evidence(named(text)), verdict))
 
-    def logits(self, text: Column) -> Column:
-        """One number per language, with mean zero; null for a text without a letter."""
-        embeddings, output = self.embeddings, self.output
+    def evidence(self, text: Column) -> Column:
+        """A struct of ``logits`` and ``familiarity``; both are null for a text without a letter."""
+        weights = self.weights
 
-        def compute(chunk: pa.StringArray) -> dict[str, list]:
-            return {"logits": [_logits(ids, embeddings, output) for ids in subwords(chunk)]}
+        def compute(chunk: pa.StringArray) -> dict[str, tuple]:
+            logits, familiarity = zip(*map(weights.evidence, subwords(chunk)))
+            return {"logits": logits, "familiarity": familiarity}
 
-        return per_text(text, compute, "logits array<double>")["logits"]
+        return per_text(text, compute, "logits array<double>, familiarity array<double>")
 
 
 def fit_language_model(
@@ -101,101 +128,124 @@ def fit_language_model(
 ) -> LanguageModel:
     """Learn from the documents that have a text and a language; the others are ignored.
 
-    The weights come from a sample that ``training`` bounds. The temperature and the least
-    evidence are then calibrated on every labelled document outside it.
+    The weights come from a sample that ``training`` bounds. The temperature and the threshold are
+    then calibrated on every labelled document outside it. If there is none, a warning is logged
+    and no text with a letter is rejected.
     """
-
-    def examples(chunk: pa.StringArray) -> list[np.ndarray | None]:
-        places = np.linspace(0, 1, training.example_subwords, endpoint=False)
-        return [
-            ids[(places * len(ids)).astype(int)] if len(ids) else None for ids in subwords(chunk)
-        ]
-
     labelled = docs.select(named(lang).alias("label"), named(text).alias("text")).dropna()
-    sample = draw_sample(labelled, training.max_examples, examples, "int", training.seed)
-    languages, targets = np.unique(sample.labels, return_inverse=True)
-    weights = _descend(sample.features, targets, len(languages), training)
-    model = LanguageModel(tuple(languages.tolist()), *weights, training.min_score)
-    return _calibrated(model, sample.rest, training.weak_share) if len(languages) else model
+    labelled = labelled.select("*", draw_of(F.col("text"), training.seed))
+    sample = draw_sample(materialize(labelled.drop("text")), training.max_examples)
+    visits = math.ceil(training.steps * training.batch_examples / max(sample.size, 1))
+
+    def drawn(text: Subwords) -> np.ndarray | None:
+        """The subwords for all steps that will take this text."""
+        if not text.buckets.size:
+            return None
+        random = np.random.default_rng([training.seed, int(text.buckets.sum())])
+        ends = np.cumsum(text.counts, dtype=float)
+        places = random.random(visits * training.batch_subwords) * ends[-1]
+        return text.buckets[np.searchsorted(ends, places)].astype(np.int32)
+
+    labels, draws = sample.collect(labelled, lambda chunk: list(map(drawn, subwords(chunk))), "int")
+    languages, targets = np.unique(labels, return_inverse=True)
+    examples = draws.reshape(-1, training.batch_subwords)
+    layers = _descend(examples, targets.repeat(visits), len(languages), training)
+    typical = np.array([_typical(draws[targets == n]) for n in range(len(languages))])
+    model = LanguageModel(tuple(languages.tolist()), Weights(*layers, typical))
+    return _calibrated(model, sample.rest(labelled), training) if len(languages) else model
+
+
+def gradients(
+    embeddings: np.ndarray, output: np.ndarray, examples: np.ndarray, targets: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The slopes of the summed cross-entropy: in any one subword of each example, and in output."""
+    hidden = embeddings[examples].mean(axis=1)
+    logits = hidden @ output
+    error = np.exp(logits - logits.max(axis=1, keepdims=True))
+    error /= error.sum(axis=1, keepdims=True)
+    error[np.arange(len(examples)), targets] -= 1
+    return error @ output.T / examples.shape[1], hidden.T @ error
 
 
-def subwords(texts: pa.StringArray) -> Iterator[np.ndarray]:
-    """For each text, the buckets of its character n-grams, from two characters up.
+def rejection_threshold(known: np.ndarray, unknown: np.ndarray, false_rejections: float) -> int:
+    """The step under which to reject, from counts per step of familiarity (a row per language).
 
-    Letters are lower-cased, and any run of other characters is one word boundary.
+    It makes the two error rates least in sum, without rejecting more than ``false_rejections`` of
+    the known texts. Every left-out language weighs the same. Of equal steps it is the middle one.
     """
-    for text in texts.to_pylist():
-        points = np.frombuffer(f" {text.lower()} ".encode("utf-32-le"), np.uint32)
-        letters = _IS_LETTER.take(points)
-        stays = letters | np.concatenate([[True], letters[:-1]])
-        points = (points * letters + np.uint32(1))[stays]
-        rolling, buckets = points * _MULTIPLIER, []
-        for last in range(1, LONGEST_SUBWORD):
-            rolling = ((rolling ^ (rolling >> 15))[:-1] + points[last:]) * _MULTIPLIER
-            buckets.append(rolling >> (32 - BUCKET_BITS))
-        yield np.concatenate(buckets).view(np.int32)
-
-
-def _logits(ids: np.ndarray, embeddings: np.ndarray, output: np.ndarray) -> np.ndarray | None:
-    if not ids.size or not output.size:
-        return None
-    total = np.zeros(DIMENSIONS)
-    for start in range(0, len(ids), _SUBWORDS_PER_SUM):
-        vectors = embeddings.take(ids[start : start + _SUBWORDS_PER_SUM], axis=0)
-        total += np.ones(len(vectors), np.float32) @ vectors
-    logits = total / len(ids) @ output
-    return logits - logits.mean()
+    rejected = np.cumulative_sum(known.sum(axis=0), include_initial=True)[:-1] / known.sum()
+    above = unknown[:, ::-1].cumsum(axis=1)[:, ::-1]
+    accepted = (above / np.maximum(above[:, :1], 1)).mean(axis=0)
+    errors = np.where(rejected <= false_rejections, rejected + accepted, np.inf)
+    best = np.flatnonzero(errors == errors.min())
+    return int(best[len(best) // 2])
 
 
 def _descend(
     examples: np.ndarray, targets: np.ndarray, n_languages: int, training: Training
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Minimise the cross-entropy. Embeddings start at zero, so unseen subwords say nothing."""
+    """One pass over the examples. Embeddings start at zero, so unseen subwords say nothing."""
     random = np.random.default_rng(training.seed)
-    embeddings = np.zeros((2**BUCKET_BITS, DIMENSIONS), np.float32)
+    embeddings = np.zeros((BUCKETS, DIMENSIONS), np.float32)
     output = random.normal(0, DIMENSIONS**-0.5, (DIMENSIONS, n_languages)).astype(np.float32)
-    shape = training.batch_examples, training.batch_subwords
-    for step in range(training.steps if n_languages > 1 else 0):
-        pace = 1 - step / training.steps
-        batch = random.integers(len(examples), size=shape[0])
-        ids = examples[batch[:, None], random.integers(examples.shape[1], size=shape)]
-        hidden = embeddings[ids].mean(axis=1)
-        logits = hidden @ output
-        error = np.exp(logits - logits.max(axis=1, keepdims=True))
-        error /= error.sum(axis=1, keepdims=True)
-        error[np.arange(shape[0]), targets[batch]] -= 1
-
-        change = error @ output.T * (pace * training.embedding_rate / shape[1])
-        cells = ids[:, :, None] * DIMENSIONS + np.arange(DIMENSIONS)
-        np.subtract.at(embeddings.ravel(), cells.ravel(), change.repeat(shape[1], axis=0).ravel())
-        output -= hidden.T @ error * (pace * training.output_rate / shape[0])
+    order = random.permutation(len(examples))
+    for first in range(0, len(order), training.batch_examples):
+        batch, pace = order[first : first + training.batch_examples], 1 - first / len(order)
+        of_subword, of_output = gradients(embeddings, output, examples[batch], targets[batch])
+        cells = examples[batch][:, :, None] * DIMENSIONS + np.arange(DIMENSIONS)
+        changes = (of_subword * (pace * training.embedding_rate)).repeat(examples.shape[1], axis=0)
+        np.subtract.at(embeddings.ravel(), cells.ravel(), changes.ravel())
+        output -= of_output * (pace * training.output_rate / len(batch))
     return embeddings, output
 
 
-def _calibrated(model: LanguageModel, labelled: DataFrame, weak_share: float) -> LanguageModel:
-    """The model with the temperature of least log loss, and the evidence that real texts show."""
-    place = F.array_position(F.lit(list(model.languages)), F.col("label")).cast("int") - 1
-    scored = labelled.where(place >= 0).select("label", model.logits(F.col("text")).alias("logits"))
+def _typical(draws: np.ndarray) -> np.ndarray:
+    counts = np.bincount(draws.ravel(), minlength=BUCKETS)
+    falling = np.sort(counts)[::-1]
+    least = falling[np.searchsorted(falling.cumsum(), TYPICAL_SHARE * draws.size)]
+    return np.packbits(counts >= least, bitorder="little")
+
+
+def _calibrated(model: LanguageModel, labelled: DataFrame, training: Training) -> LanguageModel:
+    own = F.array_position(F.lit(list(model.languages)), F.col("label")).cast("int") - 1
+    scored = labelled.select(own.alias("own"), model.evidence(F.col("text")).alias("evidence"))
+    scored = materialize(scored.select("own", "evidence.*")).where("own >= 0").dropna()
+
+    # Without its own language, a text falls to the likeliest of the others.
+    other = (_likeliest(F.col("logits")) == F.col("own")).cast("int")
+    steps = F.array(*[F.floor(F.get("familiarity", n) * FAMILIARITY_STEPS) for n in (0, other)])
+    cells = scored.select("own", F.posexplode(steps).alias("left_out", "step")).dropna()
+    counts = np.zeros((2, len(model.languages), FAMILIARITY_STEPS + 1))
+    for *cell, count in cells.groupBy("left_out", "own", "step").count().collect():
+        counts[*cell] = count
+    if not counts.any():
+        log.warning("No labelled text is left for calibration, so no language will be rejected")
+        return model
+    step = rejection_threshold(*counts, training.false_rejections)
+    return replace(model, temperature=_temperature(scored), min_familiarity=step / FAMILIARITY_STEPS)
+
+
+def _temperature(scored: DataFrame) -> float:
+    """The one of least log loss."""
     logits = F.col("logits")
-    evidence = F.array_max(logits)
     surprise = F.transform(F.lit(TEMPERATURES), lambda t: F.log(_odds_against_best(logits, t)))
-    count, weak, best, right, *surprises = (
+    count, best, right, *surprises = (
         scored.withColumn("surprise", surprise)
         .agg(
-            F.count(logits),
-            F.percentile(F.floor(evidence * 100) / 100, weak_share),
-            F.avg(evidence),
-            F.avg(F.get(logits, place)),
+            F.count("*"),
+            F.avg(F.array_max(logits)),
+            F.avg(F.get(logits, F.col("own"))),
             *[F.avg(F.col("surprise")[i]) for i in range(len(TEMPERATURES))],
         )
         .first()
     )
-    if not count:
-        return model
     # The labels are doubted a little, as in Platt's scaling, or a flawless model would be certain.
     shortfall = best - right * (count + 1) / (count + 2)
-    losses = np.array(surprises) + shortfall / np.array(TEMPERATURES)
-    return replace(model, temperature=TEMPERATURES[losses.argmin()], min_evidence=weak / 3)
+    return TEMPERATURES[np.argmin(np.array(surprises) + shortfall / np.array(TEMPERATURES))]
+
+
+def _likeliest(logits: Column) -> Column:
+    return (F.array_position(logits, F.array_max(logits)) - 1).cast("int")
 
 
 def _odds_against_best(logits: Column, temperature: Column) -> Column:

@@ -6,7 +6,7 @@ text that this needs comes from best-bin estimation (Garg et al., 2021).
 
 from __future__ import annotations
 
-import string
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 
@@ -15,23 +15,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coverline.llm.batches import Texts, per_text
+from coverline.llm.batches import per_text
 from coverline.llm.columns import named
-from coverline.llm.repetition import repeated_lines, repeated_ngrams
-from coverline.llm.sampling import draw_sample
-
-# Kinds of character whose shares describe a text.
-CHARACTER_KINDS = (
-    string.ascii_lowercase,
-    string.ascii_uppercase,
-    string.digits,
-    string.punctuation,
-    *" \t\n",
-    *string.punctuation,
-)
-LONGEST_WORD = 16
-WORD_BUCKETS = 256
-REPEAT_LENGTHS = (2, 8)
+from coverline.llm.sampling import draw_of, draw_sample
+from coverline.llm.text_features import WORD_BUCKETS, features
+from coverline.operators.hot_keys import splittable_join
+from coverline.runtime import materialize
+
+log = logging.getLogger(__name__)
+
 SCORE_BINS = 1000
 
 Slopes = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
@@ -91,46 +83,51 @@ def fit_quality_model(
     document outside it. If either table is empty, every text gets the prior, or else one half.
     Both tables are read three times.
     """
-    rows = trusted.select(F.lit(True).alias("label"), named(text).alias("text")).union(
-        unlabelled.select(F.lit(False), named(text))
-    )
-    sample = draw_sample(
-        rows, training.max_examples, lambda chunk: list(features(chunk)), "float", training.seed
-    )
-    prior = training.prior
-    if len(set(sample.labels)) < 2:
+    sides = [
+        side.select(F.lit(label).alias("label"), *_drawn(text, training))
+        for label, side in ((True, trusted), (False, unlabelled))
+    ]
+    texts = DataFrame.union(*sides)
+    return _fit(texts, texts.drop("text"), training)
+
+
+def fit_quality_model_by_id(
+    docs: DataFrame,
+    trusted_ids: DataFrame,
+    training: Training = Training(),
+    doc_id: str = "doc_id",
+    text: str = "text",
+) -> QualityModel:
+    """The same, where all of ``docs`` are unlabelled and those with one of the ids are trusted too.
+
+    The ids are joined to hashes of the texts, so no text outside the sample is ever shuffled,
+    however many ids there are. A null id is never trusted, and a repeated one counts once.
+    """
+    texts = docs.select(named(doc_id).alias("id"), *_drawn(text, training))
+    ids = trusted_ids.select(named(doc_id).alias("id"), F.lit(True).alias("trusted"))
+    known = splittable_join(texts.drop("text"), ids.dropna().distinct(), ["id"], "left")
+    labels = F.explode(F.array_compact(F.array(F.lit(False), "trusted")))
+    return _fit(texts, known.select(labels.alias("label"), "draw"), training)
+
+
+def _drawn(text: str, training: Training) -> tuple[Column, Column]:
+    return draw_of(named(text), training.seed), named(text).alias("text")
+
+
+def _fit(texts: DataFrame, marks: DataFrame, training: Training) -> QualityModel:
+    """``marks`` has a ``label``, true for trusted, for draws of ``texts(draw, text)``."""
+    marks = materialize(marks)
+    sample, prior = draw_sample(marks, training.max_examples), training.prior
+    labels, rows = sample.collect(texts, lambda chunk: list(features(chunk)), "float")
+    if len(set(labels)) < 2:
         return QualityModel(0.5 if prior is None else prior)
-    good, mixed = sample.features[sample.labels], sample.features[~sample.labels]
+    good, mixed = rows[labels], rows[~labels]
     if prior is None:
-        prior = _estimate_prior(_minimise(_telling_apart, good, mixed, training), sample.rest)
+        ranking = _minimise(_telling_apart, good, mixed, training)
+        prior = _estimate_prior(ranking, texts, sample.rest(marks))
     return replace(_minimise(non_negative_risk(prior), good, mixed, training), prior=prior)
 
 
-def features(chunk: pa.StringArray) -> np.ndarray:
-    """A row per text: its length, then root shares of characters, repeats, word sizes and words."""
-    texts = Texts(chunk)
-    words, sizes = texts.words, texts.code_points(texts.words)
-    n_words, owners, hashes = words.counts(), words.owners(), texts.hashes(words).view(np.int64)
-    stutters = (np.diff(hashes, prepend=0) == 0) & (np.diff(owners, prepend=-1) == 0)
-
-    def word_shares(kinds: np.ndarray, n_kinds: int) -> np.ndarray:
-        counts = np.bincount(owners * n_kinds + kinds, minlength=len(chunk) * n_kinds)
-        return counts.reshape(-1, n_kinds) / np.maximum(n_words, 1)[:, None]
-
-    byte_counts = texts.byte_counts()
-    n_bytes, word_chars = np.maximum(byte_counts.sum(1), 1), np.maximum(words.totals(sizes), 1)
-    repeats = repeated_ngrams(texts, REPEAT_LENGTHS).values()
-    shares = [
-        *[byte_counts[:, list(kind.encode())].sum(1) / n_bytes for kind in CHARACTER_KINDS],
-        *[repeat.later.total(words, sizes) / word_chars for repeat in repeats],
-        repeated_lines(texts)[1],
-        words.totals(stutters) / np.maximum(n_words, 1),
-        word_shares(np.minimum(sizes, LONGEST_WORD) - 1, LONGEST_WORD),
-        word_shares(hashes % WORD_BUCKETS, WORD_BUCKETS),
-    ]
-    return np.column_stack([np.log1p(n_words), *map(np.sqrt, shares)]).astype(np.float32)
-
-
 def non_negative_risk(prior: float) -> Slopes:
     """The slope of the risk in the margin of each trusted and each unlabelled example.
 
@@ -174,7 +171,7 @@ def _minimise(
     return QualityModel(0.5, unscaled, float(weights[0] - unscaled @ centre))
 
 
-def _estimate_prior(model: QualityModel, rows: DataFrame) -> float:
+def _estimate_prior(model: QualityModel, texts: DataFrame, marks: DataFrame) -> float:
     """The share of good text, from the top scores, where nearly all unlabelled text is good.
 
     There, the unlabelled texts' share is the prior times that of the trusted ones. The cut is
@@ -182,13 +179,15 @@ def _estimate_prior(model: QualityModel, rows: DataFrame) -> float:
     for the other, so that a lucky dip is not taken for the answer.
     """
     place = F.floor((1 - model.score(F.col("text"))) * SCORE_BINS)
-    cells = rows.select(F.pmod(F.xxhash64("text"), F.lit(2)), F.col("label").cast("int"), place)
-    cells = cells.toDF("half", "label", "place")
+    places = texts.select("draw", place.alias("place")).groupBy("draw").agg(F.min("place"))
+    cells = splittable_join(marks, places.toDF("draw", "place"), ["draw"])
+    cells = cells.selectExpr("pmod(draw, 2) AS half", "int(label) AS label", "place")
     counts = np.zeros((2, 2, SCORE_BINS + 1))
     for *cell, count in cells.groupBy(cells.columns).count().collect():
         counts[*cell] = count
     totals = counts.sum(axis=2, keepdims=True)
     if not totals.all():
+        log.warning("Too few texts are left to estimate the share of good ones; taking one half")
         return 0.5
     mixed, good = (counts.cumsum(axis=2) / totals).swapaxes(0, 1)
     doubt = np.sqrt(np.log(40) / (2 * totals)).sum(axis=1)

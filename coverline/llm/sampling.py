@@ -1,4 +1,8 @@
-"""The bounded sample that a classifier is fitted on, and the rest, which it is measured on."""
+"""The bounded sample that a classifier is fitted on. It is measured on the rest.
+
+A text is known by its ``draw``, a hash of it. So every run draws alike, copies count once, and
+labels can be joined to draws while the texts stay where they lie.
+"""
 
 from __future__ import annotations
 
@@ -7,72 +11,77 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coverline.llm.batches import per_text
+from coverline.llm.columns import or_empty
+from coverline.runtime import small_frame
 
-MAX_LABELS = 1000
 MAX_SAMPLED_SHARE = 0.8
-# A label with fewer distinct texts has none to spare for measuring.
-MIN_TEXTS_TO_SPLIT = 10
+
+
+def draw_of(text: Column, seed: int) -> Column:
+    """The column ``draw``. A null text draws as an empty one."""
+    return F.xxhash64(F.lit(seed), or_empty(text)).alias("draw")
 
 
 @dataclass(frozen=True)
 class Sample:
-    """A label and a row of features for each sampled text, and the other ``(label, text)`` rows."""
+    """``size`` rows of ``(label, draw)``, few enough to be broadcast."""
+
+    chosen: DataFrame
+    size: int
+
+    def rest(self, rows: DataFrame) -> DataFrame:
+        """The rows with another ``label`` or ``draw`` than those of the sample."""
+        return rows.join(F.broadcast(self.chosen), ["label", "draw"], "left_anti")
 
-    labels: np.ndarray
-    features: np.ndarray
-    rest: DataFrame
+    def collect(
+        self,
+        texts: DataFrame,
+        featurize: Callable[[pa.StringArray], Sequence[np.ndarray | None]],
+        feature_type: str,
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The label and a row of features of each sampled text of ``texts(draw, text)``.
 
+        ``featurize`` runs on the executors and gives each text an array of one fixed length, or
+        None to leave it out. Only those arrays are collected.
+        """
+        schema = f"values array<{feature_type}>"
+        features = per_text(F.col("text"), lambda chunk: {"values": featurize(chunk)}, schema)
+        sampled = texts.select("draw", "text").join(F.broadcast(self.chosen), "draw")
+        once_each = sampled.dropDuplicates(["label", "draw"])
+        table = once_each.select("label", "draw", features["values"].alias("features")).toArrow()
+        table = table.drop_null().sort_by([("draw", "ascending"), ("label", "ascending")])
+        values = table["features"].combine_chunks().flatten().to_numpy()
+        shape = len(table), len(values) // max(len(table), 1)
+        return np.array(table["label"].to_pylist()), values.reshape(shape)
 
-def draw_sample(
-    rows: DataFrame,
-    max_examples: int,
-    featurize: Callable[[pa.StringArray], Sequence[np.ndarray | None]],
-    feature_type: str,
-    seed: int,
-) -> Sample:
-    """Up to ``max_examples`` distinct texts of ``rows(label, text)``, shared evenly among labels.
 
-    A hash of the text decides, so every run draws alike and copies count once. ``featurize`` runs
-    on the executors and gives each text an array of one fixed length, or None to leave it out.
-    Only those arrays are collected.
+def draw_sample(marks: DataFrame, max_examples: int) -> Sample:
+    """Up to ``max_examples`` distinct rows of ``marks(label, draw)``, which is read twice.
+
+    The labels share them evenly. At every size, a label gives at least one text and at most about
+    four fifths of its texts. More labels than examples are an error.
     """
-    draw = F.xxhash64(F.lit(seed), "text") / 2.0**64 + 0.5
-    drawn = rows.withColumn("draw", draw)
-    labels = (
-        drawn.groupBy("label")
-        .agg(F.approx_count_distinct("draw"), F.min("draw"))
-        .orderBy("label")
-        .take(MAX_LABELS + 1)
-    )
-    if len(labels) > MAX_LABELS:
-        raise ValueError(f"A classifier takes at most {MAX_LABELS} labels")
-    if not labels:
-        return Sample(np.array([]), np.zeros((0, 0)), rows)
-
-    rates = []
-    for label, texts, least_draw in labels:
-        most = MAX_SAMPLED_SHARE if texts >= MIN_TEXTS_TO_SPLIT else 1.0
-        rates += [label, max(min(most, max_examples / len(labels) / texts), least_draw)]
-    rate = F.create_map(*map(F.lit, rates))[F.col("label")]
-    features = per_text(
-        F.col("text"), lambda chunk: {"values": featurize(chunk)}, f"values array<{feature_type}>"
-    )
-    sample = (
-        drawn.where(F.col("draw") <= rate)
+    share = F.col("draw") / 2.0**64 + 0.5
+    summaries = marks.groupBy("label").agg(F.approx_count_distinct("draw"), F.min(share))
+    labels = summaries.orderBy("label").take(max_examples + 1)
+    if len(labels) > max_examples:
+        raise ValueError(f"{max_examples} examples cannot cover all labels; raise max_examples")
+    spark, label = marks.sparkSession, f"label {dict(marks.dtypes)['label']}"
+    rates = [
+        (name, least, max(least, min(MAX_SAMPLED_SHARE, max_examples / len(labels) / texts)))
+        for name, texts, least in labels
+    ]
+    rates = small_frame(spark, rates, f"{label}, least double, rate double")
+    chosen = (
+        marks.join(F.broadcast(rates), "label")
+        .where(share <= F.col("rate"))
         .distinct()
-        .select((F.col("draw") / rate).alias("turn"), "label", features["values"].alias("features"))
-        .orderBy("turn", "label")
-        .limit(max_examples)
-        .toArrow()
-        .drop_null()
-    )
-    values = sample["features"].combine_chunks().flatten().to_numpy()
-    return Sample(
-        np.array(sample["label"].to_pylist()),
-        values.reshape(len(sample), len(values) // max(len(sample), 1)),
-        rows.where(draw > rate),
+        .orderBy((share - F.col("least")) / F.col("rate"), "label")
+        .select("label", "draw")
+        .take(max_examples)
     )
+    return Sample(small_frame(spark, chosen, f"{label}, draw bigint"), len(chosen))

@@ -1,4 +1,4 @@
-"""Running totals and look-ups that never need a whole key, or a large table, in one place."""
+"""Running totals and positions that never need a whole key in one place."""
 
 from __future__ import annotations
 
@@ -10,18 +10,6 @@ from pyspark.sql import functions as F
 from coverline.operators.hot_keys import splittable_join
 from coverline.runtime import materialize, shuffle_partitions
 
-# Tens of megabytes, for rows of a few numbers.
-MAX_BROADCAST_ROWS = 1_000_000
-
-
-def lookup_side(keys: DataFrame) -> DataFrame:
-    """Stored rows of a few numbers, ready to be joined to documents.
-
-    They are counted. Few enough are broadcast, so that the texts stay where they lie; more take a
-    shuffle join, with the same result.
-    """
-    return F.broadcast(keys) if keys.count() <= MAX_BROADCAST_ROWS else keys
-
 
 def with_total_before(
     rows: DataFrame,

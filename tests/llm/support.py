@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import random
 import re
-from collections.abc import Iterable
+import tracemalloc
+from collections.abc import Callable, Iterable
 from pathlib import Path
 
 import duckdb
@@ -55,14 +56,23 @@ def assert_clashing_columns_survive(result: DataFrame) -> None:
     assert rows and all(row[name] == f"own {name}" for row in rows for name in CLASHING_NAMES)
 
 
+def peak_megabytes(compute: Callable[[], object]) -> tuple[object, float]:
+    """A result, and the most memory that Python and NumPy took for it."""
+    tracemalloc.start()
+    try:
+        return compute(), tracemalloc.get_traced_memory()[1] / 1e6
+    finally:
+        tracemalloc.stop()
+
+
 def sample_rows(folder: Path, table: str) -> list[dict]:
     return pq.read_table(folder / f"{table}.parquet").to_pylist()
 
 
 def assert_matches_sql(result: DataFrame, name: str, folder: Path) -> None:
     with duckdb.connect() as connection:
-        for table in ("documents", "embeddings"):
-            connection.execute(f"CREATE VIEW {table} AS FROM '{folder}/{table}.parquet'")
+        for table in folder.glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {table.stem} AS FROM '{table}'")
         expected = connection.sql(sql.statement(name))
         assert result.columns == list(expected.columns)
         assert_same_rows(rows_of(result), expected.fetchall())

@@ -3,17 +3,21 @@
 from __future__ import annotations
 
 import zlib
+from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from coverline.llm import queries
-from coverline.llm.language import Training, fit_language_model
-from coverline.llm.sampling import draw_sample
+from coverline.llm.language import Training, fit_language_model, gradients, rejection_threshold
+from coverline.llm.sampling import draw_of, draw_sample
+from coverline.llm.subwords import subwords
 from tests.llm.support import (
     assert_clashing_columns_survive,
     documents,
+    peak_megabytes,
     prose,
     sample_rows,
     with_clashing_columns,
@@ -74,8 +78,81 @@ def test_too_few_labels_still_give_a_model(spark, model):
 def test_the_sample_is_bounded_keeps_rare_labels_and_counts_copies_once(spark):
     label = F.expr("CASE WHEN id < 3 THEN 'rare' WHEN id < 2000 THEN 'copied' ELSE 'common' END")
     text = F.when(label == "copied", "same").otherwise(F.col("id").cast("string"))
-    rows = spark.range(6000).select(label.alias("label"), text.alias("text"))
-    sample = draw_sample(rows, 90, lambda chunk: [[0]] * len(chunk), "int", seed=0)
-    counts = dict(zip(*np.unique(sample.labels, return_counts=True)))
+    rows = spark.range(6000).select(label.alias("label"), text.alias("text"), draw_of(text, seed=0))
+    sample = draw_sample(rows.drop("text"), 90)
+    labels, _ = sample.collect(rows, lambda chunk: [[0]] * len(chunk), "int")
+    counts = dict(zip(*np.unique(labels, return_counts=True)))
     assert (counts["rare"], counts["copied"]) == (3, 1) and 15 < counts["common"] < 50
-    assert sample.rest.count() == 4000 - counts["common"]
+    assert sample.rest(rows).count() == 4000 - counts["common"]
+    with pytest.raises(ValueError, match="max_examples"):
+        draw_sample(rows.drop("text"), 2)
+
+
+@pytest.mark.parametrize("left_out", ["de", "en", "es", "fr"])
+def test_a_language_that_was_left_out_is_rejected_and_the_others_stay(spark, data_root, left_out):
+    docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
+    unknown = F.col("lang") == left_out
+    unseen = unknown | (F.col("doc_id") % 4 == 2)
+    judged = fit_language_model(docs.where(~unseen)).identify(docs.where(unseen))
+    rates = dict(judged.groupBy(unknown).agg(F.avg(F.col("rejected").cast("int"))).collect())
+    assert rates[True] > 0.98 and rates[False] <= 0.01
+
+
+def test_the_threshold_never_rejects_more_than_the_stated_share():
+    known, unknown = np.array([[0, 1, 4, 0, 0, 0, 95]]), np.array([[5, 10, 85, 0, 0, 0, 0]])
+    assert [rejection_threshold(known, unknown, share) for share in (0, 0.01, 0.05)] == [1, 2, 5]
+
+
+def plain_subwords(text):
+    words = "".join(c if c.isalpha() else " " for c in text.lower()).split()
+    points = [1 if c == " " else ord(c) + 1 for c in " ".join(["", *words, ""])]
+    for start in range(len(points)):
+        rolling = points[start] * 0x9E3779B1 % 2**32
+        for point in points[start + 1 : start + 4]:
+            rolling = ((rolling ^ rolling >> 15) + point) * 0x9E3779B1 % 2**32
+            yield rolling >> 15
+
+
+@pytest.mark.parametrize("points_at_once", [1, 7, 2**18])
+def test_the_evidence_equals_a_plain_loop_over_the_subwords(model, monkeypatch, points_at_once):
+    monkeypatch.setattr("coverline.llm.subwords.POINTS_AT_ONCE", points_at_once)
+    texts = ["a", f"{prose(7, 30)}, 12 🏈 É!", prose(8, 50, "south").title()]
+    embeddings, output, typical = model.weights
+    for text, found in zip(texts, subwords(pa.array(texts)), strict=True):
+        buckets = list(plain_subwords(text))
+        logits = sum(embeddings[bucket] for bucket in buckets) / len(buckets) @ output
+        known = np.unpackbits(typical[logits.argmax()], bitorder="little")[buckets].sum()
+        found_logits, (familiarity, _) = model.weights.evidence(found)
+        assert found_logits == pytest.approx(logits - logits.mean(), rel=1e-4)
+        assert familiarity == pytest.approx((known + 16) / (len(buckets) + 16))
+
+
+def test_the_gradients_equal_finite_differences():
+    chance = np.random.default_rng(0)
+    layers, targets = [chance.normal(size=shape) for shape in ((12, 16), (16, 3))], [0, 2, 1]
+    examples = np.arange(12).reshape(3, 4)
+
+    def loss(embeddings, output):
+        logits = embeddings[examples].mean(axis=1) @ output
+        return (np.logaddexp.reduce(logits, axis=1) - logits[range(3), targets]).sum()
+
+    of_subword, of_output = gradients(*layers, examples, targets)
+    for layer, slopes in enumerate([of_subword.repeat(4, axis=0), of_output]):
+        for cell in np.ndindex(slopes.shape):
+            moved = [values.copy() for values in layers]
+            moved[layer][cell] += 1e-6
+            assert (loss(*moved) - loss(*layers)) / 1e-6 == pytest.approx(slopes[cell], abs=1e-4)
+
+
+def test_equal_logits_go_to_the_first_language(spark, model):
+    undecided = replace(model, weights=model.weights._replace(output=0 * model.weights.output))
+    identified = undecided.identify(documents(spark, [prose(1, 9, "south")]))
+    assert rows_of(identified, "lang_pred", "score") == [("north", 0.5)]
+
+
+def test_a_text_of_24_megabytes_takes_little_memory(model):
+    line = prose(3, 10_000)
+    huge = pa.array([f"{line} " * (24_000_000 // len(line))])
+    (logits, _), peak = peak_megabytes(lambda: model.weights.evidence(*subwords(huge)))
+    expected, _ = model.weights.evidence(*subwords(pa.array([line])))
+    assert logits == pytest.approx(expected, rel=1e-3) and peak < 50

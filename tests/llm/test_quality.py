@@ -2,19 +2,31 @@
 
 from __future__ import annotations
 
+import random
 import zlib
+from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from coverline.llm import queries
-from coverline.llm.quality import Training, fit_quality_model, non_negative_risk
+from coverline.llm.quality import (
+    QualityModel,
+    Training,
+    fit_quality_model,
+    fit_quality_model_by_id,
+    non_negative_risk,
+)
+from coverline.llm.text_features import CHARACTER_KINDS, features
 from tests.llm.support import (
     assert_clashing_columns_survive,
     documents,
+    peak_megabytes,
     prose,
     sample_rows,
     with_clashing_columns,
+    words_of,
 )
 from tests.support import brute_force_auc, rows_of
 
@@ -70,3 +82,56 @@ def test_held_out_labels_are_predicted(spark, data_root):
     labels = [truth[row.doc_id] for row in tested]
     assert brute_force_auc(labels, [row.score for row in tested]) > 0.98
     assert np.mean([row.predicted == label for row, label in zip(tested, labels)]) > 0.98
+
+
+@pytest.mark.parametrize("lead", [0.0, 6.0])
+def test_the_slopes_equal_finite_differences_of_the_risk(lead):
+    def objective(good, mixed):
+        of_bad = np.logaddexp(0, mixed).mean() - 0.4 * np.logaddexp(0, good).mean()
+        assert (of_bad < 0) == (lead > 0)
+        return -of_bad if of_bad < 0 else of_bad + 0.4 * np.logaddexp(0, -good).mean()
+
+    margins = np.random.default_rng(0).normal([[lead], [-lead]], size=(2, 5))
+    slopes = np.array(non_negative_risk(0.4)(*margins)) / 5
+    for cell in np.ndindex(margins.shape):
+        moved = margins.copy()
+        moved[cell] += 1e-6
+        change = (objective(*moved) - objective(*margins)) / 1e-6
+        assert change == pytest.approx(slopes[cell], abs=1e-6)
+
+
+def test_a_score_at_the_threshold_is_good(spark):
+    assert rows_of(QualityModel(0.3).classify(documents(spark, ["a"]), 0.3), "predicted") == [(1,)]
+
+
+def test_trusting_ids_learns_what_trusting_their_texts_learns(spark):
+    rows = [(no, junk(no) if no % 3 else prose(no, 80), None) for no in range(300)]
+    docs, training = documents(spark, [*rows, (None, junk(0), None)]), Training(steps=20)
+    ids = documents(spark, [(no, None, None) for no in (None, 0, *range(0, 900, 6))])
+    by_id = fit_quality_model_by_id(with_clashing_columns(docs), ids, training)
+    by_text = fit_quality_model(docs.where("doc_id % 6 = 0"), docs, training)
+    assert by_id.prior == by_text.prior != 0.5 and np.array_equal(by_id.weights, by_text.weights)
+
+
+def test_repeats_equal_plain_counting():
+    def repeated_share(items, n):
+        runs = [tuple(items[i : i + n]) for i in range(len(items) - n + 1)]
+        covered = {i + step for i, run in enumerate(runs) if run in runs[:i] for step in range(n)}
+        return sum(len(items[i]) for i in covered) / max(sum(map(len, items)), 1)
+
+    chance = random.Random(0)
+    texts = ["".join(chance.choices(["a ", "bé ", "a\n"], [9, 1, 1], k=no)) for no in range(60)] * 2
+    for text, row in zip(texts, features(pa.array(texts))):
+        words, lines = words_of(text), list(filter(None, text.split("\n")))
+        stutters = sum(a == b for a, b in pairwise(words)) / max(len(words), 1)
+        shares = [repeated_share(words, 2), repeated_share(words, 8), repeated_share(lines, 1)]
+        assert row[len(CHARACTER_KINDS) + 1 :][:4] ** 2 == pytest.approx([*shares, stutters])
+
+
+def test_a_text_of_24_megabytes_takes_little_memory_and_scores_the_same():
+    lines = [prose(seed, 60) for seed in range(500)]
+    text = "\n".join(f"{no % 40_000} {lines[no % 500]}" for no in range(43_000))
+    alone = pa.array([text])
+    (in_parts,), peak = peak_megabytes(lambda: features(alone))
+    assert alone.nbytes > 24_000_000 and peak < 150
+    assert np.array_equal(in_parts, features(pa.array([text, ""]))[0])
