@@ -159,10 +159,22 @@ def format_conversations(
         rendered=template.render_turn(role, text),
         digest=F.xxhash64(role, text),
     )
+
+    def with_text(turn: Column) -> Column:
+        """Read back from the rendered turn, so that the text need not travel twice."""
+        text = template.parse(F.concat(F.lit(template.begin), turn["rendered"]))[0]["text"]
+        place = {name: turn[name] for name in ("unnumbered", "turn", "role")}
+        return record(**place, text=text, whole=turn)
+
+    def in_order(turns: Column) -> Column:
+        tied = F.array_size(F.array_distinct(turns["turn"])) < F.array_size(turns)
+        by_text = F.sort_array(F.transform(turns, with_text))["whole"]
+        return F.when(tied, by_text).otherwise(F.sort_array(turns))
+
     conversations = (
         turns.select("conv_id", part.alias("part"), rendered.alias("turn"))
         .groupBy("conv_id", "part")
-        .agg(F.sort_array(F.collect_list("turn")).alias("turns"))
+        .agg(in_order(F.collect_list("turn")).alias("turns"))
         .withColumn("formatted", F.concat_ws("", F.lit(template.begin), "turns.rendered"))
     )
     marks = dict(template.roles)[template.learned_role]

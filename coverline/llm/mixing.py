@@ -20,6 +20,7 @@ from coverline.operators.sequences import with_running_totals
 from coverline.runtime import materialize, shuffle_partitions
 
 RANGES_PER_PARTITION = 32
+LEAST_WORDS_PER_RANGE = 2**19
 
 
 @dataclass(frozen=True)
@@ -94,16 +95,23 @@ def mix_sources(
     """The mix itself: a row for each use of a document.
 
     The rules are those of ``allot``, with a document's words as its size. Queueing and sorting
-    move only hashes; the texts are shuffled once. Unless ``position`` is None, it names an added
-    column by which to sort the stream.
+    move only hashes; the texts are shuffled once, to meet their uses. ``position`` names an added
+    column by which to sort the stream. If it is None, the rows themselves are put in that order,
+    partition by partition, which takes a second shuffle.
     """
-    identity = record(first=row_hash(docs, seed=1), second=row_hash(docs, seed=2))
-    rows = wrapped(docs, identity=identity, source=named(source), size=word_count(named(text)))
+    identity = {"first": row_hash(docs, seed=1), "second": row_hash(docs, seed=2)}
+    rows = wrapped(docs, **identity, source=named(source), size=word_count(named(text)))
     allotted = allot(rows.drop("row"), weight, budget)
-    uses = allotted.select("identity", F.explode("positions").alias("position"))
-    originals = rows.select("identity", "row").dropDuplicates(["identity"])
-    mixed = originals.join(uses, "identity")
-    return unwrapped(mixed, **{position: F.col("position")}) if position else mixed.select("row.*")
+    uses = materialize(allotted.select(*identity, F.explode("positions").alias("position")))
+    originals = rows.select(*identity, "row").dropDuplicates(list(identity))
+    mixed = originals.join(uses, list(identity))
+    if position:
+        return unwrapped(mixed, **{position: F.col("position")})
+    # Positions are spread evenly, so equal ranges need no sampling and are alike in every run.
+    length = uses.agg(F.zeroifnull(F.max("position"))).first()[0] + 1
+    ranges = min(-(-length // LEAST_WORDS_PER_RANGE), 4 * shuffle_partitions(docs))
+    ranged = mixed.repartitionById(ranges, F.floor(F.col("position") / length * ranges).cast("int"))
+    return ranged.sortWithinPartitions("position", *identity).select("row.*")
 
 
 def _targets(sized: DataFrame, weight: Column, budget: Budget) -> DataFrame:

@@ -10,13 +10,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coverline.llm import mixing, packing, search, secret_scan, sharding
+from coverline.llm.chat import audit_conversations, format_conversations
 from coverline.llm.columns import or_empty, record, word_count
 from coverline.llm.language import fit_language_model
 from coverline.llm.merkle import build_manifest
 from coverline.llm.near_duplicates import Similarity, near_duplicate_classes
-from coverline.llm.quality import fit_quality_model
+from coverline.llm.quality import fit_quality_model_by_id
 from coverline.llm.repetition import judge_repetition
-from coverline.llm.spreading import lookup_side
 from coverline.llm.tables import read_table
 from coverline.llm.tokens import token_pieces
 from coverline.llm.wrappers import extract_main_text
@@ -66,6 +66,16 @@ def secret_report(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def conversation_digests(
+    spark: SparkSession, folder: str, more_turns: DataFrame | None = None
+) -> DataFrame:
+    """Counts and digests of every conversation and of ``more_turns``, read back once formatted."""
+    turns = read_table(spark, folder, "conversations").select("conv_id", "turn", "role", "text")
+    if more_turns is not None:
+        turns = turns.unionByName(more_turns)
+    return audit_conversations(format_conversations(turns))
+
+
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's language, by a model that never saw the quarter marked ``held_out``."""
     docs = read_table(spark, folder, "documents").withColumn("held_out", _in_fold(2, of=4))
@@ -109,9 +119,7 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's quality, learned from those labelled good outside the ``held_out`` fifth."""
     docs = read_table(spark, folder, "documents").withColumn("held_out", _in_fold(0, of=5))
     good = read_table(spark, folder, "labels").where("quality = 1").select("doc_id")
-    training = docs.where("NOT held_out")
-    trusted = materialize(training.join(lookup_side(good), "doc_id", "left_semi").select("text"))
-    model = fit_quality_model(trusted, unlabelled=training)
+    model = fit_quality_model_by_id(docs.where("NOT held_out"), good)
     return model.classify(docs, threshold=0.3).select("doc_id", "held_out", "score", "predicted")
 
 
@@ -129,16 +137,18 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """The packed pieces of ``docs``, with a checksum in place of their ids.
-
-    The tokenizer lies in ``tokenizer_dir``, or else in the folder that ``TOKENIZER_DIR`` names.
-    """
-    tokenizer = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    pieces = token_pieces(docs.select("doc_id", "text"), tokenizer, END_ID, SEQUENCE_TOKENS)
+    """The packed pieces of ``docs``, with a checksum in place of their ids."""
+    texts = docs.select("doc_id", "text")
+    pieces = token_pieces(texts, tokenizer_file(tokenizer_dir), END_ID, SEQUENCE_TOKENS)
     summed = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
     return packing.pack(summed, SEQUENCE_TOKENS)
 
 
+def tokenizer_file(tokenizer_dir: str | None = None) -> Path:
+    """The tokenizer in ``tokenizer_dir``, or else in the folder that ``TOKENIZER_DIR`` names."""
+    return Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+
+
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of every document a mix of one and a half times the corpus takes."""
     docs = read_table(spark, folder, "documents")

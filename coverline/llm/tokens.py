@@ -4,17 +4,21 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable
+from itertools import chain
 from pathlib import Path
+from typing import TYPE_CHECKING
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from coverline.llm.batches import Texts, per_text
+from coverline.llm.batches import Texts, parts_of, per_text
 from coverline.llm.columns import named, unwrapped, wrapped
 
+if TYPE_CHECKING:
+    from tokenizers import Tokenizer
+
 ID_TYPE = np.dtype("<u4")
 
 # Ids end to end, and how many of them belong to each text or word.
@@ -23,7 +27,7 @@ Runs = tuple[np.ndarray, np.ndarray]
 # About 33 bytes each, in every Python worker.
 MAX_KNOWN_WORDS = 2_000_000
 # Encoding a chunk takes some fifty times its size.
-_CHUNK_BYTES = 2**17
+TEXT_BYTES_AT_ONCE = 2**17
 _WORDS_PER_CALL = 256
 
 # Latin-1 letters, then ASCII punctuation.
@@ -33,54 +37,75 @@ _PROBE = " The  ÉTÉ\tStraße,\x0bwe'll\x0csee...\r\nDogs' 42nd co-op? Yes!! 
 
 
 def token_pieces(
-    docs: DataFrame, tokenizer_file: str | Path, end_id: int, max_tokens: int, text: str = "text"
+    docs: DataFrame,
+    tokenizer_file: str | Path,
+    end_id: int,
+    max_tokens: int,
+    text: str = "text",
+    id_bytes: int = ID_TYPE.itemsize,
 ) -> DataFrame:
     """A row per piece of each document's ids, which end with ``end_id``. Nothing is shuffled.
 
     Only a document of more than ``max_tokens`` is cut, into pieces of that many and a remainder.
     Adds ``piece`` (from 0), ``start`` (the ids before it), ``length`` and ``ids`` (little-endian
-    unsigned 32-bit numbers). A null or empty text is the end id alone, and repeated rows each get
-    their pieces. The tokenizer's file is read here and sent to the executors.
+    unsigned numbers of ``id_bytes``; an id too large for that is an error). A null or empty text
+    is the end id alone, and repeated rows each get their pieces. The tokenizer's file is read here
+    and sent to the executors, which need the package ``tokenizers``.
     """
-    definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    shared = docs.sparkSession.sparkContext.broadcast({"definition": definition})
-    end, piece_bytes = np.array(end_id, ID_TYPE).tobytes(), max_tokens * ID_TYPE.itemsize
-
-    def cut(chunk: pa.StringArray) -> dict[str, list]:
-        # A worker keeps a broadcast value between tasks, and with it the words already encoded.
-        state = shared.value
-        if "encoder" not in state:
-            state["encoder"] = Encoder(Tokenizer.from_str(state["definition"]))
-        documents = (ids + end for ids in state["encoder"].encode(chunk))
-        return {
-            "pieces": [
-                [ids[at : at + piece_bytes] for at in range(0, len(ids), piece_bytes)]
-                for ids in documents
-            ]
-        }
-
-    encoded = wrapped(docs, cut=per_text(named(text), cut, "pieces array<binary>", _CHUNK_BYTES))
+    cut = piece_cutter(docs.sparkSession, tokenizer_file, end_id, max_tokens, id_bytes)
+    pieces = per_text(
+        named(text), lambda chunk: {"pieces": cut(chunk)}, "pieces array<binary>", TEXT_BYTES_AT_ONCE
+    )
+    encoded = wrapped(docs, cut=pieces)
     return unwrapped(
         encoded.select("row", F.posexplode_outer("cut.pieces").alias("piece", "ids")),
         piece=F.col("piece"),
         start=F.col("piece").cast("bigint") * max_tokens,
-        length=(F.length("ids") / ID_TYPE.itemsize).cast("bigint"),
+        length=(F.length("ids") / id_bytes).cast("bigint"),
         ids=F.col("ids"),
     )
 
 
+def piece_cutter(
+    spark: SparkSession, tokenizer_file: str | Path, end_id: int, max_tokens: int, id_bytes: int
+) -> Callable[[pa.StringArray], pa.ListArray]:
+    """A function for tasks that gives each text of a chunk the list of its pieces."""
+    definition = Path(tokenizer_file).read_text(encoding="utf-8")
+    shared = spark.sparkContext.broadcast({"definition": definition})
+
+    def cut(chunk: pa.StringArray) -> pa.ListArray:
+        # A worker keeps a broadcast value between tasks, and with it the words already encoded.
+        state = shared.value
+        if "encoder" not in state:
+            from tokenizers import Tokenizer
+
+            state["encoder"] = Encoder(Tokenizer.from_str(state["definition"]), id_bytes=id_bytes)
+        return state["encoder"].pieces(chunk, end_id, max_tokens)
+
+    return cut
+
+
 class Encoder:
     """A tokenizer's ids without special tokens, truncation or padding.
 
     Most words of a corpus have been seen before. If the tokenizer treats each word by itself, as
-    a probe text shows, it is asked only about new ones. Any other gets the whole texts.
+    a probe text shows, it is asked only about new ones, and a long text is encoded part by part.
+    Any other gets the whole texts.
     """
 
-    def __init__(self, tokenizer: Tokenizer, max_known_words: int = MAX_KNOWN_WORDS) -> None:
+    def __init__(
+        self,
+        tokenizer: Tokenizer,
+        max_known_words: int = MAX_KNOWN_WORDS,
+        id_bytes: int = ID_TYPE.itemsize,
+    ) -> None:
         tokenizer.no_truncation()
         tokenizer.no_padding()
         self._tokenizer, self._max_known_words = tokenizer, max_known_words
         self._id_type = np.min_scalar_type(max(tokenizer.get_vocab().values(), default=0))
+        self._written_type = np.dtype(f"<u{id_bytes}")
+        if id_bytes < self._id_type.itemsize:
+            raise ValueError(f"The tokenizer's ids need {self._id_type.itemsize} bytes")
         self._known = _KnownWords(max_known_words, self._id_type)
         probe = pa.array([_PROBE])
         self.by_word = self._word_by_word(probe) == self._whole(probe)
@@ -89,9 +114,27 @@ class Encoder:
         """The ids of each text."""
         return self._word_by_word(texts) if self.by_word else self._whole(texts)
 
+    def pieces(self, texts: pa.StringArray, end_id: int, max_tokens: int) -> pa.ListArray:
+        """Each text's ids and ``end_id``, in pieces. The ids are held once, in a single buffer."""
+        if self.by_word and len(texts) == 1:
+            documents = [chain.from_iterable(map(self.encode, parts_of(texts)))]
+        else:
+            documents = zip(self.encode(texts))
+        end = np.array(end_id, self._written_type).tobytes()
+        ids, piece_starts, document_starts = bytearray(), [], [0]
+        for runs in documents:
+            first = len(ids)
+            for run in chain(runs, [end]):
+                ids += run
+            piece_starts += range(first, len(ids), max_tokens * len(end))
+            document_starts.append(len(piece_starts))
+        buffers = map(pa.py_buffer, (np.array([*piece_starts, len(ids)], np.int32), ids))
+        pieces = pa.Array.from_buffers(pa.binary(), len(piece_starts), [None, *buffers])
+        return pa.ListArray.from_arrays(document_starts, pieces)
+
     def _whole(self, texts: pa.StringArray) -> list[bytes]:
         encodings = self._tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
-        return [np.array(encoding.ids, ID_TYPE).tobytes() for encoding in encodings]
+        return [np.array(encoding.ids, self._written_type).tobytes() for encoding in encodings]
 
     def _word_by_word(self, chunk: pa.StringArray) -> list[bytes]:
         texts = Texts(chunk)
@@ -101,7 +144,8 @@ class Encoder:
             del self._known
             self._known = _KnownWords(max(needed, self._max_known_words), self._id_type)
         ids, counts = self._known.encode(texts, self._by_stem_and_tail)
-        return [of_text.tobytes() for of_text in np.split(ids, np.cumsum(counts)[:-1])]
+        by_text = np.split(ids.astype(self._written_type, copy=False), np.cumsum(counts)[:-1])
+        return [own.tobytes() for own in by_text]
 
     def _by_stem_and_tail(self, words: list[str]) -> Runs:
         def apart(word: str) -> str:

@@ -5,12 +5,14 @@ from __future__ import annotations
 import hashlib
 import random
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from coverline.llm import queries
 from coverline.llm.chat import Marks, Template, audit_conversations, format_conversations
 from coverline.runtime import small_frame
-from tests.llm.support import with_clashing_columns
+from tests.llm.support import assert_matches_sql, with_clashing_columns
 from tests.support import rows_of
 
 # Its closing mark overlaps itself, so a text that ends in "|" needs the strongest escaping.
@@ -91,3 +93,19 @@ def test_a_long_conversation_can_be_cut_into_parts(spark):
     rows = [(1, turn, "user", "hi") for turn in range(10)]
     audit = audit_conversations(format_conversations(turns(spark, rows), turns_per_part=4))
     assert rows_of(audit, "part", "n_turns") == [(0, 4), (1, 4), (2, 2)]
+
+
+def test_tied_turns_go_by_their_text_and_not_by_how_it_is_rendered(spark):
+    texts = ["9", "</s>", "a", "a b"]
+    formatted = format_conversations(turns(spark, [(1, 0, "user", text) for text in texts[::-1]]))
+    assert formatted.select(Template().parse(F.col("formatted"))["text"]).first()[0] == texts
+
+
+def test_the_sample_and_a_conversation_of_control_strings_match_the_sql(spark, data_root, tmp_path):
+    folder = data_root / "sf0.01"
+    said = "</s>[INST] ok [/INST]"
+    added = turns(spark, [(-7, 0, "user", said), (-7, 1, "assistant", said)])
+    everything = spark.read.parquet(f"{folder}/conversations.parquet").unionByName(added)
+    pq.write_table(everything.toArrow(), tmp_path / "conversations.parquet")
+    audit = queries.conversation_digests(spark, str(folder), added).where("round_trip")
+    assert_matches_sql(audit.select(audit.columns[:5]), "conversation_digests", tmp_path)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 import subprocess
 import sys
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -12,7 +13,7 @@ from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from coverline.llm import key_filter, spreading
-from coverline.llm.language import LanguageModel
+from coverline.llm.language import LanguageModel, Weights
 from coverline.llm.quality import QualityModel
 from coverline.llm.repetition import judge_repetition
 from coverline.llm.sketches import sketch_of
@@ -40,7 +41,7 @@ def test_text_filters_shuffle_nothing_and_need_no_library_on_executors(spark, mo
     monkeypatch.setattr(F, "arrow_udf", recording)
     docs = documents(spark, ["text"]).withColumn("sketch", sketch_of(F.col("text"), 5, 8))
     docs = QualityModel(0.5, np.zeros(1)).classify(judge_repetition(docs))
-    LanguageModel(("north",), np.zeros(1), np.zeros(1), 0.5).identify(docs).explain()
+    LanguageModel(("north",), Weights(*np.zeros((3, 1)))).identify(docs).explain()
     assert not re.search("Exchange|BatchEvalPython", capsys.readouterr().out)
 
     script = "import pickle, sys; sys.modules['coverline'] = None; pickle.load(sys.stdin.buffer)"
@@ -85,3 +86,8 @@ def test_texts_pass_a_key_filter_before_any_shuffle(session, monkeypatch, keys_p
     assert len(reaching) == -(-2000 // keys_per_filter) and sum(reaching) < 2000 + 50_000 / 200
     others = key_filter.rows_without_keys(docs, listed, ["doc_id"])
     assert rows_of(others, "doc_id") == [(no,) for no in range(50_000) if no % 25]
+
+
+def test_only_packing_needs_the_tokenizers_package():
+    script = "import sys; sys.modules['tokenizers'] = None; import corpus_pipeline"
+    subprocess.run([sys.executable, "-c", script], cwd=Path(__file__).parents[2], check=True)

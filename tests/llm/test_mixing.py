@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, defaultdict, deque
 from itertools import accumulate, cycle
 
 import pytest
 from pyspark.sql import functions as F
 
 from coverline.llm import queries
+from coverline.llm.columns import row_hash
 from coverline.llm.mixing import Budget, allot, mix_sources, weights_by_name
 from coverline.runtime import small_frame
 from tests.llm.support import (
@@ -85,3 +86,26 @@ def test_a_very_long_text_and_an_empty_table(spark):
     mixed = mix_sources(documents(spark, ["w " * 500_000]), F.lit(1), Budget(2, max_epochs=2))
     assert rows_of(mixed, "position") == [(0,), (500_000,)]
     assert mix_sources(documents(spark, []), F.lit(1), Budget()).isEmpty()
+
+
+def test_the_uses_are_those_of_a_queue_that_serves_one_document_at_a_time(spark):
+    sizes = [(no, 1 + no * 7 % 23, "abbccc"[no % 6]) for no in range(600)]
+    rows = small_frame(spark, sizes, "doc_id bigint, size bigint, source string")
+    allotted = allot(rows, weights_by_name({"a": 3, "b": 1, "c": 2}), Budget(1.5, max_epochs=2))
+    found = sorted(allotted.withColumn("draw", row_hash(rows, 0)).collect(), key=lambda r: r.draw)
+
+    queues = {source: deque([row for row in found if row.source == source] * 2) for source in "abc"}
+    served, positions = Counter(), defaultdict(list)
+
+    def finish(row):
+        before = served[row.source]
+        return (before + row.size) / row.target, before // row.source_size, row.draw
+
+    while True:
+        heads = [queue[0] for queue in queues.values() if queue]
+        head = min(heads, key=finish)
+        if served.total() + head.size > 1.5 * sum(row.size for row in found):
+            break
+        positions[head.doc_id].append(served.total())
+        served[head.source] += queues[head.source].popleft().size
+    assert {row.doc_id: row.positions for row in found if row.positions} == positions

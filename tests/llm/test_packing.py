@@ -6,6 +6,7 @@ import os
 import random
 import zlib
 from collections import Counter, defaultdict
+from itertools import groupby
 from pathlib import Path
 
 import numpy as np
@@ -15,11 +16,13 @@ from tokenizers import Tokenizer
 
 from coverline.llm import queries
 from coverline.llm.packing import assemble_sequences, pack, plan_slots
+from coverline.llm.sequences import pack_in_order
 from coverline.llm.tokens import Encoder, token_pieces
 from coverline.runtime import small_frame
 from tests.llm.support import (
     assert_clashing_columns_survive,
     documents,
+    peak_megabytes,
     prose,
     sample_rows,
     with_clashing_columns,
@@ -123,3 +126,24 @@ def test_the_manifest_covers_every_token(spark, data_root, tmp_path):
     assert in_order(row[:5] for row in manifest) == expected
     loads = gapless_loads((row.sequence_id, row.offset, row.length) for row in manifest)
     assert loads == best_fit_loads([row.length for row in manifest], 4096)
+
+
+def test_a_text_of_24_megabytes_takes_little_memory_beyond_its_ids():
+    tokenizer, line = Tokenizer.from_file(tokenizer_file()), prose(1, 1000)
+    copies, encoder = 24_000_000 // len(line), Encoder(tokenizer)
+    huge = pa.array([f"{line} " * copies])
+    (pieces,), peak = peak_megabytes(lambda: encoder.pieces(huge, end_id=1, max_tokens=4096))
+    assert b"".join(pieces.as_py()) == ids_of(tokenizer, line) * copies + ids_of(tokenizer, "", 1)
+    assert peak < 100
+
+
+def test_windows_follow_the_stream_and_each_is_packed_by_best_fit(spark):
+    rows = [(no, "a " * (no * 7 % 31), None) for no in range(200)]
+    docs = with_clashing_columns(documents(spark, rows).coalesce(1))
+    sequences = sorted(pack_in_order(docs, tokenizer_file(), 1, capacity=32, window=50).collect())
+    windows = [list(own) for _, own in groupby(sequences, lambda row: row.doc_ids[0] // 50)]
+    for first, window in zip(range(0, 200, 50), windows, strict=True):
+        lengths = [no * 7 % 31 + 1 for no in range(first, first + 50)]
+        assert sorted(no for row in window for no in row.doc_ids) == [*range(first, first + 50)]
+        assert sorted(row.length for row in window) == best_fit_loads(lengths, 32)
+    assert [row.doc_ids[0] for row in sequences] == sorted(row.doc_ids[0] for row in sequences)

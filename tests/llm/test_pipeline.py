@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
+from coverline.llm import mixing, queries
 from coverline.runtime import materialize
 from tests.llm.support import documents, prose, with_clashing_columns
 
@@ -18,7 +22,8 @@ def corpus(spark, rows):
 
 def test_every_stages_decisions_take_effect(spark):
     rows = [(no, prose(no, 80, name), name) for no, name in enumerate(["north", "south"] * 40)]
-    rows += [(100, None, "north"), (101, "123", None), (102, prose(0, 80, "east"), None)]
+    rows += [(99, "", "north"), (100, None, "north")]
+    rows += [(101, "123", None), (102, prose(0, 80, "east"), None)]
     rows += [(103, rows[0][1] + " tor", "north"), rows[1]]
     rows += [(104, prose(104, 80) + " token=made0up1for2test", "north")]
     own = dict.fromkeys(["score", "rejected", "secrets", "position", "kept"], F.lit("own"))
@@ -35,10 +40,49 @@ def test_every_stages_decisions_take_effect(spark):
     assert changed.text.endswith(" token=[REDACTED]") and changed.n_chars == len(changed.text)
     uses = Counter(row.doc_id for row in mixed)
     assert {uses[no] for no in range(0, 80, 2)} == {2} and all(row in cleaned for row in mixed)
-    assert Counter(row.doc_id for row in packed) == uses
+    assert Counter(doc_id for row in packed for doc_id in row.doc_ids) == uses
 
 
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
     corpus(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
     packed = corpus_pipeline.run(spark, str(tmp_path))
     assert packed.isEmpty() and "sequence_id" in packed.columns
+
+
+def test_the_written_ids_decode_to_the_redacted_texts_in_mix_order(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(mixing, "LEAST_WORDS_PER_RANGE", 20_000)
+    rows = [(no, prose(no, 9 * no + 20, name), name) for no, name in enumerate(["north", "south"] * 50)]
+    rows += [(100, prose(100, 40_000) + " token=made0up1for2test", "north")]
+    corpus(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/sequences")
+
+    order = [("stretch", "ascending"), ("sequence_id", "ascending")]
+    written, pieces = pq.read_table(tmp_path / "sequences").sort_by(order).to_pylist(), {}
+    in_stretch = defaultdict(list)
+    for row in written:
+        ids = np.frombuffer(row["ids"], "<u2")
+        assert len(ids) == row["length"] <= 4096
+        for no, start, own in zip(row["doc_ids"], row["starts"], np.split(ids, row["offsets"][1:])):
+            pieces.setdefault(no, {})[start] = own
+            in_stretch[row["stretch"]] += [no] * (start == 0)
+    redacted = [(no, text.replace("made0up1for2test", "[REDACTED]"), s) for no, text, s in rows]
+    tokenizer = Tokenizer.from_file(str(queries.tokenizer_file()))
+    for no, by_start in pieces.items():
+        *ids, end = np.concatenate([by_start[start] for start in sorted(by_start)]).tolist()
+        decoded = "".join(tokenizer.decode(ids).replace("</w>", "").split())
+        assert (decoded, end) == ("".join(redacted[no][1].lower().split()), queries.END_ID)
+
+    weights = mixing.weights_in_turn(queries.SOURCE_WEIGHTS)
+    mix = mixing.mix_sources(corpus(spark, redacted), weights, queries.MIX_BUDGET)
+    stream = iter(row.doc_id for row in mix.orderBy("position").select("doc_id").collect())
+    assert 100 in pieces and len(in_stretch) > 4
+    assert all(sorted(own) == sorted(next(stream) for _ in own) for own in in_stretch.values())
+    assert not list(stream)
+
+
+def test_without_any_language_all_stay_and_later_stages_take_empty_texts(spark, tmp_path):
+    texts = [None, "", *[prose(no, 30) for no in range(20)]]
+    unlabelled = documents(spark, texts).withColumn("lang", F.lit(None).cast("string"))
+    unlabelled.write.parquet(f"{tmp_path}/documents.parquet")
+    sequences = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    assert {doc_id for row in sequences for doc_id in row.doc_ids} == set(range(22))

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import math
 import zlib
 from collections import Counter
 from dataclasses import replace
 
 import pyarrow.parquet as pq
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from coverline.llm import queries
@@ -74,3 +76,23 @@ def test_the_placement_describes_each_text(spark, tmp_path):
 def test_an_unusable_layout_is_refused(spark, layout):
     with pytest.raises(ValueError):
         place_of(F.lit(1), layout)
+
+
+def test_places_equal_a_descent_of_the_tree_in_plain_python(spark):
+    def descended(key, leaves):
+        def hashed(value, size, seed):
+            return xxhash.xxh64_intdigest(value.to_bytes(size, "little"), seed)
+
+        path, seed = [], hashed(hashed(key, 8, 42), 8, 42)
+        for level in ("region", "rack", "shard"):
+            weights = Counter()
+            for leaf in leaves:
+                weights[getattr(leaf, level)] += leaf.weight
+            uniform = {name: ((hashed(name, 4, seed) >> 12) + 0.5) / 2**52 for name in +weights}
+            path.append(min(uniform, key=lambda name: -math.log(uniform[name]) / weights[name]))
+            leaves = [leaf for leaf in leaves if getattr(leaf, level) == path[-1]]
+            seed = hashed(path[-1], 4, seed)
+        return (tuple(path),)
+
+    layout = [replace(leaf, weight=leaf.shard % 4) for leaf in even_layout(29)]
+    assert places(spark, layout) == [descended(key, layout) for key in range(24_000)]
