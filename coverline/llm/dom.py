@@ -183,9 +183,12 @@ class _TreeBuilder(HTMLParser):
             return
         _, element, depth, unseen, linked = self._open[-1]
         values = {name: value or "" for name, value in attrs}
-        names = " ".join(values.get(name, "") for name in ("class", "id", "role"))
+        names = " ".join(values[name] for name in ("class", "id", "role") if name in values)
         words = [word.lower() for word in _NAME_WORD.findall(names)]
-        furniture = tag == "form" or not (tag in HEADINGS or _FURNITURE_WORDS.isdisjoint(words))
+        # The names of a heading, or inside a listing of code, describe the text itself.
+        furniture = tag == "form" or not (
+            _FURNITURE_WORDS.isdisjoint(words) or tag in HEADINGS or self._open_tags["pre"]
+        )
         hidden = "hidden" in values or _HIDING_STYLE.search(values.get("style", ""))
         unseen = bool(unseen or hidden or tag in _UNSEEN or (furniture and tag not in _BLOCKS))
         if tag in _BLOCKS and not unseen:

@@ -15,6 +15,7 @@ import json
 from collections import Counter, defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import dropwhile
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -136,32 +137,50 @@ def _main_text(html: str, pivot: str | None, template: Sequence[dict] | None) ->
 
 
 def _unmarked(blocks: Sequence[Block]) -> list[Block]:
-    """Without lists of links, and without what its tag, class, id or role calls furniture.
+    """Without menus of links, and without what its tag, class, id or role calls furniture.
 
-    An element with the headline and most of the text frames the page, whatever its name. An
-    article's headings belong to it even in its header.
+    An article's headings belong to it even in its header.
     """
-    headed = (b.element for b in blocks if b.element.tag == "h1" or _lies_in(b.element, "main"))
-    frames = {e for element in headed for e in element.lineage() if e.named_furniture}
-    if frames:
-        sizes = Counter()
-        for block in blocks:
-            sizes.update(dict.fromkeys(block.element.lineage(), len(block.text)))
-        frames = {frame for frame in frames if 2 * sizes[frame] > _size(blocks)}
+    frames = _frames(blocks)
+    # A list or a row is a menu only if all its items are links.
+    with_plain_item = {block.element.parent for block in blocks if not block.linked}
+
+    def is_menu(element: Element) -> bool:
+        is_item = element.tag in ("li", "td", "th", "dd", "dt")
+        return element.tag not in dom.PROSE and not (is_item and element.parent in with_plain_item)
 
     def excludes(element: Element, block: Block) -> bool:
-        if element.tag == "header" and block.element.tag in dom.HEADINGS:
-            return not _lies_in(element, "article", "main")
-        return element.is_furniture or (element.named_furniture and element not in frames)
+        if not (element.is_furniture or (element.named_furniture and element not in frames)):
+            return False
+        headings = dom.HEADINGS if element.tag == "header" else ("h1",)
+        return not (block.element.tag in headings and _lies_in(element, "article", "main"))
 
     return [
         block
         for block in blocks
-        if (block.element.tag in dom.PROSE or not block.linked)
+        if not (block.linked and is_menu(block.element))
         and not any(excludes(element, block) for element in block.element.lineage())
     ]
 
 
+def _frames(blocks: Sequence[Block]) -> set[Element]:
+    """The elements that hold the article although they are named like furniture.
+
+    Such a one lies around the ``main`` element, or around an ``article`` with the headline, or
+    holds the headline and most of the page's text.
+    """
+    frames, headed = set(), set()
+    for element in {block.element for block in blocks}:
+        marks = ("main", "article") if element.tag == "h1" else ("main",)
+        frames.update(dropwhile(lambda outer: outer.tag not in marks, element.lineage()))
+        if element.tag == "h1":
+            headed.update(outer for outer in element.lineage() if outer.named_furniture)
+    sizes, half = Counter(), _size(blocks) / 2
+    for block in blocks if headed else ():
+        sizes.update(dict.fromkeys(block.element.lineage(), len(block.text)))
+    return frames | {element for element in headed if sizes[element] > half}
+
+
 def _varying(
     blocks: Sequence[Block], slots: dict[str, str], template: Sequence[dict]
 ) -> list[Block]:
@@ -196,7 +215,7 @@ def _article(blocks: Sequence[Block]) -> list[Block]:
             branches[paths[block.element][depth]].append(block)
         headed = [child for child, own in branches.items() if headline in own and len(own) > 2]
         best = max(headed or branches, key=lambda child: _size(branches[child]))
-        is_layout = best.label == "div" or (headed and best.tag in ("tr", "td"))
+        is_layout = best.label == "div" or (headed and best.tag in ("article", "tr", "td"))
         is_section = not is_layout and sum(child.label == best.label for child in branches) > 1
         if best.parent.tag == "article" or any(child.tag in dom.PROSE for child in branches):
             break

@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, decoders
 
 import corpus_pipeline
 from coverline.llm import mixing, queries
@@ -67,6 +67,7 @@ def test_the_written_ids_decode_to_the_redacted_texts_in_mix_order(spark, tmp_pa
             in_stretch[row["stretch"]] += [no] * (start == 0)
     redacted = [(no, text.replace("made0up1for2test", "[REDACTED]"), s) for no, text, s in rows]
     tokenizer = Tokenizer.from_file(str(queries.tokenizer_file()))
+    tokenizer.decoder = decoders.ByteLevel()
     for no, by_start in pieces.items():
         *ids, end = np.concatenate([by_start[start] for start in sorted(by_start)]).tolist()
         decoded = "".join(tokenizer.decode(ids).replace("</w>", "").split())

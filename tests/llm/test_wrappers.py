@@ -88,6 +88,10 @@ def test_odd_markup_has_a_defined_text(spark):
         ),
         "<p>a<ul><li>b<ul><li>c</ul><li><a href=x>d</a> and more</ul>": "a\n\nb\n\nc\n\nd and more",
         "<article><header><h1>a</h1><p>by me</header>b<p>c</p>d</article>e": "a\n\nb\n\nc\n\nd",
+        "<p>a<ul><li>b<li><a href=x>c</a></ul><ul><li><a href=x>d</a></ul>": "a\n\nb\n\nc",
+        "<article class=no-ads><div class=post-header><h1>a</div>b</article><p>other": "a\n\nb",
+        "<article><h1>a</h1><p>b<p>c</article><article><p>a longer teaser": "a\n\nb\n\nc",
+        "<pre>a  = 1 <span class=comment># one</span></pre>": "a = 1 # one",
         "<section><p>a long first part</section><section><p>b": "a long first part\n\nb",
         "<p>a<![odd]> b<a href='cut": "a b",
         "<div>" * 5000 + "deep": "deep",
