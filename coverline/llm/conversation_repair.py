@@ -11,6 +11,7 @@ A conversation is cut into parts by turn number, so that a huge one is mended by
 from __future__ import annotations
 
 import hashlib
+import json
 import re
 from collections.abc import Iterable, Iterator
 from functools import partial
@@ -35,8 +36,7 @@ _UNNUMBERED_PART = -(2**63)
 _FINISHED = r"[.!?][\x20\x09-\x0D]*+\z"
 _LEGAL_PAIR = re.compile("(?=su|ua|au)")
 
-_CROSSINGS = "array<struct<entry int, exit int, cost bigint, label string>>"
-_ROUTE = "array<struct<part bigint, entry int, exit int>>"
+_ROUTE = "array<struct<entry int, exit int>>"
 _EDITS = "cost bigint, audit string, turns array<struct<row int, role string>>"
 _REPORT = """gaps bigint, blank bigint, duplicate bigint, truncated bigint, illegal bigint,
     cost bigint, audit string, repaired_sha256 string"""
@@ -166,19 +166,26 @@ def _shape(rows: Column, said_before: Column) -> Column:
 
 
 def _routes(parts: DataFrame, costs: Costs) -> DataFrame:
-    """The ``entry`` and ``exit`` state of every part."""
+    """The ``entry`` and ``exit`` state of every part.
 
-    def route(parts: list[dict]) -> list[tuple]:
-        states = turn_edits.route([[Move(**way) for way in part["ways"]] for part in parts], costs)
-        return [(part["part"], *ends) for part, ends in zip(parts, states)]
+    A part's ways travel as JSON, so that conversations of one shape are routed once per task.
+    """
+
+    def ways(initials: str, faults: str) -> str:
+        return json.dumps(turn_edits.crossings(initials, faults, costs), separators=(",", ":"))
+
+    def route(ways: str) -> list[tuple[int, int]]:
+        return turn_edits.route([list(map(Move._make, own)) for own in json.loads(ways)], costs)
 
-    shape = F.struct("initials", "faults")
-    ways = per_record(shape, partial(turn_edits.crossings, costs=costs), _CROSSINGS, remember=True)
+    own_ways = per_record(F.struct("initials", "faults"), ways, "string", remember=True)
+    all_ways = record(ways=F.format_string("[%s]", F.array_join("parts.ways", ",")))
     return (
-        parts.select(*_PART, ways.alias("ways"))
+        parts.select(*_PART, own_ways.alias("ways"))
         .groupBy("conversation")
         .agg(F.sort_array(F.collect_list(F.struct("part", "ways"))).alias("parts"))
-        .select("conversation", F.inline(per_record(F.struct("parts"), route, _ROUTE)))
+        .withColumn("states", per_record(all_ways, route, _ROUTE, remember=True))
+        .select("conversation", F.inline(F.arrays_zip("parts.part", "states")))
+        .select(*_PART, "states.*")
     )
 
 
