@@ -34,7 +34,8 @@ def search_tile(asking: pa.Table, offered: pa.Table, k: int, whole: bool) -> tup
     for row, query in enumerate(_padded(asking, width)):
         found += [(row, *pair) for pair in scan.best(own_ids[row], query, k, seeds[row])]
     rows, ids, scores = zip(*found) if found else ((), (), ())
-    fitting = [s if (-(2**63) <= s < 2**63 if whole else math.isfinite(s)) else None for s in scores]
+    fits = range(-(2**63), 2**63).__contains__ if whole else math.isfinite
+    fitting = [score if fits(score) else None for score in scores]
     columns = [
         *asking.select(["id", "key"]).take(pa.array(rows, pa.int64())).columns,
         pa.array(ids, pa.int64()),

@@ -159,6 +159,7 @@ def _seats(lists: DataFrame) -> DataFrame:
     )
     tables = nodes.groupBy("table").agg(F.sum("weight").alias("load"))
     party = F.pmod(F.xxhash64("node"), F.ceil(F.col("load") / SHINGLES_PER_BLOCK))
-    block = record(inside=~F.col("table.outsider"), load=F.col("load"), id=F.xxhash64("table", party))
+    inside = ~F.col("table.outsider")
+    block = record(inside=inside, load=F.col("load"), id=F.xxhash64("table", party))
     seated = splittable_join(nodes, tables, ["table"])
     return seated.select("node", "component", party.alias("party"), block.alias("block"))

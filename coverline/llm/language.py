@@ -221,8 +221,8 @@ def _calibrated(model: LanguageModel, labelled: DataFrame, training: Training) -
     if not counts.any():
         log.warning("No labelled text is left for calibration, so no language will be rejected")
         return model
-    step = rejection_threshold(*counts, training.false_rejections)
-    return replace(model, temperature=_temperature(scored), min_familiarity=step / FAMILIARITY_STEPS)
+    threshold = rejection_threshold(*counts, training.false_rejections) / FAMILIARITY_STEPS
+    return replace(model, temperature=_temperature(scored), min_familiarity=threshold)
 
 
 def _temperature(scored: DataFrame) -> float:

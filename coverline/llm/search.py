@@ -86,8 +86,9 @@ def top_inner_products(
         part = offered.where(F.pmod("key", F.lit(candidate_blocks)).between(blocks[0], blocks[-1]))
         left = tiled(seeded, "query_block", query_blocks, "candidate_block", blocks)
         right = tiled(part, "candidate_block", candidate_blocks, "query_block", range(query_blocks))
-        schema = "id bigint, key bigint, vec_id bigint, rounded double, score "
-        return left.cogroup(right).applyInArrow(searched, schema + ("bigint" if whole else "double"))
+        kind = "bigint" if whole else "double"
+        schema = f"id bigint, key bigint, vec_id bigint, rounded double, score {kind}"
+        return left.cogroup(right).applyInArrow(searched, schema)
 
     ahead = math.ceil(candidate_blocks / SEED_SHARE)
     found = best_of(asking.withColumn("to_beat", F.lit(-math.inf)), range(ahead))
@@ -118,5 +119,5 @@ def _ranked(found: DataFrame, k: int) -> DataFrame:
     """A ``score`` is null where it does not fit; ``rounded`` then says where it belongs."""
     beyond = F.when(F.col("score").isNull(), F.signum("rounded")).otherwise(0)
     order = F.desc("rounded"), beyond.desc(), F.desc("score"), "vec_id"
-    ranked = found.withColumn("rank", F.row_number().over(Window.partitionBy(_QUERY).orderBy(*order)))
-    return ranked.where(F.col("rank") <= k)
+    rank = F.row_number().over(Window.partitionBy(_QUERY).orderBy(*order))
+    return found.withColumn("rank", rank).where(F.col("rank") <= k)

@@ -42,7 +42,8 @@ def subwords(chunk: pa.StringArray) -> Iterator[Subwords]:
         if second is None:
             yield Subwords(first, np.ones(len(first), np.float32))
         else:
-            counts = sum(np.bincount(run, minlength=BUCKETS) for run in chain([first, second], runs))
+            all_runs = chain([first, second], runs)
+            counts = sum(np.bincount(run, minlength=BUCKETS) for run in all_runs)
             yield Subwords(np.flatnonzero(counts), counts[counts > 0].astype(np.float32))
 
 

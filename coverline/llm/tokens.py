@@ -53,9 +53,8 @@ def token_pieces(
     and sent to the executors, which need the package ``tokenizers``.
     """
     cut = piece_cutter(docs.sparkSession, tokenizer_file, end_id, max_tokens, id_bytes)
-    pieces = per_text(
-        named(text), lambda chunk: {"pieces": cut(chunk)}, "pieces array<binary>", TEXT_BYTES_AT_ONCE
-    )
+    schema = "pieces array<binary>"
+    pieces = per_text(named(text), lambda chunk: {"pieces": cut(chunk)}, schema, TEXT_BYTES_AT_ONCE)
     encoded = wrapped(docs, cut=pieces)
     return unwrapped(
         encoded.select("row", F.posexplode_outer("cut.pieces").alias("piece", "ids")),

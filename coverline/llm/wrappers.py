@@ -141,6 +141,8 @@ def _unmarked(blocks: Sequence[Block]) -> list[Block]:
 
     An article's headings belong to it even in its header.
     """
+    headlines = (block for block in blocks if block.element.tag == "h1")
+    headline = next((b for b in headlines if _lies_in(b.element, "article", "main")), None)
     frames = _frames(blocks)
     # A list or a row is a menu only if all its items are links.
     with_plain_item = {block.element.parent for block in blocks if not block.linked}
@@ -152,8 +154,8 @@ def _unmarked(blocks: Sequence[Block]) -> list[Block]:
     def excludes(element: Element, block: Block) -> bool:
         if not (element.is_furniture or (element.named_furniture and element not in frames)):
             return False
-        headings = dom.HEADINGS if element.tag == "header" else ("h1",)
-        return not (block.element.tag in headings and _lies_in(element, "article", "main"))
+        heads = block.element.tag in dom.HEADINGS if element.tag == "header" else block is headline
+        return not (heads and _lies_in(element, "article", "main"))
 
     return [
         block

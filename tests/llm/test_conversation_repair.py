@@ -64,7 +64,9 @@ def expected_report(conv_id, rows):
     return conv_id, gaps, *map(faults.count, "bdt"), illegal, cost, audit, digest
 
 
-@pytest.mark.parametrize("costs", [Costs(), Costs(1, 1, 1, 0), Costs(1, 9, 2, 1), Costs(7, 2, 1, 2)])
+@pytest.mark.parametrize(
+    "costs", [Costs(), Costs(1, 1, 1, 0), Costs(1, 9, 2, 1), Costs(7, 2, 1, 2)]
+)
 def test_every_short_conversation_gets_the_best_of_all_edit_strings(costs):
     for length in range(4):
         for rows in product(product("sua?", "-dt"), repeat=length):

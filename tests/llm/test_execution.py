@@ -59,8 +59,8 @@ def test_a_key_with_a_third_of_the_rows_is_ranked_by_many_tasks(session):
 
 def test_a_key_with_a_third_of_the_rows_is_numbered_in_order_by_many_tasks(session):
     rows = session.range(30_000).selectExpr("IF(id % 3 = 0, NULL, id % 50) key", "-id value")
-    table = spreading.with_positions(rows, "key", ["value"]).withColumn("task", F.spark_partition_id())
-    table = table.toArrow().to_pandas().sort_values("value")
+    placed = spreading.with_positions(rows, "key", ["value"])
+    table = placed.withColumn("task", F.spark_partition_id()).toPandas().sort_values("value")
     of_key = table.groupby("key", dropna=False)
     assert table.task.value_counts().max() < 30_000 / 3
     assert of_key.cumcount().equals(table.position)

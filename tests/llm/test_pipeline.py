@@ -51,7 +51,8 @@ def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
 
 def test_the_written_ids_decode_to_the_redacted_texts_in_mix_order(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(mixing, "LEAST_WORDS_PER_RANGE", 20_000)
-    rows = [(no, prose(no, 9 * no + 20, name), name) for no, name in enumerate(["north", "south"] * 50)]
+    languages = enumerate(["north", "south"] * 50)
+    rows = [(no, prose(no, 9 * no + 20, name), name) for no, name in languages]
     rows += [(100, prose(100, 40_000) + " token=made0up1for2test", "north")]
     corpus(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
     corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/sequences")

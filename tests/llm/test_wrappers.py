@@ -24,11 +24,13 @@ NOTICE = "This site is run by volunteers and keeps a record of visits. " * 8
 LAYOUTS = {
     "marked": """<header><h1>Site</h1></header><nav>{1}</nav><main><article>{0}
         <div class="adSlot">{1}</div><p>Read us every day.</p><footer>{1}</footer></article>
-        <section id="comments"><article><p>{1}{1}{1}</article></section></main><aside>{1}</aside>""",
+        <section id="comments"><article><p>{1}{1}{1}</article></section></main>
+        <aside>{1}</aside>""",
     "named": """<form><div class="page with-sidebar"><div id="top-menu">{1}</div><div class="story">
         {0}</div><div class="sidebar"><p>{1}</div><form><p>{1}<input></form></div></form>""",
     "bare": f"""<div><a href="/">{{1}}</a> | <a href="/b">More</a></div><div>{NOTICE}</div>
-        <div>{{1}}</div><div><div>{{0}}</div><div><div><p>{{1}}</div><div><p>{{1}}</div></div></div>""",
+        <div>{{1}}</div><div><div>{{0}}</div>
+        <div><div><p>{{1}}</div><div><p>{{1}}</div></div></div>""",
     "flat": f"<p>{NOTICE}</p>{{0}}<p>Written by hand.</p>",
     "table": f"<table><tr><td>{NOTICE}<td>{{0}}<tr><td>{{1}}</table>",
 }
@@ -39,7 +41,8 @@ def pages(spark, rows):
 
 
 def article(seed):
-    return [f"{prose(seed, 5)} & <{seed}>", *[prose(100 * seed + n, 30) for n in range(2 + seed % 4)]]
+    paragraphs = [prose(100 * seed + n, 30) for n in range(2 + seed % 4)]
+    return [f"{prose(seed, 5)} & <{seed}>", *paragraphs]
 
 
 def page(site, seed, blocks=None):
@@ -47,7 +50,7 @@ def page(site, seed, blocks=None):
     body = "".join(f"<p>\n{text.replace(' ', ' <b>', 1)}" for text in paragraphs)
     sometimes = "<div><img src=x></div>" * (seed % 3 == 0)
     markup = LAYOUTS[site].format(f"<h1>{title}</h1>{body}</p>", prose(-seed, 12))
-    return f"https://{site}.example/{seed}", f"<html><title>{title}</title><body>{sometimes}{markup}"
+    return f"https://{site}.example/{seed}", f"<title>{title}</title><body>{sometimes}{markup}"
 
 
 def texts(extracted):
