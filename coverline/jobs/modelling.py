@@ -325,7 +325,8 @@ def promote_cover_model(
     new = _retrained(games, data_version, store, settings)
 
     test = games.where(F.col("season") == season).dropna(subset=[*used, COVER_LABEL])
-    models = {name: model for name, model in ((old_version, old), (new_model_version, new)) if model}
+    entrants = {old_version: old, new_model_version: new}
+    models = {version: model for version, model in entrants.items() if model is not None}
     scored, winner = cover.contest(models, test.withColumnRenamed(COVER_LABEL, "trues"), EVENT)
     if winner is not None:
         registry.promote(winner if winner == new_model_version else model_version or winner)

@@ -132,7 +132,11 @@ def before_last_refresh(store: Store, settings: Settings = DEFAULTS) -> str:
 
 
 def _publish_after(
-    parent: str | None, change: str, build: Callable[[Store], dict], store: Store, settings: Settings
+    parent: str | None,
+    change: str,
+    build: Callable[[Store], dict],
+    store: Store,
+    settings: Settings,
 ) -> str:
     version = f"{settings.data_version}-{_digest(parent or '', change)}"
     store.publish(version, build, parent)

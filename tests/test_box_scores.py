@@ -24,8 +24,8 @@ def test_figures_become_numbers_and_conflicting_reports_are_set_aside(spark, tmp
     texts, numbers = zip(*figures.values())
     scores = [*game(1, **dict(zip(figures, texts))), *game(2), *game(2), *game(2, "24.0")]
     scores += [*game(3), game(3, "25")[0], *game(3, "Canceled", None), *game(4), *game(5)]
-    events = [*map(event, (1, 2, 3, 4)), event(5, id="e4")]
-    folder = write_inputs(tmp_path, team_crosswalk=CROSSWALK, team_scores=scores, feed_events=events)
+    tables = {"team_scores": scores, "feed_events": [*map(event, (1, 2, 3, 4)), event(5, id="e4")]}
+    folder = write_inputs(tmp_path, team_crosswalk=CROSSWALK, **tables)
     store = Store(spark, str(tmp_path / "store"))
     table = silver.silver_box_scores(spark, folder, store.root)
 

@@ -48,7 +48,8 @@ def test_the_better_model_serves_even_after_a_stop(spark, data_root, tmp_path, m
         areas[version] = brute_force_auc(own.trues, own.preds)
         assert sorted(own.preds) == pytest.approx(sorted(expected), abs=1e-12)
         assert list(own.auc.unique()) == pytest.approx([areas[version]])
-    assert saved.means == pytest.approx(list(examples[examples.season < 2025][cover_features()].mean()))
+    earlier = examples[examples.season < 2025]
+    assert saved.means == pytest.approx(list(earlier[cover_features()].mean()))
     assert [saved.data_version] == store.versions()
     winner = "v1" if areas["v1"] > areas["v0"] else "v0"
     assert set(scored.model_version[scored.serving]) == {winner} == {registry.name_of()}
@@ -116,7 +117,8 @@ def test_later_runs_settle_open_games_and_double_no_row(spark, tmp_path):
     def record(day, scores):
         folder = write_inputs(tmp_path / day, team_scores=scores, odds_snapshots=polls, **fixed)
         modelling.score_upcoming_games(spark, folder, store.root, as_of=at(day), model_version="m")
-        return rows_of(modelling.settle_predictions(spark, folder, store.root), "event_id", "status")
+        settled = modelling.settle_predictions(spark, folder, store.root)
+        return rows_of(settled, "event_id", "status")
 
     assert record("2022-10-16", []) == [("e5", "open")]
     assert record("2022-10-23", game(5, "30")) == [("e5", "cover"), ("e6", "open")]
