@@ -170,15 +170,16 @@ def gradients(
 def rejection_threshold(known: np.ndarray, unknown: np.ndarray, false_rejections: float) -> int:
     """The step under which to reject, from counts per step of familiarity (a row per language).
 
-    It makes the two error rates least in sum, without rejecting more than ``false_rejections`` of
-    the known texts. Every left-out language weighs the same. Of equal steps it is the middle one.
+    It lies halfway between the median known text and the median of the left-out language that is
+    hardest to tell, or as much lower as it takes to reject at most ``false_rejections`` of the
+    known texts. Medians are not swayed by the texts that mix languages or are mislabelled.
     """
-    rejected = np.cumulative_sum(known.sum(axis=0), include_initial=True)[:-1] / known.sum()
-    above = unknown[:, ::-1].cumsum(axis=1)[:, ::-1]
-    accepted = (above / np.maximum(above[:, :1], 1)).mean(axis=0)
-    errors = np.where(rejected <= false_rejections, rejected + accepted, np.inf)
-    best = np.flatnonzero(errors == errors.min())
-    return int(best[len(best) // 2])
+
+    def quantile(counts: np.ndarray, share: float) -> int:
+        return int(np.argmax(counts.cumsum() > share * counts.sum()))
+
+    all_known, hardest = known.sum(axis=0), max(quantile(counts, 0.5) for counts in unknown)
+    return min((quantile(all_known, 0.5) + hardest) // 2, quantile(all_known, false_rejections))
 
 
 def _descend(

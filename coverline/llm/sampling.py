@@ -18,7 +18,8 @@ from coverline.llm.batches import per_text
 from coverline.llm.columns import or_empty
 from coverline.runtime import small_frame
 
-MAX_SAMPLED_SHARE = 0.8
+# Of its texts beyond the first few, a label keeps this share back for measuring.
+KEPT_BACK_SHARE, FIRST_TEXTS = 0.2, 10
 
 
 def draw_of(text: Column, seed: int) -> Column:
@@ -62,8 +63,8 @@ class Sample:
 def draw_sample(marks: DataFrame, max_examples: int) -> Sample:
     """Up to ``max_examples`` distinct rows of ``marks(label, draw)``, which is read twice.
 
-    The labels share them evenly. At every size, a label gives at least one text and at most about
-    four fifths of its texts. More labels than examples are an error.
+    The labels share them evenly. At every size, a label gives at least one text, and keeps back at
+    least about a fifth of those beyond its first ten. More labels than examples are an error.
     """
     share = F.col("draw") / 2.0**64 + 0.5
     summaries = marks.groupBy("label").agg(F.approx_count_distinct("draw"), F.min(share))
@@ -71,10 +72,12 @@ def draw_sample(marks: DataFrame, max_examples: int) -> Sample:
     if len(labels) > max_examples:
         raise ValueError(f"{max_examples} examples cannot cover all labels; raise max_examples")
     spark, label = marks.sparkSession, f"label {dict(marks.dtypes)['label']}"
-    rates = [
-        (name, least, max(least, min(MAX_SAMPLED_SHARE, max_examples / len(labels) / texts)))
-        for name, texts, least in labels
-    ]
+
+    def rate(texts: int) -> float:
+        spared = KEPT_BACK_SHARE * (texts - FIRST_TEXTS)
+        return min(texts - spared, max_examples / len(labels)) / texts
+
+    rates = [(name, least, max(least, rate(texts))) for name, texts, least in labels]
     rates = small_frame(spark, rates, f"{label}, least double, rate double")
     chosen = (
         marks.join(F.broadcast(rates), "label")

@@ -100,7 +100,7 @@ def test_a_language_that_was_left_out_is_rejected_and_the_others_stay(spark, dat
 
 def test_the_threshold_never_rejects_more_than_the_stated_share():
     known, unknown = np.array([[0, 1, 4, 0, 0, 0, 95]]), np.array([[5, 10, 85, 0, 0, 0, 0]])
-    assert [rejection_threshold(known, unknown, share) for share in (0, 0.01, 0.05)] == [1, 2, 5]
+    assert [rejection_threshold(known, unknown, share) for share in (0, 0.01, 0.05)] == [1, 2, 4]
 
 
 def plain_subwords(text):
