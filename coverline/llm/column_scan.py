@@ -9,7 +9,6 @@ score to beat are dropped, and the survivors are compacted.
 from __future__ import annotations
 
 import math
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -18,8 +17,8 @@ import pyarrow as pa
 FIRST_BLOCK, LATER_BLOCK = 3 / 8, 1 / 8
 # After the first block, this many times k of the leaders are completed, for a score to beat.
 LEADERS = 3
-# The share of the norms' product that is allowed for rounding, so that no neighbour is pruned.
-SLACK = 1e-6
+# Allowed per dimension for rounding to single precision, so that no neighbour is ever pruned.
+SLACK = 2.0**-21
 
 
 def search_tile(asking: pa.Table, offered: pa.Table, k: int, whole: bool) -> tuple[pa.Table, int]:
@@ -46,55 +45,72 @@ def search_tile(asking: pa.Table, offered: pa.Table, k: int, whole: bool) -> tup
 
 
 class ColumnScan:
-    """Candidates with a row per dimension. ``products`` counts the multiplications so far."""
+    """Candidates with a row per dimension. ``products`` counts the multiplications so far.
+
+    Bounds are worked out on directions, vectors of length 1, so no size can overflow them.
+    """
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, whole: bool) -> None:
         self._ids, self._vectors, self._whole = ids, vectors, whole
-        self._columns = np.ascontiguousarray(vectors.T, float)
-        self._masses = np.einsum("dc,dc->c", self._columns, self._columns)
+        directions, self._norms = _directions(vectors)
+        self._columns = np.ascontiguousarray(directions.T)
         self.products = 0
 
     def best(self, own_id: int, query: np.ndarray, k: int, to_beat: float) -> list[tuple]:
         """Id and score of the ``k`` best candidates; perhaps without those below ``to_beat``."""
-        weights = query.astype(float)
-        order = np.argsort(-np.abs(weights), kind="stable")
-        norms = np.sqrt(np.cumulative_sum(weights[order[::-1]] ** 2, include_initial=True))[::-1]
-        first, later = (math.ceil(share * len(order)) for share in (FIRST_BLOCK, LATER_BLOCK))
-
-        alive = np.flatnonzero(self._ids != own_id)
-        masses = self._masses[alive]
-        # The sums start at the allowance for rounding, and so are never too low.
-        sums = SLACK * norms[0] * np.sqrt(masses)
-        for start, stop in pairwise([0, *range(first, len(order), later), len(order)]):
-            dimensions = order[start:stop]
-            block = np.stack([self._columns[dimension].take(alive) for dimension in dimensions])
-            self.products += block.size
-            sums = sums + weights[dimensions] @ block
-            masses = np.maximum(masses - np.einsum("dc,dc->c", block, block), 0)
-            if start == 0 and len(alive) > LEADERS * k:
-                leaders = alive[np.argpartition(-sums, LEADERS * k)[: LEADERS * k]]
-                to_beat = max(to_beat, _rounded(np.sort(self._scores(query, leaders))[-k]))
-            # A bound that has overflowed is infinite or not a number, and prunes nothing.
-            stays = np.flatnonzero(~(sums + norms[stop] * np.sqrt(masses) < to_beat))
-            alive, sums, masses = alive[stays], sums[stays], masses[stays]
-        ids, scores = self._ids[alive], self._scores(query, alive)
+        with np.errstate(all="ignore"):
+            alive = self._survivors(self._ids == own_id, query, k, to_beat)
+            ids, scores = self._ids[alive], self._scores(query, alive)
         by_id = np.argsort(ids)
         best = by_id[np.argsort(-scores[by_id], kind="stable")[:k]]
         return list(zip(ids[best].tolist(), scores[best].tolist()))
 
+    def _survivors(self, own: np.ndarray, query: np.ndarray, k: int, to_beat: float) -> np.ndarray:
+        weights, norm = _directions(query)
+        order, slack = np.argsort(-np.abs(weights), kind="stable"), SLACK * len(query)
+        rests = np.sqrt(np.cumulative_sum(weights[order[::-1]] ** 2, include_initial=True))[::-1]
+        first, later = (math.ceil(share * len(order)) for share in (FIRST_BLOCK, LATER_BLOCK))
+
+        block = self._columns[order[:first]]
+        sums = weights[order[:first]] @ block + slack
+        masses = 1 + slack - np.einsum("dc,dc->c", block, block)
+        self.products += block.size
+        if np.count_nonzero(~own) > LEADERS * k:
+            behind = np.where(own, np.nan, np.nan_to_num(-sums * self._norms))
+            leaders = np.argpartition(behind, LEADERS * k)[: LEADERS * k]
+            to_beat = max(to_beat, _rounded(np.sort(self._scores(query, leaders))[-k]))
+        # For a vector of zeros, the lead may be no number. It then prunes nothing.
+        leads, alive = sums - (to_beat / norm / self._norms).astype(np.float32), np.arange(len(own))
+        for done in [*range(first, len(order), later), len(order)]:
+            stays = np.flatnonzero(~(leads + rests[done] * np.sqrt(masses) < 0))
+            alive, dimensions = alive[stays], order[done : done + later]
+            block = self._columns.take(dimensions[:, None] * len(own) + alive)
+            leads = leads[stays] + weights[dimensions] @ block
+            masses = masses[stays] - np.einsum("dc,dc->c", block, block)
+            self.products += block.size
+        return alive[~own[alive]]
+
     def _scores(self, query: np.ndarray, candidates: np.ndarray) -> np.ndarray:
         """Exact for whole numbers. Doubles are summed from left to right, alike in every tile."""
         vectors = self._vectors[candidates]
         self.products += vectors.size
         if not self._whole:
             return np.cumsum(vectors * query, axis=1)[:, -1]
-        reach = np.linalg.norm(query) * np.sqrt(self._masses[candidates].max(initial=0))
-        if reach < 2**62:
+        if np.linalg.norm(query) * self._norms[candidates].max(initial=0) < 2**62:
             return vectors.astype(np.int64) @ query.astype(np.int64)
         unbounded = np.frompyfunc(int, 1, 1)
         return unbounded(vectors) @ unbounded(query)
 
 
+def _directions(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each vector at length 1 in single precision, and its norm."""
+    largest = np.abs(vectors, dtype=float).max(axis=-1, keepdims=True)
+    scaled = vectors / np.where(largest > 0, largest, 1)
+    lengths = np.sqrt(np.vecdot(scaled, scaled))[..., None]
+    scaled /= np.maximum(lengths, 1)
+    return scaled.astype(np.float32), (lengths * largest)[..., 0]
+
+
 def _rounded(score: float) -> float:
     """The nearest double, even for an integer beyond their range."""
     try:

@@ -79,6 +79,19 @@ def test_a_shared_score_to_beat_saves_products_and_loses_nothing_above_it():
     assert seeded.products < 0.95 * alone.products
 
 
+@pytest.mark.parametrize("width", [1, 2, 9, 700])
+def test_no_scale_and_no_near_tie_makes_the_bound_lose_a_neighbour(width):
+    chance = np.random.default_rng(width)
+    alike = chance.normal(size=width) * (1 + 1e-9 * chance.normal(size=(60, width)))
+    scaled = chance.normal(size=(60, width)) * 10.0 ** chance.integers(-140, 140, (60, 1))
+    for values in (alike, alike * 1e-140, scaled, np.vstack([-abs(alike), np.zeros((9, width))])):
+        scan = ColumnScan(np.arange(len(values)), values, whole=False)
+        for query in [*values[::7], *-values[::7]]:
+            scores = np.cumsum(values * query, axis=1)[:, -1]
+            expected = [(no, scores[no]) for no in np.argsort(-scores, kind="stable")[:3]]
+            assert scan.best(-1, query, 3, -math.inf) == expected
+
+
 def test_the_bound_skips_about_half_of_the_samples_products(spark, data_root):
     table = in_steps(spark.read.parquet(f"{data_root}/sf0.1/embeddings.parquet"))
     asking, products = table.where("vec_id % 50 = 0"), spark.sparkContext.accumulator(0)
