@@ -104,19 +104,20 @@ def unsettled(lists: DataFrame, components: DataFrame) -> DataFrame:
     )
 
 
-def plan_tiles(lists: DataFrame, n_venues: int) -> tuple[DataFrame, DataFrame]:
+def plan_tiles(lists: DataFrame, n_venues: int, visits_each: int) -> tuple[DataFrame, DataFrame]:
     """Where the members of ``unsettled`` lists meet, and the lists that this leaves open.
 
     Every node has a seat in one block. The blocks that seat a list's members are its venues, and
-    the members visit the highest ``n_venues`` of them; more if only few are outsiders. A node
-    visits no block below its own, so a pair meets in one tile at most, however many lists it
-    shares. A list is finished once all its venues are visited. The meetings are stored, as
-    ``(tile, visiting, node, component)``.
+    the members visit the highest ``n_venues`` of them. Few outsiders may visit more, as long as
+    that makes ``visits_each`` a member. A node visits no block below its own, so a pair meets in
+    one tile at most, however many lists it shares. A list is finished once all its venues are
+    visited. The meetings are stored, as ``(tile, visiting, node, component)``.
     """
     seats = materialize(_seats(lists))
     seated = lists.join(seats.drop("component"), "node")
     highest_first = Window.partitionBy("list").orderBy(F.desc("venue"))
-    visited = F.row_number().over(highest_first) <= F.expr("members / outsiders") * n_venues
+    allowed = F.greatest(F.lit(n_venues), F.expr("members / outsiders") * visits_each)
+    visited = F.row_number().over(highest_first) <= allowed
     venues = materialize(
         seated.groupBy("list", "members", "outsiders", F.col("block").alias("venue"))
         .agg(
@@ -149,9 +150,9 @@ def plan_tiles(lists: DataFrame, n_venues: int) -> tuple[DataFrame, DataFrame]:
 def _seats(lists: DataFrame) -> DataFrame:
     """``(node, component, party, block)``.
 
-    Nodes with the same longest list sit together, its outsiders apart, in as many parties as keep
-    a block near ``SHINGLES_PER_BLOCK``. Blocks of outsiders, and then those of small tables, rank
-    lowest: the few travel to the many.
+    Nodes with the same longest list share a table, its outsiders another, in as many parties as
+    keep a block near ``SHINGLES_PER_BLOCK``. The blocks of small tables rank lowest, so the few
+    travel to the many.
     """
     weight = F.greatest(F.max("size"), F.lit(SHINGLES_PER_BLOCK // MEMBERS_PER_BLOCK))
     nodes = lists.groupBy("node", "component").agg(
@@ -159,7 +160,6 @@ def _seats(lists: DataFrame) -> DataFrame:
     )
     tables = nodes.groupBy("table").agg(F.sum("weight").alias("load"))
     party = F.pmod(F.xxhash64("node"), F.ceil(F.col("load") / SHINGLES_PER_BLOCK))
-    inside = ~F.col("table.outsider")
-    block = record(inside=inside, load=F.col("load"), id=F.xxhash64("table", party))
+    block = record(load=F.col("load"), id=F.xxhash64("table", party))
     seated = splittable_join(nodes, tables, ["table"])
     return seated.select("node", "component", party.alias("party"), block.alias("block"))

@@ -161,7 +161,7 @@ def _completed(
         lists = state.advance(inverted_lists.unsettled(lists, components))
         if lists.isEmpty():
             break
-        meetings, lists = inverted_lists.plan_tiles(lists, n_venues)
+        meetings, lists = inverted_lists.plan_tiles(lists, n_venues, similarity.first_venues)
         failed = verified.where("NOT linked").groupBy("node")
         refuted = failed.agg(F.collect_list("neighbour").alias("refuted"))
         members = rows_with_keys(sets.select("node", "shingles"), meetings, ["node"])
