@@ -83,7 +83,9 @@ def test_a_preview_cuts_each_sport_before_the_shuffle(inputs, executed_plan):
 def test_bodies_and_pages_are_parsed_once(inputs, executed_plan):
     flattened = odds.quotes(odds.answers(inputs.read("odds_responses"))).accepted()
     plan = executed_plan(flattened)
-    assert (shuffles(plan), plan.count("from_json")) == (0, 1)
+    # One parse by the schema, and one as text that only the bodies reach that do not fit it.
+    whole_bodies = re.findall(r"from_json\(StructField\(fields,MapType\(StringType,(\w+)", plan)
+    assert (shuffles(plan), whole_bodies) == (0, ["StructType", "StringType"])
     parsed = scores.team_scores(inputs.read("score_pages")).accepted()
     assert executed_plan(parsed).count("<table") == 1
 
