@@ -2,8 +2,8 @@
 
 A softmax only compares the languages that it has learned, and is often sure about a text in none
 of them. So rejection rests on a text's familiarity: the share of its subwords that are typical of
-the predicted language. Its threshold is calibrated on labelled texts, each scored once as it is
-and once as if its own language had been left out.
+one of its two likeliest languages. The threshold is calibrated on labelled texts, each scored once
+as it is and once as if its own language had been left out.
 """
 
 from __future__ import annotations
@@ -67,7 +67,7 @@ class Weights(NamedTuple):
     typical: np.ndarray
 
     def evidence(self, text: Subwords) -> tuple[np.ndarray | None, list[float] | None]:
-        """The logits, with mean zero, and the familiarity to the two likeliest languages."""
+        """The centred logits, and the familiarity with and without the likeliest language."""
         buckets, counts = text
         if not buckets.size or not self.output.size:
             return None, None
@@ -76,9 +76,10 @@ class Weights(NamedTuple):
             some = slice(start, start + _SUBWORDS_PER_SUM)
             total += counts[some] @ self.embeddings.take(buckets[some], axis=0)
         logits = total / size @ self.output
-        places, bits = buckets >> 3, (buckets & 7).astype(np.uint8)
-        likeliest = np.argsort(-logits, kind="stable")[:2]
-        known = (counts @ (self.typical[n].take(places) >> bits & 1) for n in likeliest)
+        places, bits = (buckets >> 3).astype(np.intp), (buckets & 7).astype(np.uint8)
+        marks = [self.typical[n].take(places) for n in np.argsort(-logits, kind="stable")[:3]]
+        in_either = (marks[n] | marks[: n + 2][-1] for n in range(len(marks[:2])))
+        known = (counts @ (marked >> bits & 1) for marked in in_either)
         shares = [(float(count) + PRIOR_SUBWORDS) / (size + PRIOR_SUBWORDS) for count in known]
         return logits - logits.mean(), shares
 
@@ -212,10 +213,9 @@ def _calibrated(model: LanguageModel, labelled: DataFrame, training: Training) -
     scored = labelled.select(own.alias("own"), model.evidence(F.col("text")).alias("evidence"))
     scored = materialize(scored.select("own", "evidence.*")).where("own >= 0").dropna()
 
-    # Without its own language, a text falls to the likeliest of the others.
-    other = (_likeliest(F.col("logits")) == F.col("own")).cast("int")
-    steps = F.array(*[F.floor(F.get("familiarity", n) * FAMILIARITY_STEPS) for n in (0, other)])
-    cells = scored.select("own", F.posexplode(steps).alias("left_out", "step")).dropna()
+    steps = F.transform("familiarity", lambda share: F.floor(share * FAMILIARITY_STEPS))
+    cells = scored.select("*", F.posexplode(steps).alias("left_out", "step"))
+    cells = cells.where((F.col("left_out") == 0) | (_likeliest(F.col("logits")) == F.col("own")))
     counts = np.zeros((2, len(model.languages), FAMILIARITY_STEPS + 1))
     for *cell, count in cells.groupBy("left_out", "own", "step").count().collect():
         counts[*cell] = count

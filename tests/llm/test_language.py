@@ -59,6 +59,11 @@ def test_texts_without_letters_or_in_an_unknown_language_are_rejected(spark, mod
     assert [row.rejected for row in rows] == [True, True, True, True, False]
 
 
+def test_a_text_in_two_known_languages_stays(spark, model):
+    identified = model.identify(documents(spark, [f"{prose(600, 40)} {prose(601, 55, 'south')}"]))
+    assert rows_of(identified, "rejected") == [(False,)]
+
+
 def test_the_whole_of_a_long_text_counts_and_other_columns_survive(spark, model):
     text = f"{prose(1, 20_000)} {prose(2, 200_000, 'south')}"
     identified = model.identify(with_clashing_columns(documents(spark, [(1, text, None)] * 2)))
@@ -121,7 +126,7 @@ def test_the_evidence_equals_a_plain_loop_over_the_subwords(model, monkeypatch,
     for text, found in zip(texts, subwords(pa.array(texts)), strict=True):
         buckets = list(plain_subwords(text))
         logits = sum(embeddings[bucket] for bucket in buckets) / len(buckets) @ output
-        known = np.unpackbits(typical[logits.argmax()], bitorder="little")[buckets].sum()
+        known = np.unpackbits(typical[0] | typical[1], bitorder="little")[buckets].sum()
         found_logits, (familiarity, _) = model.weights.evidence(found)
         assert found_logits == pytest.approx(logits - logits.mean(), rel=1e-4)
         assert familiarity == pytest.approx((known + 16) / (len(buckets) + 16))
