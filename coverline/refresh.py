@@ -114,8 +114,13 @@ def restore(store: Store, version: str, settings: Settings = DEFAULTS) -> str:
     def build(draft: Store) -> dict:
         # A version that no refresh made stands for the history, a bronze table's first revision.
         then = store.notes(version).get("revisions", {})
-        for name in filter(lambda name: store.table(name).exists(), BRONZE_TABLES.values()):
-            store.table(name).start_as(store.table(name), then.get(name) or 1)
+        stored = (name for name, revision in _revisions(store).items() if revision)
+        rewinds = [(store.table(name), then.get(name) or 1) for name in stored]
+        # Opening a revision fails if its folders have been cleared, and so before anything changes.
+        for table, revision in rewinds:
+            table.read(revision)
+        for table, revision in rewinds:
+            table.start_as(table, revision)
         for name in earlier.table_names():
             draft.table(name).start_as(earlier.table(name))
         return {"action": RESTORED, "restored": version, "revisions": _revisions(store)}
