@@ -11,7 +11,6 @@ import math
 from datetime import date, timedelta
 
 import pytest
-from pyspark.errors import PySparkException
 
 from coverline.jobs import bronze, forecasts, market, quality, silver, teams
 from coverline.models import screening
@@ -177,14 +176,13 @@ def test_delivery_health_judges_pages_by_their_games_and_covers_the_catalogs(spa
     ]
 
 
-def test_a_row_too_wide_to_expand_is_quarantined_or_fails_but_is_not_shortened(spark, tmp_path):
+def test_a_row_too_wide_to_expand_is_quarantined_and_not_shortened(spark, tmp_path):
     folder = write_inputs(tmp_path, score_pages=[page(7, "<td colspan=2000000000>")])
     store = Store(spark, f"{tmp_path}/store")
     assert bronze.bronze_scores(spark, folder, store.root).isEmpty()
     rejects = store.quarantine("bronze_scores").read()
     assert rows_of(rejects, "page_id", "reject_reason") == [(7, "too_many_cells")]
-    with pytest.raises(PySparkException, match="page 7"):
-        bronze.scan_score_tables(spark, folder).collect()
+    assert bronze.scan_score_tables(spark, folder).isEmpty()
 
 
 def test_stray_elements_spare_their_neighbours_and_extended_bodies_are_rejected(spark, tmp_path):
