@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coverline.operators.hot_keys import splittable_join
@@ -31,6 +31,30 @@ def sieved(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame
     return rows.join(F.broadcast(words), passes, "left_semi")
 
 
+def in_range_of(wanted: DataFrame, keys: Sequence[str]) -> Column:
+    """Whether every key is null or lies between its least and greatest value in ``wanted``.
+
+    Unlike a sieve this filter reaches the scan, which skips row groups by their statistics.
+    ``wanted`` is read at once, and only two values per key are collected.
+    """
+    # As text, the ends pass through Python untouched by its time zone.
+    ends = [F.array(F.min(key), F.max(key)).cast("array<string>") for key in keys]
+    inside = F.lit(True)
+    for key, texts in zip(keys, wanted.select(ends).first(), strict=True):
+        least, greatest = (F.lit(text).cast(wanted.schema[key].dataType) for text in texts)
+        inside &= F.col(key).between(least, greatest) | F.col(key).isNull()
+    return inside
+
+
+def thinning(wanted: DataFrame, keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+    """A step that skips what lies outside the range of ``wanted``, and sieves the rest.
+
+    ``wanted`` is read twice, so it should be stored.
+    """
+    inside = in_range_of(wanted, keys)
+    return lambda rows: sieved(rows.where(inside), wanted, keys)
+
+
 def with_keys_in(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Exactly the rows whose ``keys`` occur in ``wanted``, which is read twice."""
     return splittable_join(sieved(rows, wanted, keys), wanted.select(*keys), keys, "left_semi")

@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coverline.functions.numbers import nan_to_null
-from coverline.operators.sieve import sieved
 from coverline.plans.odds import EVENT
 from coverline.settings import DEFAULTS, Settings
 
@@ -102,12 +101,11 @@ def running_odds(
         F.expr(f"array({', '.join(f'count({v})' for v in cells.values())}) AS counts"),
     )
     if earlier is not None:
-        stored = sieved(earlier, odds, EVENT).alias("stored")
         added = [
             f"zip_with(fresh.{name}, coalesce(stored.{name}, array()), (a, b) -> a + zeroifnull(b))"
             for name in ("sums", "counts")
         ]
-        joined = totals.alias("fresh").join(stored, list(EVENT), "left")
+        joined = totals.alias("fresh").join(earlier.alias("stored"), list(EVENT), "left")
         totals = joined.selectExpr(*EVENT, *added).toDF(*totals.columns)
     means = [f"try_divide(sums[{n}], counts[{n}]) AS `{name}`" for n, name in enumerate(cells)]
     return totals.selectExpr(*EVENT, *means, "sums", "counts")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from coverline import warehouse
 from coverline.functions.times import format_iso
-from coverline.operators.sieve import sieved, with_keys_in
+from coverline.operators.sieve import in_range_of, sieved, thinning, with_keys_in
 from coverline.plans import catalog, games, matching, wide_odds
 from coverline.plans.history import History
 from coverline.plans.odds import EVENT
@@ -32,6 +32,8 @@ DELIVERED_TABLES = (*LANDED_TABLES, *MATCHING_TABLES)
 # How a version came about.
 PUBLISHED, REFRESHED, RESTORED = "published", "refreshed", "restored"
 
+_PROBE = ("sport", "query_date")
+
 
 def refresh(inputs: Inputs, store: Store, settings: Settings = DEFAULTS) -> str:
     """Merge a delivery into the bronze tables and publish silver and gold; returns the version.
@@ -66,13 +68,10 @@ def refresh(inputs: Inputs, store: Store, settings: Settings = DEFAULTS) -> str:
         responses = content("odds_responses")
         merges["bronze_odds"] = warehouse.merge_odds(inputs, store, responses, settings)
 
-    def merged_history() -> History:
-        tables = {name: store.read(BRONZE_TABLES[name]) for name in ("team_scores", "feed_events")}
-        return History(inputs, settings, tables)
-
     def build_results(draft: Store) -> None:
         merge_results()
-        warehouse.build_results(merged_history(), draft)
+        tables = {name: store.read(BRONZE_TABLES[name]) for name in ("team_scores", "feed_events")}
+        warehouse.build_results(History(inputs, settings, tables), draft)
 
     def build_odds(draft: Store) -> None:
         # The delivered requests are patched into the wide odds, so both are made side by side.
@@ -88,7 +87,7 @@ def refresh(inputs: Inputs, store: Store, settings: Settings = DEFAULTS) -> str:
         keep_copies = partial(draft.save_all, {name: inputs.read(name) for name in MATCHING_TABLES})
         if noted.get("rules") == rules and _only_merged_since(noted, store):
             run_together(store.spark, [merge_results, merge_odds, keep_copies])
-            _carry_forward(merged_history(), _Changes.since(parent, store), draft)
+            _carry_forward(History(inputs, settings), _Changes.since(parent, store), draft)
         else:
             builds = [partial(build_results, draft), partial(build_odds, draft)]
             run_together(store.spark, [*builds, keep_copies])
@@ -167,8 +166,9 @@ def _only_merged_since(notes: Mapping, store: Store) -> bool:
 
 @dataclass(frozen=True)
 class _Changes:
-    """The last version, and the rows that merges have brought to each bronze table since."""
+    """A store, its last version, and the rows that merges have brought to each table since."""
 
+    store: Store
     earlier: Store
     scores: DataFrame
     events: DataFrame
@@ -178,11 +178,15 @@ class _Changes:
     def since(cls, version: str, store: Store) -> _Changes:
         revisions = store.notes(version)["revisions"]
         merged = (store.table(name).read_since(revisions[name]) for name in BRONZE_TABLES.values())
-        return cls(store.version(version), *merged)
+        return cls(store, store.version(version), *merged)
 
 
 def _carry_forward(history: History, changes: _Changes, draft: Store) -> None:
-    """The stored tables are only scanned; what is shuffled and written belongs to the changes."""
+    """What is shuffled and written belongs to the changes.
+
+    The stored tables are thinned out where they lie, and their row groups are skipped if they are
+    outside the range of the changed sports, seasons or dates.
+    """
     settings, affected = history.settings, materialize(_affected_events(history, changes))
     for name in (*SILVER_TABLES, GOLD_TABLE):
         draft.table(name).start_as(changes.earlier.table(name))
@@ -194,16 +198,16 @@ def _carry_forward(history: History, changes: _Changes, draft: Store) -> None:
         return staged.read(draft.spark).where("_deleted IS NULL").drop("_deleted")
 
     def renew_results() -> tuple[DataFrame, DataFrame]:
-        narrow = _narrowed(history, affected)
+        narrow = _narrowed(history, changes.store, affected)
         lookup = renew("silver_events_lookup", narrow.lookup)
         results = matching.event_scores(narrow["team_scores"], lookup, settings)
         return lookup, renew("silver_event_scores", results)
 
     def renew_odds() -> DataFrame:
-        table = draft.table("silver_event_odds")
-        stored = sieved(table.read(), affected, EVENT)
+        table, to_affected = draft.table("silver_event_odds"), thinning(affected, EVENT)
+        stored = table.read(thinned=to_affected)
         table.upsert(wide_odds.with_requests_replaced(stored, changes.quotes, settings), EVENT)
-        return sieved(table.read(), affected, EVENT)
+        return table.read(thinned=to_affected)
 
     results, wide = run_together(draft.spark, [renew_results, renew_odds])
     renew(GOLD_TABLE, games.team_games(*results, wide, settings))
@@ -217,29 +221,40 @@ def _affected_events(history: History, changes: _Changes) -> DataFrame:
 
     earlier, names = changes.earlier, catalog.team_names(history["team_crosswalk"])
     renamed = differing(catalog.team_names(earlier.read("team_crosswalk")), names)
-    of_renamed = sieved(history["team_scores"], renamed, games.TEAM)
+    to_renamed = partial(sieved, wanted=renamed, keys=games.TEAM)
+    of_renamed = changes.store.table("bronze_scores").read(thinned=to_renamed)
     changed = materialize(changes.scores.unionByName(of_renamed).select(*matching.TEAM_GAME))
     named = matching.named_games(changed, names, history.settings)
-    at_those_times = sieved(history["feed_events"], named, ["sport", "query_date"])
+    to_those_times = thinning(_with_query_date(changed), _PROBE)
+    at_those_times = changes.store.table("bronze_events").read(thinned=to_those_times)
     events = [
         changes.events.withColumnRenamed("id", "event_id"),
         changes.quotes,
         differing(earlier.read("event_overrides"), history["event_overrides"]),
-        sieved(earlier.read("silver_events_lookup"), changed, TEAM_SEASON),
+        earlier.table("silver_events_lookup").read(thinned=thinning(changed, TEAM_SEASON)),
         matching.matches(named, matching.named_events(at_those_times)),
     ]
     return reduce(DataFrame.union, [rows.select(*EVENT) for rows in events]).distinct()
 
 
-def _narrowed(history: History, affected: DataFrame) -> History:
-    """The history as far as these events depend on it."""
+def _narrowed(history: History, store: Store, affected: DataFrame) -> History:
+    """The store's history as far as these events depend on it."""
     by_id = affected.withColumnRenamed("event_id", "id")
-    events = materialize(with_keys_in(history["feed_events"], by_id, by_id.columns))
+    to_affected = partial(with_keys_in, wanted=by_id, keys=by_id.columns)
+    listed, in_range = store.table("bronze_events"), in_range_of(by_id, by_id.columns)
+    events = materialize(listed.read(keys_where=in_range, thinned=to_affected))
     overrides = with_keys_in(history["event_overrides"], affected, EVENT)
-    times = events.select("sport", "query_date").union(
+    times = events.select(*_PROBE).union(
         overrides.select("sport", format_iso(F.col("event_start")))
     )
-    timed = history["team_scores"].withColumn("query_date", format_iso(F.col("kickoff_datetime")))
-    scores = materialize(sieved(timed, times, times.columns).drop("query_date"))
+
+    def to_those_times(scores: DataFrame) -> DataFrame:
+        return _with_query_date(scores).transform(thinning(times, _PROBE)).drop("query_date")
+
+    scores = materialize(store.table("bronze_scores").read(thinned=to_those_times))
     tables = {"team_scores": scores, "feed_events": events, "event_overrides": overrides}
     return History(history.inputs, history.settings, tables)
+
+
+def _with_query_date(scores: DataFrame) -> DataFrame:
+    return scores.withColumn("query_date", format_iso(F.col("kickoff_datetime")))

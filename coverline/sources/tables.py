@@ -11,7 +11,7 @@ import logging
 import posixpath
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from functools import reduce
 from typing import NamedTuple
@@ -108,12 +108,18 @@ class Table:
         data = f"{self.path}/data"
         return [f"{data}/{name}" for name in Folder(self.spark, data).names()]
 
-    def read(self, revision: int | None = None, keys_where: Column | None = None) -> DataFrame:
+    def read(
+        self,
+        revision: int | None = None,
+        keys_where: Column | None = None,
+        thinned: Callable[[DataFrame], DataFrame] | None = None,
+    ) -> DataFrame:
         """The rows as of the last completed write, or of an earlier one.
 
         ``keys_where`` is a filter on the keys of the upserts, which then reaches every scan.
+        ``thinned`` drops unwanted rows before the join that removes superseded ones shuffles them.
         """
-        return self._rows(self._marker(revision), keys_where).drop("_revision")
+        return self._rows(self._marker(revision), keys_where, thinned).drop("_revision")
 
     def read_since(self, revision: int) -> DataFrame:
         """The rows that upserts brought after ``revision``, which must be ``settled`` or later.
@@ -259,10 +265,13 @@ class Table:
     def _marker_after(self, delivery: Delivery) -> _Marker:
         return self._marker(self._marker().deliveries[delivery.source]["revision"])
 
-    def _rows(self, marker: _Marker, keys_where: Column | None = None) -> DataFrame:
+    def _rows(
+        self, marker: _Marker, keys_where: Column | None = None, thinned: Callable | None = None
+    ) -> DataFrame:
         """The rows of all parts that no later part supersedes, with the ``_revision`` of each."""
         wanted = F.lit(True) if keys_where is None else keys_where
         rows = self._unmerged(marker).where(wanted)
+        rows = thinned(rows) if thinned else rows
         merges = [part for part in marker.parts[1:] if part.keys]
         for keys in sorted({tuple(part.keys) for part in merges}):
             merged = self._scan(marker, [part for part in merges if tuple(part.keys) == keys])

@@ -176,7 +176,8 @@ def append_odds(inputs: Inputs, store: Store, settings: Settings = DEFAULTS) ->
     batch = Delivery("appended", quotes.revision)
     if not wide.has_taken(batch):
         fresh = quotes.read().where(F.col("batch_no") > wide.last_taken(batch.source))
-        wide.upsert(wide_odds.running_odds(fresh, wide.read(), settings), odds.EVENT, batch)
+        earlier = wide.read(thinned=partial(sieved, wanted=fresh, keys=odds.EVENT))
+        wide.upsert(wide_odds.running_odds(fresh, earlier, settings), odds.EVENT, batch)
     return batch
 
 

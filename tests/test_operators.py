@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from coverline.operators import hot_keys, sequences, temporal
 from coverline.operators.components import connected_components
 from coverline.operators.latest import latest_per_key
-from coverline.operators.sieve import sieved, with_keys_in
+from coverline.operators.sieve import in_range_of, sieved, with_keys_in
 from coverline.operators.similarity import candidate_pairs, edit_distance_join
 from coverline.runtime import small_frame
 from tests.support import assert_same_rows, at, rows_of
@@ -224,6 +224,16 @@ def test_a_sieve_loses_no_wanted_row_even_when_it_is_overfull(spark, monkeypatch
     assert rows_of(with_keys_in(rows, wanted, ["key"])) == expected
 
 
+@pytest.mark.parametrize(
+    "key", ["id", "lpad(id, 2, '0')", "timestampadd(MINUTE, id, TIMESTAMP_NTZ '2025-03-09 02:00')"]
+)
+def test_a_range_keeps_its_ends_and_nulls_even_in_a_skipped_hour(spark, key):
+    rows = spark.range(50).selectExpr("id", f"IF(id = 0, NULL, {key}) AS key")
+    for wanted, expected in [("id IN (7, 12)", [0, *range(7, 13)]), ("false", [0])]:
+        inside = rows.where(in_range_of(rows.where(wanted), ["key"]))
+        assert rows_of(inside, "id") == [(no,) for no in expected]
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_splittable_join_equals_a_plain_join(spark, how):
     _, rows = random_history(spark)

@@ -5,14 +5,20 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from coverline import warehouse
 from coverline.jobs import forecasts, market, quality, silver
 from coverline.operators.hot_keys import splittable_join, with_key_summary
 from coverline.operators.sequences import in_blocks
 from coverline.plans import games, odds, scores
 from coverline.plans.history import History
+from coverline.refresh import refresh
 from coverline.sources.inputs import Inputs
+from coverline.sources.store import Store
+from tests.support import write_inputs
+from tests.test_warehouse import assert_equals_a_rebuild, sample_tables
 
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -116,6 +122,77 @@ def test_stored_odds_are_searched_only_for_failed_requests(inputs, executed_plan
     assert not scans(executed_plan(no_failures.accepted()), "odds_quotes")
 
 
+def ancestors(plan, scan):
+    """For each place of a scan in the plan, the steps above it, nearest first."""
+    path = []
+    for line in plan.splitlines():
+        depth = len(line) - len(line.lstrip(" :+-"))
+        path = [step for step in path if step[0] < depth]
+        if scan in line:
+            yield "\n".join(step for _, step in reversed(path))
+        path.append((depth, line))
+
+
+@pytest.fixture(scope="module")
+def later_delivery(session, data_root, tmp_path_factory):
+    """A store that has taken two deliveries, and the plans of all that the second one wrote."""
+    folder, sample = tmp_path_factory.mktemp("deliveries"), str(data_root / "sf0.001")
+    tables, landed = sample_tables(sample), ("score_pages", "event_responses", "odds_responses")
+    half = write_inputs(folder / "half", **tables | {name: tables[name][::2] for name in landed})
+    store, plans = Store(session, str(folder / "store")), []
+
+    def deliver(inputs):
+        refresh(inputs, store)
+        warehouse.append_odds(inputs, store)
+
+    def recorded(writer, path, write=DataFrameWriter.parquet, **options):
+        plans.append(writer._df._jdf.queryExecution().simpleString())
+        write(writer, path, **options)
+
+    deliver(Inputs(session, half))
+    with pytest.MonkeyPatch.context() as patched:
+        patched.setattr(DataFrameWriter, "parquet", recorded)
+        deliver(Inputs(session, sample))
+    assert_equals_a_rebuild(store, sample)
+    return store, "\n".join(plans)
+
+
+def history_folder(store, name):
+    """The name of the folder with the rows that a table held before any merge."""
+    home = store.version(store.versions()[0]) if name in warehouse.SILVER_TABLES else store
+    return home.table(name).live_paths()[0].rpartition("/")[2]
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        *warehouse.BRONZE_TABLES.values(),
+        "silver_events_lookup",
+        "silver_event_odds",
+        warehouse.RUNNING_ODDS_TABLE,
+    ],
+)
+def test_a_later_delivery_shuffles_no_stored_table(later_delivery, name):
+    store, plans = later_delivery
+    above = ancestors(plans, history_folder(store, name))
+    nearest = {re.search("BroadcastHashJoin|Exchange", steps)[0] for steps in above}
+    assert nearest == {"BroadcastHashJoin"}
+
+
+@pytest.mark.parametrize(
+    "name, column",
+    [
+        ("bronze_scores", "sport"),
+        ("bronze_events", "query_date"),
+        ("silver_events_lookup", "season"),
+        ("silver_event_odds", "sport"),
+    ],
+)
+def test_the_range_of_a_later_delivery_reaches_the_stored_files(later_delivery, name, column):
+    store, plans = later_delivery
+    assert re.search(rf"{history_folder(store, name)}.*GreaterThanOrEqual\({column},", plans)
+
+
 def test_market_forecasts_read_the_odds_once(inputs, executed_plan):
     plan = executed_plan(forecasts.market_forecasts(inputs.spark, inputs.folder))
     assert len(scans(plan, "odds_quotes")) == 1

@@ -64,6 +64,14 @@ def test_upserts_replace_whole_keys_and_can_delete(store, frame):
     assert rows_of(store.spark.read.parquet(folder), "id", "value") == expected
 
 
+def test_thinning_never_brings_a_superseded_row_back(spark, store):
+    table = store.table("games")
+    table.replace(spark.range(3).selectExpr("id", "'old' AS state"))
+    table.upsert(spark.range(1).selectExpr("id", "'new' AS state"), ["id"])
+    thinned = table.read(thinned=lambda rows: rows.where("state = 'old'"))
+    assert rows_of(thinned) == [(1, "old"), (2, "old")]
+
+
 def test_a_delivery_counts_once_even_after_compaction(store, frame, monkeypatch):
     monkeypatch.setattr(tables, "MAX_PARTS", 2)
     table = store.table("games")
