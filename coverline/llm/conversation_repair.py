@@ -1,6 +1,7 @@
 """Finding the faults of conversations, and mending their structure with the cheapest edits.
 
-A conversation is cut into parts by turn number, so that a huge one is mended by many tasks:
+A conversation is cut into parts by turn number, and by rank where many rows share their numbers, so
+that a huge one is mended by many tasks:
 
 1. The JVM marks each row's fault and describes a part by two letters per row.
 2. Each part is solved from every state of the grammar to every other.
@@ -29,10 +30,13 @@ from coverline.llm import turn_edits
 from coverline.llm.audits import Move
 from coverline.llm.batches import RECORDS_PER_CHUNK, per_record, records_of
 from coverline.llm.columns import WORD, or_empty, record
+from coverline.llm.spreading import with_positions
 from coverline.llm.turn_edits import BLANK, DUPLICATE, SOUND, TRUNCATED, Costs
+from coverline.operators.hot_keys import by_group_size
+from coverline.runtime import materialize
 
 _PART = ["conversation", "part"]
-_UNNUMBERED_PART = -(2**63)
+_UNNUMBERED_SPAN = -(2**63)
 _FINISHED = r"[.!?][\x20\x09-\x0D]*+\z"
 _LEGAL_PAIR = re.compile("(?=su|ua|au)")
 
@@ -47,7 +51,8 @@ def repair_conversations(
 ) -> DataFrame:
     """Mend ``turns(conv_id, turn, role, text)`` so that the roles' initials read ``(s?(ua)+)?``.
 
-    Returns a row per ``conv_id`` and ``part``, a range of ``turns_per_part`` turn numbers:
+    Returns a row per ``conv_id`` and ``part``. A part is a ``span`` of ``turns_per_part`` turn
+    numbers, or a ``slice`` of one that has over twice as many rows, so none has more than that:
 
     - ``turn_numbers``, and a letter per row in ``initials`` (s, u, a or ?) and in ``faults``. A
       row's first fault counts: b for a blank text, d for a role and text seen earlier, t for a
@@ -60,13 +65,13 @@ def repair_conversations(
     sorts first. That does not depend on ``turns_per_part``.
 
     A null role or text is empty, and the null ids are one conversation. Null turn numbers come
-    first, ties go by role and text, and a repeated row is a duplicate. Rows with one turn number
-    always share a part. No text is shortened. Other columns are ignored, and an empty table gives
-    no rows. ``turns`` is read twice.
+    first, ties go by role and text, and a repeated row is a duplicate. No text is shortened. Other
+    columns are ignored, and an empty table gives no rows. ``turns`` is read several times, so it
+    should be stored.
     """
-    part = F.coalesce(F.floor(F.col("turn") / turns_per_part), F.lit(_UNNUMBERED_PART))
-    row = record(turn=F.col("turn"), role=or_empty(F.col("role")), text=or_empty(F.col("text")))
-    rows = turns.select(F.struct("conv_id"), part, row).toDF(*_PART, "row")
+    if turns_per_part < 1:
+        raise ValueError("A part needs at least one turn")
+    rows = _in_parts(turns, turns_per_part)
     parts = (
         rows.groupBy(_PART)
         .agg(F.sort_array(F.collect_list("row")).alias("rows"))
@@ -123,7 +128,27 @@ def repair_report(repaired: DataFrame, expected: DataFrame | None = None) -> Dat
             yield pa.RecordBatch.from_pylist(some, arrow_schema)
 
     in_order = parts.repartition("conv_id").sortWithinPartitions("conv_id", "part")
-    return in_order.mapInArrow(report, schema)
+    return in_order.drop("part").mapInArrow(report, schema)
+
+
+def _in_parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
+    """``(conversation, part, row)``, where the parts ascend with the rows."""
+
+    def placed(rows: DataFrame, slice_no: str = "0L") -> DataFrame:
+        part = record(span=F.col("key.span"), slice=F.expr(slice_no))
+        return rows.select("key.conversation", part.alias("part"), "row")
+
+    def sliced(crowded: DataFrame) -> DataFrame:
+        # The numbers only let the sort spread the copies of one row over several tasks.
+        numbered = materialize(crowded.withColumn("row_no", F.monotonically_increasing_id()))
+        ranked = with_positions(numbered, "key", ["row", "row_no"])
+        return placed(ranked, f"position div {turns_per_part}")
+
+    span = F.coalesce(F.floor(F.col("turn") / turns_per_part), F.lit(_UNNUMBERED_SPAN))
+    key = record(conversation=F.struct("conv_id"), span=span)
+    row = record(turn=F.col("turn"), role=or_empty(F.col("role")), text=or_empty(F.col("text")))
+    rows = turns.select(key.alias("key"), row.alias("row"))
+    return by_group_size(rows, ["key"], placed, sliced, 2 * turns_per_part)
 
 
 def _said(row: Column) -> Column:
@@ -193,13 +218,13 @@ def _summed(parts: Iterable[dict]) -> dict:
     letters: dict[str, list[str]] = {"initials": [], "faults": [], "audit": []}
     digest, separator, cost, gaps, last_turn = hashlib.sha256(), b"", 0, 0, None
     for part in parts:
-        if part["part"] is None:
+        if part["audit"] is None:
             continue
         cost += part["cost"]
         for name, so_far in letters.items():
             so_far.append(part[name])
         for turn in part["turn_numbers"]:
-            gaps += 0 if last_turn is None else turn - last_turn - 1
+            gaps += 0 if last_turn in (None, turn) else turn - last_turn - 1
             last_turn = turn
         for line in part["repaired"]:
             digest.update(separator + line.encode())

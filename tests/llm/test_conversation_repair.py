@@ -13,7 +13,7 @@ import pytest
 from coverline.llm import audits, turn_edits
 from coverline.llm.conversation_repair import repair_conversations, repair_report
 from coverline.llm.turn_edits import END, START, Costs
-from coverline.runtime import small_frame
+from coverline.runtime import materialize, small_frame
 from tests.llm.support import with_clashing_columns, words_of
 from tests.support import in_order, rows_of
 
@@ -120,3 +120,17 @@ def test_a_huge_conversation_is_mended_in_bounded_parts(spark):
     parts = repair_conversations(rows).drop("repaired").collect()
     assert max(len(part.initials) for part in parts) == 512
     assert "".join(part.audit for part in sorted(parts)) == "K" * 30_001 + "R" + "K" * 29_998
+
+
+def test_rows_that_share_a_turn_number_are_mended_in_bounded_parts(spark):
+    spoken = {
+        1: [(None, ROLES[no % 2], f"{no % 150}.") for no in range(400)],
+        2: [(0, "user", "Hi."), *[(1, "assistant", "Again.")] * 500, (2, "user", "Stop!")],
+        None: [(no // 100, ROLES[no % 3 == 0], f"{no}{'.' * (no % 7)}") for no in range(300)],
+        3: [(0, "user", "Short?"), (1, "assistant", "Yes.")],
+    }
+    rows = turns(spark, [(no, *row) for no, said in spoken.items() for row in said])
+    parts = materialize(repair_conversations(rows, turns_per_part=16))
+    assert max(len(initials) for (initials,) in rows_of(parts, "initials")) == 16
+    expected = in_order(expected_report(*item) for item in spoken.items())
+    assert rows_of(repair_report(parts)) == expected
