@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import re
-from collections import Counter
-from collections.abc import Iterator, Mapping
+from collections import Counter, deque
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 from typing import NamedTuple
@@ -122,14 +122,31 @@ def simple_tree_matching(one: Shape, other: Shape) -> tuple[int, dict[int, tuple
 
     Returns its number of pairs, and for each matched child of ``one`` the number of its partner
     with the matching below them.
+
+    No partner suits a child better than its equal, so equal children at either end are paired at
+    once. Pages of one layout then cost their size, and only where they differ its square.
     """
     if one[0] != other[0]:
         return 0, {}
     labels = {child[0] for child in one[1:]} & {child[0] for child in other[1:]}
     ours, theirs = (
-        [(n, child) for n, child in enumerate(tree[1:]) if child[0] in labels]
+        deque((n, child) for n, child in enumerate(tree[1:]) if child[0] in labels)
         for tree in (one, other)
     )
+    pairs, partners = 1, {}
+    for end, take in ((0, deque.popleft), (-1, deque.pop)):
+        while ours and theirs and ours[end][1] == theirs[end][1]:
+            (i, child), (j, _) = take(ours), take(theirs)
+            size, below = simple_tree_matching(child, child)
+            pairs, partners[i] = pairs + size, (j, below)
+    size, between = _match_children(ours, theirs)
+    return pairs + size, partners | between
+
+
+def _match_children(
+    ours: Sequence[tuple[int, Shape]], theirs: Sequence[tuple[int, Shape]]
+) -> tuple[int, dict[int, tuple]]:
+    """The largest matching of two runs of numbered children."""
     # A cell holds the pairs so far, and the children matched so far as a linked list.
     row = [(0, None)] * (len(theirs) + 1)
     for i, child in ours:
@@ -144,7 +161,7 @@ def simple_tree_matching(one: Shape, other: Shape) -> tuple[int, dict[int, tuple
     while link:
         i, j, below, link = link
         partners[i] = j, below
-    return pairs + 1, partners
+    return pairs, partners
 
 
 def _shape(element: Element) -> Shape:

@@ -126,6 +126,21 @@ def test_tree_matching_finds_the_largest_of_all_matchings():
         assert pairs == largest(one, other) and len(aligned) == max(pairs - 1, 0)
 
 
+def test_long_pages_of_one_layout_are_aligned_in_linear_time(monkeypatch):
+    compared = []
+
+    def counted(one, other, match=dom.simple_tree_matching):
+        compared.append(one)
+        return match(one, other)
+
+    monkeypatch.setattr(dom, "simple_tree_matching", counted)
+    boxes = [("div", (f"p.{no}",)) for no in range(2000)]
+    edited = ("html", *boxes[:900], ("div", ("ul",)), *boxes[900:])
+    slots = dom.slots(edited, ("html", *boxes))
+    assert [slots[f"/{no}/0"] for no in (899, 900, 901)] == ["/899/0", "/div/ul", "/900/0"]
+    assert len(compared) <= 2 * len(boxes) + 1
+
+
 def test_the_sample_gives_exactly_its_articles(spark, data_root):
     def expected(page_id, url, markup):
         blocks = re.split("</?(?:p|h1)>", re.search("(?s)<article>(.*)</article>", markup)[1])
