@@ -127,13 +127,13 @@ def query_pinned_version(
 
     ``requested`` says which of the two a row answers. The pinned answer is the same after any
     number of refreshes, so a report can be reproduced beside its current figures. Unless
-    ``version`` names another, the pinned one is the settings' data version, which an empty store
-    first publishes from the history. A version that is unknown or half-written is refused before
-    anything is merged.
+    ``version`` names another, the pinned one is the settings' data version, which a store that
+    lacks it first publishes from the history. A named version that is unknown or half-written is
+    refused before anything is merged.
     """
     inputs, store = Inputs(spark, input_dir), Store(spark, store_dir)
     pinned = version or settings.data_version
-    if version is None and not store.versions():
+    if version is None:
         store.publish(pinned, partial(warehouse.build_silver, History(inputs, settings)))
     warehouse.exact_version(store, pinned, settings)
     refresh(inputs, store, settings)

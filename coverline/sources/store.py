@@ -157,7 +157,8 @@ class Store:
             return False
         draft = Store(self.spark, self._version_path(version))
         notes = dict(build(draft) or {})
-        marker = {"number": len(self.versions()) + 1, "parent": parent, "notes": notes}
+        last = max((self._publication(name)["number"] for name in self.versions()), default=0)
+        marker = {"number": last + 1, "parent": parent, "notes": notes}
         Folder(self.spark, draft.root).create_json(_PUBLISHED, marker)
         log.info("Published version %s", version)
         return True

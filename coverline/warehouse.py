@@ -204,9 +204,13 @@ NAMED_QUERIES: dict[str, Callable[[Store, Settings], DataFrame]] = {
 
 
 def latest_version(store: Store, settings: Settings = DEFAULTS) -> str | None:
-    """The name of the data version's last complete publication or refresh, if there is one."""
-    own_names = re.compile(f"{re.escape(settings.data_version)}(-[0-9a-f]{{16}})?")
-    return next(filter(own_names.fullmatch, reversed(store.versions())), None)
+    """The data version's last complete refresh or restore, else itself if it is complete.
+
+    The data version itself holds the history, so it precedes them whenever it was published.
+    """
+    first, versions = settings.data_version, store.versions()
+    successors = filter(re.compile(f"{re.escape(first)}-[0-9a-f]{{16}}").fullmatch, versions[::-1])
+    return next(successors, first if first in versions else None)
 
 
 def exact_version(store: Store, version: str, settings: Settings = DEFAULTS) -> Store:
