@@ -52,7 +52,10 @@ Shape = tuple
 
 @dataclass(eq=False, slots=True)
 class Element:
-    """A block element. ``place`` is the path to its node in the shape of the page."""
+    """A block element. ``place`` is the path to its node in the shape of the page.
+
+    Only equal labels align: the tag, the first word of its names, and ``!`` if they mark furniture.
+    """
 
     tag: str
     label: str
@@ -103,15 +106,18 @@ def parse_page(html: str) -> Page:
 def slots(shape: Shape, pivot: Shape) -> dict[str, str]:
     """For each place of a page, the place of the pivot's node that it aligns with.
 
-    A node without a partner is named by its label, under the slot of its parent.
+    A node without a partner is named by its label, under the slot of its parent. No two places
+    share a slot.
     """
     found = {}
 
     def walk(node: Shape, partners: Mapping[int, tuple], place: str, slot: str) -> None:
-        found[place] = slot
+        found[place], namesakes = slot, Counter()
         for i, child in enumerate(node[1:]):
             name, below = partners.get(i, (child[0], {}))
-            walk(child, below, f"{place}/{i}", f"{slot}/{name}")
+            own_name = f"{name}#{namesakes[name]}" if name in namesakes else name
+            namesakes[name] += 1
+            walk(child, below, f"{place}/{i}", f"{slot}/{own_name}")
 
     walk(shape, simple_tree_matching(shape, pivot)[1], "", "")
     return found
@@ -211,7 +217,8 @@ class _TreeBuilder(HTMLParser):
         if tag in _BLOCKS and not unseen:
             parent, depth = (element, depth + 1) if depth < MAX_DEPTH else (element.parent, depth)
             kind = values["role"] if values.get("role") in ("article", "main") else tag
-            element = Element(kind, ".".join([tag, *words[:1]]), parent, furniture)
+            label = ".".join([tag, *words[:1]]) + "!" * furniture
+            element = Element(kind, label, parent, furniture)
             parent.children.append(element)
             self.elements.append(element)
         self._open.append(_Open(tag, element, depth, unseen, linked or "href" in values))

@@ -4,8 +4,10 @@
 2. A host's most common shape is its pivot. Simple tree matching aligns every page of the host
    with the pivot, which gives each block a slot that means the same on all of them.
 3. Texts are counted per slot, over all pages. What is constant in its slot is the template.
-4. A page's content is what varies. Menus, adverts and comments vary too, so those that the markup
-   names go, and of the rest the region with the article stays.
+4. The content is what varies. Menus, adverts and comments vary too, so every page votes for the
+   slots in which its markup suggests the article, and the host's majority decides for all.
+5. A page is then read by aligning it with the pivot and taking the texts in the content slots.
+   Its own markup decides only where the wrapper is silent, as for a rare element or layout.
 """
 
 from __future__ import annotations
@@ -15,7 +17,7 @@ import json
 from collections import Counter, defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import dropwhile
+from itertools import compress, dropwhile
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,7 +30,8 @@ from coverline.operators.hot_keys import splittable_join
 from coverline.runtime import materialize
 
 _HOST = r"\A\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:\s]*)"
-_OUTLINE = "shape string, blocks array<struct<place string, digest bigint>>"
+_OUTLINE = """shape string,
+    sightings array<struct<place string, digest bigint, chosen bigint, passed_over boolean>>"""
 
 
 @dataclass(frozen=True)
@@ -38,6 +41,8 @@ class Induction:
     Those must be two or more different pages, and ``host_share`` of the host's. So a template has
     at most 1 / ``host_share`` times the blocks of an average page, however large the host. Amid
     the article itself, where a few pages may well quote one passage, it takes ``sure_pages``.
+
+    The same shares decide whether a slot is content or not, once ``sure_pages`` pages fill it.
     """
 
     slot_share: float = 0.8
@@ -48,7 +53,11 @@ class Induction:
 def induce_wrappers(
     pages: DataFrame, induction: Induction = Induction(), url: str = "url", html: str = "html"
 ) -> DataFrame:
-    """A stored row per ``host``: its ``pivot`` and its ``template`` of ``(slot, digest, sure)``.
+    """A stored row per ``host``, with its ``pivot`` and what is known of the pivot's slots.
+
+    ``template`` lists the constants as ``(slot, digest, sure)``, and ``fields`` the slots that the
+    pages agree on as ``(slot, content)``. Pages vote before the template is known, so a host has
+    no fields if much of what its pages took for their articles turns out to be constant.
 
     Every page counts, and pages of a host with the same blocks count once. Of equally common
     shapes the larger is the pivot. Pages whose address is null or has no host teach nothing.
@@ -68,10 +77,8 @@ def induce_wrappers(
         .groupBy("host")
         .agg(F.max(fitness)["shape"].alias("pivot"), F.sum("count").alias("host_pages"))
     )
-    constants = _constants(splittable_join(outlines, hosts, ["host"]), induction)
-    entry = F.struct("slot", "digest", (F.col("pages") >= induction.sure_pages).alias("sure"))
-    templates = constants.groupBy("host").agg(F.sort_array(F.collect_list(entry)).alias("template"))
-    return materialize(hosts.join(templates, "host", "left").select("host", "pivot", "template"))
+    common = _common_sightings(splittable_join(outlines, hosts, ["host"]), induction)
+    return materialize(hosts.drop("host_pages").join(_learned(common, induction), "host", "left"))
 
 
 def extract_main_text(
@@ -90,7 +97,7 @@ def extract_main_text(
         wrappers = induce_wrappers(pages, url=url, html=html)
     rows = wrapped(pages, host=_host(named(url)))
     wrapped_pages = splittable_join(rows, wrappers.where("template IS NOT NULL"), ["host"], "left")
-    page = F.struct(or_empty(F.col("row")[html]).alias("html"), "pivot", "template")
+    page = F.struct(or_empty(F.col("row")[html]).alias("html"), "pivot", "template", "fields")
     return unwrapped(wrapped_pages, text=per_record(page, _main_text, "string"))
 
 
@@ -98,42 +105,105 @@ def _host(url: Column) -> Column:
     return F.lower(F.regexp_extract(url, _HOST, 1))
 
 
-def _outline(html: str) -> tuple[str, list[tuple[str, int]]]:
+def _outline(html: str) -> tuple[str, list[tuple]]:
+    """A page's shape, and a sighting of each text and, with a null digest, of each filled place.
+
+    A sighting counts the characters that were ``chosen`` for the article, and says whether a block
+    in its place was ``passed_over``.
+    """
     shape, blocks = dom.parse_page(html)
-    return json.dumps(shape), [(block.element.place, _digest(block)) for block in _unmarked(blocks)]
+    unmarked = _unmarked(blocks)
+    article = set(_article(unmarked))
+    chosen = Counter({(block.element.place, None): 0 for block in blocks})
+    for block in unmarked:
+        for digest in (None, _digest(block)):
+            chosen[block.element.place, digest] += len(block.text) * (block in article)
+    passed_over = {block.element.place for block in blocks if block not in article}
+    return json.dumps(shape), [(*key, n, key[0] in passed_over) for key, n in chosen.items()]
 
 
-def _constants(outlines: DataFrame, induction: Induction) -> DataFrame:
-    """``(host, slot, digest, pages)`` for the texts that are constant in their slots."""
+def _common_sightings(outlines: DataFrame, induction: Induction) -> DataFrame:
+    """The slots, and the texts in them, that enough of a host's ``pages`` have, with the votes."""
 
     def aligned(shape: str, pivot: str) -> dict[str, str]:
         return dom.slots(json.loads(shape), json.loads(pivot))
 
-    def shown(block: Column) -> Column:
-        """The text in its slot, and a null digest, under which the slot's pages are counted."""
-        slot = F.col("slots")[block["place"]]
-        return F.array(*[record(slot=slot, digest=d) for d in (block["digest"], F.lit(None))])
-
     slots = per_record(F.struct("shape", "pivot"), aligned, "map<string, string>", remember=True)
-    sightings = F.array_distinct(F.flatten(F.transform("blocks", shown)))
-    common = materialize(
+    in_slots = F.transform("sightings", lambda s: s.withField("slot", F.col("slots")[s["place"]]))
+    return materialize(
         outlines.withColumn("slots", slots)
-        .select("host", "host_pages", F.inline(sightings))
+        .select("host", "host_pages", F.inline(in_slots))
         .groupBy("host", "host_pages", "slot", "digest")
-        .agg(F.count("*").alias("pages"))
+        .agg(
+            F.count("*").alias("pages"),
+            F.sum("chosen").alias("chosen_chars"),
+            F.count_if(~F.col("passed_over")).alias("ayes"),
+            F.count_if(F.col("chosen") == 0).alias("noes"),
+        )
         .where(F.col("pages") >= F.greatest(F.lit(2), F.col("host_pages") * induction.host_share))
     )
-    filled = common.where("digest IS NULL").select("host", "slot", F.col("pages").alias("filled"))
-    texts = common.where("digest IS NOT NULL").join(filled, ["host", "slot"])
-    return texts.where(F.col("pages") >= F.col("filled") * induction.slot_share)
 
 
-def _main_text(html: str, pivot: str | None, template: Sequence[dict] | None) -> str:
+def _learned(common: DataFrame, induction: Induction) -> DataFrame:
+    """``(host, template, fields)``."""
+
+    def listed(condition: Column, **entry: Column) -> Column:
+        return F.sort_array(F.collect_list(F.when(condition, record(slot=F.col("slot"), **entry))))
+
+    def chosen_chars(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("chosen_chars")).otherwise(0))
+
+    is_slot, sure = F.col("digest").isNull(), F.col("pages") >= induction.sure_pages
+    majority = F.col("filled") * induction.slot_share
+    constant = ~is_slot & (F.col("pages") >= majority)
+    agreed = is_slot & sure & (F.greatest("ayes", "noes") >= majority)
+    fields = listed(agreed, content=F.col("ayes") > F.col("noes"))
+    misled = chosen_chars(constant) > chosen_chars(is_slot) * (1 - induction.slot_share)
+    filled = common.where(is_slot).select("host", "slot", F.col("pages").alias("filled"))
+    return (
+        common.join(filled, ["host", "slot"])
+        .groupBy("host")
+        .agg(
+            listed(constant, digest=F.col("digest"), sure=sure).alias("template"),
+            F.when(misled, F.array()).otherwise(fields).alias("fields"),
+        )
+    )
+
+
+def _main_text(
+    html: str, pivot: str | None, template: Sequence[dict] | None, fields: Sequence[dict] | None
+) -> str:
     shape, blocks = dom.parse_page(html)
-    blocks = _unmarked(blocks)
-    if template:
-        blocks = _varying(blocks, dom.slots(shape, json.loads(pivot)), template)
-    return "\n\n".join(block.text for block in _article(blocks))
+    if pivot is None:
+        content = _article(_unmarked(blocks))
+    else:
+        content = _content(blocks, dom.slots(shape, json.loads(pivot)), template, fields)
+    return "\n\n".join(block.text for block in content)
+
+
+def _content(
+    blocks: Sequence[Block], slots: dict[str, str], template: Sequence[dict], fields: Sequence[dict]
+) -> list[Block]:
+    """What varies in the content slots.
+
+    The page's own markup judges the slots that are no field, and links, which may be a menu in any
+    slot. It judges all of a page that fills no content slot, since that has another layout.
+    """
+    is_content = {field["slot"]: field["content"] for field in fields}
+
+    def verdict(block: Block) -> bool | None:
+        known = is_content.get(slots[block.element.place])
+        return None if known and block.linked else known
+
+    varying = _varying(blocks, slots, template)
+    verdicts = [verdict(block) for block in varying]
+    if any(verdicts) and None not in verdicts:
+        return list(compress(varying, verdicts))
+    unmarked = _varying(_unmarked(blocks), slots, template)
+    if not any(verdicts):
+        return _article(unmarked)
+    own = set(_article([block for block in unmarked if verdict(block) is not False]))
+    return [block for block, known in zip(varying, verdicts) if known or block in own]
 
 
 def _unmarked(blocks: Sequence[Block]) -> list[Block]:
@@ -187,6 +257,8 @@ def _varying(
     blocks: Sequence[Block], slots: dict[str, str], template: Sequence[dict]
 ) -> list[Block]:
     """Without the template. A constant that is not sure stays if it stands amid the content."""
+    if not template:
+        return list(blocks)
     sure = {(entry["slot"], entry["digest"]): entry["sure"] for entry in template}
     keys = [(slots[block.element.place], _digest(block)) for block in blocks]
     varying_slots = {slot for slot, digest in keys if (slot, digest) not in sure}

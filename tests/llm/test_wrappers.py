@@ -7,6 +7,8 @@ import random
 import re
 from itertools import combinations
 
+from pyspark.sql import functions as F
+
 from coverline.llm import dom, queries
 from coverline.llm.wrappers import extract_main_text, induce_wrappers
 from coverline.runtime import small_frame
@@ -79,6 +81,47 @@ def test_copies_of_an_article_are_not_taken_for_the_template(spark):
     assert (found[2], found[22]) == ("\n\n".join(article(1)), "\n\n".join(article(10)))
 
 
+def unnamed_page(paragraphs, comments, beside="", more=""):
+    """A page on which no tag, name or headline tells the article from what surrounds it."""
+    body = "".join(f"<p>{text}</p>" for text in paragraphs)
+    replies = "".join(f"<div><p>{text}</p></div>" for text in comments)
+    return "//plain.example", f"{beside}<div>{body}{more}</div><div>{replies}</div>"
+
+
+def test_the_host_outvotes_a_page_whose_comments_outweigh_its_article(spark):
+    articles = [article(seed)[1:] for seed in range(30)]
+    rows = [unnamed_page(own, [prose(-seed, 8)]) for seed, own in enumerate(articles)]
+    rows += [
+        unnamed_page(["A brief note."], [prose(n, 90) for n in (71, 72)]),
+        unnamed_page(articles[0][:1], ["Fine."], more="<ul><li>a rare<li>list</ul>"),
+        unnamed_page(articles[1][:1], ["Good."], more="<p class='wide ad'>Buy it."),
+        ("//plain.example", "<section><h2>Another layout</h2><pre>keeps its text</pre></section>"),
+    ]
+    articles += [["A brief note."], [articles[0][0], "a rare", "list"], articles[1][:1]]
+    articles += [["Another layout", "keeps its text"]]
+    crawl = pages(spark, [(no, *row) for no, row in enumerate([*rows, (None, rows[30][1])])])
+    *found, without_host = texts(extract_main_text(crawl))
+    assert found == ["\n\n".join(blocks) for blocks in articles]
+    assert "A brief note." not in without_host
+
+
+def test_votes_for_a_long_constant_notice_do_not_count(spark):
+    articles = [[prose(seed, 20)] for seed in range(12)]
+    beside = [f"<section><p>{NOTICE}<p>Visit {seed}</section>" for seed in range(12)]
+    rows = [(no, *unnamed_page(own, [], beside[no])) for no, own in enumerate(articles)]
+    wrappers = induce_wrappers(pages(spark, rows))
+    assert [(len(row.template), row.fields) for row in wrappers.collect()] == [(1, [])]
+    assert texts(extract_main_text(pages(spark, rows), wrappers)) == [own for (own,) in articles]
+
+
+def test_the_wrappers_decide_what_is_taken_from_the_sample(spark, data_root):
+    crawl = spark.read.parquet(str(data_root / "sf0.1" / "pages.parquet"))
+    inverted = F.expr("transform(fields, f -> struct(f.slot, NOT f.content AS content))")
+    wrappers = induce_wrappers(crawl).withColumn("fields", inverted)
+    with_footer = ["©" in text for text in texts(extract_main_text(crawl, wrappers))]
+    assert sum(with_footer) > 0.95 * len(with_footer)
+
+
 def test_odd_markup_has_a_defined_text(spark):
     cases = {
         None: "",
