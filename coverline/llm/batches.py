@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import ctypes
 import re
+import sys
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
@@ -11,7 +13,7 @@ from itertools import chain, pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType, StructType
@@ -23,6 +25,7 @@ PART_BYTES = 2**18
 ROW_BYTES = 256
 RECORDS_PER_CHUNK = 256
 REMEMBERED_RECORDS = 1024
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 # The increment and the two multipliers of the SplitMix64 generator.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -34,6 +37,22 @@ _LINES, _WORDS = re.compile(rb"(?s).*\n"), re.compile(rb"(?s).*\s")
 _REST_OF_WORD = re.compile(rb"\S*")
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Unless the session has chosen otherwise, send Python about a chunk of rows at a time.
+
+    A batch is held several times over outside the executor's heap, and by default is 64 MB.
+    """
+    if BATCH_BYTES_SETTING not in spark.conf.getAll:
+        spark.conf.set(BATCH_BYTES_SETTING, CHUNK_BYTES)
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system, or a reused worker keeps the most that it ever held."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(c_library := ctypes.CDLL(None), "malloc_trim"):
+        c_library.malloc_trim(0)
+
+
 def per_text(
     text: Column,
     compute: Callable[[pa.StringArray], Mapping[str, Sequence]],
@@ -53,6 +72,7 @@ def per_text(
                 values = compute(chunk)
                 arrays = [pa.array(values[field.name], field.type) for field in fields]
                 yield pa.StructArray.from_arrays(arrays, fields=fields)
+        release_memory()
 
     return F.arrow_udf(computed, struct)(text)
 

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coverline.llm.batches import Texts, parts_of, per_text
+from coverline.llm.batches import Texts, parts_of, per_text, release_memory
 from coverline.llm.columns import named, unwrapped, wrapped
 
 if TYPE_CHECKING:
@@ -79,6 +79,7 @@ def piece_cutter(
             from tokenizers import Tokenizer
 
             state["encoder"] = Encoder(Tokenizer.from_str(state["definition"]), id_bytes=id_bytes)
+            release_memory()
         return state["encoder"].pieces(chunk, end_id, max_tokens)
 
     return cut
