@@ -211,11 +211,14 @@ def score_new_games(
     publish = partial(refresh, Inputs(spark, input_dir), store, settings)
     load = partial(_saved_or_first_model, input_dir, store, settings)
     version, model = run_together(spark, [publish, load])
-    form = features.with_form(store.version(version).read(warehouse.GOLD_TABLE), settings)
-    games = features.matchups(form, settings).where(F.col("season") == settings.current_season)
+    used = model.classifier.scaling.features if model else []
+    graded = store.version(version).read(warehouse.GOLD_TABLE)
+    form = features.form_for(graded, [*used, "event_start", "team_spread"], settings)
+    # A game's season is that of its home row, whatever the visitor's row says.
+    current = materialize(form.where(f"season = {settings.current_season} OR is_home = 0"))
+    games = features.matchups(current, settings)
     if model is not None:
-        complete = games.dropna(subset=model.classifier.scaling.features)
-        scored = complete.withColumn("preds", model.probability())
+        scored = games.dropna(subset=used).withColumn("preds", model.probability())
     else:
         scored = _without_rows(games, "preds")
     scores = scored.withColumn("model_version", F.lit(settings.model_version)).selectExpr(
