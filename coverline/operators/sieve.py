@@ -20,6 +20,15 @@ def sieved(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame
     This is a Bloom filter kept as a table. It is broadcast, and has at most ``FILTER_WORDS`` rows
     however many keys are wanted. The keys must have the same types on both sides.
     """
+    return _sieve_join(rows, wanted, keys, "left_semi")
+
+
+def sieved_out(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Exactly the rows that ``sieved`` drops, so none whose ``keys`` occur in ``wanted``."""
+    return _sieve_join(rows, wanted, keys, "left_anti")
+
+
+def _sieve_join(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     digest = F.xxhash64(*keys)
     word = F.pmod(digest, F.lit(FILTER_WORDS))
     bits = F.lit(0)
@@ -28,7 +37,7 @@ def sieved(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame
         bits = bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), place))
     words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
     passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
-    return rows.join(F.broadcast(words), passes, "left_semi")
+    return rows.join(F.broadcast(words), passes, how)
 
 
 def in_range_of(wanted: DataFrame, keys: Sequence[str]) -> Column:

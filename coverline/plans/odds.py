@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -106,13 +108,14 @@ def replacement_quotes(answered: DataFrame, stored: DataFrame) -> Screened:
         "IF(reject_reason IS NOT NULL, response_id, NULL) AS rejected_id",
     )
     preference = ["succeeded", "fetched_at", "response_id"]
-    best = materialize(latest_per_key(ranked, [*REQUEST, "rejected_id"], preference))
+    chosen = latest_per_key(ranked, [*REQUEST, "rejected_id"], preference)
+    best = materialize(chosen.sortWithinPartitions("sport"))
     failed = best.where("NOT succeeded")
-    if failed.isEmpty():
-        return quotes(best)
-    protected = sieved(stored.where("error_code IS NULL").select(*REQUEST), failed, REQUEST)
-    displacing = failed.join(protected.distinct(), list(REQUEST), "left_anti")
-    return quotes(best.where("succeeded IS NOT FALSE").unionByName(displacing))
+    if not failed.isEmpty():
+        protected = sieved(stored.where("error_code IS NULL").select(*REQUEST), failed, REQUEST)
+        displacing = failed.join(protected.distinct(), list(REQUEST), "left_anti")
+        best = best.where("succeeded IS NOT FALSE").unionByName(displacing)
+    return replace(quotes(best), presorted=True)
 
 
 def request_counts(odds: DataFrame, *carried: str) -> DataFrame:

@@ -17,6 +17,8 @@ from coverline.sources.tables import Delivery, ParquetFolder
 
 # The usual size of a Parquet row group, which no more than one task can read.
 SPLIT_BYTES = 128 * 2**20
+# Parsed and flattened, landed files take some thirty times their size in memory.
+LANDED_BYTES_PER_TASK = 8 * 2**20
 
 
 @dataclass(frozen=True)
@@ -40,12 +42,14 @@ class Inputs:
         """Pages or responses, ready to be parsed on every core.
 
         Markup compresses so well that a delivery in a few files would keep only a few tasks
-        busy. A delivery with a split or more per core is read where it lies, without a shuffle.
+        busy, each with a large share to hold. A delivery with a split or more per core is read
+        where it lies, without a shuffle.
         """
         rows = self.read(name)
         cores = self.spark.sparkContext.defaultParallelism
         size = Folder(self.spark, self._path(name)).size()
-        return rows.repartition(cores, rows.columns[0]) if size < cores * SPLIT_BYTES else rows
+        tasks = cores * (size // (cores * LANDED_BYTES_PER_TASK) + 1)
+        return rows.repartition(tasks, rows.columns[0]) if size < cores * SPLIT_BYTES else rows
 
     def location(self, name: str) -> ParquetFolder:
         """Where a Parquet table lies, for those that use its files in place."""

@@ -28,13 +28,15 @@ class Screened:
     """Usable and unusable rows side by side, so that one pass yields both.
 
     ``reason`` names the column that is null in usable rows. The quarantine keeps it, together
-    with the ``evidence`` columns.
+    with the ``evidence`` columns. ``presorted`` says that the rows come from stored files that are
+    each sorted by sport, so that a second pass is cheap and a sort is needless.
     """
 
     rows: DataFrame
     columns: Sequence[str]
     evidence: Sequence[str]
     reason: str = "reject_reason"
+    presorted: bool = False
 
     def where(self, condition: Column) -> Screened:
         """Only the rows, usable or not, that meet ``condition``."""
@@ -129,7 +131,13 @@ class Store:
         return accepted
 
     def stage_apart(self, name: str, screened: Screened) -> list[ParquetFolder]:
-        """Write accepted and rejected rows in one job, to a folder each."""
+        """Write accepted and rejected rows to a folder each.
+
+        That is one job, whose tasks sort all their rows. Presorted rows stream through two instead.
+        """
+        if screened.presorted:
+            sides = (screened.accepted(), screened.rejected())
+            return run_together(self.spark, [partial(self.table(name).stage, s) for s in sides])
         path = self.table(name).new_path()
         columns = dict.fromkeys([*screened.columns, *screened.evidence, screened.reason])
         rejected = F.col(screened.reason).isNotNull().alias("rejected")

@@ -13,7 +13,7 @@ import re
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field, replace
-from functools import reduce
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from coverline.operators.hot_keys import splittable_join
+from coverline.operators.sieve import sieved, sieved_out
 from coverline.sources.files import Folder
 
 log = logging.getLogger(__name__)
@@ -187,14 +188,19 @@ class Table:
         return ParquetFolder(path, StructType.fromJson(marker.schema)).read(self.spark)
 
     def with_origin(self, delivery: Delivery) -> DataFrame:
-        """The table as an upsert left it, with ``origin``: kept, replaced or inserted."""
+        """The table as an upsert left it, with ``origin``: kept, replaced or inserted.
+
+        The stored rows that no upsert has touched are neither shuffled nor sorted.
+        """
         marker = self._marker_after(delivery)
         keys = marker.parts[-1].keys
         if not keys:
             raise ValueError(f"Delivery {delivery.source} was not merged into {self.path} by key")
-        kept = self._rows(marker).where(f"_revision < {marker.revision}").drop("_revision")
-        known = self.read(marker.revision - 1).select(*keys, F.lit("replaced").alias("origin"))
-        delivered = splittable_join(self.delivered(delivery), known.distinct(), keys, "left")
+        rows, brought = self._rows(marker, bypass=True), self.delivered(delivery)
+        kept = rows.where(f"_revision < {marker.revision}").drop("_revision")
+        earlier = self.read(marker.revision - 1, thinned=partial(sieved, wanted=brought, keys=keys))
+        known = earlier.select(*keys, F.lit("replaced").alias("origin"))
+        delivered = splittable_join(brought, known.distinct(), keys, "left")
         return delivered.fillna("inserted", "origin").union(kept.select("*", F.lit("kept")))
 
     def new_path(self) -> str:
@@ -266,9 +272,16 @@ class Table:
         return self._marker(self._marker().deliveries[delivery.source]["revision"])
 
     def _rows(
-        self, marker: _Marker, keys_where: Column | None = None, thinned: Callable | None = None
+        self,
+        marker: _Marker,
+        keys_where: Column | None = None,
+        thinned: Callable | None = None,
+        bypass: bool = False,
     ) -> DataFrame:
-        """The rows of all parts that no later part supersedes, with the ``_revision`` of each."""
+        """The rows of all parts that no later part supersedes, with the ``_revision`` of each.
+
+        With ``bypass``, a second scan takes the rows that no upsert can have touched past the join.
+        """
         wanted = F.lit(True) if keys_where is None else keys_where
         rows = self._unmerged(marker).where(wanted)
         rows = thinned(rows) if thinned else rows
@@ -276,7 +289,9 @@ class Table:
         for keys in sorted({tuple(part.keys) for part in merges}):
             merged = self._scan(marker, [part for part in merges if tuple(part.keys) == keys])
             newest = merged.where(wanted).groupBy(*keys).agg(F.max("_revision").alias("_newest"))
-            rows = splittable_join(rows, newest, keys, "left_anti", also="_revision < _newest")
+            doubtful = sieved(rows, newest, keys) if bypass else rows
+            live = splittable_join(doubtful, newest, keys, "left_anti", also="_revision < _newest")
+            rows = live.union(sieved_out(rows, newest, keys)) if bypass else live
         return rows.drop("_deleted")
 
     def _unmerged(self, marker: _Marker) -> DataFrame:

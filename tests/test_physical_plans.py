@@ -9,7 +9,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from coverline import warehouse
-from coverline.jobs import forecasts, market, quality, silver
+from coverline.jobs import forecasts, market, quality, silver, upkeep
 from coverline.operators.hot_keys import splittable_join, with_key_summary
 from coverline.operators.sequences import in_blocks
 from coverline.plans import games, odds, scores
@@ -17,7 +17,7 @@ from coverline.plans.history import History
 from coverline.refresh import refresh
 from coverline.sources.inputs import Inputs
 from coverline.sources.store import Store
-from tests.support import write_inputs
+from tests.support import assert_matches_sql, write_inputs
 from tests.test_warehouse import assert_equals_a_rebuild, sample_tables
 
 AS_IF_LARGE = {
@@ -193,6 +193,24 @@ def test_the_range_of_a_later_delivery_reaches_the_stored_files(later_delivery,
     assert re.search(rf"{history_folder(store, name)}.*GreaterThanOrEqual\({column},", plans)
 
 
+def test_merging_odds_sorts_neither_the_history_nor_the_flat_quotes(inputs, tmp_path, monkeypatch):
+    store, plans = Store(inputs.spark, str(tmp_path)), []
+
+    def recorded(writer, path, write=DataFrameWriter.parquet, **options):
+        plans.append(writer._df._jdf.queryExecution().simpleString())
+        write(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
+    merged = upkeep.upsert_odds(inputs.spark, inputs.folder, store.root)
+    flattened = [steps for plan in plans for steps in ancestors(plan, "Generate inline(")]
+    assert flattened and not any("Sort" in steps for steps in flattened)
+    report = merged._jdf.queryExecution().simpleString()
+    above = ancestors(report, history_folder(store, "bronze_odds"))
+    nearest = {re.search("BroadcastHashJoin|Exchange", steps)[0] for steps in above}
+    assert nearest == {"BroadcastHashJoin"}
+    assert_matches_sql(merged, "upsert_odds", inputs.folder)
+
+
 def test_market_forecasts_read_the_odds_once(inputs, executed_plan):
     plan = executed_plan(forecasts.market_forecasts(inputs.spark, inputs.folder))
     assert len(scans(plan, "odds_quotes")) == 1
