@@ -27,7 +27,7 @@ from coverline.plans import features, settlement, snapshots, upcoming
 from coverline.plans.features import COVER_LABEL, OVER_LABEL
 from coverline.plans.history import History
 from coverline.plans.odds import EVENT
-from coverline.refresh import refresh
+from coverline.refresh import refresh, refresh_beside
 from coverline.runtime import materialize, run_together, small_frame
 from coverline.settings import DEFAULTS, Settings
 from coverline.sources.inputs import Inputs
@@ -208,9 +208,8 @@ def score_new_games(
     Only a store that lacks the model has it fitted first, on the stored history alone.
     """
     store = Store(spark, store_dir)
-    publish = partial(refresh, Inputs(spark, input_dir), store, settings)
-    load = partial(_saved_or_first_model, input_dir, store, settings)
-    version, model = run_together(spark, [publish, load])
+    load = partial(_saved_or_first_model, store)
+    version, model = refresh_beside(load, Inputs(spark, input_dir), store, settings)
     used = model.classifier.scaling.features if model else []
     graded = store.version(version).read(warehouse.GOLD_TABLE)
     form = features.form_for(graded, [*used, "event_start", "team_spread"], settings)
@@ -247,7 +246,7 @@ def score_upcoming_games(
     store, history = Store(spark, store_dir), History(Inputs(spark, input_dir), settings)
     now = utc_timestamp(as_of)
     if model_version is None:
-        load = partial(_saved_or_first_model, input_dir, store, settings)
+        load = partial(_saved_or_first_model, store, history)
     else:
         settings = replace(settings, model_version=ModelRegistry(store).name_of(model_version))
         load = partial(ModelRegistry(store).load, model_version)
@@ -312,12 +311,11 @@ def promote_cover_model(
     old_version = registry.name_of(model_version or settings.model_version)
     if old_version == new_model_version:
         raise ValueError(f"The new model needs a version other than {old_version}")
+    inputs, load = Inputs(spark, input_dir), partial(_saved_or_first_model, store)
     if model_version is None:
-        load = partial(_saved_or_first_model, input_dir, store, settings)
+        data_version, old = refresh_beside(load, inputs, store, settings)
     else:
-        load = partial(registry.load, model_version)
-    publish = partial(refresh, Inputs(spark, input_dir), store, settings)
-    data_version, old = run_together(spark, [publish, load])
+        data_version, old = refresh(inputs, store, settings), registry.load(model_version)
 
     season = holdout_season or settings.current_season
     settings = replace(settings, model_version=new_model_version, holdout_season=season)
@@ -373,19 +371,19 @@ def walk_forward_backtest(
 def _cover_examples(
     spark: SparkSession, input_dir: str, settings: Settings, carry: Sequence[str] = ()
 ) -> _Examples:
-    names = features.cover_features(settings)
-    rows = History(Inputs(spark, input_dir), settings).examples(names, COVER_LABEL, carry)
-    return _Examples(materialize(rows), names, COVER_LABEL)
+    return _examples_of(History(Inputs(spark, input_dir), settings), carry)
 
 
-def _saved_or_first_model(
-    input_dir: str, store: Store, settings: Settings
-) -> cover.CoverModel | None:
-    models = ModelRegistry(store)
+def _examples_of(history: History, carry: Sequence[str] = ()) -> _Examples:
+    names = features.cover_features(history.settings)
+    return _Examples(materialize(history.examples(names, COVER_LABEL, carry)), names, COVER_LABEL)
+
+
+def _saved_or_first_model(store: Store, history: History) -> cover.CoverModel | None:
+    models, settings = ModelRegistry(store), history.settings
     if saved := models.load(settings.model_version):
         return saved
-    examples = _cover_examples(store.spark, input_dir, settings)
-    _fit_and_save(examples.training_data(), store, settings)
+    _fit_and_save(_examples_of(history).training_data(), store, settings)
     return models.load(settings.model_version)
 
 

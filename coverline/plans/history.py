@@ -53,7 +53,9 @@ class History:
 
     @cached_property
     def event_odds(self) -> DataFrame:
-        """The wide odds row of each event."""
+        """The wide odds row of each event, unless ``instead`` already holds them."""
+        if "event_odds" in self._tables:
+            return self._tables["event_odds"]
         return wide_odds.event_odds(self["odds_quotes"], self.settings)
 
     @cached_property

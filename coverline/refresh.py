@@ -6,6 +6,8 @@ import hashlib
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import partial, reduce
+from queue import SimpleQueue
+from typing import TypeVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,9 +23,11 @@ from coverline.runtime import materialize, run_together
 from coverline.settings import DEFAULTS, Settings
 from coverline.sources.inputs import Inputs
 from coverline.sources.store import Store
-from coverline.sources.tables import Delivery
+from coverline.sources.tables import Delivery, Table
 from coverline.warehouse import BRONZE_TABLES, GOLD_TABLE, SILVER_TABLES
 
+T = TypeVar("T")
+
 LANDED_TABLES = ("score_pages", "extra_probes", "event_responses", "odds_responses")
 # Kept by hand and delivered whole. A version holds a copy, so that the next can see what changed.
 MATCHING_TABLES = ("team_crosswalk", "event_overrides")
@@ -35,7 +39,12 @@ PUBLISHED, REFRESHED, RESTORED = "published", "refreshed", "restored"
 _PROBE = ("sport", "query_date")
 
 
-def refresh(inputs: Inputs, store: Store, settings: Settings = DEFAULTS) -> str:
+def refresh(
+    inputs: Inputs,
+    store: Store,
+    settings: Settings = DEFAULTS,
+    write_history_odds: Callable[[Table], None] | None = None,
+) -> str:
     """Merge a delivery into the bronze tables and publish silver and gold; returns the version.
 
     A version is named after its delivery and its parent, the latest version before it. Delivering
@@ -46,6 +55,9 @@ def refresh(inputs: Inputs, store: Store, settings: Settings = DEFAULTS) -> str:
     The parent is carried forward, and only the events that have changed since are matched, graded
     and written. Everything is built if no refresh made the parent, if it had other rules, or if
     anything but merges has been done to a bronze table since.
+
+    A caller that needs the wide odds of the history too can share them: ``write_history_odds`` then
+    puts them into the table that it is given. It is called only if the store has no bronze odds.
     """
     fingerprints, rules = inputs.fingerprints(*DELIVERED_TABLES), settings.data_rules()
 
@@ -77,9 +89,12 @@ def refresh(inputs: Inputs, store: Store, settings: Settings = DEFAULTS) -> str:
         # The delivered requests are patched into the wide odds, so both are made side by side.
         quotes, wide = store.table("bronze_odds"), draft.table("silver_event_odds")
         revision = max(quotes.revision, 1)
-        before = quotes.read() if quotes.exists() else inputs.read("odds_quotes")
-        unmerged = wide_odds.event_odds(before, settings)
-        run_together(store.spark, [merge_odds, partial(wide.replace, unmerged)])
+        if write_history_odds and not quotes.exists():
+            write_unmerged = partial(write_history_odds, wide)
+        else:
+            before = quotes.read() if quotes.exists() else inputs.read("odds_quotes")
+            write_unmerged = partial(wide.replace, wide_odds.event_odds(before, settings))
+        run_together(store.spark, [merge_odds, write_unmerged])
         merged = quotes.read_since(revision)
         wide.upsert(wide_odds.with_requests_replaced(wide.read(), merged, settings), EVENT)
 
@@ -98,6 +113,29 @@ def refresh(inputs: Inputs, store: Store, settings: Settings = DEFAULTS) -> str:
     return _publish_after(parent, delivered, build, store, settings)
 
 
+def refresh_beside(
+    work: Callable[[History], T], inputs: Inputs, store: Store, settings: Settings = DEFAULTS
+) -> tuple[str, T]:
+    """Refresh, and meanwhile do ``work`` on the history in ``inputs``; returns both results.
+
+    A first refresh widens the odds of that history, and ``work`` then reads them as written.
+    """
+    histories: SimpleQueue[History] = SimpleQueue()
+
+    def write_odds(table: Table) -> None:
+        table.replace(History(inputs, settings).event_odds)
+        histories.put(History(inputs, settings, {"event_odds": table.read()}))
+
+    def publish() -> str:
+        try:
+            return refresh(inputs, store, settings, write_odds)
+        finally:
+            histories.put(History(inputs, settings))
+
+    version, result = run_together(store.spark, [publish, lambda: work(histories.get())])
+    return version, result
+
+
 def restore(store: Store, version: str, settings: Settings = DEFAULTS) -> str:
     """Make an earlier version's data the latest again, as a new version; returns its name.
 

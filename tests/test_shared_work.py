@@ -52,3 +52,19 @@ def test_both_sides_of_a_new_game_share_one_pass_over_the_form(store, tmp_path,
     assert rows_of(scores, "event_id", "spread", "preds") == [("e3", -2.5, 0.5), ("e4", -2.5, 0.5)]
     (form,) = [plan for plan in plans if "lag(metrics" in plan]
     assert form.count("FileScan") == 2 and "Join" not in form
+
+
+def widenings_of_the_history(plans):
+    """How many plans average quotes other than those of a delivery."""
+    return sum("partial_avg" in plan and "renewed_0" not in plan for plan in plans)
+
+
+@pytest.mark.parametrize("job", [modelling.promote_cover_model, modelling.score_new_games])
+def test_the_first_model_learns_from_the_odds_that_the_refresh_widened(store, tmp_path, plans, job):
+    job(store.spark, league(tmp_path / "inputs"), store.root)
+    assert widenings_of_the_history(plans) == 1
+
+
+def test_a_failed_refresh_does_not_leave_the_fit_waiting(store, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        modelling.promote_cover_model(store.spark, str(tmp_path / "absent"), store.root)
