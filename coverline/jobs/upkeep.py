@@ -16,6 +16,7 @@ from coverline.refresh import PUBLISHED, before_last_refresh, refresh, restore
 from coverline.settings import DEFAULTS, LATEST, Settings
 from coverline.sources.inputs import Inputs
 from coverline.sources.store import Store
+from coverline.sources.tables import Table
 
 SEASON_TOTALS_SQL = """
     SELECT
@@ -133,10 +134,15 @@ def query_pinned_version(
     """
     inputs, store = Inputs(spark, input_dir), Store(spark, store_dir)
     pinned = version or settings.data_version
-    if version is None:
-        store.publish(pinned, partial(warehouse.build_silver, History(inputs, settings)))
-    warehouse.exact_version(store, pinned, settings)
-    refresh(inputs, store, settings)
+    build = partial(warehouse.build_silver, History(inputs, settings))
+    was_built = version is None and store.publish(pinned, build)
+    tables = warehouse.exact_version(store, pinned, settings)
+
+    def share_odds(table: Table) -> None:
+        table.start_as(tables.table("silver_event_odds"))
+
+    # A version from an earlier run may stand for another history, or for other rules.
+    refresh(inputs, store, settings, share_odds if was_built else None)
 
     def answer(requested: str) -> DataFrame:
         rows = warehouse.run_query(store, query, settings, requested)

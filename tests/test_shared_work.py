@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from coverline import Settings
-from coverline.jobs import modelling
+from coverline.jobs import modelling, upkeep
 from coverline.models import cover
 from coverline.models.linear import LinearModel, Scaling
 from coverline.models.registry import ModelRegistry
@@ -68,3 +68,15 @@ def test_the_first_model_learns_from_the_odds_that_the_refresh_widened(store, tm
 def test_a_failed_refresh_does_not_leave_the_fit_waiting(store, tmp_path):
     with pytest.raises(FileNotFoundError):
         modelling.promote_cover_model(store.spark, str(tmp_path / "absent"), store.root)
+
+
+def test_a_refresh_starts_from_the_odds_of_the_version_just_pinned(store, tmp_path, plans):
+    answers = upkeep.query_pinned_version(store.spark, league(tmp_path / "inputs"), store.root)
+    assert rows_of(answers, "requested", "home_covers") == [("latest", 5), ("v1", 5)]
+    assert widenings_of_the_history(plans) == 1
+
+
+def test_a_version_pinned_from_another_history_lends_no_odds(store, tmp_path):
+    upkeep.publish_silver(store.spark, league(tmp_path / "earlier", point=-7.0), store.root)
+    answers = upkeep.query_pinned_version(store.spark, league(tmp_path / "inputs"), store.root)
+    assert rows_of(answers, "requested", "home_covers") == [("latest", 5), ("v1", 0)]
