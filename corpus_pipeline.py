@@ -75,9 +75,10 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack the token ids, of two bytes each, into sequences that keep the order of the documents.
+    """Pack the token ids, of two bytes each, by one best-fit plan over all the documents.
 
-    A document taken twice is packed twice, and a null or empty text is the end token alone.
+    Sequences keep the order of the documents that they begin with. A document taken twice is
+    packed twice, and a null or empty text is the end token alone.
     """
     bound_batches(spark)
     tokenizer = queries.tokenizer_file()

@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 from bisect import bisect_left, insort
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coverline.llm.columns import named, row_hash, unwrapped, wrapped
@@ -57,13 +57,22 @@ def plan_slots(histogram: Mapping[int, int], capacity: int) -> list[Slots]:
     return plan
 
 
-def pack(pieces: DataFrame, capacity: int, length: str = "length", seed: int = 0) -> DataFrame:
+def pack(
+    pieces: DataFrame,
+    capacity: int,
+    length: str = "length",
+    seed: int = 0,
+    slots: str | None = None,
+) -> DataFrame:
     """Add ``sequence_id`` and ``offset``, both from 0 and without gaps. No piece is cut.
 
     Only the histogram, at most ``capacity`` counts, is collected, and only the plan is broadcast.
     Pieces of one length take its slots in a shuffled order that every run repeats; repeated rows
     take one each. A piece whose length is null, below 1 or above ``capacity`` gets nulls, and an
     empty table stays empty.
+
+    ``slots`` names a further column, the ``first_rank`` of the ``Slots`` that a piece took. The
+    pieces of one length that share it are consecutive by ``row_hash(pieces, seed)``.
     """
     size = named(length).cast("bigint")
     packable = F.when(size.between(1, capacity), size).otherwise(0)
@@ -78,19 +87,25 @@ def pack(pieces: DataFrame, capacity: int, length: str = "length", seed: int = 0
         ranked.join(F.broadcast(plan.alias("slots")), in_slots, "left"),
         sequence_id=F.expr("first_sequence + (before - first_rank) div per_sequence"),
         offset=F.expr("first_offset + (before - first_rank) % per_sequence * piece.length"),
+        **({slots: F.col("first_rank")} if slots else {}),
     )
 
 
-def assemble_sequences(packed: DataFrame) -> DataFrame:
+def assemble_sequences(
+    packed: DataFrame, within: Sequence[str] = (), **measures: Column
+) -> DataFrame:
     """A row per sequence: ``sequence_id``, its ``ids`` end to end, and the pieces' ``offsets``.
 
     The offsets tell a trainer where attention must stop. Pieces without a place are left out.
+    Pieces that are already partitioned by ``within``, columns on which those of a sequence agree,
+    are not shuffled again. ``measures`` are further aggregates over a sequence's pieces.
     """
     return (
         packed.where(F.col("sequence_id").isNotNull())
-        .groupBy("sequence_id")
+        .groupBy(*within, "sequence_id")
         .agg(
             F.expr("listagg(ids) WITHIN GROUP (ORDER BY offset)").alias("ids"),
             F.sort_array(F.collect_list("offset")).alias("offsets"),
+            *[measure.alias(name) for name, measure in measures.items()],
         )
     )

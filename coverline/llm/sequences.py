@@ -1,9 +1,8 @@
 """Training sequences that keep the order of a stream of documents, such as a mix of sources.
 
-Packing the whole corpus at once joins pieces from anywhere in the stream. Here, each window of
-consecutive pieces is planned on its own histogram of lengths, and its pieces take the planned
-slots by their rank within their length. That wastes about half a sequence per window, and in
-return the order survives and no id is ever shuffled.
+The whole stream is packed by one best-fit plan, and each sequence then stands where its first
+piece stood in the stream. Only lengths take part in the planning. The texts are encoded a second
+time once the places are known, so that the ids are never stored and are shuffled only once.
 """
 
 from __future__ import annotations
@@ -17,17 +16,21 @@ from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from coverline.llm.batches import RECORDS_PER_CHUNK, chunks, release_memory
-from coverline.llm.columns import named, or_empty
-from coverline.llm.packing import plan_slots
-from coverline.llm.tokens import TEXT_BYTES_AT_ONCE, piece_cutter
+from coverline.llm.columns import named, or_empty, row_hash
+from coverline.llm.packing import assemble_sequences, pack, plan_slots
+from coverline.llm.spreading import with_positions
+from coverline.llm.tokens import TEXT_BYTES_AT_ONCE, piece_cutter, token_pieces
+from coverline.runtime import materialize
 
-PIECES_PER_WINDOW = 4096
+# So many consecutive sequences of the plan are put together in the same task.
+SEQUENCES_PER_BUNDLE = 512
+_SEED = 0
 
 _SEQUENCE = """stretch bigint, length bigint, ids binary, doc_ids array<bigint>,
     starts array<bigint>, offsets array<bigint>"""
@@ -47,22 +50,107 @@ def pack_in_order(
     end_id: int,
     capacity: int,
     id_bytes: int = 4,
-    window: int = PIECES_PER_WINDOW,
+    window: int | None = None,
     doc_id: str = "doc_id",
     text: str = "text",
 ) -> DataFrame:
     """A row per sequence of at most ``capacity`` ids, to be read by ``stretch, sequence_id``.
 
-    The stream is ``docs`` as they lie: file by file if Spark wrote them, else partition by
-    partition. Windows of ``window`` pieces follow each other, and within one the sequences go by
-    their longest piece. ``ids`` holds ``length`` little-endian numbers of ``id_bytes``. For each
-    piece in it, ``doc_ids`` names its document, ``starts`` counts that document's ids before it,
-    and ``offsets`` says where it begins, and so where attention must stop.
+    All pieces are placed together by ``pack``, so the number of sequences does not depend on how
+    the documents are split. The stream is ``docs`` as they lie: file by file if Spark wrote them,
+    else partition by partition. Sequences follow it by their first piece, which is their longest;
+    the pieces that fill them up are drawn from the whole stream. ``ids`` holds ``length``
+    little-endian numbers of ``id_bytes``. For each piece in it, ``doc_ids`` names its document,
+    ``starts`` counts that document's ids before it, and ``offsets`` says where it begins, and so
+    where attention must stop.
+
+    Where no piece may stray, as in a curriculum, ``window`` has every so many consecutive pieces
+    packed by themselves. That wastes about half a sequence per window.
 
     Documents are cut as by ``token_pieces``: whole, and a null or empty text is the end id alone.
-    Repeated rows are each packed, a null id stays null, and pieces of equal length keep their
-    order. Other columns are ignored, and an empty table gives no sequences.
+    Repeated rows are each packed, and a null id stays null. Other columns are ignored, and an empty
+    table gives no sequences.
     """
+    columns = named(doc_id).cast("bigint").alias("doc_id"), or_empty(named(text)).alias("text")
+    if window is not None:
+        rows = docs.select(_stretch(docs).alias("stretch"), *columns)
+        return _pack_windows(rows, tokenizer_file, end_id, capacity, id_bytes, window)
+    rows = _located(docs, columns)
+    pieces = token_pieces(rows, tokenizer_file, end_id, capacity, id_bytes=id_bytes)
+    outline = pieces.select("stretch", "row_no", "doc_id", "start", "length", "text_hash")
+    places = materialize(pack(outline, capacity, seed=_SEED, slots="slots"))
+    sequences = assemble_sequences(
+        _with_ids(_with_turns(places), pieces, outline),
+        ["bundle"],
+        stretch=F.min_by("stretch", "offset"),
+        turn=F.max("turn"),
+        length=F.sum("length"),
+        held=F.sort_array(F.collect_list(F.struct("offset", "doc_id", "start"))),
+    )
+    return sequences.selectExpr(
+        "stretch", "turn AS sequence_id", "length", "ids",
+        "held.doc_id AS doc_ids", "held.start AS starts", "offsets",
+    )
+
+
+def _located(docs: DataFrame, columns: Sequence[Column]) -> DataFrame:
+    """``columns`` beside a ``stretch`` and ``row_no`` that every reading finds alike."""
+
+    def in_files(rows: DataFrame, *kept: Column | str) -> DataFrame:
+        file = rows.metadataColumn("_metadata")
+        return rows.select(_part(file).alias("stretch"), file["row_index"].alias("row_no"), *kept)
+
+    try:
+        located = in_files(docs, *columns)
+    except AnalysisException:
+        located = in_files(materialize(docs.select(*columns)), "*")
+    return located.withColumn("text_hash", F.xxhash64("text"))
+
+
+def _with_turns(places: DataFrame) -> DataFrame:
+    """Give the first piece of each sequence its ``turn`` among these in the stream, from 0."""
+    firsts = places.where("offset = 0")
+    numbered = with_positions(firsts, "offset", ["stretch", "row_no", "start", "sequence_id"])
+    turns = numbered.select(*places.columns, F.col("position").alias("turn"))
+    return turns.unionByName(places.where("offset > 0"), allowMissingColumns=True)
+
+
+def _with_ids(places: DataFrame, pieces: DataFrame, outline: DataFrame) -> DataFrame:
+    """The places of the packed ``outline`` with their pieces' ``ids``, partitioned by ``bundle``.
+
+    A join would shuffle the ids to their places, and from there to their sequences. But the pieces
+    that take one bundle's share of some slots are a range of hashes. These ranges are broadcast,
+    as many as the plan has slots and a few more per bundle, and send the ids straight there.
+    """
+    draw = row_hash(outline, _SEED)
+    bundled = places.withColumn("bundle", F.expr(f"sequence_id div {SEQUENCES_PER_BUNDLE}"))
+    ranges = bundled.groupBy("length", "slots", "bundle").agg(
+        F.min(draw).alias("least"), F.max(draw).alias("greatest")
+    )
+    sent = (
+        pieces.withColumn("draw", draw)
+        .join(F.broadcast(ranges), "length")
+        .where("draw BETWEEN least AND greatest")
+        .select("bundle", *outline.columns, "ids")
+    )
+    own = F.first("ids", ignorenulls=True).over(Window.partitionBy("bundle", *outline.columns))
+    complaint = F.raise_error(F.lit("The documents changed while they were being packed"))
+    return (
+        bundled.unionByName(sent, allowMissingColumns=True)
+        .repartition("bundle")
+        .withColumn("ids", F.coalesce(own, complaint))
+    )
+
+
+def _pack_windows(
+    docs: DataFrame,
+    tokenizer_file: str | Path,
+    end_id: int,
+    capacity: int,
+    id_bytes: int,
+    window: int,
+) -> DataFrame:
+    """Plan each window of a stretch on its own histogram. Nothing is shuffled."""
     cut = piece_cutter(docs.sparkSession, tokenizer_file, end_id, capacity, id_bytes)
     schema = to_arrow_schema(StructType.fromDDL(_SEQUENCE))
 
@@ -81,8 +169,7 @@ def pack_in_order(
                     yield pa.RecordBatch.from_pylist(some, schema)
         release_memory()
 
-    rows = docs.select(_stretch(docs), named(doc_id).cast("bigint"), or_empty(named(text)))
-    sequences = rows.toDF("stretch", "id", "text").mapInArrow(packed, _SEQUENCE)
+    sequences = docs.toDF("stretch", "id", "text").mapInArrow(packed, _SEQUENCE)
     number = F.monotonically_increasing_id().alias("sequence_id")
     return sequences.select("stretch", number, *sequences.columns[1:])
 
@@ -91,14 +178,19 @@ def _stretch(docs: DataFrame) -> Column:
     """A number that ascends along the stream: by file and split, or else by partition."""
     try:
         file = docs.metadataColumn("_metadata")
-        part = F.regexp_extract(file["file_name"], r"\Apart-(\d{1,7})-", 1).try_cast("bigint")
-        stretch = F.shiftleft(F.zeroifnull(part), 39) + file["file_block_start"]
+        stretch = F.shiftleft(_part(file), 39) + file["file_block_start"]
         docs.select(stretch)
     except AnalysisException:
         return F.spark_partition_id().cast("bigint")
     return stretch
 
 
+def _part(file: Column) -> Column:
+    """The number in the name of a file that Spark wrote; 0 for any other."""
+    number = F.regexp_extract(file["file_name"], r"\Apart-(\d{1,7})-", 1)
+    return F.zeroifnull(number.try_cast("bigint"))
+
+
 def _sequences(pieces: Sequence[_Piece], capacity: int) -> Iterator[dict]:
     by_length = defaultdict(list)
     for place, piece in enumerate(pieces):

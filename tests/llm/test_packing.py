@@ -147,3 +147,27 @@ def test_windows_follow_the_stream_and_each_is_packed_by_best_fit(spark):
         assert sorted(no for row in window for no in row.doc_ids) == [*range(first, first + 50)]
         assert sorted(row.length for row in window) == best_fit_loads(lengths, 32)
     assert [row.doc_ids[0] for row in sequences] == sorted(row.doc_ids[0] for row in sequences)
+
+
+def test_one_plan_fills_sequences_from_all_partitions_of_a_stream(spark, monkeypatch):
+    monkeypatch.setattr("coverline.llm.sequences.SEQUENCES_PER_BUNDLE", 7, raising=False)
+    rows = [(no, prose(no, no % 13), None) for no in range(200)] + [(None, None, None)] * 3
+    docs = with_clashing_columns(documents(spark, rows))
+    sequences = sorted(pack_in_order(docs, tokenizer_file(), 1, capacity=32).collect())
+    tokenizer = Tokenizer.from_file(tokenizer_file())
+    stream = [
+        (no, at // 4, ids[at : at + 4 * 32])
+        for no, ids in ((no, ids_of(tokenizer, text, 1)) for no, text, _ in rows)
+        for at in range(0, len(ids), 4 * 32)
+    ]
+
+    def pieces(row):
+        parts = np.split(np.frombuffer(row.ids, "<u4"), row.offsets[1:])
+        return list(zip(row.doc_ids, row.starts, (part.tobytes() for part in parts), strict=True))
+
+    loads = best_fit_loads([len(ids) // 4 for *_, ids in stream], 32)
+    assert sorted(row.length for row in sequences) == loads
+    assert Counter(piece for row in sequences for piece in pieces(row)) == Counter(stream)
+    assert [row.sequence_id for row in sequences] == list(range(len(loads)))
+    firsts = [stream.index(pieces(row)[0]) for row in sequences]
+    assert firsts == sorted(firsts)

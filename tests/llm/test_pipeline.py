@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
+from collections import Counter
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -13,6 +13,7 @@ import corpus_pipeline
 from coverline.llm import mixing, queries
 from coverline.runtime import materialize
 from tests.llm.support import documents, prose, with_clashing_columns
+from tests.llm.test_packing import best_fit_loads
 
 
 def corpus(spark, rows):
@@ -59,13 +60,11 @@ def test_the_written_ids_decode_to_the_redacted_texts_in_mix_order(spark, tmp_pa
 
     order = [("stretch", "ascending"), ("sequence_id", "ascending")]
     written, pieces = pq.read_table(tmp_path / "sequences").sort_by(order).to_pylist(), {}
-    in_stretch = defaultdict(list)
     for row in written:
         ids = np.frombuffer(row["ids"], "<u2")
         assert len(ids) == row["length"] <= 4096
         for no, start, own in zip(row["doc_ids"], row["starts"], np.split(ids, row["offsets"][1:])):
             pieces.setdefault(no, {})[start] = own
-            in_stretch[row["stretch"]] += [no] * (start == 0)
     redacted = [(no, text.replace("made0up1for2test", "[REDACTED]"), s) for no, text, s in rows]
     tokenizer = Tokenizer.from_file(str(queries.tokenizer_file()))
     tokenizer.decoder = decoders.ByteLevel()
@@ -76,10 +75,15 @@ def test_the_written_ids_decode_to_the_redacted_texts_in_mix_order(spark, tmp_pa
 
     weights = mixing.weights_in_turn(queries.SOURCE_WEIGHTS)
     mix = mixing.mix_sources(corpus(spark, redacted), weights, queries.MIX_BUDGET)
-    stream = iter(row.doc_id for row in mix.orderBy("position").select("doc_id").collect())
-    assert 100 in pieces and len(in_stretch) > 4
-    assert all(sorted(own) == sorted(next(stream) for _ in own) for own in in_stretch.values())
-    assert not list(stream)
+    mixed = mix.orderBy("position").select("doc_id").collect()
+    stream = [(no, start) for (no,) in mixed for start in sorted(pieces[no])]
+    held = [list(zip(row["doc_ids"], row["starts"])) for row in written]
+    assert 100 in pieces and len({row["stretch"] for row in written}) > 4
+    ahead = iter(stream)
+    assert all(own[0] in ahead for own in held)
+    assert sorted(piece for own in held for piece in own) == sorted(stream)
+    lengths = [len(pieces[no][start]) for no, start in stream]
+    assert sorted(row["length"] for row in written) == best_fit_loads(lengths, 4096)
 
 
 def test_without_any_language_all_stay_and_later_stages_take_empty_texts(spark, tmp_path):
