@@ -202,7 +202,7 @@ def test_merging_odds_sorts_neither_the_history_nor_the_flat_quotes(inputs, tmp_
 
     monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
     merged = upkeep.upsert_odds(inputs.spark, inputs.folder, store.root)
-    flattened = [steps for plan in plans for steps in ancestors(plan, "Generate inline(")]
+    flattened = [steps for plan in plans for steps in ancestors(plan, "Generate explode(")]
     assert flattened and not any("Sort" in steps for steps in flattened)
     report = merged._jdf.queryExecution().simpleString()
     above = ancestors(report, history_folder(store, "bronze_odds"))
